@@ -1,5 +1,7 @@
 """Who the customers are, what they are worth, and who they were when they ordered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quayside.functions.text import lower_label
 from quayside.jobs import job
 from quayside.models.history import CUSTOMER_HISTORY
 from quayside.operators.components import connected_components
-from quayside.operators.joins import interval_join, lookup_join
+from quayside.operators.joins import hot_keys, interval_join, lookup_join, salted_join
 from quayside.sources.tables import read_lines
 from quayside.storage.scratch import materialize
 
@@ -62,7 +64,7 @@ def cohort_value(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_versions(orders: DataFrame, history: DataFrame) -> DataFrame:
+def with_customer_versions(orders: DataFrame, history: DataFrame, resellers: Sequence[str] = ()) -> DataFrame:
     """Each order with its customer's version at the time of the order, and with the open version."""
     described = ("valid_from", "customer_segment", "city", "country")
     versions = materialize(history.select("customer_id", "valid_to", *described))
@@ -76,7 +78,7 @@ def with_customer_versions(orders: DataFrame, history: DataFrame) -> DataFrame:
         end="valid_to",
     )
     then = F.when(F.col("order_date") >= F.col("now.valid_from"), F.col("now")).otherwise(F.col("past"))
-    return lookup_join(with_past, open_versions, ["customer_id"]).select(
+    return salted_join(with_past, open_versions, "customer_id", resellers, row_id=["order_id"]).select(
         "order_id",
         "customer_id",
         "order_date",
@@ -140,8 +142,9 @@ def customer_cohort_value(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def orders_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach to each order its customer's segment and address as they were then, and as they are now."""
-    history = CUSTOMER_HISTORY.replay_days(read_lines(spark, source_dir))
-    return with_customer_versions(all_orders(spark, source_dir), history)
+    lines = read_lines(spark, source_dir)
+    history, resellers = CUSTOMER_HISTORY.replay_days(lines), hot_keys(lines, "order_customer_id")
+    return with_customer_versions(all_orders(spark, source_dir), history, resellers)
 
 
 @job

@@ -21,8 +21,8 @@ from quayside.functions.text import lower_label
 from quayside.jobs import job
 from quayside.operators.dedup import top_k
 from quayside.operators.joins import lookup_join
+from quayside.operators.partitioning import spread
 from quayside.operators.running import number_rows
-from quayside.session import run_together
 from quayside.storage.scratch import materialize
 
 # A customer's own taste outweighs the crowd's once they have bought more than this many products.
@@ -32,41 +32,51 @@ PRIOR_PURCHASES = 12
 _EVERYTHING = "ALL"
 
 # Shelves are joined in pages of this many products, of which most customers need only the first.
-_PAGE = 16
+_PAGE = 32
 
 
-def _catalogue(purchases: DataFrame) -> DataFrame:
-    """Each product with its buyers and the category that most of them saw it in."""
+def _shelves(purchases: DataFrame) -> DataFrame:
+    """Each product's place on the shelf of everything and on that of the category most buyers saw it in.
+
+    ``bit`` stands for the place within its ``page``.
+    """
     listings = purchases.groupBy("product_id", "category").count()
-    return listings.groupBy("product_id").agg(
-        F.coalesce(F.max(F.struct("count", "category"))["category"], F.lit("")).alias("category"),
-        F.sum("count").alias("buyers"),
+    catalogue = materialize(
+        listings.groupBy("product_id").agg(
+            F.coalesce(F.max(F.struct("count", "category"))["category"], F.lit("")).alias("category"),
+            F.sum("count").alias("buyers"),
+        )
     )
-
-
-def _on_shelves(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array("category", F.lit(_EVERYTHING))))
-
-
-def _ranked_shelves(catalogue: DataFrame) -> DataFrame:
-    """Each product's place on its two shelves, with its share of its category's and of all purchases."""
     categories = catalogue.groupBy("category").agg(F.sum("buyers").alias("category_purchases"))
-    shelved = _on_shelves(lookup_join(catalogue, categories, ["category"], "inner"))
+    shelved = lookup_join(catalogue, categories, ["category"], "inner").withColumn(
+        "shelf", F.explode(F.array("category", F.lit(_EVERYTHING)))
+    )
     buyers = F.col("buyers")
     return number_rows(shelved, ["shelf"], [buyers.desc(), F.asc("product_id")], "place").select(
+        "product_id",
         "shelf",
-        F.ceil(F.col("place") / _PAGE).alias("page"),
         "place",
-        "product_id",
+        F.ceil(F.col("place") / _PAGE).alias("page"),
+        F.expr(f"shiftleft(1L, int(place % {_PAGE}))").alias("bit"),
         F.when(F.col("shelf") == _EVERYTHING, 0).otherwise(buyers / F.col("category_purchases")).alias("own_share"),
         (buyers / catalogue.agg(F.sum("buyers")).scalar()).alias("crowd_share"),
     )
 
 
-def _tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """How many products each customer already has from each shelf."""
-    bought = lookup_join(purchases.drop("category"), catalogue, ["product_id"], "inner")
-    return _on_shelves(bought).groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+def _pages_to_visit(purchases: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The pages each customer must look at, with the products ``owned`` on the shelf and ``taken`` on the page.
+
+    Even if all that they own tops a shelf, its first ``owned + k`` places hold ``k`` products that they don't.
+    """
+    page = ["customer_id", "shelf", "page"]
+    bought = materialize(
+        lookup_join(purchases, shelves, ["product_id"], "inner")
+        .groupBy(*page)
+        .agg(F.count("*").alias("products"), F.bit_or("bit").alias("taken"))
+    )
+    tastes = bought.groupBy("customer_id", "shelf").agg(F.sum("products").alias("owned"))
+    needed = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil((F.col("owned") + k) / _PAGE))))
+    return needed.join(bought.drop("products"), page, "left").fillna({"taken": 0})
 
 
 def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -76,23 +86,22 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("customer_id", "product_id")
         .agg(F.min(lower_label("category_name")).alias("category"))
     )
-    catalogue = materialize(_catalogue(purchases))
-    tastes, shelves = run_together(
-        lines.sparkSession, lambda: materialize(_tastes(purchases, catalogue)), lambda: _ranked_shelves(catalogue)
-    )
+    shelves = materialize(_shelves(purchases))
+    visits = materialize(_pages_to_visit(purchases, shelves, k))
 
-    # Even if everything a customer owns tops a shelf, this depth holds k products that they don't.
-    depth = F.col("owned") + k
-    visits = tastes.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / _PAGE))))
+    on_offer = (F.col("place") <= F.col("owned") + k) & (F.col("taken").bitwiseAND(F.col("bit")) == 0)
     weight = F.col("owned") * F.col("own_share") + PRIOR_PURCHASES * F.col("crowd_share")
-    candidates = (
-        lookup_join(visits, shelves, ["shelf", "page"], "inner", condition=F.col("place") <= depth)
+    offers = lookup_join(spread(visits, "customer_id", "page"), shelves, ["shelf", "page"], "inner", on_offer)
+    # A product is on two shelves, so the best 2k offers hold the best k products, each at its full weight.
+    best_first = [F.desc("weight"), F.asc("product_id")]
+    shortlist = (
+        top_k(offers.withColumn("weight", weight), ["customer_id"], best_first, 2 * k, "offer_rank")
         .groupBy("customer_id", "product_id")
-        .agg(F.max(weight).alias("weight"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .agg(F.max("weight").alias("weight"))
     )
-    picks = top_k(candidates, ["customer_id"], [F.desc("weight"), "product_id"], k, "pick_rank")
-    return picks.join(tastes.where(F.col("shelf") == _EVERYTHING), "customer_id").select(
+    totals = visits.where((F.col("shelf") == _EVERYTHING) & (F.col("page") == 1))
+    picks = top_k(shortlist, ["customer_id"], best_first, k, "pick_rank").join(totals, "customer_id")
+    return picks.select(
         "customer_id",
         F.col("pick_rank").cast("long"),
         "product_id",

@@ -11,7 +11,7 @@ from quayside.operators.columns import nans_to_null, sanitize_columns
 from quayside.operators.partitioning import spread
 from quayside.session import in_parallel
 from quayside.sources.landing import land, read_landing_files
-from quayside.sources.tables import Feed, read_feeds
+from quayside.sources.tables import ORDERS, Feed, read_feeds
 from quayside.storage.lake import Lake
 
 
@@ -46,9 +46,10 @@ def column_totals(rows: DataFrame) -> DataFrame:
 def bronze_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Land the four feeds, load them into bronze, and return control totals for every stored column."""
     lake, tables = Lake(spark, target_dir), read_feeds(spark, source_dir)
+    tables[ORDERS] = spread(tables[ORDERS], ORDERS.position)
 
     def load(feed: Feed) -> DataFrame:
-        land(lake, feed, spread(tables[feed], feed.position))
+        land(lake, feed, tables[feed])
         return column_totals(load_bronze(lake, feed)).select(F.lit(feed.table).alias("table_name"), "*")
 
     return reduce(DataFrame.union, in_parallel(spark, load, tables).values())

@@ -1,6 +1,6 @@
 """The star schema: four dimensions and three facts, built from the staging views."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.functions.dates import calendar_attributes, years_open
 from quayside.functions.measures import is_on_time, price_tier, refund_rate_pct
+from quayside.functions.parsing import parse_timestamp
 from quayside.jobs import job
 from quayside.models import staging
 from quayside.models.silver import (
@@ -19,8 +20,8 @@ from quayside.models.silver import (
     refine_stores,
     source_rates,
 )
-from quayside.operators.joins import lookup_join
-from quayside.session import in_parallel
+from quayside.operators.joins import hot_keys, lookup_join, salted_join
+from quayside.session import in_parallel, run_together
 from quayside.sources.tables import ORDERS, RETURNS, STORES, read_lines, read_source
 from quayside.storage.lake import Lake
 
@@ -73,12 +74,17 @@ def date_dimension(spark: SparkSession, start: date = CALENDAR_START, days: int
     return spine.withColumns(calendar_attributes("date_id"))
 
 
-def order_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders with segment and lifetime value. An order repeats once per profile of its customer."""
-    return lookup_join(
+def order_facts(orders: DataFrame, customers: DataFrame, resellers: Sequence[str] = ()) -> DataFrame:
+    """Orders with segment and lifetime value. An order repeats once per profile of its customer.
+
+    ``resellers`` names the customers with too many orders for one task; it doesn't change the result.
+    """
+    return salted_join(
         orders.drop("order_state", "benefit_per_order", "processed_at"),
         customers.select("customer_id", "customer_segment", "lifetime_value_usd"),
-        ["customer_id"],
+        "customer_id",
+        resellers,
+        row_id=["order_id"],
     )
 
 
@@ -98,17 +104,24 @@ def shipping_facts(shipping: DataFrame) -> DataFrame:
 def publish_marts(lake: Lake, views: Mapping[str, DataFrame], run_at: datetime) -> dict[str, DataFrame]:
     """Replace all seven marts from the staging views, and return them as stored."""
     orders = views["stg_orders"]
-    customers = customer_dimension(views["stg_customers"], orders)
-    independent = {
-        "dim_products": product_dimension(views["stg_products"]),
-        "dim_stores": store_dimension(views["stg_store_regions"], run_at),
-        "dim_dates": date_dimension(lake.spark),
-        "fct_returns": return_facts(views["stg_order_returns"], orders),
-        "fct_shipping_performance": shipping_facts(views["stg_shipping"]),
-        "dim_customers": customers,
-    }
-    marts = in_parallel(lake.spark, lambda name: lake.replace(f"marts/{name}", independent[name]), independent)
-    marts["fct_orders"] = lake.replace("marts/fct_orders", order_facts(orders, marts["dim_customers"]))
+    marts: dict[str, DataFrame] = {}
+
+    def store(name: str, rows: DataFrame) -> None:
+        marts[name] = lake.replace(f"marts/{name}", rows)
+
+    def store_customers_then_orders() -> None:
+        store("dim_customers", customer_dimension(views["stg_customers"], orders))
+        store("fct_orders", order_facts(orders, marts["dim_customers"], hot_keys(orders, "customer_id")))
+
+    run_together(
+        lake.spark,
+        store_customers_then_orders,
+        lambda: store("dim_products", product_dimension(views["stg_products"])),
+        lambda: store("dim_stores", store_dimension(views["stg_store_regions"], run_at)),
+        lambda: store("dim_dates", date_dimension(lake.spark)),
+        lambda: store("fct_returns", return_facts(views["stg_order_returns"], orders)),
+        lambda: store("fct_shipping_performance", shipping_facts(views["stg_shipping"])),
+    )
     return marts
 
 
@@ -157,6 +170,16 @@ def dim_stores(
     return Lake(spark, target_dir).replace("marts/dim_stores", store_dimension(stores, run_at))
 
 
+@job
+def dim_dates(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store a date dimension for the whole years that the orders span, instead of the fixed default calendar."""
+    year = F.year(parse_timestamp(F.col("order_date_dateorders")))
+    first, last = read_lines(spark, source_dir).select(year.alias("year")).agg(F.min("year"), F.max("year")).first()
+    start = date(first, 1, 1) if first else CALENDAR_START
+    days = (date(last, 12, 31) - start).days + 1 if last else 0
+    return Lake(spark, target_dir).replace("marts/dim_dates", date_dimension(spark, start, days))
+
+
 @job
 def fct_orders(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
@@ -164,7 +187,8 @@ def fct_orders(
     """Store the order facts, with currency values, customer segment and lifetime value."""
     valued = _valued_orders(spark, source_dir, run_at)
     orders = staging.stage_orders(valued)
-    facts = order_facts(orders, customer_dimension(staging.stage_customers(valued), orders))
+    customers = customer_dimension(staging.stage_customers(valued), orders)
+    facts = order_facts(orders, customers, hot_keys(read_lines(spark, source_dir), "order_customer_id"))
     return Lake(spark, target_dir).replace("marts/fct_orders", facts)
 
 

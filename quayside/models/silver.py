@@ -101,6 +101,11 @@ def store_silver(
     return SilverTable(lake.read(name, refined.schema), read, read - keyed, written)
 
 
+def read_silver(lake: Lake, feed: Feed) -> DataFrame:
+    """A feed's stored silver table, which must exist."""
+    return lake.read(f"silver/{feed.table}")
+
+
 def source_rates(spark: SparkSession, source_dir: str, run_at: datetime) -> dict[str, float]:
     """The rates of the run's day, straight from the source."""
     return rates_on(read_documents(spark, source_dir), run_at.date())

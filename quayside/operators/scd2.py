@@ -44,7 +44,8 @@ def snapshot(source: DataFrame, spec: HistorySpec, run_at: datetime) -> DataFram
 def scd2_changes(history: DataFrame, offered: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows to upsert into ``history`` for a :func:`snapshot`: the versions it opens and closes.
 
-    Null differs from every value and equals null. Keys that the snapshot lacks stay open.
+    Null differs from every value and equals null. Keys that the snapshot lacks stay open, and so do
+    versions that are as new as the snapshot or newer.
     """
 
     def as_struct(versions: DataFrame, name: str) -> DataFrame:
@@ -54,12 +55,9 @@ def scd2_changes(history: DataFrame, offered: DataFrame, spec: HistorySpec) -> D
 
     held = as_struct(history.where(F.col("valid_to").isNull()), "old")
     closed = F.col("old").withField("valid_to", F.col("new.valid_from"))
-    return (
-        as_struct(offered, "new")
-        .join(held, spec.key, "left")
-        .where(~F.col("new_state").eqNullSafe(F.col("old_state")))
-        .select(F.inline(F.when(F.col("old").isNull(), F.array("new")).otherwise(F.array("new", closed))))
-    )
+    has_changed = (F.col("new_state") != F.col("old_state")) & (F.col("new.valid_from") > F.col("old.valid_from"))
+    changes = F.when(F.col("old").isNull(), F.array("new")).when(has_changed, F.array("new", closed))
+    return as_struct(offered, "new").join(held, spec.key, "left").select(F.inline(changes))
 
 
 def scd2_backfill(observations: DataFrame, spec: HistorySpec, run_time: str) -> DataFrame:

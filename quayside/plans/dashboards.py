@@ -15,6 +15,7 @@ from quayside.analytics.shipping import country_delays
 from quayside.defaults import RUN_AT
 from quayside.jobs import job
 from quayside.models.marts import build_star_schema, read_marts
+from quayside.models.silver import read_silver
 from quayside.models.staging import stage_complaints
 from quayside.operators.joins import lookup_join
 from quayside.session import in_parallel
@@ -94,7 +95,7 @@ def headline_figures(extracts: Mapping[str, DataFrame]) -> DataFrame:
 def refresh_dashboards(spark: SparkSession, target_dir: str, run_at: datetime) -> DataFrame:
     """Refresh the dashboard tables from the star schema that a run has left in the lake."""
     lake = Lake(spark, target_dir)
-    models = {**read_marts(lake), "stg_customer_complaints": stage_complaints(lake.read(f"silver/{COMPLAINTS.table}"))}
+    models = {**read_marts(lake), "stg_customer_complaints": stage_complaints(read_silver(lake, COMPLAINTS))}
     return headline_figures(publish_extracts(lake, models, run_at))
 
 

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.jobs import job
 from quayside.operators.literals import small_table
-from quayside.operators.partitioning import spread
 from quayside.session import in_parallel
 from quayside.sources import rates
 from quayside.sources.landing import land, read_landing_files
-from quayside.sources.tables import FEEDS, Feed, read_source, source_path
-from quayside.storage import files
+from quayside.sources.origins import Origins
+from quayside.sources.tables import FEEDS, Feed
 from quayside.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -43,28 +42,36 @@ class LandingError(Exception):
         self.sources = [each.source for each in failures]
 
 
-def _land_feed(lake: Lake, source_dir: str, feed: Feed) -> Landing:
-    if not files.exists(lake.spark, source_path(source_dir, feed.source)):
+def _land_feed(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
+    rows = origins.read(lake.spark, feed, day)
+    if rows is None:
         log.warning("The %s source is missing; its old landing files are kept", feed.name)
         return Landing(feed.name, "skipped")
-    if not land(lake, feed, spread(read_source(lake.spark, source_dir, feed.source), feed.position)):
-        return Landing(feed.name, "skipped")
-    return Landing(feed.name, "landed", read_landing_files(lake, feed).count())
+    written = land(lake, feed, rows)
+    return Landing(feed.name, "landed" if written else "skipped", written)
 
 
-def _land_rates(lake: Lake, source_dir: str, day: date) -> Landing:
+def _land_rates(lake: Lake, origins: Origins, day: date) -> Landing:
     on_day = F.col("run_date") == day
-    if not rates.land_documents(lake, rates.read_documents(lake.spark, source_dir).where(on_day)):
+    if not rates.land_documents(lake, origins.rate_documents(lake.spark, day).where(on_day)):
         raise LookupError(f"the rate service gave no valid document on {day}")
     landed = rates.rate_rows(rates.read_landed_documents(lake).where(on_day))
     return Landing(RATES_SOURCE, "landed", landed.count())
 
 
-def land_all(lake: Lake, source_dir: str, day: date) -> list[Landing]:
-    """Try every source, and report each outcome with the rows that can be read back."""
+def _land_and_verify(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
+    outcome = _land_feed(lake, origins, day, feed)
+    if outcome.row_count and (readable := read_landing_files(lake, feed).count()) != outcome.row_count:
+        raise OSError(f"{outcome.row_count} records were written, but {readable} can be read back")
+    return outcome
+
+
+def land_all(lake: Lake, origins: Origins, day: date, verify: bool = False) -> list[Landing]:
+    """Try every source and report each outcome. With ``verify``, the records are counted again in the files."""
+    land_feed = _land_and_verify if verify else _land_feed
     landers: dict[str, Callable[[], Landing]] = {
-        **{feed.name: partial(_land_feed, lake, source_dir, feed) for feed in FEEDS},
-        RATES_SOURCE: partial(_land_rates, lake, source_dir, day),
+        **{feed.name: partial(land_feed, lake, origins, day, feed) for feed in FEEDS},
+        RATES_SOURCE: partial(_land_rates, lake, origins, day),
     }
 
     def attempt(source: str) -> Landing:
@@ -92,7 +99,7 @@ def land_sources(
     strict: bool = False,
 ) -> DataFrame:
     """Land the four feeds and the day's exchange rates. If strict, failed sources raise at the end."""
-    outcomes = land_all(Lake(spark, target_dir), source_dir, run_at.date())
+    outcomes = land_all(Lake(spark, target_dir), Origins(source_dir), run_at.date(), verify=True)
     if strict:
         require_landed(outcomes)
     return small_table(spark, map(asdict, outcomes), "source string, status string, row_count bigint, error string")

@@ -15,14 +15,16 @@ from quayside.jobs import job
 from quayside.models.bronze import load_bronze, read_bronze
 from quayside.models.history import CUSTOMER_HISTORY, HISTORIES
 from quayside.models.marts import publish_marts, read_marts
-from quayside.models.silver import store_silver
+from quayside.models.silver import read_silver, store_silver
 from quayside.models.staging import publish_views
 from quayside.plans.landing import RATES_SOURCE, land_all, require_landed
 from quayside.plans.warehouse_load import load_raw
 from quayside.quality.model_tests import check_models
 from quayside.quality.suites import enforce, rule_report, suite_results
 from quayside.session import run_together
+from quayside.sources.database import Database
 from quayside.sources.landing import read_landed
+from quayside.sources.origins import Origins
 from quayside.sources.rates import rates_on, read_landed_documents
 from quayside.sources.tables import FEEDS, ORDERS, Feed
 from quayside.storage import files
@@ -66,10 +68,10 @@ class Refresh:
     run again after a stop. If ``strict``, a failed validation suite ends the run before bronze.
     """
 
-    def __init__(self, lake: Lake, source_dir: str, run_at: datetime, strict: bool = True):
+    def __init__(self, lake: Lake, origins: Origins, run_at: datetime, strict: bool = True):
         self.lake = lake
         self.spark = lake.spark
-        self.source_dir = source_dir
+        self.origins = origins
         self.run_at = run_at
         self.strict = strict
         self.warehouse = Warehouse(lake)
@@ -140,7 +142,7 @@ class Refresh:
         files.write_marker(self.spark, entry, json.dumps(asdict(progress)))
 
     def _land(self) -> None:
-        outcomes = land_all(self.lake, self.source_dir, self.run_at.date())
+        outcomes = land_all(self.lake, self.origins, self.run_at.date())
         # A day without rates doesn't stop the run, since silver has fallback rates.
         require_landed([outcome for outcome in outcomes if outcome.source != RATES_SOURCE])
 
@@ -184,7 +186,7 @@ def stage_report(run: Refresh) -> DataFrame:
         "land": (read_landed(lake, ORDERS), stored),
         "validate": (lake.read(VALIDATION_REPORT).where(F.col("suite") == ORDERS.name), checked),
         "bronze": (read_bronze(lake, ORDERS), stored),
-        "silver": (lake.read(f"silver/{ORDERS.table}"), stored),
+        "silver": (read_silver(lake, ORDERS), stored),
         "raw": (run.warehouse.read(ORDERS.raw_table), stored),
         "staging": (run.views()["stg_orders"], stored),
         "history": (CUSTOMER_HISTORY.table(lake).read(), stored),
@@ -212,10 +214,15 @@ def refresh(
     run_at: datetime,
     strict: bool = True,
     resume: bool = False,
+    order_files: str | None = None,
+    database: Database | None = None,
+    store_sheet: str | None = None,
+    rate_answers: str | None = None,
 ) -> DataFrame:
     """The daily run: land, validate, and rebuild every layer. A failed suite stops it before bronze."""
     lake = Lake(spark, target_dir)
-    Refresh(lake, source_dir, run_at, strict).run(resume)
+    origins = Origins(source_dir, order_files, database, store_sheet, rate_answers)
+    Refresh(lake, origins, run_at, strict).run(resume)
     return published_totals(lake)
 
 
@@ -237,7 +244,7 @@ def batch_refresh_resume(
 ) -> DataFrame:
     """Recovery drill: stop a refresh in mid-stage, finish it from what was stored, and report the stages."""
     lake = Lake(spark, target_dir)
-    Refresh(lake, source_dir, run_at, strict=False).run(stop_after=stop_after)
-    restarted = Refresh(lake, source_dir, run_at, strict=False)
+    Refresh(lake, Origins(source_dir), run_at, strict=False).run(stop_after=stop_after)
+    restarted = Refresh(lake, Origins(source_dir), run_at, strict=False)
     restarted.run(resume=True)
     return stage_report(restarted)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.functions.parsing import parse_number
 from quayside.jobs import job
-from quayside.models.silver import build_silver
+from quayside.models.silver import build_silver, read_silver
 from quayside.operators.columns import audit_stamp
 from quayside.operators.literals import small_table
 from quayside.session import in_parallel
+from quayside.sources.database import Database
 from quayside.sources.tables import COMPLAINTS, FEEDS, ORDERS, RETURNS, STORES, Feed
 from quayside.storage.increments import run_number
 from quayside.storage.lake import Lake
@@ -34,7 +35,7 @@ _SHOWN_COLUMNS = {
 
 def load_raw(warehouse: Warehouse, feed: Feed) -> int:
     """Replace a feed's raw table with its stored silver table, which must exist. Returns the rows loaded."""
-    return warehouse.reload(feed.raw_table, warehouse.lake.read(f"silver/{feed.table}"))
+    return warehouse.reload(feed.raw_table, read_silver(warehouse.lake, feed))
 
 
 def load_all_raw(warehouse: Warehouse) -> dict[Feed, int]:
@@ -71,6 +72,17 @@ def warehouse_raw_reload(
     return _raw_records(warehouse)
 
 
+@job
+def load_raw_database(spark: SparkSession, target_dir: str, database: Database) -> DataFrame:
+    """Reload the lake's stored silver tables into all-text tables of an outside warehouse, over JDBC."""
+    lake = Lake(spark, target_dir)
+    loads = [
+        {"table_name": feed.raw_table, "rows_loaded": database.reload(feed.raw_table, read_silver(lake, feed))}
+        for feed in FEEDS
+    ]
+    return small_table(spark, loads, "table_name string, rows_loaded bigint")
+
+
 @job
 def row_count_audit(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT

@@ -60,6 +60,15 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_documents(read_source(spark, source_dir, "rate_documents"))
 
 
+def read_answer_files(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """Files that each hold one answer of ``day``, in the shape of the source table. A newer file is later."""
+    return spark.read.text(path, wholetext=True).select(
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("fetch_id"),
+        F.lit(day).alias("run_date"),
+        F.col("value").alias("response"),
+    )
+
+
 def rates_on(documents: DataFrame, day: date) -> dict[str, float]:
     """The rates that a run on ``day`` applies. A missing day or currency gets its fallback rate."""
     document = documents.where(F.col("run_date") == day).select("rates").first()

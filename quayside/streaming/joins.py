@@ -7,7 +7,7 @@ from quayside.functions.dates import days_apart
 from quayside.functions.parsing import parse_date
 from quayside.jobs import job
 from quayside.models.silver import first_records
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import hot_keys, lookup_join, salted_join
 from quayside.session import run_together
 from quayside.sources.rates import FALLBACK_RATES, read_documents
 from quayside.sources.tables import ORDERS, RETURNS, read_lines, source_path
@@ -44,8 +44,11 @@ class OrderEnrichment(Consumer):
         super().__init__(lake, topic)
         self.enriched = self.append_table("orders")
         rates = rate_documents.select("run_date", *(F.col("rates")[code].alias(code) for code in self.currencies))
-        self._rates, self._customers = run_together(
-            self.spark, lambda: materialize(rates), lambda: materialize(customer_figures(lines))
+        self._rates, self._customers, self._resellers = run_together(
+            self.spark,
+            lambda: materialize(rates),
+            lambda: materialize(customer_figures(lines)),
+            lambda: hot_keys(lines, "order_customer_id"),
         )
 
     def process(self, messages: DataFrame, delivery: int) -> None:
@@ -55,7 +58,7 @@ class OrderEnrichment(Consumer):
             (F.col("sales") * F.coalesce(code, F.lit(FALLBACK_RATES[code]))).alias(f"order_value_{code.lower()}")
             for code in self.currencies
         )
-        enriched = lookup_join(rated, self._customers, ["order_customer_id"]).select(
+        enriched = salted_join(rated, self._customers, "order_customer_id", self._resellers, row_id=POSITION).select(
             *POSITION,
             "order_id",
             F.col("order_customer_id").alias("customer_id"),

@@ -88,7 +88,8 @@ class KafkaTopic(Topic):
         to_kafka_records(messages).write.save(format="kafka", mode="append", topic=self.name, **self._options())
 
     def _options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+        # A busy partition's offsets are cut into several tasks.
+        return {"kafka.bootstrap.servers": self.servers, "maxRecordsPerPartition": "200000", **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
