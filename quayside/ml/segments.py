@@ -46,7 +46,8 @@ def cluster_customers(habits: DataFrame, segments: int = SEGMENTS, seed: int = 1
         for x, (mean, deviation) in zip(logs, moments, strict=True)
     ]
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     return model.transform(points).select(*habits.columns, F.col("prediction").cast("long").alias("cluster_id"))
 
 

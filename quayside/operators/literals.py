@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A table of constants with the DDL ``columns``. Unlike ``createDataFrame``, it needs no Python worker."""
-    constant = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{columns}>>")
+    constant = F.from_json(F.lit(json.dumps(list(records), default=str)), f"array<struct<{columns}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(constant))

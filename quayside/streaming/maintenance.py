@@ -1,18 +1,18 @@
 """Looking after the stream table: loading it into the warehouse, auditing it and compacting it."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.jobs import job
 from quayside.operators.columns import with_types
-from quayside.operators.joins import lookup_join
+from quayside.operators.literals import small_table
 from quayside.schemas import NUMBER, WHOLE
 from quayside.storage import files
 from quayside.storage.increments import INCREMENT, AppendTable
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import materialize
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.ingest import BATCH, OrderIngest, batch_no
 from quayside.streaming.messages import POSITION
@@ -111,19 +111,24 @@ def day_layout(table: AppendTable) -> DataFrame:
 
 
 def compact_by_day(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the table into one folder per day, and return the :func:`day_layout` that it had before.
+    """Rewrite the table into one folder per day, and return how many files held each day before.
 
-    A day gets as many files, and so as many writing tasks, as its size needs, but never more than it had.
+    A day gets as many files as its size needs, but never more than it had, and each file has a task of
+    its own. The plan for this has one row per calendar day.
     """
-    before = materialize(day_layout(table))
-    wanted = F.least("files", F.ceil(F.col("bytes") / target_file_bytes))
+    days, file_count = [], 0
+    for day, had, size in day_layout(table).collect():
+        wanted = min(had, math.ceil(size / target_file_bytes))
+        days.append({"sent_day": day, "files_before": had, "first_file": file_count, "wanted": wanted})
+        file_count += wanted
+    plan = small_table(table.spark, days, "sent_day date, files_before bigint, first_file int, wanted int")
 
     def arrange(rows: DataFrame) -> DataFrame:
-        file_no = F.pmod(F.xxhash64(*POSITION), F.greatest(wanted, F.lit(1)))
-        return lookup_join(rows, before, ["sent_day"]).repartition("sent_day", file_no).select(*rows.columns)
+        file_no = F.col("first_file") + F.pmod(F.hash(*POSITION), "wanted")
+        return rows.join(plan, "sent_day", "left").repartitionById(max(file_count, 1), file_no).select(*rows.columns)
 
     table.rewrite(arrange, partition_by=["sent_day"])
-    return before
+    return plan.select("sent_day", "files_before")
 
 
 @job
@@ -136,7 +141,7 @@ def stream_table_compaction(
 ) -> DataFrame:
     """Consume new messages, rewrite the stream table into few files per day, and total each day."""
     table = _caught_up(Lake(spark, target_dir), order_topic(source_dir, topic)).orders
-    before = compact_by_day(table, target_file_bytes).select("sent_day", F.col("files").alias("files_before"))
+    before = compact_by_day(table, target_file_bytes)
     after = day_layout(table).select("sent_day", F.col("files").alias("files_after"))
     compacted = table.read()
     days = compacted.groupBy("sent_day").agg(
