@@ -32,6 +32,7 @@ HELP = {
     "rate_answers": "JSON files to take the day's rates from",
     "target_file_bytes": "wanted size of a compacted file",
     "cutoff": "learn from the orders before this day",
+    "sql": "the query",
     "start": "first day to forecast",
 }
 

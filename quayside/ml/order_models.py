@@ -106,7 +106,7 @@ class OrderModel:
 
     def _estimator(self, penalty: float) -> Estimator:
         kind = LogisticRegression if self.is_classifier else LinearRegression
-        return kind(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
+        return kind(weightCol="weight", regParam=penalty, standardization=False, tol=1e-3)
 
 
 LATE_DELIVERY = OrderModel("late_delivery", order_time_features, is_classifier=True)

@@ -171,7 +171,7 @@ def dim_stores(
 
 
 @job
-def dim_dates(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def order_calendar(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store a date dimension for the whole years that the orders span, instead of the fixed default calendar."""
     year = F.year(parse_timestamp(F.col("order_date_dateorders")))
     first, last = read_lines(spark, source_dir).select(year.alias("year")).agg(F.min("year"), F.max("year")).first()

@@ -20,7 +20,7 @@ from quayside.operators.columns import audit_stamp, with_types
 from quayside.operators.dedup import keep_first
 from quayside.schemas import TIME
 from quayside.session import in_parallel, run_together
-from quayside.sources.rates import FALLBACK_RATES, rates_on, read_documents
+from quayside.sources.rates import rates_on, read_documents
 from quayside.sources.tables import COMPLAINTS, FEEDS, ORDERS, RETURNS, STORES, Feed, read_source
 from quayside.storage.lake import Lake, count_written
 
@@ -41,14 +41,16 @@ def convert_currencies(orders: DataFrame, rates: Mapping[str, float]) -> DataFra
     )
 
 
-def refine_orders(lines: DataFrame, run_at: datetime, rates: Mapping[str, float] = FALLBACK_RATES) -> DataFrame:
-    """Each order's first line, with date parts and its value at the run's rates, whatever its own date."""
-    dated = (
-        first_records(ORDERS, lines)
-        .withColumn("order_date", parse_timestamp(F.col("order_date_dateorders")))
-        .withColumns({**date_parts("order_date", "order"), "is_weekend": is_weekend("order_date")})
-    )
-    return audit_stamp(convert_currencies(dated, rates), run_at)
+def enrich_orders(orders: DataFrame, run_at: datetime, rates: Mapping[str, float]) -> DataFrame:
+    """Add date parts and the value at the run's rates, which apply to every order whatever its own date."""
+    dated = orders.withColumn("order_date", parse_timestamp(F.col("order_date_dateorders")))
+    described = dated.withColumns({**date_parts("order_date", "order"), "is_weekend": is_weekend("order_date")})
+    return audit_stamp(convert_currencies(described, rates), run_at)
+
+
+def refine_orders(lines: DataFrame, run_at: datetime, rates: Mapping[str, float]) -> DataFrame:
+    """Each order's first line, enriched."""
+    return enrich_orders(first_records(ORDERS, lines), run_at, rates)
 
 
 def refine_returns(returns: DataFrame, run_at: datetime) -> DataFrame:
@@ -94,11 +96,11 @@ def store_silver(
     # stage twice if a lost executor made Spark run it again.
     written, (read, keyed) = run_together(
         lake.spark,
-        lambda: count_written(refined, lambda out: lake.replace(name, out)),
+        lambda: count_written(refined, lambda out: lake.write(name, out)),
         source.agg(F.count("*"), F.count(feed.key)).first,
     )
     log.info("Deduplicated %s from %d to %d rows", feed.table, read, written)
-    return SilverTable(lake.read(name, refined.schema), read, read - keyed, written)
+    return SilverTable(lake.read(name), read, read - keyed, written)
 
 
 def read_silver(lake: Lake, feed: Feed) -> DataFrame:

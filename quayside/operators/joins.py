@@ -39,13 +39,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, row_id: Sequence[str]) -> DataFrame:
-    """A left join that deals the rows of the ``hot`` keys out over all cores, by their ``row_id``.
+    """A left join that deals the rows of ``hot`` and null keys out over all cores, by their ``row_id``.
 
     Only the lookup rows of those keys are copied. Adaptive execution steps in once a partition is several
     times too large; this evens out a key that is known to be heavy at any size.
     """
     salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    last_salt = F.when(F.col(key).isin(*hot), salts - 1).otherwise(0)
+    last_salt = F.when(F.col(key).isin(*hot) | F.col(key).isNull(), salts - 1).otherwise(0)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), last_salt + 1))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return lookup_join(dealt, copied, [key, "_salt"]).drop("_salt")

@@ -26,7 +26,7 @@ def _with_earlier_blocks(
             aggregate("_own").over(before.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
         )
     )
-    return blocked.join(carried, "_block")
+    return blocked.join(carried.where(F.col("_earlier").isNotNull()), "_block", "left")
 
 
 def running_total(

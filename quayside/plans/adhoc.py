@@ -1,0 +1,27 @@
+"""Spark SQL over what a refresh has published."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.jobs import job
+from quayside.models.staging import publish_views
+from quayside.plans.refresh import published_tables
+from quayside.sources.tables import FEEDS
+from quayside.storage.lake import Lake
+from quayside.storage.warehouse import Warehouse
+
+
+def open_lake(lake: Lake) -> list[str]:
+    """Name the raw tables, staging views, marts and histories in the session, and return those names."""
+    warehouse = Warehouse(lake)
+    raw = {feed: warehouse.read(feed.raw_table) for feed in FEEDS}
+    tables = {feed.raw_table: rows for feed, rows in raw.items()} | published_tables(lake)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return sorted([*tables, *publish_views(raw)])
+
+
+@job
+def query(spark: SparkSession, target_dir: str, sql: str) -> DataFrame:
+    """Run a Spark SQL query on a lake's raw tables, staging views, marts and histories."""
+    open_lake(Lake(spark, target_dir))
+    return spark.sql(sql)

@@ -14,20 +14,31 @@ from quayside.defaults import RUNS
 from quayside.functions.dates import time_literal
 from quayside.functions.parsing import parse_date
 from quayside.jobs import job
-from quayside.models.silver import first_records, refine_orders
+from quayside.models.silver import enrich_orders, first_records
 from quayside.sources.rates import rates_on, read_documents
 from quayside.sources.tables import ORDERS, deliveries, read_lines
-from quayside.storage.increments import KeyedTable, run_number
+from quayside.storage.increments import AppendTable, KeyedTable, run_number, within_range_of
 from quayside.storage.lake import Lake
 
 _ITEM_STATE = ("line_no", "order_id", "order_status", "sales")
 
 
-def insert_new_orders(
-    table: KeyedTable, delivery: DataFrame, run_at: datetime, rates: Mapping[str, float]
-) -> None:
+def unseen_orders(table: AppendTable, delivery: DataFrame, number: int) -> DataFrame:
+    """The first line of each of the delivery's orders that the table lacked before increment ``number``.
+
+    Stored ids enter the deduplication as lines without a number, which sort first and so push their order
+    out. That takes no shuffle beyond the one that the delivery needs anyway.
+    """
+    if table.increments(before=number):
+        known = table.read(before=number).where(within_range_of(delivery, "order_id")).select("order_id")
+        delivery = delivery.unionByName(known, allowMissingColumns=True)
+    return first_records(ORDERS, delivery).where(F.col("line_no").isNotNull())
+
+
+def insert_new_orders(table: AppendTable, delivery: DataFrame, run_at: datetime, rates: Mapping[str, float]) -> None:
     """Add the silver rows of the delivery's orders that the table lacks."""
-    table.insert_new(run_number(run_at), refine_orders(delivery, run_at, rates))
+    number = run_number(run_at)
+    table.append(number, enrich_orders(unseen_orders(table, delivery, number), run_at, rates))
 
 
 @job
@@ -35,7 +46,7 @@ def silver_orders_incremental(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, runs: Sequence[datetime] = RUNS
 ) -> DataFrame:
     """Insert each run's unseen orders into a silver table, valued at the rates of that run's day."""
-    table = Lake(spark, target_dir).keyed_table("incremental/orders", ["order_id"])
+    table = Lake(spark, target_dir).append_table("incremental/orders")
     documents = read_documents(spark, source_dir)
     for run_at, delivery in deliveries(read_lines(spark, source_dir), runs):
         insert_new_orders(table, delivery, run_at, rates_on(documents, run_at.date()))
@@ -88,14 +99,14 @@ def _add_up_runs(days: DataFrame) -> DataFrame:
     )
 
 
-def restate_daily_sales(days: KeyedTable, seen: KeyedTable, delivery: DataFrame, run_at: datetime) -> None:
+def restate_daily_sales(days: KeyedTable, seen: AppendTable, delivery: DataFrame, run_at: datetime) -> None:
     """Add the delivery's unseen orders to their days, writing only the days that gain any."""
     number = run_number(run_at)
-    orders = first_records(ORDERS, delivery.dropna(subset="order_id")).select(
+    orders = unseen_orders(seen, delivery.dropna(subset="order_id"), number).select(
         "order_id", parse_date(F.col("order_date_dateorders")).alias("order_day"), "sales"
     )
     gains = (
-        seen.insert_new(number, orders)
+        seen.append(number, orders)
         .dropna(subset="order_day")
         .groupBy("order_day")
         .agg(
@@ -117,7 +128,7 @@ def daily_sales_restatement(
     """Keep daily sales current as orders land late, and count how often each day was restated."""
     lake = Lake(spark, target_dir)
     days = lake.keyed_table("incremental/daily_sales", ["order_day"])
-    seen = lake.keyed_table("incremental/daily_sales_orders", ["order_id"])
+    seen = lake.append_table("incremental/daily_sales_orders")
     for run_at, delivery in deliveries(read_lines(spark, source_dir), runs):
         restate_daily_sales(days, seen, delivery, run_at)
     return days.read().withColumns({name: F.to_date(name) for name in ("first_run", "last_run")})

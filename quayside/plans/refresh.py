@@ -164,9 +164,14 @@ class Refresh:
         self.lake.replace(MODEL_TEST_REPORT, check_models({**self.views(), **read_marts(self.lake)}))
 
 
+def published_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The stored marts and histories by name."""
+    return read_marts(lake) | {history.name: history.table(lake).read() for history in HISTORIES}
+
+
 def published_totals(lake: Lake) -> DataFrame:
     """Rows, distinct keys and control total of each mart and history, measured on the stored tables."""
-    tables = {**read_marts(lake), **{history.name: history.table(lake).read() for history in HISTORIES}}
+    tables = published_tables(lake)
     totals = (
         tables[name].agg(
             F.lit(name).alias("table_name"),

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,17 @@ def run_number(run_at: datetime) -> int:
     return int(f"{run_at:%Y%m%d%H%M%S}")
 
 
+def within_range_of(probe: DataFrame, column: str) -> Column:
+    """A filter that every value of ``column`` in ``probe`` passes, null included.
+
+    It is pushed into a scan, which then skips the files of ids and days that are older than a delivery's.
+    """
+    # The bounds travel as text so that no time zone is applied to them on the way.
+    bounds = probe.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(probe.schema[column].dataType) for bound in bounds)
+    return F.col(column).between(low, high) | F.col(column).isNull()
+
+
 class AppendTable:
     """A table whose rows are those of all its increments."""
 
@@ -144,17 +155,13 @@ class KeyedTable(AppendTable):
     def lookup(self, probe: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
         """The rows stored before an increment that share their key, or its columns ``on``, with ``probe``.
 
-        The probe's range in the first of those columns is pushed into the scan, which skips the files of
-        older ids and days, and the rest is narrowed to the probe's keys before versions are compared.
-        A table without increments answers with no rows, in the shape of ``probe``.
+        The scan is cut to the probe's range and then to its keys before versions are compared. A table
+        without increments answers with no rows, in the shape of ``probe``.
         """
         if not self.increments(before):
             return probe.limit(0)
         on = list(on or self.keys)
-        # Bounds travel as text so that no time zone is applied to them on the way.
-        bounds = probe.agg(F.min(on[0]).cast("string"), F.max(on[0]).cast("string")).first()
-        low, high = (F.lit(bound).cast(probe.schema[on[0]].dataType) for bound in bounds)
-        in_range = F.col(on[0]).between(low, high) | F.col(on[0]).isNull()
+        in_range = within_range_of(probe, on[0])
         wanted = probe.select(*on).distinct()
         return self._newest(
             before,
@@ -178,14 +185,6 @@ class KeyedTable(AppendTable):
         with cached(rows):
             return self.append(number, resolve(self.lookup(rows, number, on)))
 
-    def insert_new(self, number: int, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table lacks. Stored rows stay as they are."""
-
-        def unseen(held: DataFrame) -> DataFrame:
-            return lookup_join(rows, held.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-
-        return self.merge(number, rows, unseen)
-
     def fold(self, number: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Combine ``rows`` with the stored rows of their keys.
 

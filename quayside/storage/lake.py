@@ -32,31 +32,39 @@ class Lake:
         self.spark = spark
         self.root = files.qualified(spark, root or scratch_folder(spark))
         self.table_format = table_format
+        # Reading back what this object wrote needs no job to find the schema.
+        self._known_schemas: dict[str, T.StructType] = {}
 
     def path(self, name: str) -> str:
         """Where a table is kept."""
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if not files.exists(self.spark, self.path(name)):
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        return self.spark.read.load(self.path(name), self.table_format, schema)
+        return self.spark.read.load(self.path(name), self.table_format, self._known_schemas.get(name))
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a table, or of a partitioned table only the partitions that ``rows`` has."""
+        writer = rows.write.format(self.table_format).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(name))
+        self._known_schemas[name] = rows.schema
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
-        rows.write.save(self.path(name), self.table_format, "overwrite")
-        return self.read(name, rows.schema)
+        self.write(name, rows)
+        return self.read(name)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace only the partitions that ``rows`` has, and return the whole table as stored.
 
         Rebalancing gives a small partition one file and splits a large one over several tasks.
         """
-        rows.hint("rebalance", *partition_by).write.save(
-            self.path(name), self.table_format, "overwrite", list(partition_by), partitionOverwriteMode="dynamic"
-        )
-        return self.read(name, rows.schema)
+        self.write(name, rows.hint("rebalance", *partition_by), partition_by)
+        return self.read(name)
 
     def append_table(self, name: str) -> AppendTable:
         """A table that only ever gains rows."""

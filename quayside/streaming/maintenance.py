@@ -99,9 +99,9 @@ def stream_sink_audit(
     return audit_batches(_caught_up(Lake(spark, target_dir), order_topic(source_dir, topic)))
 
 
-def day_layout(table: AppendTable) -> DataFrame:
-    """For each day, the ``files`` that hold its rows and its share of their ``bytes``."""
-    pieces = table.read_with_files().groupBy("sent_day", "file_path", "file_size").count()
+def day_layout(located: DataFrame) -> DataFrame:
+    """From rows with their files, the ``files`` that hold each day and its share of their ``bytes``."""
+    pieces = located.groupBy("sent_day", "file_path", "file_size").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
     return (
         pieces.withColumn("bytes", F.col("file_size") * share)
@@ -117,7 +117,7 @@ def compact_by_day(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTE
     its own. The plan for this has one row per calendar day.
     """
     days, file_count = [], 0
-    for day, had, size in day_layout(table).collect():
+    for day, had, size in day_layout(table.read_with_files()).collect():
         wanted = min(had, math.ceil(size / target_file_bytes))
         days.append({"sent_day": day, "files_before": had, "first_file": file_count, "wanted": wanted})
         file_count += wanted
@@ -142,8 +142,8 @@ def stream_table_compaction(
     """Consume new messages, rewrite the stream table into few files per day, and total each day."""
     table = _caught_up(Lake(spark, target_dir), order_topic(source_dir, topic)).orders
     before = compact_by_day(table, target_file_bytes)
-    after = day_layout(table).select("sent_day", F.col("files").alias("files_after"))
-    compacted = table.read()
+    compacted = table.read_with_files()
+    after = day_layout(compacted).select("sent_day", F.col("files").alias("files_after"))
     days = compacted.groupBy("sent_day").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("order_count"),

@@ -36,7 +36,7 @@ def encode_line(ingested_at: datetime) -> Column:
     return F.to_json(F.struct(*fields, stamp), {"ignoreNullFields": "false"})
 
 
-def field_value(body: Column, name: str) -> Column:
+def _field_value(body: Column, name: str) -> Column:
     """One typed field of a parsed payload. Quotes make no difference; absent, NaN and unreadable are null."""
     text, kind = body[KEY_OF[name]], MESSAGE_FIELDS[name]
     return (F.when(~text.isin(*_NAN_TEXTS), text) if kind == TEXT else from_text(text, kind)).alias(name)
@@ -47,7 +47,7 @@ def decode(messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> Dat
     schema = struct_of(**{KEY_OF[name]: TEXT for name in fields})
     body = F.col("body")
     return with_json_object(messages, "payload", schema, "body", allow_nan=True).select(
-        *messages.columns, body.isNotNull().alias("decodable"), *(field_value(body, name) for name in fields)
+        *messages.columns, body.isNotNull().alias("decodable"), *(_field_value(body, name) for name in fields)
     )
 
 

@@ -1,6 +1,7 @@
 """Publishing order lines to the topic, and publishing again those that failed."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
 from quayside.functions.dates import time_literal
+from quayside.functions.parsing import from_text
 from quayside.jobs import job
 from quayside.operators.partitioning import spread
 from quayside.sources.tables import read_lines, read_source
 from quayside.storage.lake import Lake
 from quayside.storage.scratch import materialize
-from quayside.streaming.messages import INGESTED_AT, decode, decode_any_keys, encode_line, field_value
+from quayside.streaming.messages import INGESTED_AT, KEY_OF, MESSAGE_FIELDS, decode_any_keys, encode_line
 from quayside.streaming.topics import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,13 @@ def to_messages(lines: DataFrame, sent_at: datetime) -> DataFrame:
     return lines.select("line_no", time_literal(sent_at).alias("sent_at"), encode_line(sent_at).alias("payload"))
 
 
+def read_back(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``key_count`` and the wanted fields as they stand in the payload: the inverse of encoding."""
+    body = F.col("body")
+    values = (from_text(body[KEY_OF[name]], MESSAGE_FIELDS[name]).alias(name) for name in fields)
+    return decode_any_keys(messages).select(*messages.columns, F.size(body).cast("long").alias("key_count"), *values)
+
+
 def _fits(topic: Topic) -> Column:
     return F.octet_length("payload") <= topic.max_message_bytes
 
@@ -62,14 +71,9 @@ def stream_publish(
     lake = Lake(spark, target_dir)
     topic = FolderTopic(lake.path(TOPIC_FOLDER))
     publish(lake, topic, to_messages(spread(read_lines(spark, source_dir), "line_no"), run_at))
-    body = F.col("body")
-    return decode_any_keys(spark.read.parquet(topic.path)).select(
-        "line_no",
-        "payload",
-        F.size(body).cast("long").alias("key_count"),
-        *(field_value(body, name) for name in ("order_id", "order_city", "product_description", "sales")),
-        field_value(body, INGESTED_AT).alias("ingested_at"),
-    )
+    written = spark.read.parquet(topic.path).select("line_no", "payload")
+    shown = ("order_id", "order_city", "product_description", "sales", INGESTED_AT)
+    return read_back(written, shown).withColumnRenamed(INGESTED_AT, "ingested_at")
 
 
 def summarize_failures(failures: DataFrame) -> DataFrame:
@@ -109,5 +113,5 @@ def send_failure_replay(
     messages = replay_lines(lake, topic or FolderTopic(lake.path(TOPIC_FOLDER)), lines, failed, run_at)
     fields, was_sent = ("order_id", "order_item_id", "sales"), F.col("was_sent")
     outcome = F.when(was_sent, "republished").when(~was_sent, "refused").otherwise("line_missing")
-    replayed = failed.join(decode(messages, fields), "line_no", "left")
+    replayed = failed.join(read_back(messages, fields), "line_no", "left")
     return replayed.select(*failed.columns, outcome.alias("outcome"), *fields)

@@ -21,11 +21,11 @@ def _scan(spark: SparkSession, source_dir: str, topic: Topic | None) -> DataFram
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Every key of the decodable messages: how often and when it was seen, and its clean column name."""
-    # Nearly all messages have the same keys, so they are counted per list of keys before those are unnested.
+    # Nearly all messages have the same keys, so they are counted per set of keys before those are unnested.
     shapes = materialize(
         decode_any_keys(messages)
         .where(F.col("body").isNotNull())
-        .groupBy(F.map_keys("body").alias("keys"))
+        .groupBy(F.sort_array(F.map_keys("body")).alias("keys"))
         .agg(F.count("*").alias("messages"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     )
     fields = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quayside.analytics import complaints, returns, sales, shipping
 from quayside.defaults import RUN_AT
 from quayside.models import marts
-from quayside.models.history import CUSTOMER_HISTORY
+from quayside.plans.adhoc import query
 from quayside.plans.dashboards import dashboard_extracts, refresh_dashboards
 from quayside.plans.refresh import MODEL_TEST_REPORT, VALIDATION_REPORT, Refresh, refresh
 from quayside.quality.model_tests import model_tests
@@ -43,7 +43,7 @@ def test_the_next_day_replaces_the_marts_and_extends_the_history(spark, lake, tm
     refresh(spark, tuesday, lake.root, RUN_AT + timedelta(1))
     assert_rows(lake.read("marts/dim_customers").select("city"), [("Brill",)])
     assert_rows(spark.sql("SELECT order_value_gbp FROM stg_orders"), [(7.9,)])
-    versions = CUSTOMER_HISTORY.table(lake).read().select("city", "valid_to")
+    versions = query(spark, lake.root, "SELECT city, valid_to FROM customer_history JOIN fct_orders USING (customer_id)")
     assert_rows(versions, [("Aston", RUN_AT + timedelta(1)), ("Brill", None)])
 
 

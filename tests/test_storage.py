@@ -59,7 +59,7 @@ def test_upserts_write_only_their_keys_and_survive_compaction(spark, lake, pairs
     assert table.uncompacted() == []
     table.fold(1, pairs(("a", 10), (None, 10)), total)
     table.fold(2, pairs(("z", 1), ("", 7)), total)
-    table.insert_new(3, pairs(("z", 0), (None, 0), ("new", 4)))
+    table.append(3, pairs(("new", 4)))
     table.fold(4, pairs(), total)
     assert_rows(table.read(), [("a", 12), (None, 11), ("z", 6), ("", 7), ("new", 4)])
     assert_rows(table.read(before=1), [("a", 2), ("z", 5), (None, 1)])
