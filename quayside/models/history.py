@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,8 @@ class History:
 
     def update(self, lake: Lake, orders: DataFrame, run_at: datetime) -> None:
         """Merge one run's orders, writing only the versions it opens and closes. A repeat does nothing."""
-        table, number = self.table(lake), run_number(run_at)
         offered = snapshot(business_columns(orders, **self.columns, line_no=WHOLE), self.spec, run_at)
-        table.merge(number, offered, lambda held: scd2_changes(held, offered, self.spec), on=[self.spec.key])
+        self.table(lake).merge(run_number(run_at), offered, partial(scd2_changes, spec=self.spec), on=[self.spec.key])
 
     def replay_days(self, lines: DataFrame, run_hour: int = RUN_AT.hour) -> DataFrame:
         """The versions that a run on every day, over that day's file, would have made."""
@@ -51,6 +51,13 @@ class History:
         run_at = F.col("file_date") + F.lit(timedelta(hours=run_hour))
         return scd2_backfill(observations.withColumn("run_at", run_at), self.spec, "run_at")
 
+    def backfill(self, lake: Lake, lines: DataFrame) -> DataFrame:
+        """Store :meth:`replay_days` as the history's start, and return its versions numbered per key.
+
+        Later runs continue from it. It is refused once a run has started the history.
+        """
+        return number_versions(self.table(lake).append(0, self.replay_days(lines)), self.spec)
+
 
 CUSTOMER_HISTORY = History("customer_history", CUSTOMER_COLUMNS, ("city", "state", "country", "customer_segment"))
 PRODUCT_HISTORY = History("product_history", PRODUCT_COLUMNS, ("product_price", "product_status"))
@@ -80,17 +87,14 @@ def product_history(
 
 
 @job
-def customer_history_backfill(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None
-) -> DataFrame:
-    """Start the customer history with the versions that a run on every past day would have made.
-
-    The backfill is the table's first increment, which later daily runs continue. It is refused once a
-    daily run has started the history.
-    """
-    table = CUSTOMER_HISTORY.table(Lake(spark, target_dir))
-    stored = table.append(0, CUSTOMER_HISTORY.replay_days(read_lines(spark, source_dir)))
-    address = ("city", "state", "country", "zipcode")
-    return number_versions(stored, CUSTOMER_HISTORY.spec).select(
-        "customer_id", "version_no", "valid_from", "valid_to", "customer_segment", *address
-    )
+def customer_history_backfill(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Start the customer history, in one job, with the versions that a run on every past day would have made."""
+    versions = CUSTOMER_HISTORY.backfill(Lake(spark, target_dir), read_lines(spark, source_dir))
+    return versions.drop("first_name", "last_name", "email", "updated_at", "scd_id")
+
+
+@job
+def product_history_backfill(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Start the product history, in one job, with the versions that a run on every past day would have made."""
+    versions = PRODUCT_HISTORY.backfill(Lake(spark, target_dir), read_lines(spark, source_dir))
+    return versions.drop("updated_at", "scd_id")

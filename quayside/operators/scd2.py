@@ -41,7 +41,7 @@ def snapshot(source: DataFrame, spec: HistorySpec, run_at: datetime) -> DataFram
     return _versions(latest, spec, time_literal(run_at), F.lit(None))
 
 
-def scd2_changes(history: DataFrame, offered: DataFrame, spec: HistorySpec) -> DataFrame:
+def scd2_changes(offered: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
     """The rows to upsert into ``history`` for a :func:`snapshot`: the versions it opens and closes.
 
     Null differs from every value and equals null. Keys that the snapshot lacks stay open, and so do
@@ -75,6 +75,6 @@ def scd2_backfill(observations: DataFrame, spec: HistorySpec, run_time: str) ->
 
 
 def number_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Add ``version_no``, counting each key's versions from 1."""
+    """Add ``version_no`` after the key, counting each key's versions from 1."""
     position = F.row_number().over(Window.partitionBy(spec.key).orderBy("valid_from"))
-    return history.withColumn("version_no", position.cast("long"))
+    return history.select(spec.key, position.cast("long").alias("version_no"), *history.drop(spec.key).columns)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from quayside.operators.dedup import keep_last
 from quayside.operators.joins import lookup_join
 from quayside.storage import files
-from quayside.storage.scratch import cached
+from quayside.storage.scratch import materialized
 
 INCREMENT = "increment"
 _ADDED, _COMPACTED = f"{INCREMENT}=", "compacted-"
@@ -172,26 +172,25 @@ class KeyedTable(AppendTable):
         self,
         number: int,
         rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
         on: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Upsert what ``resolve`` makes of the stored rows that match ``rows``, and return it as stored.
+        """Upsert what ``resolve`` makes of ``rows`` and the stored rows that match them; return it as stored.
 
         Into an empty table ``rows`` go as they are. An increment that is already committed is left alone.
         """
         committed = self.increments()
         if not committed or number in committed:
             return self.append(number, rows)
-        with cached(rows):
-            return self.append(number, resolve(self.lookup(rows, number, on)))
+        with materialized(rows) as delivered:
+            return self.append(number, resolve(delivered, self.lookup(delivered, number, on)))
 
     def fold(self, number: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Combine ``rows`` with the stored rows of their keys.
 
         ``combine`` reduces rows in the table's shape to one per key, and must not care about their order.
         """
-        delivered = combine(rows)
-        return self.merge(number, delivered, lambda held: combine(delivered.unionByName(held)))
+        return self.merge(number, combine(rows), lambda delivered, held: combine(delivered.unionByName(held)))
 
     def _newest(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         base, later = self._live(before)

@@ -6,20 +6,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.storage import files
+from quayside.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared)
+    return TemporaryFolder(spark, shared)
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,9 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage like a checkpoint, but readers can also prune columns and see the true size.
     """
-    path = scratch_folder(rows.sparkSession) + "/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a stream's scratch tables don't pile up."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager

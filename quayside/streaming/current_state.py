@@ -17,19 +17,18 @@ from quayside.streaming.messages import MESSAGE_ORDER, decode, first_messages
 from quayside.streaming.topics import Topic, order_topic
 
 
+def _earlier_than_stored(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    rivals = held.select(F.col("order_id").alias("rival"), F.struct(*MESSAGE_ORDER).alias("rival_place"))
+    beaten = (F.col("order_id") == F.col("rival")) & (F.struct(*MESSAGE_ORDER) >= F.col("rival_place"))
+    return candidates.join(rivals, beaten, "left_anti")
+
+
 def merge_first_messages(orders: KeyedTable, messages: DataFrame, delivery: int, fields: Sequence[str]) -> DataFrame:
     """Keep each order's earliest message in ``orders``, and return the rows that this delivery won.
 
     Those are the new orders, and the few for which it brings an earlier message than the stored one.
     """
-    candidates = first_messages(messages, "order_id", fields)
-
-    def earlier_than_stored(held: DataFrame) -> DataFrame:
-        rivals = held.select(F.col("order_id").alias("rival"), F.struct(*MESSAGE_ORDER).alias("rival_place"))
-        beaten = (F.col("order_id") == F.col("rival")) & (F.struct(*MESSAGE_ORDER) >= F.col("rival_place"))
-        return candidates.join(rivals, beaten, "left_anti")
-
-    return orders.merge(delivery, candidates, earlier_than_stored)
+    return orders.merge(delivery, first_messages(messages, "order_id", fields), _earlier_than_stored)
 
 
 class UniqueOrders(Consumer):

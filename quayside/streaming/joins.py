@@ -12,7 +12,7 @@ from quayside.session import run_together
 from quayside.sources.rates import FALLBACK_RATES, read_documents
 from quayside.sources.tables import ORDERS, RETURNS, read_lines, source_path
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import cached, materialize
+from quayside.storage.scratch import materialize, materialized
 from quayside.streaming.consumer import Consumer
 from quayside.streaming.current_state import merge_first_messages
 from quayside.streaming.messages import ENVELOPE, POSITION, decode
@@ -108,7 +108,7 @@ class ReturnMatching(Consumer):
             self.pairs.append(delivery, self._pair(arrived, won))
             return
         waiting = self.returns.lookup(won, before=delivery, on=["order_id"])
-        with cached(arrived.unionByName(waiting).distinct()) as due:
+        with materialized(arrived.unionByName(waiting).distinct()) as due:
             self.pairs.append(delivery, self._pair(due, self.orders.lookup(due, before=delivery + 1)))
 
     def result(self) -> DataFrame:

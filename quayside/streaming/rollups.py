@@ -12,7 +12,7 @@ from quayside.functions.parsing import parse_timestamp
 from quayside.jobs import job
 from quayside.operators.joins import lookup_join
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import cached
+from quayside.storage.scratch import materialized
 from quayside.streaming.consumer import Consumer
 from quayside.streaming.current_state import merge_first_messages
 from quayside.streaming.topics import Topic, order_topic
@@ -21,16 +21,17 @@ MIN_ORDERS_FOR_ALERT = 5
 
 
 class OrderRollup(Consumer):
-    """Aggregates the first message of each order by ``keys``.
+    """Aggregates the first message of each order by ``keys``, into ``sums`` and ``extremes``.
 
-    A delivery's new orders are added to the stored totals of their groups. If it displaces an order's
-    first message, the groups of the old message are recomputed from their stored orders instead, because
-    a minimum or maximum can't be subtracted from.
+    A delivery's new orders are added to the stored totals of their groups. If it brings an earlier message
+    for a known order, the old message is subtracted. Only a group that thereby loses its minimum or maximum
+    has to be recomputed from the stored orders.
     """
 
     fields: ClassVar[tuple[str, ...]]
     keys: ClassVar[tuple[str, ...]]
-    measures: ClassVar[Mapping[str, Callable[[str], Column]]]
+    sums: ClassVar[tuple[str, ...]]
+    extremes: ClassVar[Mapping[str, Callable[[Column], Column]]] = {}
 
     def __init__(self, lake: Lake, topic: Topic):
         super().__init__(lake, topic)
@@ -43,37 +44,50 @@ class OrderRollup(Consumer):
 
     def process(self, messages: DataFrame, delivery: int) -> None:
         won = merge_first_messages(self.orders, messages, delivery, ("order_date_dateorders", *self.fields))
-        added = self._combine(self._rows(won))
-        displaced = self._rows(self.orders.lookup(won, before=delivery))
-        with cached(displaced.select(*self.keys).distinct()) as stale:
-
-            def updated(held: DataFrame) -> DataFrame:
-                totals = self._combine(added.unionByName(held))
-                if stale.isEmpty():
-                    return totals
-                return self._match(totals, stale, "left_anti").unionByName(self._recompute(stale, delivery))
-
-            self.totals.merge(delivery, added, updated)
+        if not self.totals.increments(before=delivery):
+            self.totals.append(delivery, self._totals_of(won))
+            return
+        with materialized(self._adjusted_totals(won, delivery)) as adjusted:
+            settled = adjusted.where("NOT in_doubt").drop("in_doubt")
+            doubtful = adjusted.where("in_doubt").select(*self.keys)
+            if not doubtful.isEmpty():
+                settled = settled.unionByName(self._recomputed(doubtful, delivery))
+            self.totals.append(delivery, settled)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("order_count") > 0)
 
     def _rows(self, orders: DataFrame) -> DataFrame:
-        dated = orders.withColumn("order_date", parse_timestamp(F.col("order_date_dateorders")))
-        return self.contributions(dated).withColumn("order_count", F.lit(1))
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        measures = {"order_count": F.sum, **self.measures}
-        return rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in measures.items()))
-
-    def _match(self, rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, groups, self.keys, how, match_nulls=True)
-
-    def _recompute(self, groups: DataFrame, delivery: int) -> DataFrame:
+        order_date = parse_timestamp(F.col("order_date_dateorders"))
+        return self.contributions(orders.withColumns({"order_date": order_date, "order_count": F.lit(1)}))
+
+    def _totals_of(self, orders: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.sums)
+        extremes = (pick(F.col(name)).alias(name) for name, pick in self.extremes.items())
+        return self._rows(orders).groupBy(*self.keys).agg(*sums, *extremes)
+
+    def _adjusted_totals(self, won: DataFrame, delivery: int) -> DataFrame:
+        """Stored plus added minus removed for each touched group, ``in_doubt`` if an extreme was removed."""
+        added = self._totals_of(won).withColumn("role", F.lit("added"))
+        removed = self._totals_of(self.orders.lookup(won, before=delivery)).withColumn("role", F.lit("removed"))
+        changes = added.unionByName(removed)
+        stored = self.totals.lookup(changes, before=delivery).withColumn("role", F.lit("stored"))
+
+        is_added, is_removed = F.col("role") == "added", F.col("role") == "removed"
+        measures = [F.sum(F.when(is_removed, -F.col(name)).otherwise(F.col(name))).alias(name) for name in self.sums]
+        in_doubt = F.lit(False)
+        for name, pick in self.extremes.items():
+            kept, lost, gained = (pick(F.when(role, F.col(name))) for role in (~is_removed, is_removed, is_added))
+            measures.append(kept.alias(name))
+            in_doubt |= lost.isNotNull() & lost.eqNullSafe(kept) & ~lost.eqNullSafe(gained)
+        return changes.unionByName(stored).groupBy(*self.keys).agg(*measures, in_doubt.alias("in_doubt"))
+
+    def _recomputed(self, groups: DataFrame, delivery: int) -> DataFrame:
         """The totals of ``groups`` from the orders now in them. An emptied group gets null totals."""
-        ever_members = self._match(self._rows(self.orders.all_versions()), groups, "left_semi")
-        members = self._rows(self.orders.lookup(ever_members, before=delivery + 1))
-        return self._match(groups, self._combine(members), "left")
+        versions = self._rows(self.orders.all_versions())
+        ever_members = lookup_join(versions, groups, self.keys, "left_semi", match_nulls=True)
+        members = self.orders.lookup(ever_members, before=delivery + 1)
+        return lookup_join(groups, self._totals_of(members), self.keys, match_nulls=True)
 
 
 def _in_windows(orders: DataFrame, length: str, slide: str | None = None) -> DataFrame:
@@ -86,10 +100,12 @@ class SalesWindows(OrderRollup):
     name = "sales_windows"
     fields = ("order_region", "sales")
     keys = ("window_start", "order_region")
-    measures = {"sales_total": F.sum, "max_sales": F.max}
+    sums = ("order_count", "sales_total")
+    extremes = {"max_sales": F.max}
 
     def contributions(self, orders: DataFrame) -> DataFrame:
-        return _in_windows(orders, "15 minutes").withColumns(dict.fromkeys(self.measures, F.col("sales")))
+        sales = F.col("sales")
+        return _in_windows(orders, "15 minutes").withColumns({"sales_total": sales, "max_sales": sales})
 
 
 class DelayAlerts(OrderRollup):
@@ -98,7 +114,7 @@ class DelayAlerts(OrderRollup):
     name = "delay_alerts"
     fields = ("order_country", "days_for_shipping_real", "days_for_shipment_scheduled")
     keys = ("window_start", "order_country")
-    measures = {"delayed_orders": F.sum, "delay_days": F.sum}
+    sums = ("order_count", "delayed_orders", "delay_days")
 
     def contributions(self, orders: DataFrame) -> DataFrame:
         delay = shipping_delay("days_for_shipping_real", "days_for_shipment_scheduled")
@@ -120,7 +136,8 @@ class CustomerTotals(OrderRollup):
     name = "customer_totals"
     fields = ("order_customer_id", "sales")
     keys = ("customer_id",)
-    measures = {"sales_total": F.sum, "valued_orders": F.sum, "first_order_date": F.min, "last_order_date": F.max}
+    sums = ("order_count", "sales_total", "valued_orders")
+    extremes = {"first_order_date": F.min, "last_order_date": F.max}
 
     def contributions(self, orders: DataFrame) -> DataFrame:
         return orders.dropna(subset="order_customer_id").withColumns(
@@ -138,7 +155,7 @@ class CustomerTotals(OrderRollup):
         return totals.select(
             "customer_id",
             F.col("order_count").alias("total_orders"),
-            "sales_total",
+            F.when(F.col("valued_orders") > 0, F.col("sales_total")).alias("sales_total"),
             safe_ratio("sales_total", "valued_orders").alias("avg_order_value"),
             "first_order_date",
             "last_order_date",

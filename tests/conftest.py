@@ -20,11 +20,11 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
     session.stop()
 

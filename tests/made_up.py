@@ -19,7 +19,7 @@ NAN = float("nan")
 FIRST_DAY = datetime(2023, 1, 1)
 
 AWKWARD_TEXTS = ("", " ", "NA", "null", ' a "b", c ', "x\ny", "x\r\ny\r", "back\\", "\ttab\xa0", "#", '"', "É店🙂", "ｚ")
-UNREADABLE_TIMES = ("", "soon", "2/30/2024 1:00", "2024-01-05 24:00:00", " 2024-01-05", "2024-01-05T01:02:03Z", "2024-1-5")
+BAD_TIMES = ("", "soon", "2/30/2024 1:00", "2024-01-05 24:00:00", " 2024-01-05", "2024-01-05T01:02:03Z", "2024-1-5")
 NUMBER_TEXTS = ("3.0", "2.5", "-2.5", " 1.5e1 ", "+.5", "7.", "007", "1,299.00", "nan", "n/a", "1d", "0x10", "\t1")
 BROKEN_PAYLOADS = (None, "", "  ", "\t", "null", "7", "[]", '[{"Order Id": 1}]', '{"Order Id": 1', "{} {}", "{'a': 1}")
 
@@ -97,7 +97,7 @@ class HostileShop:
     def _time_text(self, moment: datetime) -> str:
         us = f"{moment.month}/{moment.day}/{moment.year} {moment.hour}:{moment:%M}"
         readable = (us, f"{us}:07", f"{moment:%Y-%m-%d}", str(moment), f"{moment.isoformat()}.25")
-        return self._pick(UNREADABLE_TIMES if self.random.random() < 0.05 else readable)
+        return self._pick(BAD_TIMES if self.random.random() < 0.05 else readable)
 
     def _spoil(self, row: dict, *promised: str) -> dict:
         for name, value in row.items():

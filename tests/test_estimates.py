@@ -33,7 +33,8 @@ def test_active_customers(spark, source):
 
 
 def test_order_value_quantiles(spark, source):
-    values = dict(ask("SELECT order_region, list(sales ORDER BY sales) FROM first_lines WHERE sales NOTNULL GROUP BY 1", source))
+    sorted_sales = "SELECT order_region, list(sales ORDER BY sales) FROM first_lines WHERE sales NOTNULL GROUP BY 1"
+    values = dict(ask(sorted_sales, source))
     rows = approx_order_value_quantiles(spark, source).collect()
     assert_rows([row[:3] for row in rows], [(region, p, len(values[region])) for region in values for p in PERCENTILES])
     for region, percentile, count, value in rows:
@@ -55,7 +56,8 @@ def test_column_profile(spark, source):
     def measures(field):
         name = field.name
         texts = f"count(*) FILTER (trim({name}, ' ') = ''), max(length({name}))"
-        return f"[count(*), count(*) - count({name}), {texts if field.dataType == TEXT else 'NULL, NULL'}, count(DISTINCT {name})]"
+        blanks_and_length = texts if field.dataType == TEXT else "NULL, NULL"
+        return f"[count(*), count(*) - count({name}), {blanks_and_length}, count(DISTINCT {name})]"
 
     [exact] = ask(f"SELECT {', '.join(map(measures, ORDERS.schema))} FROM dated_lines", source)
     expected = {name: (*row[:-1], close_to(row[-1])) for name, row in zip(ORDERS.schema.names, exact, strict=True)}

@@ -62,9 +62,9 @@ def test_returns_are_ranked_and_calibrated(spark, source):
 )
 def test_every_new_order_is_scored_even_with_odd_or_no_history(spark, hostile, tmp_path, job, own_columns, highest):
     no_history = write_sources(tmp_path, order_lines=[line(1, order_id="1", order_date_dateorders="2024-08-01")])
+    new_orders = f"SELECT order_id, {own_columns} FROM first_lines WHERE order_id NOTNULL AND order_day >= '2024-07-01'"
     for source in (hostile, no_history):
         scored = job(spark, source).collect()
-        new_orders = f"SELECT order_id, {own_columns} FROM first_lines WHERE order_id NOTNULL AND order_day >= '2024-07-01'"
         assert_rows([row[:-1] for row in scored], ask(new_orders, source))
         assert all(0 <= row[-1] <= highest for row in scored)
 
@@ -96,7 +96,8 @@ def test_the_forecast_covers_each_known_market_and_ignores_the_future(spark, hos
     assert_rows(forecast.drop("forecast_orders"), expected)
     assert all(0 <= row.forecast_orders < math.inf for row in forecast.collect())
 
-    blind = forecast_demand(identified_orders(spark, hostile).where(F.col("order_day") < FORECAST_START), FORECAST_START)
+    past_orders = identified_orders(spark, hostile).where(F.col("order_day") < FORECAST_START)
+    blind = forecast_demand(past_orders, FORECAST_START)
     assert_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
 
 

@@ -46,10 +46,10 @@ def run_on(day):
 @pytest.fixture
 def moving_customer(tmp_path):
     """A customer who changes zipcode, moves, is absent, has no city and moves back; and one who stays."""
-    addresses = {1: ("Aston", "1"), 2: ("Aston", "2"), 3: ("Brill", "2"), 5: (None, "2"), 6: (None, "3"), 7: ("Aston", "4")}
+    cities = {1: "Aston", 2: "Aston", 3: "Brill", 5: None, 6: None, 7: "Aston"}
     lines = [
-        line(day, f"2024-01-0{day}", order_id=str(day), order_customer_id="c", customer_city=city, customer_zipcode=code)
-        for day, (city, code) in addresses.items()
+        line(n, f"2024-01-0{n}", order_id=str(n), order_customer_id="c", customer_city=city, customer_zipcode=zipcode)
+        for (n, city), zipcode in zip(cities.items(), "122234", strict=True)
     ]
     return write_sources(tmp_path, order_lines=[*lines, line(0, "2024-01-01", order_id="0", order_customer_id="d")])
 

@@ -93,7 +93,8 @@ def test_interval_join(spark, dice):
 @pytest.fixture
 def series(dice):
     """Rows of (key, place, value) in which one key, null, has most rows and some values are null."""
-    return [(dice.choice([None, None, None, "a", "b"]), place, dice.choice([None, *range(-9, 99)])) for place in range(900)]
+    keys, values = [None, None, None, "a", "b"], [None, *range(-9, 99)]
+    return [(dice.choice(keys), place, dice.choice(values)) for place in range(900)]
 
 
 def test_running_total_across_blocks(spark, settings, series):
@@ -138,7 +139,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, dice):
 
 def test_frequent_itemsets_with_repeated_bulk_baskets(spark, dice):
     baskets = [dice.sample(range(14), dice.randrange(1, 6)) for _ in range(300)] + [range(18)] * 3 + [range(45)]
-    counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(sorted(basket), size))
+    counts = Counter(
+        items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(sorted(basket), size)
+    )
     total = len(baskets)
     expected = [
         (list(items), count, count / total, count / total / prod(counts[item,] / total for item in items))

@@ -43,8 +43,8 @@ def test_the_next_day_replaces_the_marts_and_extends_the_history(spark, lake, tm
     refresh(spark, tuesday, lake.root, RUN_AT + timedelta(1))
     assert_rows(lake.read("marts/dim_customers").select("city"), [("Brill",)])
     assert_rows(spark.sql("SELECT order_value_gbp FROM stg_orders"), [(7.9,)])
-    versions = query(spark, lake.root, "SELECT city, valid_to FROM customer_history JOIN fct_orders USING (customer_id)")
-    assert_rows(versions, [("Aston", RUN_AT + timedelta(1)), ("Brill", None)])
+    versions = "SELECT city, valid_to FROM customer_history JOIN fct_orders USING (customer_id)"
+    assert_rows(query(spark, lake.root, versions), [("Aston", RUN_AT + timedelta(1)), ("Brill", None)])
 
 
 def test_a_resumed_run_redoes_nothing_finished_and_ends_with_the_right_tables(spark, lake, hostile):

@@ -42,7 +42,8 @@ def skewed(spark, settings):
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    return spark.range(0, ROWS, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return spark.range(0, ROWS, numPartitions=8).withColumn("key", key)
 
 
 def test_a_hot_key_is_split_in_a_chain_of_joins_to_aggregates(skewed, settings):
@@ -90,4 +91,5 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_have_no_cross_join_or_python_step(spark, hostile, report):
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(report(spark, hostile)))
+    plan = plan_of(report(spark, hostile))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)

@@ -52,7 +52,7 @@ def test_landing_changes_no_value(spark, lake, hostile):
 
 def test_any_text_survives_landing(spark, lake):
     # Every short string of the characters that CSV parsers treat specially.
-    texts = [None] + ["".join(chars) for size in range(5) for chars in product('",\n\r\\ a\0#﻿', repeat=size)]
+    texts = [None] + ["".join(chars) for size in range(5) for chars in product('",\n\r\\ a\0#\ufeff', repeat=size)]
     rows = [(text, str(number), text, None, text) for number, text in enumerate(texts)] + [(None,) * 5]
     land(lake, COMPLAINTS, spark.createDataFrame(rows, COMPLAINTS.schema))
     assert_rows(read_landed(lake, COMPLAINTS), rows)
@@ -96,8 +96,8 @@ def test_order_files_are_read_by_header_in_file_order(spark, settings, tmp_path)
     header = ["Unused", *reversed(HEADER_OF.values())]
 
     def record(number):
-        values = {"Order Id": f"0{number}", "Order City": 'México, "D.F."', "Order Item Quantity": "2.5", "Sales": "n/a"}
-        return [values.get(name) for name in header]
+        values = {"Order City": 'México, "D.F."', "Order Item Quantity": "2.5", "Sales": "n/a"}
+        return [f"0{number}" if name == "Order Id" else values.get(name) for name in header]
 
     write_csv(tmp_path / "in" / "a.csv", header, map(record, range(1, 100)), "latin-1")
     write_csv(tmp_path / "in" / "b.csv", header, map(record, range(100, 400)), "latin-1")

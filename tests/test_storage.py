@@ -10,7 +10,7 @@ from quayside.session import in_parallel
 from quayside.storage import files
 from quayside.storage.increments import KeyedTable, MissingTableError
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import scratch_folder
+from quayside.storage.scratch import materialized, scratch_folder
 from quayside.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
 
@@ -118,6 +118,13 @@ def test_scratch_space_is_in_the_shared_folder(spark, tmp_path):
     assert Path(scratch_folder(session)).parent == tmp_path
 
 
+def test_a_scratch_table_can_end_with_its_block(spark):
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+        paths = rows.inputFiles()
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session_on_a_cluster(spark, {}))

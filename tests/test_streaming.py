@@ -11,6 +11,7 @@ from quayside.schemas import HEADER_OF, ORDER_FIELDS
 from quayside.sources.tables import read_lines
 from quayside.specification import specification_of, standalone
 from quayside.storage import files
+from quayside.storage.increments import KeyedTable
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming import current_state, ingest, joins, maintenance, monitors, publish, rollups
 from quayside.streaming.messages import MESSAGE_FIELDS, decode
@@ -80,6 +81,17 @@ def test_an_earlier_message_delivered_late_moves_its_order(spark, lake, tmp_path
     assert matches.isEmpty()
 
 
+def test_a_replaced_message_is_subtracted_without_searching_all_orders(spark, lake, tmp_path, monkeypatch):
+    order = {"order_id": 1, "order_customer_id": "a", "order_date_dateorders": "2024-11-01"}
+    source_dir = write_sources(tmp_path, order_messages=[message(0, 0, "2024-11-02T00:00", **order, sales=100)])
+    rollups.stream_customer_totals(spark, source_dir, lake.root)
+
+    write_table(tmp_path, "order_messages", [message(0, 1, "2024-11-01T00:00", **order)], "late")
+    monkeypatch.delattr(KeyedTable, "all_versions")
+    totals = rollups.stream_customer_totals(spark, source_dir, lake.root)
+    assert_rows(totals, [("a", 1, None, None, datetime(2024, 11, 1), datetime(2024, 11, 1))])
+
+
 def test_a_running_consumer_takes_files_as_they_come(lake, tmp_path):
     write_table(tmp_path, "order_messages", [message(0, order_id=1)], "a")
     consumer = current_state.UniqueOrders(lake, FolderTopic(f"{tmp_path}/order_messages.parquet", 1))
@@ -161,10 +173,8 @@ def test_compaction_changes_no_row(hostile, deliver, target_file_bytes):
 
 def test_published_messages_decode_to_their_lines(spark, lake, hostile):
     lines = read_lines(spark, hostile)
-    expected = {
-        row.line_no: {header: row[name] for name, header in HEADER_OF.items()} | {"kafka_ingested_at": RUN_AT.isoformat()}
-        for row in lines.collect()
-    }
+    stamp = {"kafka_ingested_at": RUN_AT.isoformat()}
+    expected = {row.line_no: {key: row[name] for name, key in HEADER_OF.items()} | stamp for row in lines.collect()}
     published = publish.stream_publish(spark, hostile, lake.root).collect()
     assert {row.line_no: json.loads(row.payload) for row in published} == expected
     assert not any("\n" in row.payload for row in published)
