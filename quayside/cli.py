@@ -19,7 +19,7 @@ from quayside.streaming.topics import FolderTopic, KafkaTopic, Topic
 
 HELP = {
     "source_dir": "folder of the source tables",
-    "target_dir": "root of the lake; a scratch folder that ends with the run if not given",
+    "target_dir": "root of the lake; where optional, it defaults to a scratch folder that ends with the run",
     "run_at": "time of the run, as ISO text in UTC",
     "runs": "times of successive runs",
     "strict": "end with an error if a source or a validation suite fails",

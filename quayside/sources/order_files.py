@@ -9,9 +9,10 @@ from quayside.functions.parsing import NUMBER_TEXT, WHOLE_TEXT, parse_timestamp
 from quayside.functions.text import clean_name
 from quayside.jobs import job
 from quayside.operators.columns import sanitize_columns, with_types
+from quayside.operators.joins import lookup_join
 from quayside.operators.literals import small_table
 from quayside.operators.partitioning import spread
-from quayside.operators.running import number_rows
+from quayside.operators.running import running_total
 from quayside.schemas import HEADER_OF, ORDER_FIELDS, ORDER_HEADERS, TEXT, struct_of
 from quayside.session import run_together
 from quayside.sources.landing import CSV_DIALECT
@@ -25,29 +26,32 @@ _RECORD = struct_of(**dict.fromkeys(ORDER_FIELDS, TEXT), malformed=TEXT)
 
 
 def scan_order_files(
-    spark: SparkSession, path: str, file_date: date, encoding: str = ORDER_FILE_ENCODING
+    spark: SparkSession, path: str, file_date: date, encoding: str = ORDER_FILE_ENCODING, line_breaks: bool = True
 ) -> DataFrame:
     """Read order files that share a header into the shape of the order lines.
 
     Fields are found by header, so the files may have further columns. ``line_no`` counts the records in
-    order of file name and position, which is what "an order's first line" goes by.
+    order of file name and position, which is what "an order's first line" goes by. A file is read by one
+    task unless ``line_breaks`` is false, which promises that no field holds one.
     """
-    text = sanitize_columns(
-        spark.read.options(**CSV_DIALECT).csv(
-            path, header=True, enforceSchema=False, multiLine=True, encoding=encoding, mode="FAILFAST"
-        )
+    text = spark.read.options(**CSV_DIALECT).csv(
+        path, header=True, enforceSchema=False, multiLine=line_breaks, encoding=encoding, mode="FAILFAST"
     )
-    # A multi-line file is never split, so within one file the generated id rises with the position.
-    placed = text.toDF(*(name.lower() for name in text.columns)).select(
-        *ORDER_FIELDS, F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("place")
+    # Within the piece of a file that one task reads, the generated ids are consecutive.
+    placed = materialize(
+        with_types(sanitize_columns(text).select(*ORDER_FIELDS).toDF(*ORDER_FIELDS), **ORDER_FIELDS).withColumns(
+            {
+                "piece": F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start")),
+                "place": F.monotonically_increasing_id(),
+            }
+        )
     )
-    numbered = number_rows(
-        with_types(placed, **ORDER_FIELDS).withColumn("file_date", F.lit(file_date)),
-        ["file_date"],
-        ["file", "place"],
-        "line_no",
+    pieces = placed.groupBy("piece").agg(
+        F.lit(file_date).alias("file_date"), F.count("*").alias("records"), F.max("place").alias("last_place")
     )
-    return numbered.select("line_no", "file_date", *ORDER_FIELDS)
+    pieces = materialize(running_total(pieces, ["file_date"], ["piece"], F.col("records"), "last_line"))
+    line_no = F.col("last_line") - (F.col("last_place") - F.col("place"))
+    return lookup_join(placed, pieces, ["piece"], "inner").select(line_no.alias("line_no"), "file_date", *ORDER_FIELDS)
 
 
 def split_records(records: DataFrame) -> DataFrame:

@@ -62,11 +62,11 @@ class Warehouse:
     def _create(self, table: str, columns: list[str], partition: str | None) -> None:
         declared = ", ".join(f"`{name}` STRING" for name in columns)
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})" if partition else ""
+        files.make_folder(self.spark, self._path(table))
         self.spark.sql(
-            f"CREATE TABLE {self._name(table)} ({declared}) USING parquet {layout} "
-            f"LOCATION {self._location(table)}"
+            f"CREATE TABLE {self._name(table)} ({declared}) USING parquet {layout} LOCATION {self._location(table)}"
         )
-        if partition and files.exists(self.spark, self._path(table)):
+        if partition:
             self.spark.catalog.recoverPartitions(self._name(table))
 
     def _name(self, table: str) -> str:

@@ -13,6 +13,7 @@ from quayside.jobs import all_jobs
 from quayside.operators.joins import lookup_join, salted_join
 from quayside.operators.running import running_total
 from quayside.sources.tables import deliveries, read_lines
+from quayside.streaming.current_state import UniqueOrders
 from quayside.streaming.messages import first_messages
 from quayside.streaming.topics import order_topic
 
@@ -73,6 +74,16 @@ def test_deduplication_trims_before_the_shuffle_and_reads_only_needed_columns(sp
     assert "ReadSchema: struct<line_no:bigint,order_id:string,sales:double>" in plan
 
 
+def test_deliveries_are_planned_adaptively(lake, hostile):
+    class Planner(UniqueOrders):
+        def process(self, messages, delivery):
+            self.plan = plan_of(first_messages(messages, "order_id", []))
+
+    consumer = Planner(lake, order_topic(hostile))
+    consumer.start().awaitTermination()
+    assert "AdaptiveSparkPlan" in consumer.plan
+
+
 def test_a_delivery_is_selected_in_the_scan(spark, sample):
     _, second = list(deliveries(read_lines(spark, sample), RUNS))[1]
     assert "GreaterThan(file_date,2023-07-01), LessThanOrEqual(file_date,2024-01-01)" in plan_of(second)

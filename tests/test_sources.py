@@ -91,8 +91,9 @@ def test_sheet_exports(spark, lake, tmp_path):
     assert_rows(read_landed(lake, STORES), [row])
 
 
-def test_order_files_are_read_by_header_in_file_order(spark, settings, tmp_path):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_order_files_are_read_by_header_in_file_order(spark, settings, tmp_path, line_breaks):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
     header = ["Unused", *reversed(HEADER_OF.values())]
 
     def record(number):
@@ -101,7 +102,7 @@ def test_order_files_are_read_by_header_in_file_order(spark, settings, tmp_path)
 
     write_csv(tmp_path / "in" / "a.csv", header, map(record, range(1, 100)), "latin-1")
     write_csv(tmp_path / "in" / "b.csv", header, map(record, range(100, 400)), "latin-1")
-    lines = scan_order_files(spark, str(tmp_path / "in"), date(2025, 1, 2))
+    lines = scan_order_files(spark, str(tmp_path / "in"), date(2025, 1, 2), line_breaks=line_breaks)
     assert lines.dtypes == [(field.name, field.dataType.simpleString()) for field in ORDERS.schema]
     assert_rows(
         lines.select("line_no", "order_id", "order_city", "order_item_quantity", "sales"),
@@ -127,9 +128,9 @@ def test_database_reads_lose_and_double_nothing(spark, hostile, connections):
 
 
 def test_an_empty_database_keeps_the_old_extract(spark, lake, hostile, empty):
-    first = extract_shop_database(lake, shop_database(spark, hostile)).collect()
+    first = extract_shop_database(spark, shop_database(spark, hostile), lake.root).collect()
     assert_rows(read_landed(lake, COMPLAINTS), read_source(spark, hostile, COMPLAINTS.source).distinct())
-    assert_rows(extract_shop_database(lake, shop_database(spark, empty)), first)
+    assert_rows(extract_shop_database(spark, shop_database(spark, empty), lake.root), first)
 
 
 def test_landing_a_day_of_rates_again_touches_no_other_day(spark, lake, tmp_path, caplog):
