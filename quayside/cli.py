@@ -26,6 +26,7 @@ HELP = {
     "resume": "skip the stages that an earlier attempt at this run finished",
     "stop_after": "the last step before the stop, as stage/step",
     "topic": "kafka://host:port/topic, or a folder that holds a log",
+    "every": "interval between deliveries",
     "database": "JDBC URL",
     "order_files": "Latin-1 CSV files to take the orders from",
     "store_sheet": "CSV export to take the stores from",

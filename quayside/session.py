@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused code for whole order rows is too large for the JVM to compile well; narrower plans stay fused.
+    "spark.sql.codegen.maxFields": "20",
+    # A refresh compiles several hundred expressions, and successive runs and deliveries reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

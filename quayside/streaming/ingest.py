@@ -116,6 +116,14 @@ def stream_order_ingest(
     )
 
 
+@job
+def consume_orders(spark: SparkSession, topic: Topic, target_dir: str, every: str = "1 minute") -> DataFrame:
+    """Keep appending a topic's messages to the stream table, until the application is stopped."""
+    consumer = OrderIngest(Lake(spark, target_dir), topic)
+    consumer.start(every).awaitTermination()
+    return consumer.result()
+
+
 @job
 def stream_dead_letters(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, topic: Topic | None = None

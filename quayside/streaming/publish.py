@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -63,14 +63,24 @@ def publish(lake: Lake, topic: Topic, messages: DataFrame) -> SendReport:
     return report
 
 
+@job
+def publish_orders(
+    spark: SparkSession, source_dir: str, topic: Topic, target_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Publish every order line as a JSON message to a topic, and count the sent and the failed."""
+    messages = to_messages(spread(read_lines(spark, source_dir), "line_no"), run_at)
+    report = publish(Lake(spark, target_dir), topic, messages)
+    return small_table(spark, [asdict(report)], "sent bigint, failed bigint")
+
+
 @job
 def stream_publish(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Publish every order line as a JSON message to the lake's topic folder, and describe the messages."""
+    """Publish the order lines to a topic folder in the lake, and describe the messages as written."""
     lake = Lake(spark, target_dir)
     topic = FolderTopic(lake.path(TOPIC_FOLDER))
-    publish(lake, topic, to_messages(spread(read_lines(spark, source_dir), "line_no"), run_at))
+    publish_orders(spark, source_dir, topic, lake.root, run_at)
     written = spark.read.parquet(topic.path).select("line_no", "payload")
     shown = ("order_id", "order_city", "product_description", "sales", INGESTED_AT)
     return read_back(written, shown).withColumnRenamed(INGESTED_AT, "ingested_at")

@@ -1,4 +1,6 @@
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -106,6 +108,20 @@ def test_a_running_consumer_takes_files_as_they_come(lake, tmp_path):
     assert_rows(consumer.result().select("order_id", "topic_offset"), [("1", 0), ("2", 2)])
 
 
+def test_published_lines_reach_a_standing_consumer(spark, lake, tmp_path):
+    source_dir = write_sources(tmp_path, order_lines=[line(number, order_id=str(number)) for number in range(5)])
+    topic = FolderTopic(lake.path("topic"))
+    assert_rows(publish.publish_orders(spark, source_dir, topic, lake.root), [(5, 0)])
+    with ThreadPoolExecutor() as pool:
+        consuming = pool.submit(ingest.consume_orders, spark, topic, lake.root, "50 milliseconds")
+        while not (spark.streams.active or consuming.done()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(consuming.result().select("order_id"), [(str(number),) for number in range(5)])
+
+
 def test_split_outputs_add_up_to_the_topic(spark, lake, hostile):
     topic = order_topic(hostile)
     splitter, monitor = ingest.DeadLetterSplitter(lake, topic), monitors.QualityMonitor(lake, topic)
