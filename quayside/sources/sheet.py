@@ -12,6 +12,7 @@ def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 CSV exports of the sheet. A blank cell is null, and every other value is left as it is.
 
     An export whose header is not the declared one is refused: someone has moved or renamed a column.
+    If its lines end in CR LF, Spark's parser also reads a CR LF inside a cell as a plain line feed.
     """
     return spark.read.options(**CSV_DIALECT).csv(
         path, STORES.schema, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST"

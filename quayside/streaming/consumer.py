@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.partitioning import spread
+from quayside.storage import files
 from quayside.storage.increments import AppendTable, KeyedTable
 from quayside.storage.lake import Lake
 from quayside.streaming.messages import POSITION
@@ -43,11 +44,15 @@ class Consumer(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start consuming at an interval such as ``"1 minute"``, or else until the backlog is done."""
+        folder = self.lake.path(f"streams/{self.name}")
+        stored = files.list_names(self.spark, folder)
+        if stored and "checkpoint" not in stored:
+            raise RuntimeError(f"{folder} has tables but no checkpoint; new deliveries would be taken for replays")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source()
             .writeStream.foreachBatch(lambda rows, delivery: self.process(spread(rows, *self.record_key), delivery))
-            .option("checkpointLocation", self.lake.path(f"streams/{self.name}/checkpoint"))
+            .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )

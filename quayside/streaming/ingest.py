@@ -23,7 +23,7 @@ _ORDER_IN_BATCH = (*BATCH, "order_id")
 
 def batch_no() -> Column:
     """A batch is a run of ``BATCH_SIZE`` offsets of one partition, wherever the deliveries are cut."""
-    return F.expr(f"topic_offset div {BATCH_SIZE}").alias("batch_no")
+    return F.expr(f"(topic_offset - pmod(topic_offset, {BATCH_SIZE})) div {BATCH_SIZE}").alias("batch_no")
 
 
 class OrderIngest(Consumer):

@@ -39,9 +39,8 @@ class LateMessages(Consumer):
         )
         with cached(timed):
             times = timed.select("topic_partition", "order_date")
-            # The earlier deliveries of a partition stand in as one message before its first offset.
-            earlier = self._newest.lookup(times, before=delivery).withColumn("topic_offset", F.lit(-1))
-            both = timed.unionByName(earlier, allowMissingColumns=True)
+            # The earlier deliveries of a partition stand in as one message without an offset, which sorts first.
+            both = timed.unionByName(self._newest.lookup(times, before=delivery), allowMissingColumns=True)
             behind = F.col("newest_seen") - F.col("order_date")
             late = (
                 preceding_max(both, ["topic_partition"], "topic_offset", "order_date", "newest_seen")

@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,11 @@ def test_every_job_is_a_command_with_help(capsys):
         assert name in parser.format_help()
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_options_are_read_by_their_type():
     arguments = ["--source-dir", "in", "--run-at", "2025-01-15T07:00+01:00", "--topic", "kafka://a.example:1/orders"]
     options = cli.build_parser().parse_args(["send_failure_replay", *arguments])

@@ -12,11 +12,11 @@ from quayside.defaults import RUN_AT
 from quayside.plans.landing import LandingError, land_sources
 from quayside.plans.refresh import batch_refresh, refresh
 from quayside.plans.warehouse_load import load_raw_database
-from quayside.schemas import HEADER_OF
+from quayside.schemas import HEADER_OF, SOURCE_SCHEMAS
 from quayside.sources import rates
 from quayside.sources.database import Database, extract_shop_database
 from quayside.sources.landing import land, read_landed, read_landing_files
-from quayside.sources.order_files import orders_csv_ingest, scan_order_files
+from quayside.sources.order_files import orders_csv_ingest, scan_order_files, split_records
 from quayside.sources.sheet import ingest_store_sheet
 from quayside.sources.tables import COMPLAINTS, FEEDS, ORDERS, RETURNS, STORES, read_source
 from quayside.specification import specification_of
@@ -25,11 +25,14 @@ from tests.made_up import line, write_sources
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Every short string of the characters that CSV parsers treat specially.
+CSV_HAZARDS = ["".join(chars) for size in range(5) for chars in product('",\n\r\\ a\0#\xff', repeat=size)]
 
-def write_csv(path, header, rows, encoding="utf-8"):
+
+def write_csv(path, header, rows, encoding="utf-8", line_end="\r\n"):
     path.parent.mkdir(exist_ok=True)
     with path.open("w", newline="", encoding=encoding) as file:
-        csv.writer(file).writerows([header, *rows])
+        csv.writer(file, lineterminator=line_end).writerows([header, *rows])
     return str(path)
 
 
@@ -51,13 +54,30 @@ def test_landing_changes_no_value(spark, lake, hostile):
 
 
 def test_any_text_survives_landing(spark, lake):
-    # Every short string of the characters that CSV parsers treat specially.
-    texts = [None] + ["".join(chars) for size in range(5) for chars in product('",\n\r\\ a\0#\ufeff', repeat=size)]
-    rows = [(text, str(number), text, None, text) for number, text in enumerate(texts)] + [(None,) * 5]
+    rows = [(text, str(number), text, None, text) for number, text in enumerate([None, *CSV_HAZARDS])] + [(None,) * 5]
     land(lake, COMPLAINTS, spark.createDataFrame(rows, COMPLAINTS.schema))
     assert_rows(read_landed(lake, COMPLAINTS), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_text_survives_a_sheet_export(spark, tmp_path, line_end):
+    rows = [(number, *[text or None] * 7) for number, text in enumerate(CSV_HAZARDS)]
+    export = write_csv(tmp_path / "export.csv", STORES.schema.names, rows, line_end=line_end)
+    # The parser reads the file's own line end as a line feed, also inside a cell.
+    expected = [(number, *[text.replace(line_end, "\n") or None] * 7) for number, text in enumerate(CSV_HAZARDS)]
+    assert_rows(ingest_store_sheet(spark, export), expected)
+
+
+def test_any_text_survives_a_depot_record(spark):
+    def record(text):
+        return ",".join(['"' + text.replace('"', '""') + '"'] * 36).encode("latin-1")
+
+    records = [(number, "a.csv", record(text)) for number, text in enumerate(["header", *CSV_HAZARDS])]
+    split = split_records(spark.createDataFrame(records, SOURCE_SCHEMAS["order_csv_records"]))
+    expected = [(True, text or None, text or None) for text in CSV_HAZARDS]
+    assert_rows(split.select("is_valid", "order_id", "product_description"), expected)
+
+
 def test_empty_missing_and_failing_sources_keep_their_old_files(spark, lake, hostile, empty, tmp_path):
     stores = read_source(spark, hostile, STORES.source)
     land(lake, STORES, stores)

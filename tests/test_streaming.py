@@ -122,6 +122,13 @@ def test_published_lines_reach_a_standing_consumer(spark, lake, tmp_path):
     assert_rows(consuming.result().select("order_id"), [(str(number),) for number in range(5)])
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, lake, hostile):
+    consumer = current_state.UniqueOrders(lake, order_topic(hostile))
+    consumer.orders.append(0, spark.range(1))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        consumer.start()
+
+
 def test_split_outputs_add_up_to_the_topic(spark, lake, hostile):
     topic = order_topic(hostile)
     splitter, monitor = ingest.DeadLetterSplitter(lake, topic), monitors.QualityMonitor(lake, topic)
