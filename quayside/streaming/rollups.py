@@ -47,7 +47,10 @@ class OrderRollup(Consumer):
         if not self.totals.increments(before=delivery):
             self.totals.append(delivery, self._totals_of(won))
             return
-        with materialized(self._adjusted_totals(won, delivery)) as adjusted:
+        with (
+            materialized(self._changes(won, delivery)) as changes,
+            materialized(self._adjusted_totals(changes, delivery)) as adjusted,
+        ):
             settled = adjusted.where("NOT in_doubt").drop("in_doubt")
             doubtful = adjusted.where("in_doubt").select(*self.keys)
             if not doubtful.isEmpty():
@@ -66,13 +69,15 @@ class OrderRollup(Consumer):
         extremes = (pick(F.col(name)).alias(name) for name, pick in self.extremes.items())
         return self._rows(orders).groupBy(*self.keys).agg(*sums, *extremes)
 
-    def _adjusted_totals(self, won: DataFrame, delivery: int) -> DataFrame:
-        """Stored plus added minus removed for each touched group, ``in_doubt`` if an extreme was removed."""
+    def _changes(self, won: DataFrame, delivery: int) -> DataFrame:
+        """Per group, the totals of the messages that a delivery won and of those that they displaced."""
         added = self._totals_of(won).withColumn("role", F.lit("added"))
         removed = self._totals_of(self.orders.lookup(won, before=delivery)).withColumn("role", F.lit("removed"))
-        changes = added.unionByName(removed)
-        stored = self.totals.lookup(changes, before=delivery).withColumn("role", F.lit("stored"))
+        return added.unionByName(removed)
 
+    def _adjusted_totals(self, changes: DataFrame, delivery: int) -> DataFrame:
+        """Stored plus added minus removed for each touched group, ``in_doubt`` if an extreme was removed."""
+        stored = self.totals.lookup(changes, before=delivery).withColumn("role", F.lit("stored"))
         is_added, is_removed = F.col("role") == "added", F.col("role") == "removed"
         measures = [F.sum(F.when(is_removed, -F.col(name)).otherwise(F.col(name))).alias(name) for name in self.sums]
         in_doubt = F.lit(False)

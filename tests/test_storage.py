@@ -65,6 +65,17 @@ def test_upserts_write_only_their_keys_and_survive_compaction(spark, lake, pairs
     assert_rows(table.read(before=1), [("a", 2), ("z", 5), (None, 1)])
 
 
+def test_readers_need_no_folder_that_a_compaction_replaced(lake, pairs):
+    table = lake.keyed_table("t", ["key"])
+    for number in range(3):
+        table.append(number, pairs(("a", number), (str(number), 0)))
+        if number:
+            table.rewrite(lambda rows: rows)
+    table.append(3, pairs(("b", 1)))
+    for rows in (table.read(), table.lookup(pairs(("a", 0)), before=4)):
+        assert {path.split("/")[-2] for path in rows.inputFiles()} == {"compacted-2", "increment=3"}
+
+
 def test_missing_tables_are_errors(lake):
     for read in (lambda: lake.read("x"), lake.append_table("x").read, lambda: Warehouse(lake).read("X")):
         with pytest.raises(MissingTableError):
