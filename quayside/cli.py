@@ -31,6 +31,7 @@ HELP = {
     "order_files": "Latin-1 CSV files to take the orders from",
     "store_sheet": "CSV export to take the stores from",
     "rate_answers": "JSON files to take the day's rates from",
+    "catalog_database": "catalog database for the raw tables and marts; by default named after the lake",
     "target_file_bytes": "wanted size of a compacted file",
     "cutoff": "learn from the orders before this day",
     "sql": "the query",

@@ -68,13 +68,15 @@ class Refresh:
     run again after a stop. If ``strict``, a failed validation suite ends the run before bronze.
     """
 
-    def __init__(self, lake: Lake, origins: Origins, run_at: datetime, strict: bool = True):
+    def __init__(
+        self, lake: Lake, origins: Origins, run_at: datetime, strict: bool = True, catalog_database: str | None = None
+    ):
         self.lake = lake
         self.spark = lake.spark
         self.origins = origins
         self.run_at = run_at
         self.strict = strict
-        self.warehouse = Warehouse(lake)
+        self.warehouse = Warehouse(lake, catalog_database)
         self._journal = lake.path(f"runs/{run_number(run_at)}")
         self._views: dict[str, DataFrame] = {}
 
@@ -92,7 +94,7 @@ class Refresh:
             "raw": per_feed(partial(load_raw, self.warehouse)),
             "staging": {"views": self.views},
             "history": {"histories": self._update_histories},
-            "marts": {"marts": lambda: publish_marts(self.lake, self.views(), self.run_at)},
+            "marts": {"marts": self._publish_marts},
             "test": {"models": self._check_models},
         }
 
@@ -160,6 +162,10 @@ class Refresh:
         orders = self.warehouse.read(ORDERS.raw_table)
         run_together(self.spark, *(partial(each.update, self.lake, orders, self.run_at) for each in HISTORIES))
 
+    def _publish_marts(self) -> None:
+        for name in publish_marts(self.lake, self.views(), self.run_at):
+            self.warehouse.register(name, f"marts/{name}")
+
     def _check_models(self) -> None:
         self.lake.replace(MODEL_TEST_REPORT, check_models({**self.views(), **read_marts(self.lake)}))
 
@@ -223,11 +229,12 @@ def refresh(
     database: Database | None = None,
     store_sheet: str | None = None,
     rate_answers: str | None = None,
+    catalog_database: str | None = None,
 ) -> DataFrame:
     """The daily run: land, validate, and rebuild every layer. A failed suite stops it before bronze."""
     lake = Lake(spark, target_dir)
     origins = Origins(source_dir, order_files, database, store_sheet, rate_answers)
-    Refresh(lake, origins, run_at, strict).run(resume)
+    Refresh(lake, origins, run_at, strict, catalog_database).run(resume)
     return published_totals(lake)
 
 

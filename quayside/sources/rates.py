@@ -12,8 +12,8 @@ from quayside.functions.parsing import parse_date
 from quayside.jobs import job
 from quayside.operators.dedup import keep_last
 from quayside.operators.json_objects import with_json_object
-from quayside.schemas import DATE, NUMBER, TEXT, struct_of
-from quayside.sources.tables import read_source
+from quayside.schemas import DATE, NUMBER, SOURCE_SCHEMAS, TEXT, struct_of
+from quayside.sources.tables import source_path
 from quayside.storage import files
 from quayside.storage.lake import Lake, count_written
 
@@ -56,8 +56,9 @@ def daily_documents(answers: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily documents in the source's answers."""
-    return daily_documents(read_source(spark, source_dir, "rate_documents"))
+    """The daily documents in the source's answers; none if the source has no such table."""
+    paths = files.existing(spark, source_path(source_dir, "rate_documents"))
+    return daily_documents(spark.read.schema(SOURCE_SCHEMAS["rate_documents"]).parquet(*paths))
 
 
 def read_answer_files(spark: SparkSession, path: str, day: date) -> DataFrame:
@@ -91,8 +92,7 @@ def land_documents(lake: Lake, documents: DataFrame) -> int:
 
 def read_landed_documents(lake: Lake) -> DataFrame:
     """The landed documents; none if no day has been landed."""
-    path = lake.path(LANDING_TABLE)
-    paths = [path] if files.exists(lake.spark, path) else []
+    paths = files.existing(lake.spark, lake.path(LANDING_TABLE))
     return lake.spark.read.json(paths, _LANDED, multiLine=True, mode="FAILFAST").drop("run_month")
 
 

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, *paths: str) -> list[str]:
+    """Those of the paths that exist. A reader with a schema takes an empty list for an empty table."""
+    return [path for path in paths if exists(spark, path)]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Is ``path`` a single file?"""
     system, location = _locate(spark, path)

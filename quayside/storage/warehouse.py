@@ -1,4 +1,4 @@
-"""The warehouse's raw layer: catalog tables in which every column is text.
+"""The warehouse: a catalog database with the marts, and raw tables in which every column is text.
 
 Typing is left to the staging views, so a load never fails on a value.
 """
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """All-text tables stored in a lake and registered in the session's catalog.
+    """Tables stored in a lake and registered in the session's catalog.
 
     Unless it is named, the database is called after the lake's root, so two lakes never share one.
     """
@@ -49,6 +49,14 @@ class Warehouse:
             raise MissingTableError(f"{table} has not been loaded into the warehouse in {self.lake.root}")
         return stringify(self.spark.read.parquet(self._path(table)))
 
+    def register(self, table: str, lake_table: str) -> None:
+        """Make a typed table of the lake known to everything that uses the catalog, without copying it."""
+        if self.spark.catalog.tableExists(self._name(table)):
+            self.spark.catalog.refreshTable(self._name(table))
+        else:
+            path, schema = self.lake.path(lake_table), self.lake.read(lake_table).schema
+            self.spark.catalog.createTable(self._name(table), path, self.lake.table_format, schema)
+
     def _fit(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """``rows`` as text in the table's column order, which is what an insert goes by."""
         text = stringify(sanitize_columns(rows))

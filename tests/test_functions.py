@@ -1,3 +1,5 @@
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -41,6 +43,28 @@ def test_unreadable_times_are_null(check):
     check(parsing.parse_timestamp, dict.fromkeys(impossible + misshapen + decorated))
 
 
+def test_times_agree_with_a_plain_parser_on_damaged_text(check):
+    def parse(value):
+        us = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?):(\d\d)(?::(\d\d))?", value)
+        with suppress(ValueError):
+            if us:
+                month, day, year, *clock = map(int, us.groups("0"))
+                return datetime(year, month, day, *clock)
+            if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?", value):
+                return datetime.fromisoformat(value)
+        return None
+
+    # Made-up times, each with one character inserted, replaced or dropped.
+    damaged = {
+        whole[:place] + character + whole[place + skipped :]
+        for whole in ("2/29/2024 20:50", "12/31/1999 3:07:50", "2024-10-30", "1582-10-04T23:50:50.12345")
+        for place in range(len(whole) + 1)
+        for character in (*"0123469/-:. TZ+", "")
+        for skipped in (0, 1)
+    }
+    check(parsing.parse_timestamp, {value: parse(value) for value in damaged})
+
+
 def test_numbers(check):
     unreadable = ("", "nan", "NaN", "Infinity", "1,299.00", "1d", "0x1p3", "\t1", "1\n", ".", "1e", "١", None)
     readable = {"3": 3.0, " -1.5e1 ": -15.0, "+.5": 0.5, "7.": 7.0, "1.0E7": 1e7}

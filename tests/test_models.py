@@ -6,7 +6,7 @@ from quayside.defaults import RUN_AT, RUNS
 from quayside.models import staging
 from quayside.models.history import CUSTOMER_HISTORY, customer_history, customer_history_backfill, product_history
 from quayside.models.marts import date_dimension
-from quayside.models.silver import build_silver, convert_currencies
+from quayside.models.silver import build_silver, convert_currencies, silver_orders
 from quayside.operators.columns import stringify
 from quayside.plans.incremental import daily_sales_restatement, order_items_upsert, silver_orders_incremental
 from quayside.sources.tables import ORDERS
@@ -14,7 +14,7 @@ from quayside.specification import specification_of
 from quayside.storage import files
 from tests.comparison import assert_matches, assert_rows
 from tests.faults import Stopped, file_states, stop_before_marker
-from tests.made_up import line, write_sources
+from tests.made_up import line, write_sources, write_table
 
 
 def test_staging_gives_the_same_rows_for_typed_and_text_tables(spark, lake, hostile):
@@ -32,6 +32,14 @@ def test_a_table_without_sales_is_not_converted(spark):
     assert convert_currencies(spark.range(1), {"GBP": 0.8}).columns == ["id"]
 
 
+def test_a_source_without_rates_is_valued_at_the_fallback_rates(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "quayside")
+    write_table(tmp_path, "order_lines", [line(1, sales=100.0), line(2, sales=5.0)])
+    values = silver_orders(spark, str(tmp_path)).select("order_value_usd", "order_value_gbp", "order_value_eur")
+    assert_rows(values, [(100.0, 79.0, 92.0)])
+    assert "no rate document" in caplog.text and "from 2 to 1 rows" in caplog.text
+
+
 def test_the_default_calendar(spark):
     days = {row.date_id: row for row in date_dimension(spark).collect()}
     assert (len(days), min(days), max(days)) == (3650, date(2015, 1, 1), date(2024, 12, 28))

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -37,11 +38,13 @@ def test_a_closed_gate_stops_the_run_before_bronze(spark, lake, hostile):
 def test_the_next_day_replaces_the_marts_and_extends_the_history(spark, lake, tmp_path):
     monday = write_sources(tmp_path / "monday", order_lines=[clean_order("Aston")])
     tuesday = write_sources(tmp_path / "tuesday", order_lines=[clean_order("Brill")])
-    totals = refresh(spark, monday, lake.root, RUN_AT).collect()
-    assert_rows(refresh(spark, monday, lake.root, RUN_AT), totals)
+    run = partial(refresh, spark, target_dir=lake.root, catalog_database="shop")
+    totals = run(monday, run_at=RUN_AT).collect()
+    assert_rows(run(monday, run_at=RUN_AT), totals)
+    assert_rows(spark.sql("SELECT city FROM shop.dim_customers"), [("Aston",)])
 
-    refresh(spark, tuesday, lake.root, RUN_AT + timedelta(1))
-    assert_rows(lake.read("marts/dim_customers").select("city"), [("Brill",)])
+    run(tuesday, run_at=RUN_AT + timedelta(1))
+    assert_rows(spark.sql("SELECT city FROM shop.dim_customers"), [("Brill",)])
     assert_rows(spark.sql("SELECT order_value_gbp FROM stg_orders"), [(7.9,)])
     versions = "SELECT city, valid_to FROM customer_history JOIN fct_orders USING (customer_id)"
     assert_rows(query(spark, lake.root, versions), [("Aston", RUN_AT + timedelta(1)), ("Brill", None)])
