@@ -110,8 +110,12 @@ def publish_marts(lake: Lake, views: Mapping[str, DataFrame], run_at: datetime)
         marts[name] = lake.replace(f"marts/{name}", rows)
 
     def store_customers_then_orders() -> None:
-        store("dim_customers", customer_dimension(views["stg_customers"], orders))
-        store("fct_orders", order_facts(orders, marts["dim_customers"], hot_keys(orders, "customer_id")))
+        _, resellers = run_together(
+            lake.spark,
+            lambda: store("dim_customers", customer_dimension(views["stg_customers"], orders)),
+            lambda: hot_keys(orders, "customer_id"),
+        )
+        store("fct_orders", order_facts(orders, marts["dim_customers"], resellers))
 
     run_together(
         lake.spark,
@@ -172,12 +176,12 @@ def dim_stores(
 
 @job
 def order_calendar(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store a date dimension for the whole years that the orders span, instead of the fixed default calendar."""
+    """Store a date dimension for the whole years that the orders span, which the fixed calendar may not."""
     year = F.year(parse_timestamp(F.col("order_date_dateorders")))
     first, last = read_lines(spark, source_dir).select(year.alias("year")).agg(F.min("year"), F.max("year")).first()
     start = date(first, 1, 1) if first else CALENDAR_START
     days = (date(last, 12, 31) - start).days + 1 if last else 0
-    return Lake(spark, target_dir).replace("marts/dim_dates", date_dimension(spark, start, days))
+    return Lake(spark, target_dir).replace("marts/order_calendar", date_dimension(spark, start, days))
 
 
 @job

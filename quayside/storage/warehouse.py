@@ -5,6 +5,7 @@ Typing is left to the staging views, so a load never fails on a value.
 
 import hashlib
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """Tables stored in a lake and registered in the session's catalog.
 
-    Unless it is named, the database is called after the lake's root, so two lakes never share one.
+    Unless it is named, the database is called after the lake's root. Two lakes can't share one.
     """
 
     def __init__(self, lake: Lake, database: str | None = None):
@@ -27,6 +28,10 @@ class Warehouse:
         self.spark = lake.spark
         self.database = database or "quayside_" + hashlib.sha256(lake.root.encode()).hexdigest()[:12]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {self._location('')}")
+        if database:
+            location = unquote(self.spark.catalog.getDatabase(f"`{database}`").locationUri)
+            if files.qualified(self.spark, location) != lake.path("warehouse"):
+                raise ValueError(f"The database {database} belongs to {location}, not to the lake in {lake.root}")
 
     def reload(self, table: str, rows: DataFrame) -> int:
         """Replace a table's rows, creating it if it is absent. Returns the number of rows loaded."""

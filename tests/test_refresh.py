@@ -15,6 +15,7 @@ from quayside.quality.model_tests import model_tests
 from quayside.quality.suites import GateClosedError
 from quayside.sources.origins import Origins
 from quayside.specification import specification_of
+from quayside.storage.increments import MissingTableError
 from tests.comparison import assert_matches, assert_rows
 from tests.faults import file_states
 from tests.made_up import line, write_sources
@@ -72,6 +73,12 @@ def test_a_resumed_run_redoes_nothing_finished_and_ends_with_the_right_tables(sp
     assert_matches(lake.read(MODEL_TEST_REPORT), specification_of(model_tests), hostile)
 
 
+def test_a_first_run_without_its_sources_publishes_nothing(spark, lake, tmp_path):
+    with pytest.raises(MissingTableError, match="never been landed"):
+        refresh(spark, str(tmp_path / "nowhere"), lake.root, RUN_AT)
+    assert not file_states(folder(lake, "marts"))
+
+
 def test_an_unknown_step_is_refused(lake, empty):
     with pytest.raises(ValueError, match="raw/orders"):
         Refresh(lake, Origins(empty), RUN_AT).run(stop_after="raw/nothing")

@@ -108,6 +108,13 @@ def test_warehouse_tables_outlive_the_catalog(lake, pairs):
     assert_rows(reopened.read("RAW_T"), [("a", "1"), ("c", "2")])
 
 
+def test_a_database_of_another_lake_is_refused(spark, lake):
+    name = Warehouse(lake).database
+    assert Warehouse(lake, name).database == name
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(Lake(spark), name)
+
+
 def test_markers_are_listed_and_never_overwritten(spark, tmp_path):
     folder = f"{tmp_path}/a, {{b}}"
     assert files.list_names(spark, folder) == []
