@@ -36,9 +36,7 @@ def convert_currencies(orders: DataFrame, rates: Mapping[str, float]) -> DataFra
     """Add ``order_value_<currency>`` for each rate, unrounded. A table without sales is left as it is."""
     if "sales" not in orders.columns:
         return orders
-    return orders.withColumns(
-        {f"order_value_{code.lower()}": F.col("sales") * rate for code, rate in rates.items()}
-    )
+    return orders.withColumns({f"order_value_{code.lower()}": F.col("sales") * rate for code, rate in rates.items()})
 
 
 def enrich_orders(orders: DataFrame, run_at: datetime, rates: Mapping[str, float]) -> DataFrame:

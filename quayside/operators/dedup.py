@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str
-) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)

@@ -48,9 +48,7 @@ def running_total(
     return blocked.select(*rows.columns, total.alias(name))
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``: the row's position within its key, from 1."""
     return running_total(rows, keys, order_by, F.lit(1), name)
 

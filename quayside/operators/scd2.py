@@ -65,9 +65,7 @@ def scd2_backfill(observations: DataFrame, spec: HistorySpec, run_time: str) ->
 
     Rows are first reduced to one per key and run, so the windows never hold more rows than there are runs.
     """
-    per_run = keep_last(
-        observations.where(F.col(spec.key).isNotNull()), [spec.key, run_time], [spec.order_by]
-    )
+    per_run = keep_last(observations.where(F.col(spec.key).isNotNull()), [spec.key, run_time], [spec.order_by])
     runs = Window.partitionBy(spec.key).orderBy(run_time)
     state = F.struct(*spec.tracked)
     openings = per_run.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(runs))).where("_changed")

@@ -30,9 +30,7 @@ def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     }
     tested = {**models, "fct_orders": models["fct_orders"].withColumn("order_date", F.to_date("order_date"))}
     reports = (evaluate(tested[model], rules).select(F.lit(model), "*") for model, rules in tests.items())
-    return reduce(DataFrame.union, reports).toDF(
-        "model", "column_name", "test", "row_count", "failing_rows", "success"
-    )
+    return reduce(DataFrame.union, reports).toDF("model", "column_name", "test", "row_count", "failing_rows", "success")
 
 
 @job

@@ -31,9 +31,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit ``action`` for a handful of items at once, so small tables don't queue behind a large one.
 
     Every action runs to its end before the first error, if any, is raised.

@@ -118,9 +118,12 @@ def send_failure_replay(
     run_at: datetime = RUN_AT,
     topic: Topic | None = None,
 ) -> DataFrame:
-    """Publish again, once each, the order lines that the publisher's dead letters name."""
+    """Publish again, once each, the order lines that the dead letters in the source and in the lake name."""
     lake, lines = Lake(spark, target_dir), read_lines(spark, source_dir)
-    failed = materialize(summarize_failures(read_source(spark, source_dir, "send_failures")))
+    failures, own_failures = read_source(spark, source_dir, "send_failures"), lake.append_table(SEND_FAILURES)
+    if own_failures.increments():
+        failures = failures.unionByName(own_failures.read())
+    failed = materialize(summarize_failures(failures))
     messages = replay_lines(lake, topic or FolderTopic(lake.path(TOPIC_FOLDER)), lines, failed, run_at)
     fields, was_sent = ("order_id", "order_item_id", "sales"), F.col("was_sent")
     outcome = F.when(was_sent, "republished").when(~was_sent, "refused").otherwise("line_missing")

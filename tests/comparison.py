@@ -56,4 +56,8 @@ def assert_matches(actual: DataFrame, sql: str, source_dir: str) -> None:
     """``actual`` has the columns, types and rows of a standalone statement."""
     columns, rows = run_sql(sql, source_dir)
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
-    assert_rows(actual, rows)
+    try:
+        assert_rows(actual, rows)
+    except AssertionError as error:
+        error.add_note(f"on the tables in {source_dir}")
+        raise

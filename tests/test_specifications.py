@@ -3,6 +3,7 @@
 import pytest
 
 from quayside.jobs import all_jobs
+from quayside.session import in_parallel
 from quayside.specification import specification_of, standalone
 from tests.comparison import assert_matches
 
@@ -17,20 +18,26 @@ PARTLY_SPECIFIED = {
     "stream_warehouse_load": ("loaded_stream_orders", []),
 }
 
-every_source = pytest.mark.parametrize("source", ["sample", "hostile", "empty"], indirect=True)
+
+@pytest.fixture
+def on_every_source(spark, sample, hostile, empty):
+    """Run a check on the sample, the hostile and the empty tables at once."""
+    return lambda check: in_parallel(spark, check, [sample, hostile, empty])
 
 
-@every_source
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_returns_what_its_statement_says(spark, name, source):
+def test_job_returns_what_its_statement_says(spark, on_every_source, name):
     job = SPECIFIED[name]
-    assert_matches(job(spark, source), specification_of(job), source)
+    on_every_source(lambda source: assert_matches(job(spark, source), specification_of(job), source))
 
 
-@every_source
 @pytest.mark.parametrize("name", PARTLY_SPECIFIED)
-def test_fixed_columns_match_their_statement(spark, name, source):
-    statement, free_columns = PARTLY_SPECIFIED[name]
-    result = all_jobs()[name](spark, source)
-    assert_matches(result.drop(*free_columns), standalone(f"SELECT * FROM {statement}"), source)
-    assert all(None not in row for row in result.select(*free_columns).collect())
+def test_fixed_columns_match_their_statement(spark, on_every_source, name):
+    job, (statement, free_columns) = all_jobs()[name], PARTLY_SPECIFIED[name]
+
+    def check(source):
+        result = job(spark, source)
+        assert_matches(result.drop(*free_columns), standalone(f"SELECT * FROM {statement}"), source)
+        assert all(None not in row for row in result.select(*free_columns).collect())
+
+    on_every_source(check)

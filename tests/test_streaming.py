@@ -215,7 +215,6 @@ def test_a_refused_line_becomes_a_dead_letter_and_is_replayed_once(spark, lake,
 
     [failure] = lake.append_table(publish.SEND_FAILURES).read().collect()
     assert failure.line_no == 2 and "exceeds the limit of 2000" in failure.error_text
-    write_table(tmp_path, "send_failures", [failure.asDict()] * 2)
     outcomes = [
         publish.send_failure_replay(spark, source_dir, lake.root, topic=topic).first().outcome
         for topic in (strict, generous, generous)
