@@ -155,17 +155,15 @@ class KeyedTable(AppendTable):
     def lookup(self, probe: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
         """The rows stored before an increment that share their key, or its columns ``on``, with ``probe``.
 
-        The scan is cut to the probe's range and then to its keys before versions are compared. A table
-        without increments answers with no rows, in the shape of ``probe``.
+        The scan is cut to the probe's range and then to its keys before versions are compared. ``probe``
+        should hold a key only a few times. A table without increments answers with no rows, in its shape.
         """
         if not self.increments(before):
             return probe.limit(0)
         on = list(on or self.keys)
-        in_range = within_range_of(probe, on[0])
-        wanted = probe.select(*on).distinct()
+        in_range, wanted = within_range_of(probe, on[0]), probe.select(*on)
         return self._newest(
-            before,
-            lambda stored: lookup_join(stored.where(in_range), wanted, on, "left_semi", match_nulls=True),
+            before, lambda stored: lookup_join(stored.where(in_range), wanted, on, "left_semi", match_nulls=True)
         )
 
     def merge(

@@ -109,7 +109,8 @@ class ReturnMatching(Consumer):
             return
         waiting = self.returns.lookup(won, before=delivery, on=["order_id"])
         with materialized(arrived.unionByName(waiting).distinct()) as due:
-            self.pairs.append(delivery, self._pair(due, self.orders.lookup(due, before=delivery + 1)))
+            orders = self.orders.lookup(due.select("order_id").distinct(), before=delivery + 1)
+            self.pairs.append(delivery, self._pair(due, orders))
 
     def result(self) -> DataFrame:
         return self.pairs.read().where(F.col("days_after_order").between(0, RETURN_WINDOW_DAYS))

@@ -38,9 +38,9 @@ class LateMessages(Consumer):
             *POSITION, "order_id", parse_timestamp(F.col("order_date_dateorders")).alias("order_date")
         )
         with cached(timed):
-            times = timed.select("topic_partition", "order_date")
+            earlier = self._newest.lookup(self._newest_per_partition(timed), before=delivery)
             # The earlier deliveries of a partition stand in as one message without an offset, which sorts first.
-            both = timed.unionByName(self._newest.lookup(times, before=delivery), allowMissingColumns=True)
+            both = timed.unionByName(earlier, allowMissingColumns=True)
             behind = F.col("newest_seen") - F.col("order_date")
             late = (
                 preceding_max(both, ["topic_partition"], "topic_offset", "order_date", "newest_seen")
@@ -50,7 +50,7 @@ class LateMessages(Consumer):
             run_together(
                 self.spark,
                 lambda: self.late.append(delivery, late),
-                lambda: self._newest.fold(delivery, times, self._newest_per_partition),
+                lambda: self._newest.fold(delivery, timed, self._newest_per_partition),
             )
 
     def result(self) -> DataFrame:
