@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.analytics.inputs import all_lines, all_orders
 from quayside.functions.dates import month_start
-from quayside.functions.sketches import distinct_sketch
+from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.jobs import job
+from quayside.operators.partitioning import for_summaries
 from quayside.storage.lake import Lake
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -20,7 +21,8 @@ QUANTILE_ACCURACY = 2000
 def customer_sketches(lines: DataFrame) -> DataFrame:
     """Per market and month, the number of lines and a sketch of the customers on them."""
     return (
-        lines.where(F.col("customer_id").isNotNull() & F.col("market").isNotNull())
+        for_summaries(lines)
+        .where(F.col("customer_id").isNotNull() & F.col("market").isNotNull())
         .groupBy("market", month_start("order_day").alias("month_start"))
         .agg(F.count("*").alias("line_count"), distinct_sketch("customer_id").alias("customers"))
         .dropna()
@@ -35,7 +37,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
         .groupingSets([["market", "period"], ["period"]], "market", "period")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"),
+            distinct_estimate(F.hll_union_agg("customers")).alias("active_customers"),
         )
     )
 

@@ -13,3 +13,11 @@ def distinct_sketch(column: str) -> Column:
     Values are hashed first, because the sketch takes only a few types and would skip empty text.
     """
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_PRECISION)
+
+
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of values in a sketch, the same however they were ordered, repeated or partitioned.
+
+    A sketch that was never merged estimates from the order of its updates; a union with itself ends that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.partitioning import for_summaries
+
 
 def lookup_join(
     rows: DataFrame,
@@ -35,7 +37,8 @@ def lookup_join(
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """At most 50 values of ``key``, among which are all that more than 2 % of the rows have."""
-    return [value for value in rows.freqItems([key], support=0.02).first()[0] if value is not None]
+    [candidates] = for_summaries(rows).freqItems([key], support=0.02).first()
+    return [value for value in candidates if value is not None]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, row_id: Sequence[str]) -> DataFrame:

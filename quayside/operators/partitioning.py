@@ -1,7 +1,9 @@
-"""Keeping every core busy on inputs that come in few pieces."""
+"""Fitting the number of tasks to the work, for inputs in very few or very many pieces."""
 
 from pyspark.sql import DataFrame
 
+MAX_SUMMARIES = 10_000
+
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Repartition a scan that has fewer splits than the cluster has cores, ahead of costly parsing.
@@ -10,3 +12,11 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *unique_key)
+
+
+def for_summaries(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read several splits, without a shuffle, ahead of building sketches.
+
+    Every task yields a sketch and one task merges them all, so their number must not grow with the table.
+    """
+    return rows.coalesce(MAX_SUMMARIES)

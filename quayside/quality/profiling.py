@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.sketches import distinct_sketch
+from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.functions.text import is_blank
 from quayside.jobs import job
+from quayside.operators.partitioning import for_summaries
 from quayside.sources.tables import read_lines
 
 
@@ -22,11 +23,11 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             (F.count("*") - F.count(name)).alias("null_count"),
             (F.count_if(is_blank(name)) if is_text else nothing).cast("long").alias("blank_count"),
             (F.max(F.length(name)) if is_text else nothing).cast("long").alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            distinct_estimate(distinct_sketch(name)).alias("distinct_estimate"),
         )
 
     profiles = F.array(*(profile(name, kind == "string") for name, kind in rows.dtypes))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return for_summaries(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_percent: int = 1) -> DataFrame:
@@ -35,7 +36,7 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_percent: int = 1) ->
     A first pass keeps a few hundred counters per column and can't miss such a value. The second counts
     only its candidates, so the long tail of rare values is never shuffled.
     """
-    candidates = rows.freqItems(list(columns), support=min_percent / 200).first()
+    candidates = for_summaries(rows).freqItems(list(columns), support=min_percent / 200).first()
     total = rows.count()
     watched = [
         F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)

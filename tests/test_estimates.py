@@ -5,7 +5,14 @@ from collections import Counter
 
 import pytest
 
-from quayside.analytics.estimates import PERCENTILES, approx_active_customers, approx_order_value_quantiles
+from quayside.analytics.estimates import (
+    PERCENTILES,
+    active_customers,
+    approx_active_customers,
+    approx_order_value_quantiles,
+    customer_sketches,
+)
+from quayside.analytics.inputs import all_lines
 from quayside.quality.profiling import approx_column_profile, approx_heavy_keys
 from quayside.schemas import TEXT
 from quayside.sources.tables import ORDERS
@@ -32,6 +39,12 @@ def test_active_customers(spark, source):
     assert estimated == {row[:3]: close_to(row[3]) for row in exact}
 
 
+def test_repeated_and_reordered_lines_change_no_estimate(spark, source):
+    lines = all_lines(spark, source).select("market", "order_day", "customer_id")
+    once, twice = (active_customers(customer_sketches(rows)) for rows in (lines, lines.union(lines).repartition(3)))
+    assert_rows(twice.drop("line_count"), once.drop("line_count"))
+
+
 def test_order_value_quantiles(spark, source):
     sorted_sales = "SELECT order_region, list(sales ORDER BY sales) FROM first_lines WHERE sales NOTNULL GROUP BY 1"
     values = dict(ask(sorted_sales, source))
