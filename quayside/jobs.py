@@ -7,10 +7,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import quayside
-
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+JOB_PACKAGES = ("analytics", "ml", "models", "plans", "quality", "sources", "streaming")
+
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -21,7 +21,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job in the library, by name."""
-    for module in pkgutil.walk_packages(quayside.__path__, "quayside."):
-        importlib.import_module(module.name)
+    """Every job of the ``JOB_PACKAGES``, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"quayside.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     graph = _simple_graph(edges, left, right)
     steps: list[DataFrame] = []
     while not graph.isEmpty():
-        leaders = _choose_leaders(graph, len(steps))
+        leaders = materialize(_choose_leaders(graph, len(steps)))
         steps.append(leaders)
         for end in ("low", "high"):
             graph = lookup_join(graph, leaders.toDF(end, f"{end}_leader"), [end], "inner")
