@@ -135,12 +135,13 @@ class Normalizer:
         if start == end:
             return b"", np.zeros(1, np.int32)
 
-        normal = data.tobytes().replace(b" ", self.space)
-        origins = np.repeat(origins, np.where(data == _SPACE, len(self.space), 1))
-        while self.squeeze_spaces and normal.endswith(self.space):
-            normal = normal.removesuffix(self.space)
-            origins, end = origins[: len(normal)], origins[len(normal)]
         dummy = self.space * self.dummy_space
         before, after = (b"", dummy) if self.space_as_suffix else (dummy, b"")
-        edges = np.full(len(before), start, np.int32), origins, np.full(len(after) + 1, end, np.int32)
-        return before + normal + after, np.concatenate(edges)
+        normal = before + data.tobytes().replace(b" ", self.space)
+        origins = np.repeat(origins, np.where(data == _SPACE, len(self.space), 1))
+        origins = np.concatenate([np.full(len(before), start, np.int32), origins])
+        size = len(normal)
+        while self.squeeze_spaces and normal.endswith(self.space, 0, size):
+            size -= len(self.space)
+            end = origins[size]
+        return normal[:size] + after, np.concatenate([origins[:size], np.full(len(after) + 1, end, np.int32)])
