@@ -1,6 +1,8 @@
 """Column expressions on texts and arrays. White space is U+0020 and U+0009 to U+000D; a word is a run of the rest."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +22,17 @@ def replace_each(text: Column, characters: str, replacement: str = "") -> Column
     return text
 
 
+def split_at_white_space(text: Column) -> Column:
+    """The words of a text, in order, and an empty string wherever white space meets white space or an end."""
+    unusual = WHITE_SPACE.replace(" ", "").replace("\n", "")
+    has_unusual = reduce(operator.or_, (text.contains(character) for character in unusual))
+    spaced = F.when(has_unusual, replace_each(text, unusual, " ")).otherwise(text)
+    return F.split(replace_each(spaced, "\n", " "), " ")
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.array_remove(F.split(replace_each(text, WHITE_SPACE.lstrip(" "), " "), " "), "")
+    return F.array_remove(split_at_white_space(text), "")
 
 
 def has_word(text: Column) -> Column:

@@ -4,8 +4,8 @@ A line ends at a line feed and is compared as the set of its words. It goes if i
 earlier line, of its own document or another, reaches the threshold. Lines are judged on the input: one that goes
 still counts as earlier.
 
-Most lines have no possible partner. A screen finds that from their prefixes alone, and only the others have
-their text fetched for the exact join.
+Of lines with equal sets only the first enters the join. Most of those have no possible partner. A screen finds
+that from their prefixes alone, and only the others have their text fetched for verification.
 """
 
 from fractions import Fraction
@@ -15,34 +15,39 @@ from pyspark.sql import functions as F
 
 from quayside.llm.documents import KEY, document_key, read_documents, store, unpack_edited, whole_row
 from quayside.llm.expressions import has_word, let
-from quayside.llm.set_similarity import Rarity, SimilarityJoin
+from quayside.llm.rarity import count_levels, with_tokens
+from quayside.llm.set_similarity import PROFILE, SimilarityJoin
 from quayside.operators.dedup import keep_first
 
 THRESHOLD = 0.8
 
 
-def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``position`` and ``line`` for each ``(doc, line_no)`` that is wanted."""
-    per_document = wanted.repartition("doc").distinct().groupBy("doc").agg(F.collect_list("line_no").alias("line_nos"))
+def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``line`` that stands at each set's position."""
+    wanted = sets.groupBy(*(f"position.{name}" for name in KEY)).agg(F.collect_list(F.struct("*")).alias("sets"))
 
     def pick(lines: Column) -> Column:
-        return F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), F.get(lines, at).alias("line")))
+        return F.transform("sets", lambda each: each.withField("line", lines[each["position"]["line_no"]]))
 
-    picked = texts.join(store(per_document), "doc").select(*KEY, F.inline(let(F.split("text", "\n"), pick)))
-    return store(picked.where(has_word(F.col("line"))).select(F.struct(*KEY, "line_no").alias("position"), "line"))
+    picked = texts.join(wanted, list(KEY)).select(*KEY, let(F.split("text", "\n"), pick).alias("sets"))
+    return picked.dropDuplicates(list(KEY)).select(F.inline("sets"))
 
 
 def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The key of each document that loses lines, and ``removed_lines``: their numbers from 0, ascending."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    texts = docs.select(*document_key(), "text").withColumn("doc", F.xxhash64(*KEY))
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    join = SimilarityJoin(Rarity.of(lines), Fraction(threshold).limit_denominator(10_000))
+    join, texts = SimilarityJoin(Fraction(threshold).limit_denominator(10_000)), docs.select(*document_key(), "text")
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(has_word(F.col("line"))).select(F.struct(*KEY, "line_no").alias("position"), "line")
+    profiles = store(join.profiles(with_tokens(lines, "line", count_levels(texts, "text"))))
 
-    suspects = _fetch_lines(texts, join.screen(lines, ["doc", "line_no"]))
-    originals = join.unmatched(keep_first(suspects, ["line"], ["position"]))
-    removed = suspects.join(originals, "position", "left_anti").select("position.*")
+    sets = store(keep_first(profiles, PROFILE, ["position"]))
+    suspects = sets.join(store(join.screen(sets)), "set_id", "left_semi")
+    matched = join.later_matches(store(_with_lines(suspects, texts)))
+
+    kept = sets.select("set_id", "position").join(matched, "set_id", "left_anti")
+    removed = profiles.select("position").join(kept, "position", "left_anti").select("position.*")
     return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
 

@@ -8,7 +8,6 @@ and the *positions* of that word leave room for enough further ones. A *bitmap*
 The join only asks whether a line has an earlier match, so it never lists the pairs of a group of near copies.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -16,181 +15,129 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
-from quayside.llm.expressions import bit, let, quotient, words
+from quayside.llm.expressions import let, quotient, words
+from quayside.llm.rarity import is_common
 from quayside.operators.joins import lookup_join
 
-COUNTERS = 1 << 20
+# What the filters know of a set. Together, these hashes also stand for the set itself.
+PROFILE = ("set_id", "size", "bitmap", "odd_bitmap")
 
-# A word is common if it has this many uses and this share of all uses.
-COMMON_USES, COMMON_SHARE = 1000, 5e-5
+# Sets of this size would crowd 64 bits. They get a second bitmap, of their odd tokens alone.
+_LONG_SET = 80
 
-_LEVELS_PER_DOUBLING, _TOP_LEVEL, _HASH_BITS = 3, 126, 56
-_BITMAP = ("bitmap_0", "bitmap_1")
-_PROFILE = ("size", *_BITMAP)
 
+def _bitmap(weight: Column | None = None) -> Column:
+    """Flip one of 64 bits for each of the ``tokens``, or for each that has the bit ``weight``."""
 
-def _word_hash(word: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+    def flip(bits: Column, token: Column) -> Column:
+        one = F.lit(1).cast("long") if weight is None else token.bitwiseAND(weight)
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(token)))
 
+    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-@dataclass(frozen=True)
-class Rarity:
-    """One order of all words, rarest first.
-
-    Every use of every word is counted in one of ``COUNTERS`` hashed counters, and ``levels`` has each counter's
-    logarithm. Its size is fixed, so lines are ordered where they lie, without a join to the vocabulary. Words
-    that share a counter look commoner than they are, which can cost time and never a match.
-    """
-
-    levels: bytes
-    common_level: int
-
-    @classmethod
-    def of(cls, lines: DataFrame) -> "Rarity":
-        """Count the words in the column ``line``."""
-        used = lines.select(F.explode(words(F.col("line"))).alias("word"))
-        counters = used.groupBy((_word_hash(F.col("word")) % COUNTERS).cast("int").alias("counter")).count()
-        level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL)).alias("level")
-        uses = F.sum("count").alias("uses"), F.max("count").alias("most")
-        found = counters.groupBy(level).agg(F.collect_list("counter").alias("counters"), *uses).collect()
 
-        levels = bytearray(COUNTERS)
-        for row in found:
-            for counter in row.counters:
-                levels[counter] = row.level
-        common = max(COMMON_USES, COMMON_SHARE * sum(row.uses for row in found))
-        return cls(bytes(levels), min((row.level for row in found if row.most >= common), default=_TOP_LEVEL + 1))
+def _prefix_length(size: Column, needed: Fraction) -> Column:
+    """How many of a set's first tokens must hold one of any ``needed`` share of them."""
+    spare, whole = (1 - needed).as_integer_ratio()
+    return (quotient(size.cast("long") * spare, whole) + 1).cast("int")
 
-    def tokens(self, line: Column) -> Column:
-        """The distinct words of a line, rarest first, each as a long with its level above its hash."""
 
-        def leveled(hashed: Column) -> Column:
-            level = F.substring(F.lit(self.levels), hashed.bitwiseAND(COUNTERS - 1).cast("int") + 1, 1)
-            return F.shiftleft(F.ascii(level.cast("string")).cast("long"), _HASH_BITS).bitwiseOR(hashed)
-
-        return F.sort_array(F.transform(F.array_distinct(F.transform(words(line), _word_hash)), leveled))
-
-    def is_common(self, token: Column) -> Column:
-        """Might the lines with this token be too many for one task?"""
-        return token >= self.common_level << _HASH_BITS
+def _extra(size: Column) -> Column:
+    """Long lines share one rare word by chance. They get a longer prefix, and must share as many more."""
+    return F.least(quotient(size, 64), F.lit(3)).cast("int")
 
 
 @dataclass(frozen=True)
 class SimilarityJoin:
-    """The join for one order of words and one Jaccard ``threshold``. All comparisons are in whole numbers."""
+    """The steps of the join for one Jaccard ``threshold``. All comparisons are in whole numbers."""
 
-    rarity: Rarity
     threshold: Fraction
 
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        """Do two sets whose sizes add up to ``sizes`` reach the threshold with this overlap?"""
-        shared, united = self.threshold.as_integer_ratio()
-        return overlap.cast("long") * (shared + united) >= sizes.cast("long") * shared
-
-    @staticmethod
-    def _prefix_length(size: Column, needed: Fraction) -> Column:
-        """How many of a set's first words must hold one of any ``needed`` share of its words."""
-        return (quotient(size.cast("long") * (1 - needed).numerator, (1 - needed).denominator) + 1).cast("int")
-
-    @staticmethod
-    def _extra(size: Column) -> Column:
-        """Long lines share one rare word by chance. They get a longer prefix, and must share as many more."""
-        return F.least(quotient(size, 64), F.lit(3)).cast("int")
-
-    def _profiled(self, lines: DataFrame, *carried: str) -> DataFrame:
-        """The ``carried`` columns with each line's ``size``, its bitmap and its ``prefix``."""
+    def profiles(self, lines: DataFrame) -> DataFrame:
+        """From lines with a ``position`` and ordered ``tokens``: the position, the ``PROFILE`` and the ``prefix``."""
+        size = F.size("tokens")
+        profile = F.xxhash64("tokens"), size, _bitmap(), F.when(size >= _LONG_SET, _bitmap(F.lit(1)))
+        prefix = F.slice("tokens", 1, _prefix_length(size, self.threshold) + _extra(size))
+        return lines.select("position", *profile, prefix).toDF("position", *PROFILE, "prefix")
 
-        def profile(tokens: Column) -> Column:
-            def bitmap(number: int) -> Column:
-                def flip(bits: Column, token: Column) -> Column:
-                    own = token.bitwiseAND(64) == 64 * number
-                    return F.when(own, bits.bitwiseXOR(bit(token.bitwiseAND(63)))).otherwise(bits)
+    def screen(self, sets: DataFrame) -> DataFrame:
+        """The ``set_id`` of each of the distinct sets that passes the filters with some other.
 
-                return F.aggregate(tokens, F.lit(0).cast("long"), flip).alias(_BITMAP[number])
+        This is the one shuffle of all prefixes, and it carries no text. A posting stops at its first partner. One
+        of a common word gets a key of its own and passes unchecked, so that no key is hot.
+        """
+        own_key = F.bitwise_not(F.shiftrightunsigned("set_id", 1))
+        postings = self._postings(sets, _prefix_length(F.col("size"), self.threshold)).drop("doc_rank")
+        postings = postings.withColumn("token", F.when(is_common(F.col("token")), own_key).otherwise(F.col("token")))
+        partners = self._passes_filters(F.lit(0)) | (F.col("own.token") < 0)
+        condition = (F.col("own.token") == F.col("other.token")) & partners
+        return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select("set_id").distinct()
 
-            size = F.size(tokens)
-            prefix = F.slice(tokens, 1, self._prefix_length(size, self.threshold) + self._extra(size))
-            return F.struct(size.alias("size"), bitmap(0), bitmap(1), prefix.alias("prefix"))
+    def later_matches(self, sets: DataFrame) -> DataFrame:
+        """The ``set_id`` of each set, given with its ``line``, that is similar to one at an earlier position."""
+        led = self._verified(self._pairs_with_leaders(sets), sets)
+        return led.union(self._verified(self._all_pairs(sets.join(led, "set_id", "left_anti"), sets), sets))
 
-        return lines.select(*carried, F.inline(F.array(let(self.rarity.tokens(F.col("line")), profile))))
+    def _head_length(self) -> Column:
+        """The shorter set of a pair must share more of its tokens, so for it the head of the prefix is enough."""
+        return _prefix_length(F.col("size"), 2 * self.threshold / (1 + self.threshold)) + _extra(F.col("size"))
 
     @staticmethod
-    def _postings(profiled: DataFrame, *carried: str) -> DataFrame:
-        return profiled.select(*carried, *_PROFILE, F.posexplode("prefix").alias("rank", "token"))
+    def _postings(sets: DataFrame, length: Column) -> DataFrame:
+        tokens = F.posexplode(F.slice("prefix", 1, length)).alias("rank", "token")
+        return sets.select("position.doc_rank", *PROFILE, tokens)
+
+    def _suffices(self, overlap: Column, sizes: Column) -> Column:
+        """Do two sets whose sizes add up to ``sizes`` reach the threshold with this overlap?"""
+        shared, united = self.threshold.as_integer_ratio()
+        return overlap.cast("long") * (shared + united) >= sizes.cast("long") * shared
 
     def _passes_filters(self, shared_before: Column) -> Column:
         """The length, positional and bitmap filters, on postings ``own`` and ``other`` of one token."""
         own, other = F.col("own.size"), F.col("other.size")
         room = shared_before + F.least(own - F.col("own.rank"), other - F.col("other.rank"))
-        differing = sum(F.bit_count(F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in _BITMAP)
-        return (
-            self._suffices(F.least(own, other), own + other)
-            & self._suffices(room, own + other)
-            & self._suffices(F.shiftright(own + other - differing, 1), own + other)
-        )
-
-    def screen(self, lines: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """The ``identity``, once or more, of every line that passes the filters with some other line.
-
-        This is the one shuffle of all prefixes, and it carries no text. A posting stops at its first partner. One
-        of a common word gets a key of its own and passes unchecked, so that no key is hot.
+        every, odd = (F.coalesce(F.expr(f"own.{name} ^ other.{name}"), F.lit(0)) for name in ("bitmap", "odd_bitmap"))
+        differing = F.bit_count(every.bitwiseXOR(odd)) + F.bit_count(odd)
+        at_most = F.least(own, other, room, F.shiftright(own + other - differing, 1))
+        return self._suffices(at_most, own + other) & (F.col("own.set_id") != F.col("other.set_id"))
+
+    def _pairs_with_leaders(self, sets: DataFrame) -> DataFrame:
+        """At most one candidate per set, from the earliest postings of its tokens. This settles most near copies."""
+        postings = self._postings(sets, F.size("prefix"))
+        fields = (F.min_by(name, "doc_rank").alias(name) for name in postings.drop("token").columns)
+        leaders = store(postings.groupBy("token").agg(*fields, F.count("*").alias("postings")).where("postings > 1"))
+        met = self._meet(postings, leaders, F.lit(0)).groupBy("own.set_id")
+        return met.agg(F.min_by("other.set_id", "other.doc_rank").alias("earlier_id"))
+
+    def _all_pairs(self, probes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Every candidate of the ``probes`` among all earlier sets.
+
+        A token is inverted where the probe is the shorter set of the pair, so tails of prefixes never meet.
         """
-        own_key = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(*identity), 1))
-        key = F.when(self.rarity.is_common(F.col("token")), own_key).otherwise(F.col("token"))
-        postings = self._postings(self._profiled(lines, *identity), *identity).withColumn("token", key)
-        own, other = (F.struct(*(f"{side}.{name}" for name in identity)) for side in ("own", "other"))
-        partners = (F.col("own.token") < 0) | (self._passes_filters(F.lit(0)) & (own != other))
-        condition = (F.col("own.token") == F.col("other.token")) & partners
-        return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select(*identity)
 
-    def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        """The ``position`` of the lines that do reach the threshold with an ``earlier`` one they are paired with."""
-        pairs = lookup_join(pairs, lines.select("position", "line"), ["position"], "inner")
-        pairs = lookup_join(pairs, lines.select("position", "line").toDF("earlier", "other"), ["earlier"], "inner")
+        def keyed(side: DataFrame, as_longer: Column) -> DataFrame:
+            keys = F.when(F.col("rank") < self._head_length(), F.array(as_longer, F.bitwise_not(as_longer)))
+            postings = self._postings(side, F.size("prefix"))
+            return postings.withColumn("token", F.explode(keys.otherwise(F.array(as_longer))))
 
-        def similar(sets: Column) -> Column:
-            return self._suffices(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]))
+        extra = _extra(F.least("own.size", "other.size"))
+        met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")), extra)
+        met = met.where((F.col("own.size") < F.col("other.size")) == (F.col("own.token") < 0))
+        shared = met.groupBy("own.set_id", F.col("other.set_id").alias("earlier_id"))
+        return shared.agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
 
-        word_sets = F.array(*(F.array_distinct(words(F.col(name))) for name in ("line", "other")))
-        return store(pairs.where(let(word_sets, similar)).select("position"))
+    def _meet(self, own: DataFrame, other: DataFrame, shared_before: Column) -> DataFrame:
+        in_order = F.expr("own.token = other.token AND own.doc_rank >= other.doc_rank")
+        return own.alias("own").join(other.alias("other"), in_order & self._passes_filters(shared_before))
 
-    def _pairs_with_leaders(self, postings: DataFrame) -> DataFrame:
-        """At most one candidate per line, from the earliest postings of its tokens. This settles most near copies."""
-        leaders = postings.groupBy("token").agg(F.min(F.struct("position", "rank", *_PROFILE)).alias("other"))
-        own = postings.select("token", F.struct("position", "rank", *_PROFILE).alias("own"))
-        condition = (F.col("other.position") < F.col("own.position")) & self._passes_filters(F.lit(0))
-        met = lookup_join(own, leaders, ["token"], "inner", condition)
-        return met.groupBy(F.col("own.position").alias("position")).agg(F.min("other.position").alias("earlier"))
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``set_id`` of the sets whose words do reach the threshold with those of an earlier candidate."""
+        lines = sets.select("set_id", "position", "line")
+        pairs = lookup_join(pairs, lines, ["set_id"], "inner")
+        pairs = lookup_join(pairs, lines.toDF("earlier_id", "earlier", "earlier_line"), ["earlier_id"], "inner")
 
-    def _all_pairs(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
-        """Every candidate of the probing lines among all earlier lines.
+        def similar(both: Column) -> Column:
+            return self._suffices(F.size(F.array_intersect(both[0], both[1])), F.size(both[0]) + F.size(both[1]))
 
-        The shorter line of a pair needs a larger share of its words, and so only the head of its prefix. The
-        join key says which of the two that is, so tails never meet tails.
-        """
-        size, needed = F.col("size"), 2 * self.threshold / (1 + self.threshold)
-        in_head = F.col("rank") < self._prefix_length(size, needed) + self._extra(size)
-
-        def in_roles(side: DataFrame, name: str, when_shorter: bool) -> DataFrame:
-            roles = F.when(in_head, F.lit([True, False])).otherwise(F.lit([not when_shorter]))
-            posting = F.struct("position", "rank", *_PROFILE).alias(name)
-            return side.select("token", posting, F.explode(roles).alias("probe_is_shorter"))
-
-        extra = self._extra(F.least("own.size", "other.size"))
-        condition = (
-            ((F.col("own.size") < F.col("other.size")) == F.col("probe_is_shorter"))
-            & self._passes_filters(extra)
-            & (F.col("other.position") < F.col("own.position"))
-        )
-        own, other = in_roles(probes, "own", True), in_roles(postings, "other", False)
-        met = lookup_join(own, other, ["token", "probe_is_shorter"], "inner", condition)
-        pair = F.col("own.position").alias("position"), F.col("other.position").alias("earlier")
-        return met.groupBy(*pair).agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
-
-    def unmatched(self, lines: DataFrame) -> DataFrame:
-        """The ``position`` of each line that is similar to no earlier one. Positions are unique and give the order."""
-        lines = store(self._profiled(lines, "position", "line"))
-        postings = self._postings(lines, "position")
-        remaining = lines.join(self._verified(self._pairs_with_leaders(postings), lines), "position", "left_anti")
-        matched = self._verified(self._all_pairs(self._postings(remaining, "position"), postings), lines)
-        return remaining.select("position").join(matched, "position", "left_anti")
+        word_sets = F.array(*(F.array_distinct(words(F.col(name))) for name in ("line", "earlier_line")))
+        return store(pairs.where((F.col("earlier") < F.col("position")) & let(word_sets, similar)).select("set_id"))
