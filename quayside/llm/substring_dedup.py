@@ -9,7 +9,8 @@ the shards are cut by content: every window goes to the shard of its anchor, whe
 1. Texts are cut into segments. A segment whose anchor occurs once can repeat nothing and goes no further.
 2. The others fetch their bytes. Of identical segments only the earliest travels on, however many there are.
 3. An anchor with too many different segments is split by longer anchors, up to the whole window.
-4. Each shard's suffix array and common prefixes give the first occurrence of every distinct window.
+4. Each shard's suffix array and common prefixes give the first occurrence of every distinct window. A segment
+   that step 2 has left alone with its anchor has nothing to be sorted against.
 5. A window of step 2 that is no first occurrence is a repeat.
 """
 
@@ -45,17 +46,14 @@ def _segments(pieces: DataFrame, window: int, anchor_bytes: int, with_content: b
                 found = cut_segments(data, bounds, window, anchor_bytes)
                 columns = {name: places[name].to_numpy()[found.texts] for name in _POSITION}
                 columns["start"] += found.starts
-                columns |= {"windows": found.windows, "anchor": found.anchors}
+                columns |= {"windows": found.windows, "anchor": found.anchors, "echoes": found.echoes}
                 if with_content:
                     edges = zip(bounds[found.texts] + found.starts, found.windows + window - 1, strict=True)
                     columns["content"] = pa.array([data[at : at + size].tobytes() for at, size in edges], pa.binary())
-                else:
-                    columns["echoes"] = found.echoes
                 yield pa.record_batch(columns)
                 places = places.slice(len(bounds) - 1)
 
-    last_column = "content binary" if with_content else "echoes boolean"
-    return pieces.mapInArrow(cut, f"{_RANGE_COLUMNS}, anchor long, {last_column}")
+    return pieces.mapInArrow(cut, f"{_RANGE_COLUMNS}, anchor long, echoes boolean" + ", content binary" * with_content)
 
 
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -63,18 +61,22 @@ def _candidates(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     segments = store(_segments(texts.withColumn("start", F.lit(0).cast("long")), window, anchor_bytes, False))
     recurs = (F.count("*") > 1) | F.bool_or("echoes")
     recurring = store(segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor"))
-    chosen = segments.join(recurring, "anchor", "left_semi")
-    return store(chosen.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("segments")))
+    per_document = segments.join(recurring, "anchor", "left_semi").repartition(*KEY).groupBy(*KEY)
+    return store(per_document.agg(F.collect_list(F.struct("start", "windows", "anchor", "echoes")).alias("segments")))
 
 
 def _with_content(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
     """One row per candidate segment, with its bytes."""
 
-    def fill(segment: Column) -> Column:
-        start, length = (segment["start"] + 1).cast("int"), (segment["windows"] + window - 1).cast("int")
-        return segment.withField("content", F.substring("content", start, length))
+    def filled(content: Column) -> Column:
+        def fill(segment: Column) -> Column:
+            start, length = (segment["start"] + 1).cast("int"), (segment["windows"] + window - 1).cast("int")
+            return F.struct(segment.alias("segment"), F.substring(content, start, length).alias("content"))
 
-    return texts.join(candidates, list(KEY)).select(*KEY, F.inline(F.transform("segments", fill)))
+        return F.transform("segments", fill)
+
+    pieces = texts.join(candidates, list(KEY)).select(*KEY, F.inline(let(F.col("content"), filled)))
+    return pieces.select(*KEY, "segment.*", "content")
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def _split_crowded(segments: DataFrame, window: int, longer_anchors: list[int],
 def first_occurrences(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs of windows that occur nowhere earlier in a block, as their text, start and number of windows."""
     texts = len(bounds) - 1
-    symbols = np.insert(data.astype(np.uint32) + texts, bounds[1:], np.arange(texts)[::-1])
+    symbols = np.insert(data.astype(np.min_scalar_type(texts + 255)) + texts, bounds[1:], np.arange(texts)[::-1])
     bounds = bounds + np.arange(texts + 1)
     order = suffix_array(symbols)
     new_windows = np.flatnonzero(permuted_common_prefixes(symbols, order)[order] < window)
@@ -117,14 +119,18 @@ def _first_windows(segments: DataFrame, window: int, shard_segments: int) -> Dat
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_groups(batches, "anchor", shard_segments):
-            shard = shard.sort_by([(name, "ascending") for name in _POSITION])
-            [block] = text_blocks(shard["content"].combine_chunks(), shard.nbytes)
-            owners, starts, windows = first_occurrences(*block, window)
-            columns = {name: shard[name].to_numpy()[owners] for name in _POSITION}
-            yield pa.record_batch(columns | {"start": columns["start"] + starts, "windows": windows})
+            anchors = shard["anchor"].to_numpy()
+            rivals = np.searchsorted(anchors, anchors, "right") - np.searchsorted(anchors, anchors) - 1
+            contested = (rivals > 0) | shard["echoes"].to_numpy()
+            yield from shard.select([*_POSITION, "windows"]).filter(~contested).to_batches()
+            if contested.any():
+                shard = shard.filter(contested).sort_by([(name, "ascending") for name in _POSITION])
+                [block] = text_blocks(shard["content"].combine_chunks(), shard.nbytes)
+                owners, starts, windows = first_occurrences(*block, window)
+                columns = {name: shard[name].to_numpy()[owners] for name in _POSITION}
+                yield pa.record_batch(columns | {"start": columns["start"] + starts, "windows": windows})
 
-    shards = segments.select(*_POSITION, "anchor", "content").repartition("anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(search, _RANGE_COLUMNS)
+    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, _RANGE_COLUMNS)
 
 
 def _covered_spans(edges: Column, window: int) -> Column:
@@ -157,7 +163,7 @@ def find_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, shard_segme
     firsts = _first_windows(_split_crowded(segments, window, longer_anchors, shard_segments), window, shard_segments)
 
     # Candidates count up and first occurrences down, so the count changes only where a run of repeats begins or ends.
-    ranges = candidates.select(*KEY, F.inline("segments")).drop("anchor").withColumn("sign", F.lit(1))
+    ranges = candidates.select(*KEY, F.inline("segments")).drop("anchor", "echoes").withColumn("sign", F.lit(1))
     ranges = ranges.unionByName(firsts.withColumn("sign", F.lit(-1)))
     steps = ranges.selectExpr(*KEY, "stack(2, start, sign, start + windows, -sign) AS (edge, step)")
     edges = steps.groupBy(*KEY, "edge").agg(F.sum("step").alias("step")).where(F.col("step") != 0)

@@ -10,6 +10,9 @@ from quayside.llm.batches import run_starts
 
 _MIN_WAVE, _MAX_WAVE = 1 << 10, 1 << 16
 
+# With fewer suffixes than this per symbol, waves are too short to pay for their NumPy calls.
+_SUFFIXES_PER_SYMBOL = 50
+
 
 def smaller_suffixes(text: np.ndarray) -> np.ndarray:
     """Classify the suffixes: is each smaller than the one after it? The last is."""
@@ -18,18 +21,16 @@ def smaller_suffixes(text: np.ndarray) -> np.ndarray:
     return np.repeat(rises, np.diff(runs, append=len(text)))
 
 
-def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Merge the ``wanted`` suffixes into the ordered ``seeds``, ahead of the seeds with their first symbol.
+def _scan_singly(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    slots, cursors, symbols = memoryview(order), memoryview(free), memoryview(before)
+    for start in slots:
+        if symbol := symbols[start]:
+            slot = cursors[symbol]
+            slots[slot], cursors[symbol] = start - 1, slot + 1
 
-    A scan from the left puts each suffix's wanted predecessor into the next free slot of its symbol. Slots ahead
-    of the scan are only ever filled, never changed, so all up to the first empty one are taken as one wave.
-    """
-    symbols = int(text.max()) + 1
-    room, seeded = np.bincount(text[wanted], minlength=symbols), np.bincount(text[seeds], minlength=symbols)
-    order = np.full(room.sum() + len(seeds), -1)
-    order[np.cumsum(room)[text[seeds]] + np.arange(len(seeds))] = seeds
-    free = np.cumsum(room + seeded) - room - seeded
 
+def _scan_in_waves(order: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    """Slots ahead of the scan are only ever filled, never changed, so all up to the first empty one go together."""
     scanned, reach = 0, _MIN_WAVE
     while scanned < len(order):
         wave = order[scanned : scanned + reach]
@@ -37,14 +38,29 @@ def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarr
             wave = wave[:gap]
         scanned, reach = scanned + len(wave), min(2 * len(wave) + _MIN_WAVE, _MAX_WAVE)
 
-        induced = wave - 1
-        induced = induced[wanted[induced]]
-        induced = induced[text[induced].argsort(kind="stable")]
-        heads = text[induced]
-        runs = run_starts(heads)
-        sizes = np.append(runs[1:], len(heads))[: len(runs)] - runs
-        order[(free[heads[runs]] - runs).repeat(sizes) + np.arange(len(induced))] = induced
-        free[heads[runs]] += sizes
+        symbols = before[wave]
+        ranked = symbols.argsort(kind="stable")[len(wave) - np.count_nonzero(symbols) :]
+        symbols = symbols[ranked]
+        runs = run_starts(symbols)
+        sizes = np.diff(runs, append=len(symbols))
+        order[(free[symbols[runs]] - runs).repeat(sizes) + np.arange(len(symbols))] = wave[ranked] - 1
+        free[symbols[runs]] += sizes
+
+
+def _induce(text: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Merge the ``wanted`` suffixes into the ordered ``seeds``, ahead of the seeds with their first symbol.
+
+    A scan from the left puts each suffix's wanted predecessor into the next free slot of its symbol. For the scan,
+    symbols count from 1, and 0 stands for a predecessor that is not wanted.
+    """
+    symbols = int(text.max()) + 1
+    room, seeded = np.bincount(text[wanted], minlength=symbols), np.bincount(text[seeds], minlength=symbols)
+    order = np.full(room.sum() + len(seeds), -1)
+    order[np.cumsum(room).repeat(seeded) + np.arange(len(seeds))] = seeds
+    free = np.append(0, np.cumsum(room + seeded) - room - seeded)
+    before = np.roll((text.astype(np.min_scalar_type(symbols)) + 1) * wanted, 1)
+    scan = _scan_in_waves if len(text) >= _SUFFIXES_PER_SYMBOL * symbols else _scan_singly
+    scan(order, free, before)
     return order
 
 
@@ -58,14 +74,18 @@ def _induce_all(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) ->
 def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """How many symbols each two different suffixes share, up to their limit."""
     lengths = np.zeros(len(left), np.int64)
-    pairs, depth = np.flatnonzero(limits), 0
+    pairs = np.flatnonzero(limits)
+    # Eight bytes are compared at a time, through a view whose items overlap.
+    per_word = 8 // text.itemsize
+    padded = np.pad(text, (0, per_word)).astype(text.dtype.newbyteorder("<"), copy=False)
+    words = np.ndarray(len(text), "<u8", padded, strides=text.itemsize)
+    depth = 0
     while len(pairs):
-        rest = text[depth:]
-        pairs = pairs[rest[left[pairs]] == rest[right[pairs]]]
-        depth += 1
-        lengths[pairs] = depth
-        pairs = pairs[limits[pairs] > depth]
-    return lengths
+        differing = words[depth:][left[pairs]] ^ words[depth:][right[pairs]]
+        lengths[pairs] += np.bitwise_count(~differing & differing - 1) // (8 * text.itemsize)
+        depth += per_word
+        pairs = pairs[(differing == 0) & (limits[pairs] > depth)]
+    return np.minimum(lengths, limits)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
