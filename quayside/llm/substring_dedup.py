@@ -62,7 +62,7 @@ def _candidates(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     recurs = (F.count("*") > 1) | F.bool_or("echoes")
     recurring = store(segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor"))
     per_document = segments.join(recurring, "anchor", "left_semi").repartition(*KEY).groupBy(*KEY)
-    return store(per_document.agg(F.collect_list(F.struct("start", "windows", "anchor", "echoes")).alias("segments")))
+    return store(per_document.agg(F.collect_set(F.struct("start", "windows", "anchor", "echoes")).alias("segments")))
 
 
 def _with_content(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
