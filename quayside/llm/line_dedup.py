@@ -18,6 +18,7 @@ from quayside.llm.expressions import has_word, let
 from quayside.llm.rarity import count_levels, with_tokens
 from quayside.llm.set_similarity import PROFILE, SimilarityJoin
 from quayside.operators.dedup import keep_first
+from quayside.operators.joins import lookup_join
 
 THRESHOLD = 0.8
 
@@ -47,7 +48,7 @@ def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     matched = join.later_matches(store(_with_lines(suspects, texts)))
 
     kept = sets.select("set_id", "position").join(matched, "set_id", "left_anti")
-    removed = profiles.select("position").join(kept, "position", "left_anti").select("position.*")
+    removed = lookup_join(profiles.select("position"), kept, ["position"], "left_anti").select("position.*")
     return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
 

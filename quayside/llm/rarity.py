@@ -24,38 +24,41 @@ _LEVELS_PER_DOUBLING, _COMMON_LEVEL, _HASH_BITS = 4, 255, 55
 _BYTE_OF_LEVEL = bytes(sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte]))))
 
 
-def _counter(word: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - COUNTER_BITS)
+def _counter(hashed: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(hashed), 32 - COUNTER_BITS)
 
 
 def count_levels(texts: DataFrame, column: str) -> DataFrame:
     """One row with one value: the levels of all words in a column."""
-    uses = texts.select(F.explode(split_at_white_space(F.col(column))).alias("word")).select(_counter(F.col("word")))
-    once_each = texts.sparkSession.range(1 << COUNTER_BITS).select(F.col("id").cast("int"))
-    counters = store(uses.union(once_each).toDF("counter").groupBy("counter").count())
-    common = max(COMMON_USES, COMMON_SHARE * counters.agg(F.sum("count")).first()[0])
+    uses = texts.select(F.explode(split_at_white_space(F.col(column))).alias("word"))
+    counters = store(uses.groupBy(_counter(F.xxhash64("word")).alias("counter")).count())
+    common = max(COMMON_USES, COMMON_SHARE * (counters.agg(F.sum("count")).first()[0] or 0))
 
     level = F.when(F.col("count") > common, _COMMON_LEVEL).otherwise(F.log2("count") * _LEVELS_PER_DOUBLING)
+    byte = F.conv(F.hex(F.substring(F.lit(_BYTE_OF_LEVEL), level.cast("int") + 1, 1)), 16, 10).cast("long")
     # Positions in a substring count from 1, and 0 reads as 1.
-    place = F.pmod(F.col("counter") - 1, F.lit(1 << COUNTER_BITS)).alias("place")
-    digits = counters.select(place, F.hex(F.substring(F.lit(_BYTE_OF_LEVEL), level.cast("int") + 1, 1)).alias("hex"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "hex")))["hex"], "")
-    pages = digits.groupBy(quotient(F.col("place"), 1 << 14).alias("place")).agg(joined.alias("hex"))
-    return store(pages.agg(F.unhex(joined).alias("levels")))
+    place = F.pmod(F.col("counter") - 1, F.lit(1 << COUNTER_BITS))
+    packed = counters.select(quotient(place, 8), F.call_function("shiftleft", byte, 56 - place % 8 * 8))
+    zeros = texts.sparkSession.range(0, (1 << COUNTER_BITS) // 8, numPartitions=1).withColumn("bytes", F.lit(0))
+    eights = zeros.union(packed).groupBy("id").agg(F.lpad(F.hex(F.bit_or("bytes")), 16, "0").alias("hex"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "hex")))["hex"]
+    return store(eights.agg(F.unhex(F.array_join(in_order, "")).alias("levels")))
 
 
 def with_tokens(rows: DataFrame, column: str, levels: DataFrame) -> DataFrame:
-    """Add ``tokens``: the distinct words of a column, rarest first, each as a long with its level above its hash."""
-
-    def token(word: Column) -> Column:
-        level = F.shiftleft(F.crc32(F.substring("levels", _counter(word), 1)), _HASH_BITS - 24)
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.when(F.octet_length(word) > 0, level.bitwiseXOR(hashed)).otherwise(-1)
-
-    tokens = F.array_remove(F.array_distinct(F.transform(split_at_white_space(F.col(column)), token)), -1)
-    # A lambda may not name a subquery, but a column that it uses once is replaced by its expression.
-    leveled = rows.withColumn("levels", F.coalesce(levels.scalar(), F.lit(b"")))
-    return leveled.select(*rows.columns, F.sort_array(tokens).alias("tokens"))
+    """Add the ``size`` of a column's set of words, and its ``tokens``: each word's level above its hash, sorted."""
+
+    def token(hashed: Column) -> Column:
+        level = F.shiftleft(F.crc32(F.substring("levels", _counter(hashed), 1)), _HASH_BITS - 24)
+        return level.bitwiseXOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+
+    hashes = F.array_distinct(F.transform(split_at_white_space(F.col(column)), lambda word: F.xxhash64(word)))
+    hashed = rows.withColumn("hashes", F.explode(F.array(F.array_remove(hashes, F.xxhash64(F.lit(""))))))
+    # A lambda may not name a subquery, but Spark puts a column that is used once in its place. The generator
+    # above keeps the hashes out of that.
+    leveled = hashed.withColumn("levels", F.coalesce(levels.scalar(), F.lit(b"")))
+    tokens = F.sort_array(F.transform("hashes", token))
+    return leveled.select(*rows.columns, F.size("hashes").alias("size"), tokens.alias("tokens"))
 
 
 def is_common(token: Column) -> Column:

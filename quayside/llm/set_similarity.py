@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
-from quayside.llm.expressions import let, quotient, words
+from quayside.llm.expressions import quotient, words
 from quayside.llm.rarity import is_common
 from quayside.operators.joins import lookup_join
 
@@ -54,8 +54,8 @@ class SimilarityJoin:
     threshold: Fraction
 
     def profiles(self, lines: DataFrame) -> DataFrame:
-        """From lines with a ``position`` and ordered ``tokens``: the position, the ``PROFILE`` and the ``prefix``."""
-        size = F.size("tokens")
+        """From a line's ``position``, ``size`` and ordered ``tokens``: the position, ``PROFILE`` and ``prefix``."""
+        size = F.col("size")
         profile = F.xxhash64("tokens"), size, _bitmap(), F.when(size >= _LONG_SET, _bitmap(F.lit(1)))
         prefix = F.slice("tokens", 1, _prefix_length(size, self.threshold) + _extra(size))
         return lines.select("position", *profile, prefix).toDF("position", *PROFILE, "prefix")
@@ -67,9 +67,9 @@ class SimilarityJoin:
         of a common word gets a key of its own and passes unchecked, so that no key is hot.
         """
         own_key = F.bitwise_not(F.shiftrightunsigned("set_id", 1))
-        postings = self._postings(sets, _prefix_length(F.col("size"), self.threshold)).drop("doc_rank")
+        postings = self._postings(sets, F.lit(0)).drop("doc_rank", "rank")
         postings = postings.withColumn("token", F.when(is_common(F.col("token")), own_key).otherwise(F.col("token")))
-        partners = self._passes_filters(F.lit(0)) | (F.col("own.token") < 0)
+        partners = self._passes_filters() | (F.col("own.token") < 0)
         condition = (F.col("own.token") == F.col("other.token")) & partners
         return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select("set_id").distinct()
 
@@ -82,31 +82,37 @@ class SimilarityJoin:
         """The shorter set of a pair must share more of its tokens, so for it the head of the prefix is enough."""
         return _prefix_length(F.col("size"), 2 * self.threshold / (1 + self.threshold)) + _extra(F.col("size"))
 
-    @staticmethod
-    def _postings(sets: DataFrame, length: Column) -> DataFrame:
-        tokens = F.posexplode(F.slice("prefix", 1, length)).alias("rank", "token")
-        return sets.select("position.doc_rank", *PROFILE, tokens)
+    def _postings(self, sets: DataFrame, extra: Column) -> DataFrame:
+        """One row per token of a prefix that is ``extra`` tokens longer than it has to be.
+
+        ``reach`` is the largest partner for which the tokens from here on, and ``extra`` before, could be enough.
+        """
+        shared, united = self.threshold.as_integer_ratio()
+        size = F.col("size")
+        prefix = F.slice("prefix", 1, _prefix_length(size, self.threshold) + extra)
+        postings = sets.select("position.doc_rank", *PROFILE, F.posexplode(prefix).alias("rank", "token"))
+        room = F.least(size, size - F.col("rank") + extra).cast("long")
+        return postings.withColumn("reach", quotient(room * (shared + united), shared) - size)
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Do two sets whose sizes add up to ``sizes`` reach the threshold with this overlap?"""
         shared, united = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (shared + united) >= sizes.cast("long") * shared
 
-    def _passes_filters(self, shared_before: Column) -> Column:
-        """The length, positional and bitmap filters, on postings ``own`` and ``other`` of one token."""
-        own, other = F.col("own.size"), F.col("other.size")
-        room = shared_before + F.least(own - F.col("own.rank"), other - F.col("other.rank"))
+    def _passes_filters(self) -> Column:
+        """The filters on postings ``own`` and ``other`` of one token. Their reach covers length and position."""
+        sizes = F.col("own.size") + F.col("other.size")
         every, odd = (F.coalesce(F.expr(f"own.{name} ^ other.{name}"), F.lit(0)) for name in ("bitmap", "odd_bitmap"))
         differing = F.bit_count(every.bitwiseXOR(odd)) + F.bit_count(odd)
-        at_most = F.least(own, other, room, F.shiftright(own + other - differing, 1))
-        return self._suffices(at_most, own + other) & (F.col("own.set_id") != F.col("other.set_id"))
+        in_reach = F.expr("other.size <= own.reach AND own.size <= other.reach AND own.set_id != other.set_id")
+        return in_reach & self._suffices(F.shiftright(sizes - differing, 1), sizes)
 
     def _pairs_with_leaders(self, sets: DataFrame) -> DataFrame:
         """At most one candidate per set, from the earliest postings of its tokens. This settles most near copies."""
-        postings = self._postings(sets, F.size("prefix"))
+        postings = self._postings(sets, F.lit(0)).drop("rank")
         fields = (F.min_by(name, "doc_rank").alias(name) for name in postings.drop("token").columns)
         leaders = store(postings.groupBy("token").agg(*fields, F.count("*").alias("postings")).where("postings > 1"))
-        met = self._meet(postings, leaders, F.lit(0)).groupBy("own.set_id")
+        met = self._meet(postings, leaders).groupBy("own.set_id")
         return met.agg(F.min_by("other.set_id", "other.doc_rank").alias("earlier_id"))
 
     def _all_pairs(self, probes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -117,27 +123,24 @@ class SimilarityJoin:
 
         def keyed(side: DataFrame, as_longer: Column) -> DataFrame:
             keys = F.when(F.col("rank") < self._head_length(), F.array(as_longer, F.bitwise_not(as_longer)))
-            postings = self._postings(side, F.size("prefix"))
+            postings = self._postings(side, _extra(F.col("size")))
             return postings.withColumn("token", F.explode(keys.otherwise(F.array(as_longer))))
 
         extra = _extra(F.least("own.size", "other.size"))
-        met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")), extra)
+        met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")))
         met = met.where((F.col("own.size") < F.col("other.size")) == (F.col("own.token") < 0))
         shared = met.groupBy("own.set_id", F.col("other.set_id").alias("earlier_id"))
         return shared.agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
 
-    def _meet(self, own: DataFrame, other: DataFrame, shared_before: Column) -> DataFrame:
+    def _meet(self, own: DataFrame, other: DataFrame) -> DataFrame:
         in_order = F.expr("own.token = other.token AND own.doc_rank >= other.doc_rank")
-        return own.alias("own").join(other.alias("other"), in_order & self._passes_filters(shared_before))
+        return own.alias("own").join(other.alias("other"), in_order & self._passes_filters())
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``set_id`` of the sets whose words do reach the threshold with those of an earlier candidate."""
-        lines = sets.select("set_id", "position", "line")
+        lines = sets.select("set_id", F.struct("position", "size", "line").alias("own"))
         pairs = lookup_join(pairs, lines, ["set_id"], "inner")
-        pairs = lookup_join(pairs, lines.toDF("earlier_id", "earlier", "earlier_line"), ["earlier_id"], "inner")
-
-        def similar(both: Column) -> Column:
-            return self._suffices(F.size(F.array_intersect(both[0], both[1])), F.size(both[0]) + F.size(both[1]))
-
-        word_sets = F.array(*(F.array_distinct(words(F.col(name))) for name in ("line", "earlier_line")))
-        return store(pairs.where((F.col("earlier") < F.col("position")) & let(word_sets, similar)).select("set_id"))
+        pairs = lookup_join(pairs, lines.toDF("earlier_id", "other"), ["earlier_id"], "inner")
+        overlap = F.size(F.array_intersect(words(F.col("own.line")), words(F.col("other.line"))))
+        similar = self._suffices(overlap, F.col("own.size") + F.col("other.size"))
+        return store(pairs.where((F.col("other.position") < F.col("own.position")) & similar).select("set_id"))
