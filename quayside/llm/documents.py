@@ -10,11 +10,14 @@ of them may be null, and ids may repeat.
 * An empty table gives an empty result with the usual columns.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.tables import source_path
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import materialize, materialized
 
 KEY = ("doc_rank", "text_hash")
 
@@ -64,15 +67,29 @@ def unpack_edited(rows: DataFrame, edited: Column) -> DataFrame:
     return unpack(rows, **results)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the cluster's shared scratch folder, and free the shuffle files that made them.
-
-    Spark would otherwise keep each step's shuffles on the executors' disks until a garbage collection.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark would otherwise keep each step's shuffle files on the executors' disks until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    if before is None:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the cluster's shared scratch folder, and free the shuffle files that made them."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`store` for the length of a block, for a large table that later steps don't need."""
+    with ExitStack() as lifetime:
+        with _freeing_shuffles(rows.sparkSession):
+            table = lifetime.enter_context(materialized(rows))
+        yield table

@@ -8,12 +8,13 @@ Of lines with equal sets only the first enters the join. Most of those have no p
 that from their prefixes alone, and only the others have their text fetched for verification.
 """
 
+from contextlib import ExitStack
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.documents import KEY, document_key, read_documents, store, unpack_edited, whole_row
+from quayside.llm.documents import KEY, document_key, read_documents, store, stored, unpack_edited, whole_row
 from quayside.llm.expressions import has_word, let
 from quayside.llm.rarity import count_levels, with_tokens
 from quayside.llm.set_similarity import PROFILE, SimilarityJoin
@@ -41,14 +42,14 @@ def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     join, texts = SimilarityJoin(Fraction(threshold).limit_denominator(10_000)), docs.select(*document_key(), "text")
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(has_word(F.col("line"))).select(F.struct(*KEY, "line_no").alias("position"), "line")
-    profiles = store(join.profiles(with_tokens(lines, "line", count_levels(texts, "text"))))
 
-    sets = store(keep_first(profiles, PROFILE, ["position"]))
-    suspects = sets.join(store(join.screen(sets)), "set_id", "left_semi")
-    matched = join.later_matches(store(_with_lines(suspects, texts)))
+    with ExitStack() as lifetime:
+        with stored(join.profiles(with_tokens(lines, "line", count_levels(texts, "text")))) as profiles:
+            sets = lifetime.enter_context(stored(keep_first(profiles, PROFILE, ["position"])))
+            copies = store(lookup_join(profiles.select("position"), sets.select("position"), ["position"], "left_anti"))
+        suspects = store(_with_lines(sets.join(store(join.screen(sets)), "set_id", "left_semi"), texts))
 
-    kept = sets.select("set_id", "position").join(matched, "set_id", "left_anti")
-    removed = lookup_join(profiles.select("position"), kept, ["position"], "left_anti").select("position.*")
+    removed = copies.union(join.later_matches(suspects)).select("position.*")
     return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
 

@@ -74,9 +74,10 @@ class SimilarityJoin:
         return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select("set_id").distinct()
 
     def later_matches(self, sets: DataFrame) -> DataFrame:
-        """The ``set_id`` of each set, given with its ``line``, that is similar to one at an earlier position."""
+        """The ``position`` of each set, given with its ``line``, that is similar to one at an earlier position."""
         led = self._verified(self._pairs_with_leaders(sets), sets)
-        return led.union(self._verified(self._all_pairs(sets.join(led, "set_id", "left_anti"), sets), sets))
+        others = self._verified(self._all_pairs(sets.join(led, "set_id", "left_anti"), sets), sets)
+        return led.union(others).select("position")
 
     def _head_length(self) -> Column:
         """The shorter set of a pair must share more of its tokens, so for it the head of the prefix is enough."""
@@ -137,10 +138,10 @@ class SimilarityJoin:
         return own.alias("own").join(other.alias("other"), in_order & self._passes_filters())
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The ``set_id`` of the sets whose words do reach the threshold with those of an earlier candidate."""
+        """The id and position of the sets whose words do reach the threshold with an earlier candidate's."""
         lines = sets.select("set_id", F.struct("position", "size", "line").alias("own"))
         pairs = lookup_join(pairs, lines, ["set_id"], "inner")
         pairs = lookup_join(pairs, lines.toDF("earlier_id", "other"), ["earlier_id"], "inner")
         overlap = F.size(F.array_intersect(words(F.col("own.line")), words(F.col("other.line"))))
         similar = self._suffices(overlap, F.col("own.size") + F.col("other.size"))
-        return store(pairs.where((F.col("other.position") < F.col("own.position")) & similar).select("set_id"))
+        return store(pairs.where(F.expr("other.position < own.position") & similar).select("set_id", "own.position"))

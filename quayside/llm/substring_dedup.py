@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.anchors import cut_segments
 from quayside.llm.batches import fits_in_text, text_blocks, whole_groups
-from quayside.llm.documents import KEY, document_key, read_documents, store, unpack, whole_row
+from quayside.llm.documents import KEY, document_key, read_documents, store, stored, unpack, whole_row
 from quayside.llm.expressions import let, quotient, text_or_empty
 from quayside.llm.suffix_array import permuted_common_prefixes, suffix_array
 from quayside.operators.dedup import keep_first
-from quayside.operators.joins import lookup_join
 
 WINDOW_BYTES = 100
 SHARD_SEGMENTS = 6000
@@ -58,11 +57,11 @@ def _segments(pieces: DataFrame, window: int, anchor_bytes: int, with_content: b
 
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per document, the ``segments`` whose anchor occurs more than once in the corpus."""
-    segments = store(_segments(texts.withColumn("start", F.lit(0).cast("long")), window, anchor_bytes, False))
     recurs = (F.count("*") > 1) | F.bool_or("echoes")
-    recurring = store(segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor"))
-    per_document = segments.join(recurring, "anchor", "left_semi").repartition(*KEY).groupBy(*KEY)
-    return store(per_document.agg(F.collect_set(F.struct("start", "windows", "anchor", "echoes")).alias("segments")))
+    listed = F.collect_set(F.struct("start", "windows", "anchor", "echoes")).alias("segments")
+    with stored(_segments(texts.withColumn("start", F.lit(0).cast("long")), window, anchor_bytes, False)) as segments:
+        recurring = store(segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor"))
+        return store(segments.join(recurring, "anchor", "left_semi").repartition(*KEY).groupBy(*KEY).agg(listed))
 
 
 def _with_content(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
