@@ -26,9 +26,11 @@ HELP = {
     "resume": "skip the stages that an earlier attempt at this run finished",
     "stop_after": "the last step before the stop, as stage/step",
     "topic": "kafka://host:port/topic, or a folder that holds a log",
+    "dead_letter_topic": "the topic for records that could not be published",
+    "encoding": "character set of the order files",
     "every": "interval between deliveries",
     "database": "JDBC URL",
-    "order_files": "Latin-1 CSV files to take the orders from",
+    "order_files": "CSV files to take the orders from, by default in Latin-1",
     "store_sheet": "CSV export to take the stores from",
     "rate_answers": "JSON files to take the day's rates from",
     "catalog_database": "catalog database for the raw tables and marts; by default named after the lake",
@@ -36,6 +38,7 @@ HELP = {
     "cutoff": "learn from the orders before this day",
     "sql": "the query",
     "start": "first day to forecast",
+    "level_weeks": "number of recent weeks whose median is the usual week",
 }
 
 

@@ -19,17 +19,19 @@ BASELINE_DAYS = 28
 LEVEL_WEEKS = 26
 
 
-def _usual_week(past: DataFrame) -> DataFrame:
+def _usual_week(past: DataFrame, level_weeks: int) -> DataFrame:
     """The median of each market's recent weekly totals, counting empty weeks since its first order."""
     weeks_ago = F.floor((F.col("days_ago") - 1) / 7)
-    span = past.groupBy("market").agg(F.least(F.max(weeks_ago), F.lit(LEVEL_WEEKS - 1)).alias("oldest"))
+    span = past.groupBy("market").agg(F.least(F.max(weeks_ago), F.lit(level_weeks - 1)).alias("oldest"))
     weeks = span.select("market", F.explode(F.sequence(F.lit(0), "oldest")).alias("weeks_ago"))
     totals = past.groupBy("market", weeks_ago.alias("weeks_ago")).agg(F.sum("order_count").alias("orders"))
     filled = weeks.join(totals, ["market", "weeks_ago"], "left").fillna({"orders": 0})
     return filled.groupBy("market").agg(F.median("orders").alias("usual_week"))
 
 
-def forecast_demand(orders: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_demand(
+    orders: DataFrame, start: date, days: int = HORIZON_DAYS, level_weeks: int = LEVEL_WEEKS
+) -> DataFrame:
     """Forecast the ``days`` from ``start`` on from the orders before it, beside the actual and a flat mean."""
     counts = materialize(daily_market_counts(orders))
     past = counts.withColumn("days_ago", F.datediff(F.lit(start), "order_day")).where(F.col("days_ago") > 0)
@@ -41,7 +43,7 @@ def forecast_demand(orders: DataFrame, start: date, days: int = HORIZON_DAYS) ->
         F.array(*((sum_or_zero(each) + 1) / (F.sum("order_count") + 7) for each in on_weekday)).alias("shares"),
     )
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    market_days = markets.join(_usual_week(past), "market").withColumn("order_day", horizon)
+    market_days = markets.join(_usual_week(past, level_weeks), "market").withColumn("order_day", horizon)
     return market_days.join(counts, ["market", "order_day"], "left").select(
         "market",
         F.col("order_day").alias("forecast_day"),
@@ -52,6 +54,8 @@ def forecast_demand(orders: DataFrame, start: date, days: int = HORIZON_DAYS) ->
 
 
 @job
-def market_demand_forecast(spark: SparkSession, source_dir: str, start: date = FORECAST_START) -> DataFrame:
+def market_demand_forecast(
+    spark: SparkSession, source_dir: str, start: date = FORECAST_START, level_weeks: int = LEVEL_WEEKS
+) -> DataFrame:
     """Forecast each market's daily order count for two weeks, and set it against what happened."""
-    return forecast_demand(identified_orders(spark, source_dir), start)
+    return forecast_demand(identified_orders(spark, source_dir), start, level_weeks=level_weeks)

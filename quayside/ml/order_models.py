@@ -35,10 +35,6 @@ PRIOR_PRECISION = 2.0
 # Two featureless examples of almost no weight, so that there is a model even before the first order.
 _PRIOR_EXAMPLES = ({"label": 0, "weight": 1e-3}, {"label": 1, "weight": 1e-3})
 
-# Parcels further behind schedule than this are lost rather than slow. They would drag the estimate for
-# ordinary ones up, so their excess doesn't count in training.
-MAX_ORDINARY_DELAY_DAYS = 7
-
 
 def order_time_features() -> dict[str, Column]:
     """What is known when an order is placed."""
@@ -131,9 +127,7 @@ def shipping_days_model(
     """Learn from past orders how many days each new order will really take to ship."""
     lake, orders = Lake(spark, target_dir), identified_orders(spark, source_dir)
     real, scheduled = F.col("days_shipping_real"), F.col("days_shipping_scheduled")
-    is_lost = F.col("shipping_delay_days") > MAX_ORDINARY_DELAY_DAYS
-    label = F.when(is_lost, scheduled + MAX_ORDINARY_DELAY_DAYS).otherwise(real)
-    return SHIPPING_DAYS.train_and_score(lake, orders, label, cutoff, "estimate").select(
+    return SHIPPING_DAYS.train_and_score(lake, orders, real, cutoff, "estimate").select(
         "order_id",
         scheduled.alias("scheduled_days"),
         real.alias("real_days"),
