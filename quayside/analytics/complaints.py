@@ -11,7 +11,7 @@ from quayside.functions.dates import days_apart, month_start
 from quayside.functions.text import lower_label
 from quayside.jobs import job
 from quayside.operators.dedup import keep_last
-from quayside.operators.joins import interval_join
+from quayside.operators.joins import hot_keys, interval_join
 
 ATTRIBUTION_DAYS = 30
 
@@ -41,7 +41,8 @@ def attribute_to_orders(complaints: DataFrame, orders: DataFrame, days: int = AT
     next_order = F.lead("order_day").over(Window.partitionBy("customer_id").orderBy("order_day"))
     until = F.least(next_order, F.date_add("order_day", days + 1))
     spells = daily.select("customer_id", "order_id", "order_day", "shipping_delay_days", until.alias("until"))
-    return interval_join(complaints, spells, ["customer_id"], "complaint_day", "order_day", "until").select(
+    hot = hot_keys(complaints, "customer_id")
+    return interval_join(complaints, spells, ["customer_id"], "complaint_day", "order_day", "until", hot=hot).select(
         "complaint_id",
         "customer_id",
         "complaint_day",

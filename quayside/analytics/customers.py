@@ -76,6 +76,7 @@ def with_customer_versions(orders: DataFrame, history: DataFrame, resellers: Seq
         at="order_date",
         start="valid_from",
         end="valid_to",
+        hot=resellers,
     )
     then = F.when(F.col("order_date") >= F.col("now.valid_from"), F.col("now")).otherwise(F.col("past"))
     return salted_join(with_past, open_versions, "customer_id", resellers, row_id=["order_id"]).select(

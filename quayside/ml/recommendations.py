@@ -20,7 +20,7 @@ from quayside.defaults import TRAINING_CUTOFF
 from quayside.functions.text import lower_label
 from quayside.jobs import job
 from quayside.operators.dedup import top_k
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, with_salt
 from quayside.operators.partitioning import spread
 from quayside.operators.running import number_rows
 from quayside.storage.scratch import materialize
@@ -34,6 +34,9 @@ _EVERYTHING = "ALL"
 # Shelves are joined in pages of this many products, of which most customers need only the first.
 _PAGE = 32
 
+# So many pages at the top of each shelf have enough visitors for their join to be salted.
+_BUSY_PAGES = 4
+
 
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's place on the shelf of everything and on that of the category most buyers saw it in.
@@ -91,7 +94,8 @@ def recommend(lines: DataFrame, k: int = 10) -> DataFrame:
 
     on_offer = (F.col("place") <= F.col("owned") + k) & (F.col("taken").bitwiseAND(F.col("bit")) == 0)
     weight = F.col("owned") * F.col("own_share") + PRIOR_PURCHASES * F.col("crowd_share")
-    offers = lookup_join(spread(visits, "customer_id", "page"), shelves, ["shelf", "page"], "inner", on_offer)
+    sides = with_salt(spread(visits, "customer_id", "page"), shelves, F.col("page") <= _BUSY_PAGES, ["customer_id"])
+    offers = lookup_join(*sides, ["shelf", "page", "_salt"], "inner", on_offer)
     # A product is on two shelves, so the best 2k offers hold the best k products, each at its full weight.
     best_first = [F.desc("weight"), F.asc("product_id")]
     shortlist = (

@@ -41,17 +41,26 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value in candidates if value is not None]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, row_id: Sequence[str]) -> DataFrame:
-    """A left join that deals the rows of ``hot`` and null keys out over all cores, by their ``row_id``.
+def with_salt(
+    rows: DataFrame, lookup: DataFrame, is_hot: Column, row_id: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``_salt``, that deals the hot rows out over all cores by ``row_id``.
 
-    Only the lookup rows of those keys are copied. Adaptive execution steps in once a partition is several
-    times too large; this evens out a key that is known to be heavy at any size.
+    ``is_hot`` is a condition on the join keys, and only the lookup rows that meet it are copied. Adaptive execution
+    steps in once a partition is several times too large; this evens out a key known to be heavy at any size.
     """
-    salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    last_salt = F.when(F.col(key).isin(*hot) | F.col(key).isNull(), salts - 1).otherwise(0)
+    last_salt = F.when(is_hot, 4 * rows.sparkSession.sparkContext.defaultParallelism - 1).otherwise(0)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), last_salt + 1))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return lookup_join(dealt, copied, [key, "_salt"]).drop("_salt")
+    return dealt, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def _is_hot(key: str, hot: Sequence) -> Column:
+    return F.col(key).isin(*hot) | F.col(key).isNull()
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, row_id: Sequence[str]) -> DataFrame:
+    """A left join that is salted for the ``hot`` and null keys."""
+    return lookup_join(*with_salt(rows, lookup, _is_hot(key, hot), row_id), [key, "_salt"]).drop("_salt")
 
 
 def interval_join(
@@ -62,11 +71,13 @@ def interval_join(
     start: str,
     end: str,
     bucket_days: int = 32,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Left-join each row to the interval of its key with ``start <= at < end``.
 
     Time is cut into buckets that become part of the join key, so a row is compared only with the
-    intervals that touch its own bucket, however long its key's history is. Intervals need both ends.
+    intervals that touch its own bucket, however long its key's history is. Intervals need both ends. The join
+    is salted for the ``hot`` and null values of the first key.
     """
 
     def bucket(moment: str) -> Column:
@@ -76,5 +87,5 @@ def interval_join(
         "_bucket", F.explode(F.sequence(bucket(start), bucket(end)))
     )
     covers = (F.col(start) <= F.col(at)) & (F.col(at) < F.col(end))
-    joined = lookup_join(rows.withColumn("_bucket", bucket(at)), pieces, [*on, "_bucket"], condition=covers)
-    return joined.drop("_bucket")
+    sides = with_salt(rows.withColumn("_bucket", bucket(at)), pieces, _is_hot(on[0], hot), rows.columns)
+    return lookup_join(*sides, [*on, "_bucket", "_salt"], condition=covers).drop("_bucket", "_salt")
