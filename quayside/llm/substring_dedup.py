@@ -58,7 +58,7 @@ def _segments(pieces: DataFrame, window: int, anchor_bytes: int, with_content: b
 def _candidates(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Per document, the ``segments`` whose anchor occurs more than once in the corpus."""
     recurs = (F.count("*") > 1) | F.bool_or("echoes")
-    listed = F.collect_set(F.struct("start", "windows", "anchor", "echoes")).alias("segments")
+    listed = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "echoes"))).alias("segments")
     with stored(_segments(texts.withColumn("start", F.lit(0).cast("long")), window, anchor_bytes, False)) as segments:
         recurring = store(segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor"))
         return store(segments.join(recurring, "anchor", "left_semi").repartition(*KEY).groupBy(*KEY).agg(listed))
@@ -158,7 +158,9 @@ def find_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, shard_segme
     shortest, *longer_anchors = sorted({-(-window // 3), -(-4 * window // 5), window})
     texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("content"))
     candidates = _candidates(texts, window, shortest)
-    segments = _earliest_copies(_with_content(texts, candidates, window))
+    # Stored in between, the shuffled texts and the shuffled segments never take up disk at the same time.
+    with stored(_with_content(texts, candidates, window)) as every_copy:
+        segments = _earliest_copies(every_copy)
     firsts = _first_windows(_split_crowded(segments, window, longer_anchors, shard_segments), window, shard_segments)
 
     # Candidates count up and first occurrences down, so the count changes only where a run of repeats begins or ends.
