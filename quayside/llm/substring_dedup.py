@@ -161,7 +161,8 @@ def find_repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, shard_segme
     # Stored in between, the shuffled texts and the shuffled segments never take up disk at the same time.
     with stored(_with_content(texts, candidates, window)) as every_copy:
         segments = _earliest_copies(every_copy)
-    firsts = _first_windows(_split_crowded(segments, window, longer_anchors, shard_segments), window, shard_segments)
+    segments = _split_crowded(segments, window, longer_anchors, limit=shard_segments // 4)
+    firsts = _first_windows(segments, window, shard_segments)
 
     # Candidates count up and first occurrences down, so the count changes only where a run of repeats begins or ends.
     ranges = candidates.select(*KEY, F.inline("segments")).drop("anchor", "echoes").withColumn("sign", F.lit(1))
