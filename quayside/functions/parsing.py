@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 _US_TIME = r"\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d\d(?::\d\d)?"
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 TIME_TEXT = rf"^(?:{_US_TIME}|{_ISO_TIME})\z"
+_US_DAY, _YEAR_FIRST = r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2"
 NUMBER_TEXT = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 WHOLE_TEXT = r"^ *[+-]?\d{1,18} *\z"
 
@@ -20,8 +21,13 @@ TRUE_WORDS = ("true", "t", "yes", "y", "1")
 
 def parse_timestamp(text: Column) -> Column:
     """Read ``M/d/yyyy H:mm[:ss]`` or ISO text as a time without zone. A date alone is midnight."""
-    year_first = F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")
-    return F.when(text.rlike(TIME_TEXT), year_first.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIME_TEXT), F.regexp_replace(text, _US_DAY, _YEAR_FIRST).try_cast("timestamp_ntz"))
+
+
+def parse_timestamp_sql(column: str) -> str:
+    """:func:`parse_timestamp` as SQL text, for a view that the catalog stores."""
+    year_first = f"regexp_replace({column}, r'{_US_DAY}', '{_YEAR_FIRST}')"
+    return f"CASE WHEN {column} RLIKE r'{TIME_TEXT}' THEN try_cast({year_first} AS TIMESTAMP_NTZ) END"
 
 
 def parse_date(text: Column) -> Column:
@@ -76,9 +82,12 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
 
 
 def to_text(value: Column, data_type: T.DataType) -> Column:
-    """Write a value as text that :func:`from_text` reads back unchanged. Null and NaN give null."""
+    """Write a value as text that :func:`from_text` reads back unchanged, or a map as JSON. NaN gives null."""
     if isinstance(data_type, T.BooleanType):
         return F.when(value, "True").when(~value, "False")
     if isinstance(data_type, T.DoubleType | T.FloatType):
-        value = nan_to_null(value)
+        # Number text has no word for infinity, but an exponent beyond every double reads as one.
+        return F.replace(nan_to_null(value).cast("string"), F.lit("Infinity"), F.lit("1E999"))
+    if isinstance(data_type, T.MapType):
+        return F.to_json(value)
     return value.cast("string")

@@ -12,6 +12,11 @@ def clean_name(name: str) -> str:
     return name.translate(str.maketrans(" ", "_", FORBIDDEN_IN_NAMES))
 
 
+def quoted(name: str) -> str:
+    """A name as SQL and ``select`` take it, whatever dots or quotes it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def clean_name_column(name: Column | str) -> Column:
     """:func:`clean_name` for names that are themselves data."""
     return F.translate(name, " " + FORBIDDEN_IN_NAMES, "_")

@@ -1,6 +1,7 @@
 """Operators that rename or retype every column of a table."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,21 @@ from pyspark.sql import types as T
 
 from quayside.functions.dates import time_literal
 from quayside.functions.parsing import from_text, nan_to_null, to_text
-from quayside.functions.text import clean_name
+from quayside.functions.text import clean_name, quoted
 
 
-def sanitize_columns(rows: DataFrame) -> DataFrame:
-    """Give every column its clean name, refusing names that would then be equal ignoring case."""
-    names = [clean_name(name) for name in rows.columns]
+def clean_names(headers: Sequence[str]) -> list[str]:
+    """The clean name of each header, refusing names that would be equal ignoring case."""
+    names = [clean_name(header) for header in headers]
     uses = Counter(name.lower() for name in names)
-    colliding = [raw for raw, name in zip(rows.columns, names, strict=True) if uses[name.lower()] > 1]
-    if colliding:
+    if colliding := [raw for raw, name in zip(headers, names, strict=True) if uses[name.lower()] > 1]:
         raise ValueError(f"Column names collide once cleaned: {colliding}")
-    return rows.toDF(*names)
+    return names
+
+
+def sanitize_columns(rows: DataFrame) -> DataFrame:
+    """Give every column its clean name."""
+    return rows.toDF(*clean_names(rows.columns))
 
 
 def nans_to_null(rows: DataFrame) -> DataFrame:
@@ -32,7 +37,7 @@ def stringify(rows: DataFrame) -> DataFrame:
     """Turn every column into text. Null stays null."""
     return rows.withColumns(
         {
-            field.name: to_text(F.col(field.name), field.dataType)
+            field.name: to_text(F.col(quoted(field.name)), field.dataType)
             for field in rows.schema
             if field.dataType != T.StringType()
         }

@@ -29,7 +29,7 @@ def unseen_orders(table: AppendTable, delivery: DataFrame, number: int) -> DataF
     Stored ids enter the deduplication as lines without a number, which sort first and so push their order
     out. That takes no shuffle beyond the one that the delivery needs anyway.
     """
-    if table.increments(before=number):
+    if table.has_increments(before=number):
         known = table.read(before=number).where(within_range_of(delivery, "order_id")).select("order_id")
         delivery = delivery.unionByName(known, allowMissingColumns=True)
     return first_records(ORDERS, delivery).where(F.col("line_no").isNotNull())

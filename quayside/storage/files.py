@@ -57,17 +57,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that appears with all of its text or not at all."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)
-    draft = _hadoop_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    return system.getContentSummary(location).getLength()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files under a folder, counted by the file system."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getFileCount()
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
+    """Create a small file that appears with all of its text or not at all.
+
+    With ``replace`` it is written in place over an earlier one, and a stop may leave it cut off.
+    """
+    system, location = _locate(spark, path)
+    draft = location if replace else _hadoop_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, replace)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not replace:
+        _publish(system, draft, location)
+
+
+def _publish(system: JavaObject, draft: JavaObject, location: JavaObject) -> None:
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+        raise FileExistsError(f"{location.toString()} was written by another job")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -84,6 +104,7 @@ class TemporaryFolder:
     """A newly made folder under ``parent``. It, and nothing else, is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
         self.path = f"{parent.rstrip('/')}/quayside-{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
@@ -93,3 +114,8 @@ class TemporaryFolder:
         """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
+
+    def keep_as(self, path: str) -> None:
+        """Give the folder a name that is not in use, under which it outlives the application."""
+        _publish(self._system, self._location, _hadoop_path(self._spark, path))
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,18 +1,22 @@
 """Parquet tables that runs and micro-batches add to, each exactly once.
 
-An increment is one folder of files. It counts only once its marker exists, so a stopped write is
-invisible and a repeated one is skipped. Committed files never change, and a write costs as much as the
-increment, not as much as the table. One job writes a table at a time. The layout is::
+An increment is one folder of files. It counts only once the commit record names it, so a stopped write is
+invisible and a repeated one is skipped. One job writes a table at a time.
 
-    increment=<n>/   the rows that run or micro-batch n added
-    compacted-<n>/   all rows through increment n, rewritten into fewer files
-    _commits/        one marker per finished folder, holding its schema
+Eight folders of one tier are merged into one of the next. A row is thus rewritten once for every eightfold growth
+of the table, and readers open a few dozen folders at most. Folders are used in rotation: a merged one stays
+readable for at least seven more increments, and is then overwritten. The layout is::
+
+    tier-<t>/<slot>/          the rows of 8^t consecutive increments
+    days/day=<d>/copy=<c>/    one day's rows, where a table is compacted by day
+    _commits/                 the latest two commit records
 """
 
 import json
-from collections.abc import Callable, Sequence
-from datetime import datetime
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ from quayside.storage import files
 from quayside.storage.scratch import materialized
 
 INCREMENT = "increment"
-_ADDED, _COMPACTED = f"{INCREMENT}=", "compacted-"
+FAN_IN = 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -47,6 +51,25 @@ def within_range_of(probe: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high) | F.col(column).isNull()
 
 
+class _Folder(NamedTuple):
+    """A folder with rows of the increments ``first`` to ``last``. A day's folder has no tier."""
+
+    name: str
+    tier: int | None
+    first: int
+    last: int
+
+
+class _Commit(NamedTuple):
+    """A state of a table. ``span`` is its first and last increment, and ``turns`` counts each tier's writes."""
+
+    serial: int
+    span: list[int]
+    schema: dict
+    turns: list[int]
+    folders: list[_Folder]
+
+
 class AppendTable:
     """A table whose rows are those of all its increments."""
 
@@ -54,114 +77,150 @@ class AppendTable:
         self.spark = spark
         self.path = path
 
-    def increments(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed increments, in order."""
-        return self._committed(_ADDED, before)
+    def has_increments(self, before: int | None = None) -> bool:
+        """Has anything been committed, or anything before the given increment?"""
+        span = self._latest().span
+        return bool(span) and (before is None or span[0] < before)
+
+    def last_increment(self) -> int:
+        """The number of the newest increment, or -1."""
+        return max(self._latest().span, default=-1)
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
-        """Commit ``rows`` as increment ``number`` unless it exists already, and return it as stored."""
-        committed = self.increments()
-        if number not in committed:
-            if committed and number < committed[-1]:
-                raise ValueError(f"{self.path} is at increment {committed[-1]}; {number} comes too late")
-            self._commit(f"{_ADDED}{number}", rows)
-        return self.read_increments([number]).drop(INCREMENT)
+        """Commit ``rows`` as increment ``number`` unless the table is that far already, and return it as stored."""
+        commit = self._latest()
+        if number > max(commit.span, default=-1):
+            numbered = rows.withColumn(INCREMENT, F.lit(number).cast("long"))
+            span = [min(commit.span, default=number), number]
+            commit = self._merge_tiers(commit)._replace(span=span, schema=numbered.schema.jsonValue())
+            commit = self._write(commit, numbered, 0, number, number)
+        elif not self._holding(commit, number, number + 1):
+            raise ValueError(f"{self.path} is at increment {commit.span[1]}; {number} comes too late")
+        return self._scan(commit, number, number + 1).drop(INCREMENT)
 
     def append_next(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` under the next free number, for writers that have no number of their own."""
-        return self.append(max(self.increments(), default=-1) + 1, rows)
+        return self.append(self.last_increment() + 1, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it stood before the given increment."""
-        return reduce(DataFrame.unionByName, self._scans(*self._live(before))).drop(INCREMENT)
+        """The table now, or as it stood before its newest or a coming increment."""
+        return self.read_increments(before=before).drop(INCREMENT)
 
-    def read_with_files(self) -> DataFrame:
-        """The table with the ``file_path`` and ``file_size`` of the data file that holds each row."""
-        located = ("*", "_metadata.file_path", "_metadata.file_size")
-        scans = (scan.select(*located) for scan in self._scans(*self._live(None)))
-        return reduce(DataFrame.unionByName, scans).drop(INCREMENT)
+    def read_increments(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The stored rows of a range of increments, with their number in the column ``increment``."""
+        return self._scan(self._latest(), since, before)
 
-    def read_increments(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows that the given increments added, with their number in the column ``increment``."""
-        schema = self._schema(f"{_ADDED}{numbers[-1]}").add(INCREMENT, T.LongType())
-        folders = [f"{self.path}/{_ADDED}{number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def read_with_files(self) -> DataFrame:
+        """The stored rows with the ``file_path`` and ``file_size`` of the data file that holds each."""
+        return self.read_increments().select("*", "_metadata.file_path", "_metadata.file_size").drop(INCREMENT)
 
-    def uncompacted(self) -> list[int]:
-        """The increments that readers still open one by one."""
-        return self._live(None)[1] if self.increments() else []
+    def read_uncompacted(self) -> DataFrame:
+        """The rows that are not in a day's folder yet."""
+        commit = self._latest()
+        return self._open(commit, [folder for folder in commit.folders if folder.tier is not None])
 
-    def rewrite(self, arrange: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()) -> None:
-        """Store ``arrange(table)``, which must hold the same rows, for readers to use from now on.
+    def compact_days(self, column: str, days: Collection[date], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Move the uncompacted rows, whose ``column`` has exactly these ``days``, into their days' folders.
 
-        The folders it stands for stay in place, so running readers and a stopped rewrite lose nothing.
+        Other days keep their files. A day alternates between two copies, so a stop leaves the live one intact.
         """
-        if pending := self.uncompacted():
-            rows = arrange(self.read(before=pending[-1] + 1))
-            self._commit(f"{_COMPACTED}{pending[-1]}", rows, partition_by)
-
-    def _commit(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows.write.parquet(f"{self.path}/{folder}", mode="overwrite", partitionBy=list(partition_by))
-        files.write_marker(self.spark, f"{self.path}/_commits/{folder}", rows.schema.json())
-
-    def _committed(self, prefix: str, before: int | None) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        numbers = (int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _schema(self, folder: str) -> T.StructType:
-        marker = files.read_marker(self.spark, f"{self.path}/_commits/{folder}")
-        return T.StructType.fromJson(json.loads(marker))
-
-    def _live(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest compaction, if any, and the increments after it."""
-        increments = self.increments(before)
-        if not increments:
+        commit = self._latest()
+        live = {folder.name.rpartition("/")[0]: folder for folder in commit.folders if folder.tier is None}
+        earlier = {day: live.pop(f"days/day={day}") for day in days if f"days/day={day}" in live}
+        second = [day for day, folder in earlier.items() if folder.name.endswith("=0")]
+        moving = [folder for folder in commit.folders if folder.tier is not None] + list(earlier.values())
+        places = {"day": F.col(column), "copy": F.col(column).isin(second).cast("int")}
+        writer = arrange(self._open(commit, moving)).withColumns(places).write.partitionBy(*places)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/days", mode="overwrite")
+        span = min(folder.first for folder in moving), commit.span[1]
+        written = (_Folder(f"days/day={day}/copy={int(day in second)}", None, *span) for day in days)
+        self._commit(commit._replace(folders=[*live.values(), *written]))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _merge_tiers(self, commit: _Commit) -> _Commit:
+        tier = 0
+        while len(full := [folder for folder in commit.folders if folder.tier == tier]) >= FAN_IN:
+            others = commit._replace(folders=[folder for folder in commit.folders if folder.tier != tier])
+            tier += 1
+            commit = self._write(others, self._merged(self._open(commit, full)), tier, full[0].first, full[-1].last)
+        return commit
+
+    def _write(self, commit: _Commit, rows: DataFrame, tier: int, first: int, last: int) -> _Commit:
+        turns = commit.turns + [0] * (tier + 1 - len(commit.turns))
+        folder = _Folder(f"tier-{tier}/{turns[tier] % (2 * FAN_IN)}", tier, first, last)
+        turns[tier] += 1
+        rows.write.parquet(f"{self.path}/{folder.name}", mode="overwrite")
+        return self._commit(commit._replace(turns=turns, folders=[*commit.folders, folder]))
+
+    def _commit(self, commit: _Commit) -> _Commit:
+        commit = commit._replace(serial=commit.serial + 1)
+        files.write_marker(self.spark, f"{self.path}/_commits/{commit.serial % 2}", json.dumps(commit), replace=True)
+        return commit
+
+    def _latest(self) -> _Commit:
+        commits = [_Commit(0, [], {}, [], [])]
+        for name in files.list_names(self.spark, f"{self.path}/_commits"):
+            # A record that a stop has cut off committed nothing.
+            with suppress(json.JSONDecodeError):
+                *fields, folders = json.loads(files.read_marker(self.spark, f"{self.path}/_commits/{name}"))
+                commits.append(_Commit(*fields, [_Folder(*folder) for folder in folders]))
+        return max(commits)
+
+    @staticmethod
+    def _holding(commit: _Commit, since: int, before: int | None) -> list[_Folder]:
+        return [each for each in commit.folders if each.last >= since and (before is None or each.first < before)]
+
+    def _open(self, commit: _Commit, folders: Sequence[_Folder]) -> DataFrame:
+        if not commit.span:
             raise MissingTableError(f"Nothing has been committed to {self.path}")
-        base = max(self._committed(_COMPACTED, increments[-1] + 1), default=None)
-        return base, [number for number in increments if base is None or number > base]
+        reader = self.spark.read.schema(T.StructType.fromJson(commit.schema))
+        return reader.parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
-    def _scans(self, base: int | None, later: Sequence[int]) -> list[DataFrame]:
-        scans = [self.read_increments(later)] if later else []
-        if base is not None:
-            schema = self._schema(f"{_COMPACTED}{base}")
-            compacted = self.spark.read.schema(schema).parquet(f"{self.path}/{_COMPACTED}{base}")
-            scans.append(compacted.select(*schema.names, F.lit(base).cast("long").alias(INCREMENT)))
-        return scans
+    def _scan(self, commit: _Commit, since: int, before: int | None) -> DataFrame:
+        folders = self._holding(commit, since, before)
+        rows = self._open(commit, folders)
+        if any(folder.first < since for folder in folders):
+            rows = rows.where(F.col(INCREMENT) >= since)
+        if before is not None and any(folder.last >= before for folder in folders):
+            rows = rows.where(F.col(INCREMENT) < before)
+        return rows
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key: an increment holds the rows it changes, and the newest row wins."""
+    """A table with one row per key: an increment holds the rows it changes, and the newest row wins.
+
+    ``clustered`` says that a delivery's keys lie close together, as order ids and days do, so that it pays to find
+    their range and skip the files outside it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 100):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], clustered: bool = True):
         super().__init__(spark, path)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def append(self, number: int, rows: DataFrame) -> DataFrame:
-        """Upsert ``rows``, which hold each key once. The table is compacted when increments pile up."""
-        stored = super().append(number, rows)
-        if len(self.uncompacted()) >= self.compact_after:
-            self.rewrite(lambda table: table.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
-        return stored
+        self.clustered = clustered
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._newest(before, lambda stored: stored)
 
-    def all_versions(self) -> DataFrame:
-        """The current rows and possibly superseded ones too. Unlike :meth:`read`, this needs no shuffle."""
-        return super().read()
+    def as_sql(self) -> str:
+        """:meth:`read` as a query for a catalog view, which has to be replaced after each increment."""
+        commit = self._latest()
+        paths = (f"{self.path}/{folder.name}".replace("`", "``") for folder in commit.folders)
+        stored = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {INCREMENT} DESC)"
+        return f"SELECT * EXCEPT ({INCREMENT}, _age) FROM (SELECT *, {age} AS _age FROM ({stored})) WHERE _age = 1"
 
     def lookup(self, probe: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
         """The rows stored before an increment that share their key, or its columns ``on``, with ``probe``.
 
-        The scan is cut to the probe's range and then to its keys before versions are compared. ``probe``
-        should hold a key only a few times. A table without increments answers with no rows, in its shape.
+        The scan is cut to the probe's keys before versions are compared. ``probe`` should hold a key only a
+        few times. A table without increments answers with no rows, in the probe's shape.
         """
-        if not self.increments(before):
+        if not self.has_increments(before):
             return probe.limit(0)
         on = list(on or self.keys)
-        in_range, wanted = within_range_of(probe, on[0]), probe.select(*on)
+        in_range, wanted = within_range_of(probe, on[0]) if self.clustered else F.lit(True), probe.select(*on)
         return self._newest(
             before, lambda stored: lookup_join(stored.where(in_range), wanted, on, "left_semi", match_nulls=True)
         )
@@ -177,8 +236,7 @@ class KeyedTable(AppendTable):
 
         Into an empty table ``rows`` go as they are. An increment that is already committed is left alone.
         """
-        committed = self.increments()
-        if not committed or number in committed:
+        if not 0 <= self.last_increment() < number:
             return self.append(number, rows)
         with materialized(rows) as delivered:
             return self.append(number, resolve(delivered, self.lookup(delivered, number, on)))
@@ -190,8 +248,11 @@ class KeyedTable(AppendTable):
         """
         return self.merge(number, combine(rows), lambda delivered, held: combine(delivered.unionByName(held)))
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return keep_last(rows.repartitionByRange(*self.keys), self.keys, [INCREMENT])
+
     def _newest(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        base, later = self._live(before)
-        rows = narrow(reduce(DataFrame.unionByName, self._scans(base, later)))
-        one_folder = len(later) + (base is not None) == 1
+        commit = self._latest()
+        rows = narrow(self._scan(commit, 0, before))
+        one_folder = len(self._holding(commit, 0, before)) == 1
         return (rows if one_folder else keep_last(rows, self.keys, [INCREMENT])).drop(INCREMENT)

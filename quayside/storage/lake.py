@@ -1,6 +1,6 @@
 """The folder that holds everything the jobs write."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +66,15 @@ class Lake:
         self.write(name, rows.hint("rebalance", *partition_by), partition_by)
         return self.read(name)
 
+    def empty_partition(self, name: str, like: DataFrame, partition: Mapping[str, object]) -> None:
+        """Replace one partition of a table with the columns of ``like`` by no rows."""
+        folders = "/".join(f"{column}={value}" for column, value in partition.items())
+        like.drop(*partition).limit(0).write.save(f"{self.path(name)}/{folders}", self.table_format, "overwrite")
+
     def append_table(self, name: str) -> AppendTable:
         """A table that only ever gains rows."""
         return AppendTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], clustered: bool = True) -> KeyedTable:
         """A table that is kept current by upserts."""
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(name), keys, clustered)

@@ -1,4 +1,4 @@
-"""The warehouse: a catalog database with the marts, and raw tables in which every column is text.
+"""The warehouse: a catalog database with the published models, and raw tables in which every column is text.
 
 Typing is left to the staging views, so a load never fails on a value.
 """
@@ -8,7 +8,9 @@ import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.text import quoted
 from quayside.operators.columns import sanitize_columns, stringify
 from quayside.storage import files
 from quayside.storage.increments import MissingTableError
@@ -17,6 +19,10 @@ from quayside.storage.lake import Lake, count_written
 log = logging.getLogger(__name__)
 
 
+def _as_text(columns: list[str]) -> str:
+    return ", ".join(f"{quoted(name)} STRING" for name in columns)
+
+
 class Warehouse:
     """Tables stored in a lake and registered in the session's catalog.
 
@@ -36,7 +42,7 @@ class Warehouse:
     def reload(self, table: str, rows: DataFrame) -> int:
         """Replace a table's rows, creating it if it is absent. Returns the number of rows loaded."""
         text = self._fit(table, rows)
-        loaded = count_written(text, lambda out: out.write.insertInto(self._name(table), overwrite=True))
+        loaded = count_written(text, lambda out: out.write.insertInto(self.name_of(table), overwrite=True))
         if not loaded:
             log.warning("No rows were loaded into %s; the table is now empty", table)
         return loaded
@@ -44,46 +50,55 @@ class Warehouse:
     def load_partitions(self, table: str, rows: DataFrame, partition: str) -> int:
         """Replace only the partitions that ``rows`` has, so loading them again doubles nothing."""
         text = self._fit(table, rows, partition)
-        return count_written(text, lambda out: out.write.insertInto(self._name(table), overwrite=True))
+        return count_written(text, lambda out: out.write.insertInto(self.name_of(table), overwrite=True))
 
     def read(self, table: str) -> DataFrame:
         """A table's rows, also when an earlier application with a catalog of its own loaded them."""
-        if self.spark.catalog.tableExists(self._name(table)):
-            return self.spark.table(self._name(table))
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            return self.spark.table(self.name_of(table))
         if not files.exists(self.spark, self._path(table)):
             raise MissingTableError(f"{table} has not been loaded into the warehouse in {self.lake.root}")
         return stringify(self.spark.read.parquet(self._path(table)))
 
     def register(self, table: str, lake_table: str) -> None:
-        """Make a typed table of the lake known to everything that uses the catalog, without copying it."""
-        if self.spark.catalog.tableExists(self._name(table)):
-            self.spark.catalog.refreshTable(self._name(table))
+        """Make a table of the lake known to everything that uses the catalog, without copying it."""
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self.spark.catalog.refreshTable(self.name_of(table))
         else:
             path, schema = self.lake.path(lake_table), self.lake.read(lake_table).schema
-            self.spark.catalog.createTable(self._name(table), path, self.lake.table_format, schema)
+            self.spark.catalog.createTable(self.name_of(table), path, self.lake.table_format, schema)
+
+    def register_view(self, view: str, query: str) -> None:
+        """Create or replace a view that lasts as long as the catalog."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
+
+    def name_of(self, table: str) -> str:
+        """The full name of a table or view in the catalog."""
+        return f"{quoted(self.database)}.{quoted(table)}"
 
     def _fit(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        """``rows`` as text in the table's column order, which is what an insert goes by."""
-        text = stringify(sanitize_columns(rows))
-        if not self.spark.catalog.tableExists(self._name(table)):
+        """``rows`` as text in the table's column order, which is what an insert goes by.
+
+        The table gains the columns that are new to it. Those that the load lacks are null.
+        """
+        text, name = stringify(sanitize_columns(rows)), self.name_of(table)
+        if not self.spark.catalog.tableExists(name):
             self._create(table, text.columns, partition)
-        columns = self.spark.table(self._name(table)).columns
-        if mismatch := {name.lower() for name in columns} ^ {name.lower() for name in text.columns}:
-            raise ValueError(f"{table} and its load differ in the columns {sorted(mismatch)}")
-        return text if columns == text.columns else text.select(*columns)
+        known = {column.lower() for column in self.spark.table(name).columns}
+        if new := [column for column in text.columns if column.lower() not in known]:
+            log.warning("%s gains the columns %s", table, new)
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_as_text(new)})")
+        loaded = {column.lower(): quoted(column) for column in text.columns}
+        absent = F.lit(None).cast("string")
+        return text.select(*(loaded.get(column.lower(), absent) for column in self.spark.table(name).columns))
 
     def _create(self, table: str, columns: list[str], partition: str | None) -> None:
-        declared = ", ".join(f"`{name}` STRING" for name in columns)
+        name, declared = self.name_of(table), _as_text(columns)
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})" if partition else ""
         files.make_folder(self.spark, self._path(table))
-        self.spark.sql(
-            f"CREATE TABLE {self._name(table)} ({declared}) USING parquet {layout} LOCATION {self._location(table)}"
-        )
+        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {self._location(table)}")
         if partition:
-            self.spark.catalog.recoverPartitions(self._name(table))
-
-    def _name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+            self.spark.catalog.recoverPartitions(name)
 
     def _path(self, table: str) -> str:
         return self.lake.path(f"warehouse/{table.lower()}")

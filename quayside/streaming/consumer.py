@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.partitioning import spread
+from quayside.session import run_together
 from quayside.storage import files
 from quayside.storage.increments import AppendTable, KeyedTable
 from quayside.storage.lake import Lake
@@ -42,6 +44,10 @@ class Consumer(ABC):
         """The stream to consume."""
         return self.topic.subscribe(self.spark)
 
+    def deliver(self, messages: DataFrame, delivery: int) -> None:
+        """Take one micro-batch."""
+        self.process(spread(messages, *self.record_key), delivery)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start consuming at an interval such as ``"1 minute"``, or else until the backlog is done."""
         folder = self.lake.path(f"streams/{self.name}")
@@ -51,7 +57,7 @@ class Consumer(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.source()
-            .writeStream.foreachBatch(lambda rows, delivery: self.process(spread(rows, *self.record_key), delivery))
+            .writeStream.foreachBatch(self.deliver)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -66,6 +72,34 @@ class Consumer(ABC):
         """One of the job's append-only tables."""
         return self.lake.append_table(f"streams/{self.name}/{table}")
 
-    def keyed_table(self, table: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, table: str, keys: Sequence[str], clustered: bool = True) -> KeyedTable:
         """One of the job's upserted tables."""
-        return self.lake.keyed_table(f"streams/{self.name}/{table}", keys)
+        return self.lake.keyed_table(f"streams/{self.name}/{table}", keys, clustered)
+
+
+class OffsetRegressionError(Exception):
+    """A partition has delivered an offset that is not above all that it delivered before."""
+
+
+class OrderedConsumer(Consumer):
+    """A consumer whose earlier output would be wrong if a lower offset came later. It stops rather than go on."""
+
+    def source(self) -> DataFrame:
+        return self.topic.subscribe(self.spark, in_order=True)
+
+    def deliver(self, messages: DataFrame, delivery: int) -> None:
+        offsets = self.keyed_table("offsets", ["topic_partition"])
+        partitions = messages.groupBy("topic_partition")
+        if offsets.has_increments(before=delivery):
+            lowest = partitions.agg(F.min("topic_offset").alias("lowest"))
+            if late := lowest.join(offsets.read(before=delivery), "topic_partition").where("lowest <= reached").first():
+                raise OffsetRegressionError(
+                    f"Partition {late.topic_partition} delivered offset {late.lowest} after {late.reached}. "
+                    "Consume the log again into a new lake"
+                )
+        deliver = super().deliver
+        run_together(
+            self.spark,
+            lambda: deliver(messages, delivery),
+            lambda: offsets.append(delivery, partitions.agg(F.max("topic_offset").alias("reached"))),
+        )

@@ -1,7 +1,5 @@
 """The order consumer, which fills the stream table, and the splitter of undecodable messages."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from quayside.operators.joins import lookup_join
 from quayside.session import run_together
 from quayside.storage.lake import Lake
 from quayside.storage.scratch import cached
-from quayside.streaming.consumer import Consumer
-from quayside.streaming.messages import ENVELOPE, INGESTED_AT, POSITION, dead_letters, decode
+from quayside.streaming.consumer import Consumer, OrderedConsumer
+from quayside.streaming.messages import ENVELOPE, INGESTED_AT, POSITION, dead_letters, decode, with_extra_fields
 from quayside.streaming.topics import Topic, order_topic
 
 BATCH_SIZE = 100
@@ -26,8 +24,12 @@ def batch_no() -> Column:
     return F.expr(f"(topic_offset - pmod(topic_offset, {BATCH_SIZE})) div {BATCH_SIZE}").alias("batch_no")
 
 
-class OrderIngest(Consumer):
-    """Appends to the stream table the first message of each order in each batch, with all its fields."""
+class OrderIngest(OrderedConsumer):
+    """Appends to the stream table the first message of each order in each batch, with declared and extra fields.
+
+    Only a partition's newest batch can still gain messages. The orders seen in those few batches are carried from
+    delivery to delivery, so the stream table is never searched.
+    """
 
     name = "ingest"
 
@@ -40,38 +42,29 @@ class OrderIngest(Consumer):
     def process(self, messages: DataFrame, delivery: int) -> None:
         # Only the order id is decoded for every message; the other fields only for those that are kept.
         with cached(decode(messages, ["order_id"])) as decoded:
-            rows = decode(self._first_in_batch(decoded, delivery)).withColumns(
+            batched = decoded.where("decodable").select("*", batch_no())
+            kept, seen = keep_first(batched, _ORDER_IN_BATCH, ["topic_offset"]), batched.select(*_ORDER_IN_BATCH)
+            if delivery:
+                carried = self._open_batches.read_increments(delivery - 1, delivery).select(*_ORDER_IN_BATCH)
+                kept = lookup_join(kept, carried, _ORDER_IN_BATCH, "left_anti", match_nulls=True)
+                seen = seen.union(carried)
+            rows = decode(with_extra_fields(kept.select(*ENVELOPE, "batch_no", "payload"))).withColumns(
                 {"sent_day": F.to_date("sent_at"), "stream_processed_at": time_literal(utc_now())}
             )
             run_together(
                 self.spark,
                 lambda: self.orders.append(delivery, rows.drop("decodable", "payload")),
                 lambda: self.dead_letters.append(delivery, dead_letters(decoded)),
+                lambda: self._open_batches.append(delivery, self._in_newest_batches(seen)),
             )
 
     def result(self) -> DataFrame:
         return self.orders.read()
 
-    def _first_in_batch(self, decoded: DataFrame, delivery: int) -> DataFrame:
-        kept = keep_first(decoded.where("decodable").select("*", batch_no()), _ORDER_IN_BATCH, ["topic_offset"])
-        if self.orders.increments(before=delivery):
-            kept = lookup_join(kept, self._already_kept(delivery), _ORDER_IN_BATCH, "left_anti", match_nulls=True)
-        return kept.select(*ENVELOPE, "batch_no", "payload")
-
-    def _already_kept(self, delivery: int) -> DataFrame:
-        """The orders that earlier deliveries kept in each partition's newest batch.
-
-        Only that batch can still gain messages. These few rows are carried from delivery to delivery, so
-        the stream table is never searched.
-        """
-        recent = (
-            table.read_increments([number]).select(*_ORDER_IN_BATCH)
-            for table in (self.orders, self._open_batches)
-            for number in table.increments(before=delivery)[-1:]
-        )
+    @staticmethod
+    def _in_newest_batches(seen: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy("topic_partition").orderBy(F.desc("batch_no")))
-        newest = reduce(DataFrame.union, recent).withColumn("age", age).where("age = 1").drop("age")
-        return self._open_batches.append(delivery, newest)
+        return seen.withColumn("age", age).where("age = 1").drop("age")
 
 
 class DeadLetterSplitter(Consumer):

@@ -104,7 +104,7 @@ class ReturnMatching(Consumer):
             lambda: merge_first_messages(self.orders, order_messages, delivery, ("order_date_dateorders", "sales")),
             lambda: self.returns.append(delivery, dated_returns.distinct()),
         )
-        if not self.pairs.increments(before=delivery):
+        if not self.pairs.has_increments(before=delivery):
             self.pairs.append(delivery, self._pair(arrived, won))
             return
         waiting = self.returns.lookup(won, before=delivery, on=["order_id"])

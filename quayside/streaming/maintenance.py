@@ -15,7 +15,7 @@ from quayside.storage.increments import INCREMENT, AppendTable
 from quayside.storage.lake import Lake
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.ingest import BATCH, OrderIngest, batch_no
-from quayside.streaming.messages import POSITION
+from quayside.streaming.messages import EXTRA_FIELDS, POSITION
 from quayside.streaming.topics import Topic, order_topic
 
 log = logging.getLogger(__name__)
@@ -36,31 +36,52 @@ def load_new_deliveries(table: AppendTable, warehouse: Warehouse) -> int:
     Each delivery is a partition of the warehouse table. A load that stops before it has recorded its
     progress is repeated, and then replaces the same partitions.
     """
-    deliveries = table.increments()
-    log.info("The stream table has %d files", len(table.read().inputFiles()) if deliveries else 0)
+    last = table.last_increment()
     progress = warehouse.lake.path(f"warehouse/_loads/{RAW_STREAM_TABLE.lower()}")
-    loaded_through = max(map(int, files.list_names(table.spark, progress)), default=-1)
-    new = [number for number in deliveries if number > loaded_through]
-    if not new:
+    loaded_through = int(files.exists(table.spark, progress) and files.read_marker(table.spark, progress) or -1)
+    if last >= 0:
+        log.info("The stream table's folder has %d files", files.count_files(table.spark, table.path))
+    if last <= loaded_through:
         return 0
-    loaded = warehouse.load_partitions(RAW_STREAM_TABLE, table.read_increments(new), INCREMENT)
-    files.write_marker(table.spark, f"{progress}/{new[-1]}")
+    loaded = warehouse.load_partitions(RAW_STREAM_TABLE, table.read_increments(loaded_through + 1, last + 1), INCREMENT)
+    files.write_marker(table.spark, progress, str(last), replace=True)
     return loaded
 
 
+def _loaded_stream(lake: Lake, topic: Topic) -> DataFrame:
+    warehouse = Warehouse(lake)
+    load_new_deliveries(_caught_up(lake, topic).orders, warehouse)
+    return warehouse.read(RAW_STREAM_TABLE)
+
+
 @job
 def stream_warehouse_load(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """The 15-minute refresh: consume new messages and load them into their own all-text warehouse table."""
-    warehouse = Warehouse(Lake(spark, target_dir))
-    load_new_deliveries(_caught_up(warehouse.lake, order_topic(source_dir, topic)).orders, warehouse)
-    stored = warehouse.read(RAW_STREAM_TABLE).select(
+    stored = _loaded_stream(Lake(spark, target_dir), order_topic(source_dir, topic)).select(
         *POSITION, "order_id", "customer_zipcode", "order_date_dateorders", "order_item_quantity", "sales"
     )
     return with_types(stored, topic_partition=WHOLE, topic_offset=WHOLE, sales=NUMBER)
 
 
+@job
+def stream_schema_evolution(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Consume and load new messages, and list the fields that each has beyond the declared ones.
+
+    Such fields travel in one column, as JSON in the warehouse, so a new key changes no table's columns.
+    """
+    listed = _loaded_stream(Lake(spark, target_dir), order_topic(source_dir, topic)).select(
+        *POSITION,
+        F.explode_outer(F.from_json(EXTRA_FIELDS, "map<string, string>")).alias("field_name", "field_value"),
+        "order_id",
+        "shipping_mode",
+    )
+    return with_types(listed, topic_partition=WHOLE, topic_offset=WHOLE)
+
+
 def audit_batches(ingest: OrderIngest) -> DataFrame:
     """Set each batch's messages in the topic against its dead letters and its rows in the stream table."""
     batch = ("topic_partition", batch_no())
@@ -111,23 +132,25 @@ def day_layout(located: DataFrame) -> DataFrame:
 
 
 def compact_by_day(table: AppendTable, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the table into one folder per day, and return how many files held each day before.
+    """Rewrite the days that have gained rows into a folder each, and return how many files held every day before.
 
     A day gets as many files as its size needs, but never more than it had, and each file has a task of
     its own. The plan for this has one row per calendar day.
     """
+    grown = {row.sent_day for row in table.read_uncompacted().select("sent_day").distinct().collect()}
     days, file_count = [], 0
     for day, had, size in day_layout(table.read_with_files()).collect():
-        wanted = min(had, math.ceil(size / target_file_bytes))
+        wanted = min(had, math.ceil(size / target_file_bytes)) if day in grown else 0
         days.append({"sent_day": day, "files_before": had, "first_file": file_count, "wanted": wanted})
         file_count += wanted
     plan = small_table(table.spark, days, "sent_day date, files_before bigint, first_file int, wanted int")
 
     def arrange(rows: DataFrame) -> DataFrame:
         file_no = F.col("first_file") + F.pmod(F.hash(*POSITION), "wanted")
-        return rows.join(plan, "sent_day", "left").repartitionById(max(file_count, 1), file_no).select(*rows.columns)
+        return rows.join(plan, "sent_day", "left").repartitionById(file_count, file_no).select(*rows.columns)
 
-    table.rewrite(arrange, partition_by=["sent_day"])
+    if grown:
+        table.compact_days("sent_day", grown, arrange)
     return plan.select("sent_day", "files_before")
 
 

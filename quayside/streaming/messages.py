@@ -14,6 +14,7 @@ from quayside.operators.json_objects import with_json_object
 from quayside.schemas import HEADER_OF, ORDER_FIELDS, TEXT, TIME, struct_of
 
 INGESTED_AT = "kafka_ingested_at"
+EXTRA_FIELDS = "extra_fields"
 
 # The fields of a message by column name: their types, and their keys in the payload.
 MESSAGE_FIELDS = {**ORDER_FIELDS, INGESTED_AT: TIME}
@@ -28,10 +29,12 @@ MESSAGE_ORDER = ("sent_at", *POSITION)
 # A missing cell, as the JSON parser hands over a quoted and a bare NaN.
 _NAN_TEXTS = ("NaN", '"NaN"')
 
+_BARE_BOOLEAN = r"\b(?:true|false)(?=\s*[,}])"
 
-def encode_line(ingested_at: datetime) -> Column:
-    """The payload for a row of order lines. A null keeps its key."""
-    fields = [F.col(name).alias(header) for name, header in HEADER_OF.items()]
+
+def encode_line(ingested_at: datetime, line: Column | None = None) -> Column:
+    """The payload for a row of order lines, or for the struct ``line`` of order fields. A null keeps its key."""
+    fields = [(F.col(name) if line is None else line[name]).alias(header) for name, header in HEADER_OF.items()]
     stamp = F.lit(ingested_at.isoformat()).alias(INGESTED_AT)
     return F.to_json(F.struct(*fields, stamp), {"ignoreNullFields": "false"})
 
@@ -56,6 +59,37 @@ def decode_any_keys(messages: DataFrame) -> DataFrame:
     return with_json_object(messages, "payload", T.MapType(TEXT, TEXT), "body", allow_nan=True)
 
 
+def with_extra_fields(messages: DataFrame) -> DataFrame:
+    """Add ``extra_fields``: a map of the undeclared keys of a decodable payload to their text; null without any.
+
+    A repeated key keeps its last value, and null and NaN are no value. A boolean is ``True`` or ``False``.
+    """
+
+    def entries(payload: Column) -> Column:
+        body = F.from_json(payload, T.MapType(TEXT, TEXT), {"allowSingleQuotes": "false"})
+        return F.filter(F.map_entries(body), lambda entry: ~entry["key"].isin(*KEY_OF.values()))
+
+    def is_flag_word(entry: Column) -> Column:
+        return entry["value"].isin("true", "false")
+
+    def spelled(entry: Column, masked: Column) -> Column:
+        is_boolean = is_flag_word(entry) & (masked["value"] == "0")
+        return entry.withField("value", F.when(is_boolean, F.initcap(entry["value"])).otherwise(entry["value"]))
+
+    def counts(entry: Column, at: Column) -> Column:
+        later_keys = F.slice(F.col("extras.key"), at + 2, F.size("extras"))
+        return ~F.array_contains(later_keys, entry["key"]) & ~entry["value"].isin(*_NAN_TEXTS)
+
+    # The parser gives true and "true" the same text. Where it matters, a second parse has the bare words masked.
+    masked = F.when(F.exists("extras", is_flag_word), entries(F.regexp_replace("payload", _BARE_BOOLEAN, "0")))
+    kept = F.filter(F.coalesce(F.zip_with("extras", masked, spelled), "extras"), counts)
+    return (
+        messages.withColumn("extras", entries(F.col("payload")))
+        .withColumn("extras", kept)
+        .select(*messages.columns, F.when(F.size("extras") > 0, F.map_from_entries("extras")).alias(EXTRA_FIELDS))
+    )
+
+
 def first_messages(messages: DataFrame, key: str, fields: Collection[str]) -> DataFrame:
     """The envelope and wanted fields of the earliest message for each non-null value of the field ``key``."""
     keyed = decode(messages, [key, *fields]).where(F.col(key).isNotNull()).select(key, *ENVELOPE, *fields)

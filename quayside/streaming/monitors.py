@@ -13,14 +13,14 @@ from quayside.quality.suites import ORDER_RULES
 from quayside.session import run_together
 from quayside.storage.lake import Lake
 from quayside.storage.scratch import cached
-from quayside.streaming.consumer import Consumer
+from quayside.streaming.consumer import Consumer, OrderedConsumer
 from quayside.streaming.messages import POSITION, dead_letters, decode
 from quayside.streaming.topics import Topic, order_topic
 
 LATE_AFTER = timedelta(hours=1)
 
 
-class LateMessages(Consumer):
+class LateMessages(OrderedConsumer):
     """Copies to a side table the messages whose order time is far behind the newest in their partition.
 
     All that is carried between deliveries is that newest time, one row per partition.
@@ -31,7 +31,7 @@ class LateMessages(Consumer):
     def __init__(self, lake: Lake, topic: Topic):
         super().__init__(lake, topic)
         self.late = self.append_table("late")
-        self._newest = self.keyed_table("newest", ["topic_partition"])
+        self._newest = self.keyed_table("newest", ["topic_partition"], clustered=False)
 
     def process(self, messages: DataFrame, delivery: int) -> None:
         timed = decode(messages, ["order_id", "order_date_dateorders"]).select(

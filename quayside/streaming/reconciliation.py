@@ -95,9 +95,9 @@ def message_field_census(spark: SparkSession, source_dir: str, topic: Topic | No
 def stream_batch_reconciliation(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Check per day that files and topic carry the same items and amounts; store the items that differ."""
+    """Check per day that files and topic carry the same items and amounts; store those that differ or are missing."""
     items = materialize(compare_items(read_lines(spark, source_dir), _scan(spark, source_dir, topic)))
-    Lake(spark, target_dir).replace("reports/differing_items", items.where(F.col("outcome") == "different"))
+    Lake(spark, target_dir).replace("reports/differing_items", items.where(F.col("outcome") != "same"))
     return items.groupBy("order_day", "outcome").agg(
         F.count("*").alias("item_count"),
         F.sum("file.sales").alias("file_sales"),

@@ -12,7 +12,6 @@ from quayside.functions.parsing import parse_timestamp
 from quayside.jobs import job
 from quayside.operators.joins import lookup_join
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import materialized
 from quayside.streaming.consumer import Consumer
 from quayside.streaming.current_state import merge_first_messages
 from quayside.streaming.topics import Topic, order_topic
@@ -23,19 +22,20 @@ MIN_ORDERS_FOR_ALERT = 5
 class OrderRollup(Consumer):
     """Aggregates the first message of each order by ``keys``, into ``sums`` and ``extremes``.
 
-    A delivery's new orders are added to the stored totals of their groups. If it brings an earlier message
-    for a known order, the old message is subtracted. Only a group that thereby loses its minimum or maximum
-    has to be recomputed from the stored orders.
+    A delivery's new orders are added to the stored totals of their groups. Now and then it brings an earlier
+    message for a known order, with other values. Nothing is ever subtracted, which would leave rounding errors
+    for good: the groups that held the old values are summed anew from their own stored members.
     """
 
     fields: ClassVar[tuple[str, ...]]
     keys: ClassVar[tuple[str, ...]]
     sums: ClassVar[tuple[str, ...]]
-    extremes: ClassVar[Mapping[str, Callable[[Column], Column]]] = {}
+    extremes: ClassVar[Mapping[str, Callable[[str], Column]]] = {}
 
     def __init__(self, lake: Lake, topic: Topic):
         super().__init__(lake, topic)
         self.orders = self.keyed_table("orders", ["order_id"])
+        self.members = self.keyed_table("members", [*self.keys, "order_id"])
         self.totals = self.keyed_table("totals", self.keys)
 
     @abstractmethod
@@ -44,55 +44,36 @@ class OrderRollup(Consumer):
 
     def process(self, messages: DataFrame, delivery: int) -> None:
         won = merge_first_messages(self.orders, messages, delivery, ("order_date_dateorders", *self.fields))
-        if not self.totals.increments(before=delivery):
-            self.totals.append(delivery, self._totals_of(won))
-            return
-        with (
-            materialized(self._changes(won, delivery)) as changes,
-            materialized(self._adjusted_totals(changes, delivery)) as adjusted,
-        ):
-            settled = adjusted.where("NOT in_doubt").drop("in_doubt")
-            doubtful = adjusted.where("in_doubt").select(*self.keys)
-            if not doubtful.isEmpty():
-                settled = settled.unionByName(self._recomputed(doubtful, delivery))
-            self.totals.append(delivery, settled)
+        changed = self.members.append(delivery, self._changed_members(won, delivery))
+        parts = changed.select(*self.keys, "values.*")
+        if self.totals.has_increments(before=delivery):
+            parts = parts.unionByName(self.totals.lookup(parts.select(*self.keys).distinct(), before=delivery))
+            shaken = changed.where("replaces").select(*self.keys).distinct()
+            if not shaken.isEmpty():
+                members = self.members.lookup(shaken, before=delivery + 1, on=self.keys)
+                calm = lookup_join(parts, shaken, self.keys, "left_anti", match_nulls=True)
+                parts = calm.unionByName(members.select(*self.keys, "values.*"))
+        sums = (F.sum(name).alias(name) for name in self.sums)
+        extremes = (pick(name).alias(name) for name, pick in self.extremes.items())
+        self.totals.append(delivery, parts.groupBy(*self.keys).agg(*sums, *extremes))
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("order_count") > 0)
 
-    def _rows(self, orders: DataFrame) -> DataFrame:
+    def _memberships(self, orders: DataFrame, name: str) -> DataFrame:
         order_date = parse_timestamp(F.col("order_date_dateorders"))
-        return self.contributions(orders.withColumns({"order_date": order_date, "order_count": F.lit(1)}))
-
-    def _totals_of(self, orders: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.sums)
-        extremes = (pick(F.col(name)).alias(name) for name, pick in self.extremes.items())
-        return self._rows(orders).groupBy(*self.keys).agg(*sums, *extremes)
-
-    def _changes(self, won: DataFrame, delivery: int) -> DataFrame:
-        """Per group, the totals of the messages that a delivery won and of those that they displaced."""
-        added = self._totals_of(won).withColumn("role", F.lit("added"))
-        removed = self._totals_of(self.orders.lookup(won, before=delivery)).withColumn("role", F.lit("removed"))
-        return added.unionByName(removed)
-
-    def _adjusted_totals(self, changes: DataFrame, delivery: int) -> DataFrame:
-        """Stored plus added minus removed for each touched group, ``in_doubt`` if an extreme was removed."""
-        stored = self.totals.lookup(changes, before=delivery).withColumn("role", F.lit("stored"))
-        is_added, is_removed = F.col("role") == "added", F.col("role") == "removed"
-        measures = [F.sum(F.when(is_removed, -F.col(name)).otherwise(F.col(name))).alias(name) for name in self.sums]
-        in_doubt = F.lit(False)
-        for name, pick in self.extremes.items():
-            kept, lost, gained = (pick(F.when(role, F.col(name))) for role in (~is_removed, is_removed, is_added))
-            measures.append(kept.alias(name))
-            in_doubt |= lost.isNotNull() & lost.eqNullSafe(kept) & ~lost.eqNullSafe(gained)
-        return changes.unionByName(stored).groupBy(*self.keys).agg(*measures, in_doubt.alias("in_doubt"))
-
-    def _recomputed(self, groups: DataFrame, delivery: int) -> DataFrame:
-        """The totals of ``groups`` from the orders now in them. An emptied group gets null totals."""
-        versions = self._rows(self.orders.all_versions())
-        ever_members = lookup_join(versions, groups, self.keys, "left_semi", match_nulls=True)
-        members = self.orders.lookup(ever_members, before=delivery + 1)
-        return lookup_join(groups, self._totals_of(members), self.keys, match_nulls=True)
+        rows = self.contributions(orders.withColumns({"order_date": order_date, "order_count": F.lit(1)}))
+        return rows.select(*self.members.keys, F.struct(*self.sums, *self.extremes).alias(name))
+
+    def _changed_members(self, won: DataFrame, delivery: int) -> DataFrame:
+        """An order's new ``values`` in a group, null if it has left it, and whether that ``replaces`` old ones."""
+        gained = self._memberships(won, "values")
+        if not self.orders.has_increments(before=delivery):
+            return gained.withColumn("replaces", F.lit(False))
+        lost = self._memberships(self.orders.lookup(won, before=delivery), "old")
+        both = gained.unionByName(lost, allowMissingColumns=True).groupBy(*self.members.keys)
+        paired = both.agg(F.max("values").alias("values"), F.max("old").alias("old")).where("NOT (values <=> old)")
+        return paired.select(*self.members.keys, "values", F.col("old").isNotNull().alias("replaces"))
 
 
 def _in_windows(orders: DataFrame, length: str, slide: str | None = None) -> DataFrame:

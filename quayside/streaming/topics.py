@@ -1,15 +1,16 @@
 """Where order messages travel: a Kafka topic, or a folder of Parquet files that holds a topic's log.
 
-Both present messages as ``(topic_partition, topic_offset, sent_at, payload)``, and both deliver the
-messages of one partition in the order of their offsets.
+Both present messages as ``(topic_partition, topic_offset, sent_at, payload)``. A backlog is delivered in portions
+that grow with the cluster, so that no micro-batch has to hold, or to repeat, all of it.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.schemas import SOURCE_SCHEMAS
 from quayside.sources.tables import source_path
@@ -17,79 +18,127 @@ from quayside.storage import files
 
 _LOG = SOURCE_SCHEMAS["order_messages"]
 
-# The low bits of a generated id are the row's place in its task.
-_ROWS_PER_TASK = 2**33
+BYTES_PER_CORE_AND_TRIGGER = 32 * 2**20
+MESSAGES_PER_CORE_AND_TRIGGER = 200_000
+
+# Kafka's default for max.request.size, and room for the framing and headers around a payload.
+_KAFKA_REQUEST_BYTES, _KAFKA_FRAMING_BYTES = 2**20, 1024
 
 
 class Topic(ABC):
     """A log of messages that can be added to, scanned or followed."""
 
-    max_message_bytes: int
-
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
     @abstractmethod
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest offset."""
+    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
+        """The messages as a stream, from the earliest. With ``in_order``, no cut goes against the offsets."""
 
     @abstractmethod
-    def send(self, messages: DataFrame) -> None:
-        """Add ``(line_no, sent_at, payload)`` rows as unkeyed messages, with ``line_no`` as a header."""
+    def send(self, messages: DataFrame, run: str) -> None:
+        """Add ``(place, sent_at, payload)`` rows of a named run as unkeyed messages.
+
+        ``place`` is a unique whole number that gives their order. Further columns say where a message comes
+        from, and are its headers.
+        """
+
+    def refusal(self) -> Column:
+        """Why the topic would not take a ``payload``; null if it would."""
+        return F.lit(None).cast("string")
+
+
+def _headers(messages: DataFrame) -> list[str]:
+    return messages.drop("place", *_LOG.names).columns
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A log in Parquet files. Files are taken oldest first, so newer files must hold later offsets."""
+    """A log in Parquet files, which are delivered oldest first.
+
+    A send is one subfolder, named after the next free offset and its run, that appears whole or not at all. Its
+    offsets follow from the messages' places alone. A repeated run sends only what it has not sent before.
+    """
 
     path: str
-    max_files_per_trigger: int | None = None
-    max_message_bytes: int = 16 * 2**20
+    max_bytes_per_trigger: int | None = None
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_LOG).parquet(self.path)
+        return spark.read.schema(_LOG).parquet(self.path, recursiveFileLookup=True)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
         reader = spark.readStream.schema(_LOG)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(watchable(spark, self.path))
-
-    def send(self, messages: DataFrame) -> None:
-        # Each task is a partition. Offsets start above those of every earlier send, and may have gaps.
-        first_offset = len(files.list_names(messages.sparkSession, self.path)) * _ROWS_PER_TASK
-        messages.select(
-            F.spark_partition_id().cast("long").alias("topic_partition"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK + first_offset).alias("topic_offset"),
-            "sent_at",
-            "payload",
-            "line_no",
-        ).write.parquet(self.path, mode="append")
+        portion = self.max_bytes_per_trigger or BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+        if not in_order or files.total_bytes(spark, self.path) > portion and self._files_follow_offsets(spark):
+            reader = reader.option("maxBytesPerTrigger", portion)
+        return reader.parquet(watchable(spark, self.path), recursiveFileLookup=True)
+
+    def sent(self, spark: SparkSession, run: str, columns: StructType | str) -> DataFrame:
+        """The given columns, headers included, of the messages that a run has sent."""
+        own = (f"{self.path}/{end}_{name}" for end, name in self._sends(spark) if name == run)
+        return spark.read.schema(columns).parquet(*own)
+
+    def send(self, messages: DataFrame, run: str) -> None:
+        spark, shift, next_offset = messages.sparkSession, 0, 0
+        if sends := self._sends(spark):
+            headers = messages.select(_headers(messages)).schema
+            messages = messages.join(self.sent(spark, run, headers), headers.names, "left_anti")
+            if (lowest := messages.agg(F.min("place")).first()[0]) is None:
+                return
+            shift = (next_offset := max(sends)[0]) - lowest
+        position = {"topic_partition": F.lit(0).cast("long"), "topic_offset": F.col("place").cast("long") + shift}
+        written, draft = Observation(), files.TemporaryFolder(spark, f"{self.path}/_drafts")
+        end = F.coalesce(F.max("topic_offset") + 1, F.lit(next_offset)).alias("end")
+        messages.withColumns(position).drop("place").observe(written, end).write.parquet(draft.path, mode="append")
+        draft.keep_as(f"{self.path}/{written.get['end']}_{run}")
+
+    def _sends(self, spark: SparkSession) -> list[tuple[int, str]]:
+        names = (name.partition("_") for name in files.list_names(spark, self.path))
+        return [(int(end), run) for end, _, run in names if end.removeprefix("-").isdigit()]
+
+    def _files_follow_offsets(self, spark: SparkSession) -> bool:
+        """Does each file hold only later offsets than every file that is not newer?"""
+        pieces = (
+            self.scan(spark)
+            .groupBy("topic_partition", "_metadata.file_modification_time", "_metadata.file_path")
+            .agg(F.min("topic_offset").alias("lowest"), F.max("topic_offset").alias("highest"))
+        )
+        arrival = Window.partitionBy("topic_partition").orderBy("file_modification_time", F.desc("lowest"))
+        return pieces.withColumn("reached", F.lag("highest").over(arrival)).where("lowest <= reached").isEmpty()
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. Spark's Kafka connector must be on the class path; ``options`` are passed to it."""
+    """A Kafka topic. Spark's Kafka connector must be on the class path; ``options`` are passed to it.
+
+    The broker chooses partitions and offsets, and a repeated run sends its messages again.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_message_bytes: int = 1_000_000
 
     def scan(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", subscribe=self.name, **self._options()))
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self._options()}
+    def subscribe(self, spark: SparkSession, in_order: bool = False) -> DataFrame:
+        portion = MESSAGES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism
+        options = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(portion), **self._options()}
         return from_kafka_records(spark.readStream.load(format="kafka", subscribe=self.name, **options))
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, run: str) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", topic=self.name, **self._options())
 
+    def refusal(self) -> Column:
+        limit = int(self.options.get("kafka.max.request.size", _KAFKA_REQUEST_BYTES))
+        size = F.octet_length("payload") + _KAFKA_FRAMING_BYTES
+        return F.when(size > limit, F.format_string(f"A request of %d bytes exceeds the limit of {limit}", size))
+
     def _options(self) -> dict[str, str]:
         # A busy partition's offsets are cut into several tasks.
-        return {"kafka.bootstrap.servers": self.servers, "maxRecordsPerPartition": "200000", **self.options}
+        per_task = str(MESSAGES_PER_CORE_AND_TRIGGER)
+        return {"kafka.bootstrap.servers": self.servers, "maxRecordsPerPartition": per_task, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -101,8 +150,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the rows that the connector writes."""
-    header = F.struct(F.lit("line_no").alias("key"), F.col("line_no").cast("string").cast("binary").alias("value"))
-    return messages.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _headers(messages)
+    )
+    return messages.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))
 
 
 def watchable(spark: SparkSession, path: str) -> str:

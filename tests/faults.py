@@ -13,10 +13,10 @@ class Stopped(Exception):
 def stop_before_marker(path_part: str) -> Callable[..., None]:
     """A ``write_marker`` that stops the job when the data is written but a matching marker not yet."""
 
-    def write(spark, path, text=""):
+    def write(spark, path, text="", replace=False):
         if path_part in path:
             raise Stopped(path)
-        write_marker(spark, path, text)
+        write_marker(spark, path, text, replace)
 
     return write
 

@@ -96,7 +96,7 @@ def test_source_flags_are_lenient_and_warehouse_flags_strict(check):
 @pytest.mark.parametrize(
     ("kind", "values"),
     [
-        (NUMBER, [0.1 + 0.2, 1e7, -1e-300, 5e-324, 1.7976931348623157e308]),
+        (NUMBER, [0.1 + 0.2, 1e7, -1e-300, 5e-324, 1.7976931348623157e308, float("inf"), float("-inf")]),
         (WHOLE, [0, -(2**63), 2**63 - 1]),
         (FLAG, [True, False]),
         (DATE, [date(1, 1, 1), date(2024, 2, 29)]),

@@ -1,11 +1,15 @@
 """Every job against the SQL that states its result."""
 
+import json
+from contextlib import suppress
+
 import pytest
 
 from quayside.jobs import all_jobs
 from quayside.session import in_parallel
 from quayside.specification import specification_of, standalone
-from tests.comparison import assert_matches
+from quayside.streaming.maintenance import stream_schema_evolution
+from tests.comparison import ask, assert_matches, assert_rows
 
 SPECIFIED = {name: job for name, job in all_jobs().items() if specification_of(job)}
 
@@ -41,3 +45,16 @@ def test_fixed_columns_match_their_statement(spark, on_every_source, name):
         assert all(None not in row for row in result.select(*free_columns).collect())
 
     on_every_source(check)
+
+
+def test_extra_fields_match_their_statement_however_numbers_are_spelled(spark, on_every_source):
+    def respelled(row):
+        with suppress(TypeError, ValueError):
+            return *row[:3], json.dumps(json.loads(row[3])), *row[4:]
+        return row
+
+    def check(source):
+        found, stated = stream_schema_evolution(spark, source).collect(), ask("FROM extra_message_fields", source)
+        assert_rows(map(respelled, found), map(respelled, stated))
+
+    on_every_source(check)

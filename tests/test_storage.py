@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.session import in_parallel
-from quayside.storage import files
-from quayside.storage.increments import KeyedTable, MissingTableError
+from quayside.storage import files, increments
+from quayside.storage.increments import MissingTableError
 from quayside.storage.lake import Lake
 from quayside.storage.scratch import materialized, scratch_folder
 from quayside.storage.warehouse import Warehouse
 from tests.comparison import assert_rows
+from tests.faults import file_states
 
 
 @pytest.fixture
@@ -34,46 +36,58 @@ def test_an_increment_is_committed_once(lake, pairs):
 def test_files_without_a_commit_are_invisible_and_get_replaced(lake, pairs):
     table = lake.append_table("log")
     table.append(0, pairs(("a", 1)))
-    pairs(("half", 0)).write.parquet(f"{table.path}/increment=1")
+    pairs(("half", 0)).write.parquet(f"{table.path}/tier-0/1")
+    # A deliberately cut-off commit record, such as a stop in mid-write leaves.
+    files.write_marker(lake.spark, f"{table.path}/_commits/0", '[2, [0, 1], {"ty')
     assert_rows(table.read(), [("a", 1)])
     table.append(1, pairs(("b", 2)))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_a_failed_rewrite_leaves_the_table_readable(lake, pairs):
-    table = lake.append_table("log")
-    table.append(0, pairs(("a", 1)))
+def test_a_failed_compaction_leaves_the_table_readable(lake, pairs):
+    table, day = lake.append_table("log"), date(2025, 1, 1)
+    table.append(0, pairs(("a", 1)).withColumn("on", F.lit(day)))
+    table.compact_days("on", [day], lambda rows: rows)
+    table.append(1, pairs(("b", 2)).withColumn("on", F.lit(day)))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.rewrite(lambda rows: rows.withColumn("value", F.raise_error("stopped").cast("long")))
-    assert_rows(table.read(), [("a", 1)])
+        table.compact_days("on", [day], lambda rows: rows.withColumn("value", F.raise_error("stopped").cast("long")))
+    assert_rows(table.read(), [("a", 1, day), ("b", 2, day)])
 
 
-def test_upserts_write_only_their_keys_and_survive_compaction(spark, lake, pairs):
-    table = KeyedTable(spark, lake.path("totals"), ["key"], compact_after=2)
+def test_upserts_write_only_their_keys_and_survive_merges(lake, pairs, monkeypatch):
+    monkeypatch.setattr(increments, "FAN_IN", 2)
+    table = lake.keyed_table("totals", ["key"])
 
     def total(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
     table.fold(0, pairs(("a", 1), ("a", 1), ("z", 5), (None, 1)), total)
     assert_rows(table.fold(1, pairs(("a", 10), (None, 10)), total), [("a", 12), (None, 11)])
-    assert table.uncompacted() == []
+    assert_rows(table.read(before=1), [("a", 2), ("z", 5), (None, 1)])
     table.fold(1, pairs(("a", 10), (None, 10)), total)
     table.fold(2, pairs(("z", 1), ("", 7)), total)
     table.append(3, pairs(("new", 4)))
     table.fold(4, pairs(), total)
     assert_rows(table.read(), [("a", 12), (None, 11), ("z", 6), ("", 7), ("new", 4)])
-    assert_rows(table.read(before=1), [("a", 2), ("z", 5), (None, 1)])
+    assert_rows(lake.spark.sql(table.as_sql()), table.read())
+
+
+def test_upkeep_follows_the_delivery_and_not_the_table(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "FAN_IN", 2)
+    table, folder = lake.keyed_table("t", ["id"]), tmp_path / "the lake/t"
 
+    def deliver(numbers):
+        for number in numbers:
+            table.append(number, spark.range(0, number + 1, max(number, 1), 1).withColumn("by", F.lit(number)))
 
-def test_readers_need_no_folder_that_a_compaction_replaced(lake, pairs):
-    table = lake.keyed_table("t", ["key"])
-    for number in range(3):
-        table.append(number, pairs(("a", number), (str(number), 0)))
-        if number:
-            table.rewrite(lambda rows: rows)
-    table.append(3, pairs(("b", 1)))
-    for rows in (table.read(), table.lookup(pairs(("a", 0)), before=4)):
-        assert {path.split("/")[-2] for path in rows.inputFiles()} == {"compacted-2", "increment=3"}
+    deliver(range(17))
+    oldest = file_states(folder / "tier-4")
+    deliver(range(17, 27))
+    assert oldest and file_states(folder / "tier-4") == oldest
+    assert all(len(list(tier.iterdir())) <= 4 for tier in folder.glob("tier-*"))
+    assert files.list_names(spark, f"{table.path}/_commits") == ["0", "1"]
+    assert len(table.read().inputFiles()) == 4
+    assert_rows(table.read(), [(0, 26), *((number, number) for number in range(1, 27))])
 
 
 def test_missing_tables_are_errors(lake):
@@ -94,8 +108,8 @@ def test_a_reload_replaces_rows_by_column_name(lake, pairs, caplog):
     assert warehouse.reload("RAW_T", pairs(("a", 1), ("b", None))) == 2
     assert warehouse.reload("RAW_T", pairs(("c", 3)).select("value", "key")) == 1
     assert_rows(warehouse.read("RAW_T"), [("c", "3")])
-    with pytest.raises(ValueError, match="extra"):
-        warehouse.reload("RAW_T", pairs(("d", 4)).withColumn("extra", F.lit(1)))
+    warehouse.reload("RAW_T", pairs(("d", 4)).toDF("KEY", "no. of `parts`"))
+    assert warehouse.read("RAW_T").first().asDict() == {"key": "d", "value": None, "no._of_`parts`": "4"}
     assert warehouse.reload("RAW_T", pairs()) == 0
     assert warehouse.read("RAW_T").isEmpty() and "No rows were loaded" in caplog.text
 
