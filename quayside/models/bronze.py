@@ -15,9 +15,9 @@ from quayside.sources.tables import ORDERS, Feed, read_feeds
 from quayside.storage.lake import Lake
 
 
-def load_bronze(lake: Lake, feed: Feed) -> DataFrame:
-    """Replace a feed's bronze table with its landing files, and return it as stored."""
-    return lake.replace(f"bronze/{feed.table}", nans_to_null(sanitize_columns(read_landing_files(lake, feed))))
+def load_bronze(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:
+    """Replace a feed's bronze table with records that carry their files' headers, and return it as stored."""
+    return lake.replace(f"bronze/{feed.table}", nans_to_null(sanitize_columns(records)))
 
 
 def read_bronze(lake: Lake, feed: Feed) -> DataFrame:
@@ -50,6 +50,7 @@ def bronze_load(spark: SparkSession, source_dir: str, target_dir: str | None = N
 
     def load(feed: Feed) -> DataFrame:
         land(lake, feed, tables[feed])
-        return column_totals(load_bronze(lake, feed)).select(F.lit(feed.table).alias("table_name"), "*")
+        bronze = load_bronze(lake, feed, read_landing_files(lake, feed))
+        return column_totals(bronze).select(F.lit(feed.table).alias("table_name"), "*")
 
     return reduce(DataFrame.union, in_parallel(spark, load, tables).values())

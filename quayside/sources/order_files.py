@@ -1,57 +1,119 @@
 """Raw Latin-1 order files, as files in a folder or as a table of unparsed records."""
 
+import re
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.parsing import NUMBER_TEXT, WHOLE_TEXT, parse_timestamp
+from quayside.functions.parsing import NUMBER_TEXT, WHOLE_TEXT, from_text, parse_timestamp
 from quayside.functions.text import clean_name
 from quayside.jobs import job
-from quayside.operators.columns import sanitize_columns, with_types
+from quayside.operators.columns import clean_names, sanitize_columns, with_types
 from quayside.operators.joins import lookup_join
 from quayside.operators.literals import small_table
 from quayside.operators.partitioning import spread
 from quayside.operators.running import running_total
 from quayside.schemas import HEADER_OF, ORDER_FIELDS, ORDER_HEADERS, TEXT, struct_of
-from quayside.session import run_together
-from quayside.sources.landing import CSV_DIALECT
-from quayside.sources.tables import read_source
+from quayside.session import in_parallel, run_together
+from quayside.sources.landing import CSV_DIALECT, read_header
+from quayside.sources.tables import ORDERS, read_source
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import cached, materialize
 
 ORDER_FILE_ENCODING = "ISO-8859-1"
+MALFORMED_RECORDS = "quarantine/order_records"
 
 _RECORD = struct_of(**dict.fromkeys(ORDER_FIELDS, TEXT), malformed=TEXT)
 
 
-def scan_order_files(
-    spark: SparkSession, path: str, file_date: date, encoding: str = ORDER_FILE_ENCODING, line_breaks: bool = True
-) -> DataFrame:
-    """Read order files that share a header into the shape of the order lines.
-
-    Fields are found by header, so the files may have further columns. ``line_no`` counts the records in
-    order of file name and position, which is what "an order's first line" goes by. A file is read by one
-    task unless ``line_breaks`` is false, which promises that no field holds one.
-    """
-    text = spark.read.options(**CSV_DIALECT).csv(
-        path, header=True, enforceSchema=False, multiLine=line_breaks, encoding=encoding, mode="FAILFAST"
+def _group_files(spark: SparkSession, path: str) -> dict[tuple[str, ...], bool]:
+    """Groups of files that have the same first line, each with whether a quoted field in them spans lines."""
+    line = F.col("value")
+    is_early = (F.col("_metadata.file_block_start") == 0) & (F.octet_length(line) > 0)
+    lines = spark.read.text(path).select(
+        "_metadata.file_path",
+        F.when(is_early, F.monotonically_increasing_id()).alias("place"),
+        F.xxhash64(line).alias("digest"),
+        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1).alias("open_quote"),
     )
-    # Within the piece of a file that one task reads, the generated ids are consecutive.
-    placed = materialize(
-        with_types(sanitize_columns(text).select(*ORDER_FIELDS).toDF(*ORDER_FIELDS), **ORDER_FIELDS).withColumns(
-            {
-                "piece": F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start")),
-                "place": F.monotonically_increasing_id(),
-            }
-        )
+    traits = F.min_by("digest", "place").alias("header"), F.bool_or("open_quote").alias("line_breaks")
+    groups = lines.groupBy("file_path").agg(*traits).dropna().groupBy("header", "line_breaks")
+    return {
+        tuple(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in uris): line_breaks
+        for _, line_breaks, uris in groups.agg(F.sort_array(F.collect_list("file_path"))).collect()
+    }
+
+
+def _read_group(
+    spark: SparkSession, paths: Sequence[str], line_breaks: bool, encoding: str, places: Mapping[str, int | None]
+) -> DataFrame:
+    """The records of files in which each wanted field has the given place, or none."""
+    schema = struct_of(**{f"_{place}": TEXT for place in sorted(set(places.values()) - {None})}, malformed=TEXT)
+    kinds = {field.name: field.dataType for field in ORDERS.schema}
+    texts = {name: F.lit(None).cast(TEXT) if place is None else F.col(f"_{place}") for name, place in places.items()}
+    reader = spark.read.options(**CSV_DIALECT, columnNameOfCorruptRecord="malformed")
+    return reader.csv(list(paths), schema, header=True, multiLine=line_breaks, encoding=encoding).select(
+        F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start")).alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+        "malformed",
+        F.struct(*(from_text(text, kinds.get(name, TEXT)).alias(name) for name, text in texts.items())).alias("fields"),
     )
-    pieces = placed.groupBy("piece").agg(
-        F.lit(file_date).alias("file_date"), F.count("*").alias("records"), F.max("place").alias("last_place")
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Number the records. Within the piece of a file that one task reads, their generated ids are consecutive."""
+    pieces = placed.groupBy("piece").agg(F.count("*").alias("records"), F.max("place").alias("last_place"))
+    in_file = Window.partitionBy("piece.file").orderBy("piece.start")
+    pieces = pieces.withColumn("last_index", F.sum("records").over(in_file) - 1)
+    pieces = materialize(running_total(pieces, [], ["piece"], F.col("records"), "last_no"))
+    behind = F.col("last_place") - F.col("place")
+    return lookup_join(placed, pieces, ["piece"], "inner").select(
+        F.url_decode(F.replace(F.substring_index("piece.file", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (F.col("last_index") - behind).alias("record_index"),
+        (F.col("last_no") - behind).alias("record_no"),
+        "malformed",
+        "fields",
     )
-    pieces = materialize(running_total(pieces, ["file_date"], ["piece"], F.col("records"), "last_line"))
-    line_no = F.col("last_line") - (F.col("last_place") - F.col("place"))
-    return lookup_join(placed, pieces, ["piece"], "inner").select(line_no.alias("line_no"), "file_date", *ORDER_FIELDS)
+
+
+def read_order_records(spark: SparkSession, path: str, encoding: str = ORDER_FILE_ENCODING) -> DataFrame:
+    """Every data record of headed order files, of which each may have its own columns in its own order.
+
+    ``fields`` has the typed columns of the order lines, null where a file lacks one, and then as text every other
+    column of any file, under its clean name. Different headers whose clean names collide are refused. A record
+    with more or fewer fields than its header has its text in ``malformed``; an empty line is no record.
+    ``record_index`` counts the records of a ``file_name`` from 0, and ``record_no`` those of all files from 1.
+
+    A large file is read by several tasks, unless a quoted field in it holds a line break.
+    """
+    groups = _group_files(spark, path)
+    headers = in_parallel(spark, lambda paths: read_header(spark, paths[0], encoding), sorted(groups))
+    every_header = list(dict.fromkeys(header for own in headers.values() for header in own))
+    names = {name.lower(): name for name in [*ORDERS.schema.names, *clean_names(every_header), *ORDERS.schema.names]}
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        own = {name.lower(): place for place, name in enumerate(clean_names(headers.get(paths, list(ORDER_HEADERS))))}
+        places = {name: own.get(lower) for lower, name in names.items()}
+        return _read_group(spark, paths, groups.get(paths, False), encoding, places)
+
+    return _numbered(materialize(reduce(DataFrame.union, map(read, groups or [()]))))
+
+
+def scan_order_files(lake: Lake, path: str, file_date: date, encoding: str = ORDER_FILE_ENCODING) -> DataFrame:
+    """Read order files as order lines with all their columns, and set the malformed records aside in the lake.
+
+    Unless the files have such columns, ``file_date`` is as given and ``line_no`` follows file names and positions,
+    which is what "an order's first line" goes by.
+    """
+    records = read_order_records(lake.spark, path, encoding)
+    lake.write(MALFORMED_RECORDS, records.where("malformed IS NOT NULL").drop("fields"))
+    line_no, day = F.coalesce("fields.line_no", "record_no"), F.coalesce("fields.file_date", F.lit(file_date))
+    line = F.col("fields").withField("line_no", line_no).withField("file_date", day)
+    return records.where("malformed IS NULL").select(line.alias("line")).select("line.*")
 
 
 def split_records(records: DataFrame) -> DataFrame:
@@ -70,13 +132,14 @@ def split_records(records: DataFrame) -> DataFrame:
 
 def ingest_records(lake: Lake, records: DataFrame) -> list[DataFrame]:
     """Store the valid records typed, under clean names, and the malformed ones with their bytes."""
-    split = split_records(records)
-    typed = with_types(split.where("is_valid").select("record_no", "file_name", *ORDER_FIELDS), **ORDER_FIELDS)
-    return run_together(
-        lake.spark,
-        lambda: lake.replace("bronze/depot_orders", sanitize_columns(typed.withColumnsRenamed(HEADER_OF))),
-        lambda: lake.replace("quarantine/depot_orders", split.where("NOT is_valid").select(*records.columns)),
-    )
+    kept_bytes = F.when(~F.col("is_valid"), F.col("record_bytes"))
+    with cached(split_records(records).withColumn("record_bytes", kept_bytes)) as split:
+        typed = with_types(split.where("is_valid").select("record_no", "file_name", *ORDER_FIELDS), **ORDER_FIELDS)
+        return run_together(
+            lake.spark,
+            lambda: lake.replace("bronze/depot_orders", sanitize_columns(typed.withColumnsRenamed(HEADER_OF))),
+            lambda: lake.replace("quarantine/depot_orders", split.where("NOT is_valid").select(*records.columns)),
+        )
 
 
 @job

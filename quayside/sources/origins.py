@@ -12,6 +12,7 @@ from quayside.sources.rates import daily_documents, read_answer_files, read_docu
 from quayside.sources.sheet import read_sheet_export
 from quayside.sources.tables import COMPLAINTS, ORDERS, RETURNS, STORES, Feed, read_source, source_path
 from quayside.storage.files import exists
+from quayside.storage.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class Origins:
 
     ``order_files`` are Latin-1 CSV files, ``database`` holds the returns and complaints, ``store_sheet``
     is a CSV export, and ``rate_answers`` are JSON files with the rate service's answers of the run day.
+    With ``filed_through``, the table of order lines is read as it stood at the end of that day.
     """
 
     source_dir: str
@@ -27,11 +29,13 @@ class Origins:
     database: Database | None = None
     store_sheet: str | None = None
     rate_answers: str | None = None
+    filed_through: date | None = None
 
-    def read(self, spark: SparkSession, feed: Feed, day: date) -> DataFrame | None:
-        """A feed's rows, or nothing if its files are missing."""
+    def read(self, lake: Lake, feed: Feed, day: date) -> DataFrame | None:
+        """A feed's rows, or nothing if its files are missing. Malformed order records are set aside in the lake."""
+        spark = lake.spark
         if feed == ORDERS and self.order_files:
-            return scan_order_files(spark, self.order_files, day) if exists(spark, self.order_files) else None
+            return scan_order_files(lake, self.order_files, day) if exists(spark, self.order_files) else None
         if feed in (RETURNS, COMPLAINTS) and self.database:
             return self.database.read_table(spark, feed.source, feed.key)
         if feed == STORES and self.store_sheet:
@@ -39,6 +43,8 @@ class Origins:
         if not exists(spark, source_path(self.source_dir, feed.source)):
             return None
         rows = read_source(spark, self.source_dir, feed.source)
+        if feed == ORDERS and self.filed_through:
+            rows = rows.where(rows.file_date <= self.filed_through)
         return spread(rows, feed.position) if feed == ORDERS else rows
 
     def rate_documents(self, spark: SparkSession, day: date) -> DataFrame:

@@ -1,5 +1,6 @@
 import csv
 import uuid
+from collections import Counter
 from datetime import date
 from itertools import product
 
@@ -9,14 +10,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
-from quayside.plans.landing import LandingError, land_sources
-from quayside.plans.refresh import batch_refresh, refresh
+from quayside.plans.landing import LandingError, land_sources, landing_report
+from quayside.plans.order_file_load import load_order_files
+from quayside.plans.refresh import Refresh, batch_refresh, refresh
 from quayside.plans.warehouse_load import load_raw_database
 from quayside.schemas import HEADER_OF, SOURCE_SCHEMAS
 from quayside.sources import rates
 from quayside.sources.database import Database, extract_shop_database
 from quayside.sources.landing import land, read_landed, read_landing_files
-from quayside.sources.order_files import orders_csv_ingest, scan_order_files, split_records
+from quayside.sources.order_files import MALFORMED_RECORDS, orders_csv_ingest, scan_order_files, split_records
+from quayside.sources.origins import Origins
 from quayside.sources.sheet import ingest_store_sheet
 from quayside.sources.tables import COMPLAINTS, FEEDS, ORDERS, RETURNS, STORES, read_source
 from quayside.specification import specification_of
@@ -46,8 +49,8 @@ def shop_database(spark, source_dir):
 
 
 def test_landing_changes_no_value(spark, lake, hostile):
-    land_sources(spark, hostile, lake.root)
-    land_sources(spark, hostile, lake.root)
+    landing_report(spark, hostile, lake.root)
+    landing_report(spark, hostile, lake.root)
     for feed in FEEDS:
         assert_rows(read_landed(lake, feed), read_source(spark, hostile, feed.source))
     assert "order date (DateOrders)" in read_landing_files(lake, ORDERS).columns
@@ -82,7 +85,7 @@ def test_empty_missing_and_failing_sources_keep_their_old_files(spark, lake, hos
     stores = read_source(spark, hostile, STORES.source)
     land(lake, STORES, stores)
     for source_dir in (empty, str(tmp_path / "nowhere")):
-        statuses = dict(land_sources(spark, source_dir, lake.root).select("source", "status").collect())
+        statuses = dict(landing_report(spark, source_dir, lake.root).select("source", "status").collect())
         assert statuses[STORES.name] == "skipped"
     with pytest.raises(SPARK_ERRORS):
         land(lake, STORES, stores.withColumn("city", F.raise_error("connection lost").cast("string")))
@@ -94,7 +97,7 @@ def test_one_error_names_all_failed_sources_after_the_others_landed(spark, lake,
     # A deliberately damaged file.
     (tmp_path / "order_returns.parquet" / "part.parquet").write_text("not parquet")
     with pytest.raises(LandingError) as raised:
-        land_sources(spark, source_dir, lake.root, strict=True)
+        land_sources(spark, source_dir, lake.root)
     assert raised.value.sources == ["returns", "exchange_rates"]
     assert read_landed(lake, ORDERS).count() == 1
 
@@ -112,21 +115,52 @@ def test_sheet_exports(spark, lake, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_order_files_are_read_by_header_in_file_order(spark, settings, tmp_path, line_breaks):
+def test_order_files_are_read_by_header_in_file_order(lake, settings, tmp_path, line_breaks):
     settings({"spark.sql.files.maxPartitionBytes": "4k"})
-    header = ["Unused", *reversed(HEADER_OF.values())]
+    header, city = ["Further", *reversed(HEADER_OF.values())], 'México, "D.F."' + "\n" * line_breaks
 
     def record(number):
-        values = {"Order City": 'México, "D.F."', "Order Item Quantity": "2.5", "Sales": "n/a"}
+        values = {"Order City": city, "Order Item Quantity": "2.5", "Sales": "n/a"}
         return [f"0{number}" if name == "Order Id" else values.get(name) for name in header]
 
     write_csv(tmp_path / "in" / "a.csv", header, map(record, range(1, 100)), "latin-1")
     write_csv(tmp_path / "in" / "b.csv", header, map(record, range(100, 400)), "latin-1")
-    lines = scan_order_files(spark, str(tmp_path / "in"), date(2025, 1, 2), line_breaks=line_breaks)
-    assert lines.dtypes == [(field.name, field.dataType.simpleString()) for field in ORDERS.schema]
+    lines = scan_order_files(lake, str(tmp_path / "in"), date(2025, 1, 2))
+    assert lines.dtypes[:-1] == [(field.name, field.dataType.simpleString()) for field in ORDERS.schema]
     assert_rows(
-        lines.select("line_no", "order_id", "order_city", "order_item_quantity", "sales"),
-        [(number, f"0{number}", 'México, "D.F."', 3, None) for number in range(1, 400)],
+        lines.select("line_no", "order_id", "order_city", "order_item_quantity", "sales", "Further"),
+        [(number, f"0{number}", city, 3, None, None) for number in range(1, 400)],
+    )
+    tasks = max(Counter(path.rpartition("/")[0] for path in lines.inputFiles()).values())
+    assert tasks == 2 if line_breaks else tasks > 5
+
+
+def test_files_may_gain_lose_and_reorder_columns(spark, lake, empty, tmp_path):
+    write_csv(tmp_path / "in/a.csv", ["Order Id", "Sales", "Order City"], [("1", "2.5", "Aston"), ("2", "", "Brill")])
+    load_order_files(spark, empty, str(tmp_path / "in"), lake.root)
+    write_csv(tmp_path / "in/b [2].csv", ["Item, {no.}", "Sales", "Order Id"], [("x", "7", "2"), ("y", "4", "3")])
+    for _ in range(2):
+        loaded = load_order_files(spark, empty, str(tmp_path / "in"), lake.root)
+        assert_rows(
+            loaded.select("order_id", "line_no", "sales", "order_city", "`item_no.`"),
+            [("1", "1", "2.5", "Aston", None), ("2", "2", None, "Brill", None), ("3", "4", "4.0", None, "y")],
+        )
+    assert_rows(lake.read("bronze/orders").select("`Item_no.`").where("`Item_no.` IS NOT NULL"), [("x",), ("y",)])
+
+    write_csv(tmp_path / "in/c.csv", ["order id"], [])
+    with pytest.raises(ValueError, match="collide.*'Order Id', 'order id'"):
+        load_order_files(spark, empty, str(tmp_path / "in"), lake.root)
+
+
+def test_a_refresh_sets_malformed_records_aside_and_keeps_further_columns(lake, empty, tmp_path):
+    records = [("1", "OPEN", "a\nb"), ("2", "short"), ("3", "OPEN", "c"), ("4", "OPEN", "d", "long")]
+    path = write_csv(tmp_path / "é +%41.csv", ["Order Id", "Order Status", "Gift (note)"], records, "latin-1")
+    Refresh(lake, Origins(empty, order_files=path), RUN_AT).run(stop_after="bronze/orders")
+    bronze = lake.read("bronze/orders")
+    assert_rows(bronze.select("line_no", "Order_Id", "Gift_note"), [(1, "1", "a\nb"), (3, "3", "c")])
+    assert_rows(
+        lake.read(MALFORMED_RECORDS).select("file_name", "record_index", "malformed"),
+        [("é +%41.csv", 1, "2,short"), ("é +%41.csv", 3, "4,OPEN,d,long")],
     )
 
 
@@ -147,6 +181,17 @@ def test_database_reads_lose_and_double_nothing(spark, hostile, connections):
     assert_rows(extracted, read_source(spark, hostile, RETURNS.source).distinct())
 
 
+def test_key_ranges_hold_if_the_database_ignores_the_order_of_a_subquery(spark, hostile, monkeypatch):
+    ask_database = Database._ask
+
+    def ask_in_reverse(database, session, query):
+        return ask_database(database, session, query.replace(") in_order", " DESC) in_order"))
+
+    monkeypatch.setattr(Database, "_ask", ask_in_reverse)
+    extracted = shop_database(spark, hostile).read_table(spark, RETURNS.source, RETURNS.key)
+    assert_rows(extracted, read_source(spark, hostile, RETURNS.source).distinct())
+
+
 def test_an_empty_database_keeps_the_old_extract(spark, lake, hostile, empty):
     first = extract_shop_database(spark, shop_database(spark, hostile), lake.root).collect()
     assert_rows(read_landed(lake, COMPLAINTS), read_source(spark, hostile, COMPLAINTS.source).distinct())
