@@ -1,11 +1,13 @@
-"""Publishing order lines to the topic, and publishing again those that failed."""
+"""Publishing order lines and order files to the topic, and publishing again the lines that failed."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
@@ -14,7 +16,9 @@ from quayside.functions.parsing import from_text
 from quayside.jobs import job
 from quayside.operators.literals import small_table
 from quayside.operators.partitioning import spread
+from quayside.sources.order_files import ORDER_FILE_ENCODING, read_order_records
 from quayside.sources.tables import read_lines, read_source
+from quayside.storage.increments import run_number
 from quayside.storage.lake import Lake
 from quayside.storage.scratch import materialize
 from quayside.streaming.messages import INGESTED_AT, KEY_OF, MESSAGE_FIELDS, decode_any_keys, encode_line
@@ -33,10 +37,20 @@ class SendReport:
     sent: int
     failed: int
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The counts as one row."""
+        return small_table(spark, [asdict(self)], "sent bigint, failed bigint")
 
-def to_messages(lines: DataFrame, sent_at: datetime) -> DataFrame:
-    """One message per order line."""
-    return lines.select("line_no", time_literal(sent_at).alias("sent_at"), encode_line(sent_at).alias("payload"))
+
+def run_name(kind: str, run_at: datetime) -> str:
+    """The name under which a topic knows what one run of a publisher has sent."""
+    return f"{kind}-{run_number(run_at)}"
+
+
+def to_messages(lines: DataFrame, sent_at: datetime, place: Column | str = "line_no") -> DataFrame:
+    """One message per order line, by default in the order of the lines' numbers."""
+    messages = lines.select("line_no", place, time_literal(sent_at), encode_line(sent_at))
+    return messages.toDF("line_no", "place", "sent_at", "payload")
 
 
 def read_back(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -46,22 +60,31 @@ def read_back(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return decode_any_keys(messages).select(*messages.columns, F.size(body).cast("long").alias("key_count"), *values)
 
 
-def _fits(topic: Topic) -> Column:
-    return F.octet_length("payload") <= topic.max_message_bytes
+def publish(topic: Topic, messages: DataFrame, run: str, set_aside: Callable[[DataFrame], object]) -> SendReport:
+    """Send the messages whose ``error`` is null, and hand the others to ``set_aside`` with it.
+
+    Messages that the topic refuses get an error too, and so do all of a send that fails.
+    """
+    judged = messages.withColumn("error", F.coalesce("error", topic.refusal()))
+    try:
+        topic.send(judged.where("error IS NULL").drop("error"), run)
+    except (PySparkException, Py4JJavaError) as error:
+        log.exception("Sending to %s failed", topic)
+        judged = judged.fillna({"error": f"The send failed: {' '.join(str(error).splitlines()[:2])}"})
+    total, failed = judged.agg(F.count("*"), F.count("error")).first()
+    if failed:
+        set_aside(judged.where("error IS NOT NULL"))
+    log.info("Sent %d messages; %d failed", total - failed, failed)
+    return SendReport(total - failed, failed)
 
 
-def publish(lake: Lake, topic: Topic, messages: DataFrame) -> SendReport:
-    """Send the messages. One that the topic would refuse becomes a dead letter, and the rest go on."""
-    tally, fits = Observation(), _fits(topic)
-    topic.send(messages.observe(tally, F.count_if(fits).alias("sent"), F.count_if(~fits).alias("failed")).where(fits))
-    report = SendReport(**tally.get)
-    if report.failed:
-        error = F.format_string(
-            f"A message of %d bytes exceeds the limit of {topic.max_message_bytes}", F.octet_length("payload")
-        )
-        lake.append_table(SEND_FAILURES).append_next(messages.where(~fits).select("line_no", error.alias("error_text")))
-    log.info("Sent %d messages; %d failed", report.sent, report.failed)
-    return report
+def publish_lines(lake: Lake, topic: Topic, messages: DataFrame, run_at: datetime) -> SendReport:
+    """Publish the messages of order lines, keeping the dead letters in the lake for a replay."""
+
+    def set_aside(failed: DataFrame) -> None:
+        lake.append_table(SEND_FAILURES).append_next(failed.select("line_no", F.col("error").alias("error_text")))
+
+    return publish(topic, messages.withColumn("error", F.lit(None)), run_name("lines", run_at), set_aside)
 
 
 @job
@@ -70,23 +93,52 @@ def publish_orders(
 ) -> DataFrame:
     """Publish every order line as a JSON message to a topic, and count the sent and the failed."""
     messages = to_messages(spread(read_lines(spark, source_dir), "line_no"), run_at)
-    report = publish(Lake(spark, target_dir), topic, messages)
-    return small_table(spark, [asdict(report)], "sent bigint, failed bigint")
+    return publish_lines(Lake(spark, target_dir), topic, messages, run_at).as_table(spark)
 
 
 @job
 def stream_publish(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Publish the order lines to a topic folder in the lake, and describe the messages as written."""
+    """Publish the order lines to a topic folder in the lake, and describe this run's messages as written."""
     lake = Lake(spark, target_dir)
     topic = FolderTopic(lake.path(TOPIC_FOLDER))
     publish_orders(spark, source_dir, topic, lake.root, run_at)
-    written = spark.read.parquet(topic.path).select("line_no", "payload")
+    written = topic.sent(spark, run_name("lines", run_at), "line_no bigint, payload string")
     shown = ("order_id", "order_city", "product_description", "sales", INGESTED_AT)
     return read_back(written, shown).withColumnRenamed(INGESTED_AT, "ingested_at")
 
 
+@job
+def publish_order_files(
+    spark: SparkSession,
+    order_files: str,
+    topic: Topic,
+    dead_letter_topic: Topic,
+    run_at: datetime = RUN_AT,
+    encoding: str = ORDER_FILE_ENCODING,
+) -> DataFrame:
+    """Publish each record of the order files, or else a dead letter that names it, and count the sent and the failed.
+
+    A dead letter is a JSON object with the ``error``, the ``file_name`` and the record's ``index`` in its file.
+    """
+    run = run_name("files", run_at)
+    messages = read_order_records(spark, order_files, encoding).select(
+        "file_name",
+        "record_index",
+        F.col("record_no").alias("place"),
+        time_literal(run_at).alias("sent_at"),
+        encode_line(run_at, F.col("fields")).alias("payload"),
+        F.when(F.col("malformed").isNotNull(), "The record has more or fewer fields than its header").alias("error"),
+    )
+
+    def set_aside(failed: DataFrame) -> None:
+        letter = F.to_json(F.struct("error", "file_name", F.col("record_index").alias("index")))
+        dead_letter_topic.send(failed.withColumn("payload", letter).drop("error"), run)
+
+    return publish(topic, messages, run, set_aside).as_table(spark)
+
+
 def summarize_failures(failures: DataFrame) -> DataFrame:
     """For each line, how often it failed and its most frequent error; ties go to the first in text order."""
     per_error = failures.groupBy("line_no", "error_text").agg(F.count("*").alias("times"))
@@ -99,14 +151,16 @@ def summarize_failures(failures: DataFrame) -> DataFrame:
 def replay_lines(lake: Lake, topic: Topic, lines: DataFrame, wanted: DataFrame, run_at: datetime) -> DataFrame:
     """Publish the ``wanted`` lines that no earlier replay has, and return the record of all replays.
 
-    A message is recorded after it is sent, so a stop in between sends it again rather than never.
+    A message is recorded after it is sent, so a stop in between repeats the replay rather than losing it. A line
+    that a broker refuses again stays due, and gets no further dead letter.
     """
     replayed = lake.keyed_table("topics/replayed", ["line_no"])
-    if replayed.increments():
+    if number := replayed.last_increment() + 1:
         wanted = wanted.join(replayed.read().where("was_sent"), "line_no", "left_anti")
-    messages = materialize(to_messages(lines.join(wanted, "line_no", "left_semi"), run_at))
-    publish(lake, topic, messages)
-    replayed.append_next(messages.withColumn("was_sent", _fits(topic)))
+    due = to_messages(lines.join(wanted, "line_no", "left_semi"), run_at)
+    messages = materialize(due.withColumn("was_sent", topic.refusal().isNull()))
+    topic.send(messages.where("was_sent").drop("was_sent"), f"{run_name('replay', run_at)}-{number}")
+    replayed.append(number, messages)
     return replayed.read()
 
 
@@ -121,7 +175,7 @@ def send_failure_replay(
     """Publish again, once each, the order lines that the dead letters in the source and in the lake name."""
     lake, lines = Lake(spark, target_dir), read_lines(spark, source_dir)
     failures, own_failures = read_source(spark, source_dir, "send_failures"), lake.append_table(SEND_FAILURES)
-    if own_failures.increments():
+    if own_failures.has_increments():
         failures = failures.unionByName(own_failures.read())
     failed = materialize(summarize_failures(failures))
     messages = replay_lines(lake, topic or FolderTopic(lake.path(TOPIC_FOLDER)), lines, failed, run_at)

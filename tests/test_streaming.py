@@ -1,7 +1,8 @@
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -9,15 +10,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
+from quayside.plans.stream_refresh import refresh_stream
 from quayside.schemas import HEADER_OF, ORDER_FIELDS
 from quayside.sources.tables import read_lines
 from quayside.specification import specification_of, standalone
-from quayside.storage import files
-from quayside.storage.increments import KeyedTable
+from quayside.storage import files, increments
 from quayside.storage.warehouse import Warehouse
-from quayside.streaming import current_state, ingest, joins, maintenance, monitors, publish, rollups
+from quayside.streaming import current_state, ingest, joins, maintenance, monitors, publish, reconciliation, rollups
 from quayside.streaming.messages import MESSAGE_FIELDS, decode
-from quayside.streaming.topics import FolderTopic, from_kafka_records, order_topic, to_kafka_records
+from quayside.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, order_topic, to_kafka_records
 from tests.comparison import assert_matches, assert_rows
 from tests.faults import Stopped, file_states, stop_before_marker
 from tests.made_up import line, message, write_sources, write_table
@@ -49,6 +50,7 @@ def uneven_deliveries(messages):
 
 @pytest.mark.parametrize(("job", "table"), CONSUMERS)
 def test_results_do_not_depend_on_cuts_or_stops(spark, lake, hostile_tables, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(increments, "FAN_IN", 2)
     folder = tmp_path / "source"
     source_dir = write_sources(folder, **hostile_tables | {"order_messages": [], "order_returns": []})
     for number, messages in enumerate(uneven_deliveries(hostile_tables["order_messages"])):
@@ -83,15 +85,62 @@ def test_an_earlier_message_delivered_late_moves_its_order(spark, lake, tmp_path
     assert matches.isEmpty()
 
 
-def test_a_replaced_message_is_subtracted_without_searching_all_orders(spark, lake, tmp_path, monkeypatch):
-    order = {"order_id": 1, "order_customer_id": "a", "order_date_dateorders": "2024-11-01"}
-    source_dir = write_sources(tmp_path, order_messages=[message(0, 0, "2024-11-02T00:00", **order, sales=100)])
+@pytest.mark.parametrize(("other_sales", "expected"), [(None, (None, None)), (6.75, (6.75, 6.75))])
+def test_a_replaced_message_leaves_no_trace_in_the_totals(spark, lake, tmp_path, other_sales, expected):
+    order = {"order_customer_id": "a", "order_date_dateorders": "2024-11-01"}
+    values = enumerate([1e17, other_sales])
+    first = [message(number, 0, "2024-11-02T00:00", order_id=number, sales=sales, **order) for number, sales in values]
+    source_dir = write_sources(tmp_path, order_messages=first)
     rollups.stream_customer_totals(spark, source_dir, lake.root)
 
-    write_table(tmp_path, "order_messages", [message(0, 1, "2024-11-01T00:00", **order)], "late")
-    monkeypatch.delattr(KeyedTable, "all_versions")
+    write_table(tmp_path, "order_messages", [message(0, 1, "2024-11-01T00:00", order_id=0, **order)], "late")
     totals = rollups.stream_customer_totals(spark, source_dir, lake.root)
-    assert_rows(totals, [("a", 1, None, None, datetime(2024, 11, 1), datetime(2024, 11, 1))])
+    assert_rows(totals, [("a", 2, *expected, datetime(2024, 11, 1), datetime(2024, 11, 1))])
+
+
+@pytest.mark.parametrize("job", [ingest.stream_order_ingest, monitors.stream_late_messages])
+def test_an_older_offset_delivered_late_is_refused(spark, lake, tmp_path, job):
+    source_dir = write_sources(tmp_path, order_messages=[message(5, order_id=1), message(150, order_id=1)])
+    job(spark, source_dir, lake.root)
+    write_table(tmp_path, "order_messages", [message(2, order_id=1)], "late")
+    with pytest.raises(StreamingQueryException, match="Partition 0 delivered offset 2 after 150"):
+        job(spark, source_dir, lake.root)
+
+
+@pytest.mark.parametrize(("offsets", "deliveries"), [((2, 5, 150), 3), ((5, 150, 2), 1)])
+def test_a_backlog_is_cut_only_where_its_files_follow_the_offsets(lake, tmp_path, offsets, deliveries):
+    topic = FolderTopic(f"{tmp_path}/order_messages.parquet", max_bytes_per_trigger=1)
+    for age, offset in enumerate(offsets):
+        write_table(tmp_path, "order_messages", [message(offset, order_id=1)], str(offset))
+        os.utime(f"{topic.path}/{offset}.parquet", (age, 1000 + age))
+    consumer = ingest.OrderIngest(lake, topic)
+    assert_rows(consumer.catch_up().select("topic_offset"), [(2,), (150,)])
+    assert consumer.orders.last_increment() + 1 == deliveries
+
+
+def test_keys_that_messages_gain_reach_the_warehouse(spark, lake, tmp_path):
+    source_dir = write_sources(tmp_path, order_messages=[message(0, order_id=1, shipping_mode="Air")])
+    maintenance.stream_schema_evolution(spark, source_dir, lake.root)
+    payload = (
+        '{"Order Id": 2, "shipping mode": "Sea", "gift": true, "said": "true", "note": "true, or not", "gone": 1, '
+        '"gone": null, "missing": NaN, "twice": "a", "twice": false, "tags": [1.5,{"x":true}], "": ""}'
+    )
+    write_table(tmp_path, "order_messages", [message(1) | {"payload": payload}], "later")
+    fields = {"shipping mode": "Sea", "gift": "True", "said": "true", "note": "true, or not", "twice": "False", "": ""}
+    gained = [(0, 1, *field, "2", None) for field in (fields | {"tags": '[1.5,{"x":true}]'}).items()]
+    listed = maintenance.stream_schema_evolution(spark, source_dir, lake.root)
+    assert_rows(listed, [(0, 0, None, None, "1", "Air"), *gained])
+
+
+def test_all_items_on_which_files_and_topic_disagree_are_stored(spark, lake, tmp_path):
+    lines = [line(number, order_item_id=item, sales=1.0) for number, item in enumerate("abc")]
+    messages = [message(number, order_item_id=item, sales=number + 1) for number, item in enumerate("abd")]
+    source_dir = write_sources(tmp_path, order_lines=lines, order_messages=messages)
+    reconciliation.stream_batch_reconciliation(spark, source_dir, lake.root)
+    assert_rows(
+        lake.read("reports/differing_items").select("order_item_id", "outcome", "file.sales", "topic.sales"),
+        [("b", "different", 1.0, 2.0), ("c", "file_only", 1.0, None), ("d", "topic_only", None, 3.0)],
+    )
 
 
 def test_a_running_consumer_takes_files_as_they_come(lake, tmp_path):
@@ -194,6 +243,18 @@ def test_compaction_changes_no_row(hostile, deliver, target_file_bytes):
     assert all((row.rows_written > 0) == (row.file_count > 0) == (row.byte_count > 0) for row in audit.collect())
 
 
+def test_compaction_rewrites_only_the_days_that_gained_rows(spark, lake, tmp_path):
+    days = tmp_path / "the lake/streams/ingest/orders/days"
+    for offset, day in enumerate([1, 2, 2, 2]):
+        write_table(tmp_path, "order_messages", [message(offset, sent=f"2024-11-0{day}", order_id=offset)], str(offset))
+        totals = maintenance.stream_table_compaction(spark, str(tmp_path), lake.root)
+        if not offset:
+            first_day = file_states(days / "day=2024-11-01")
+    assert first_day and file_states(days / "day=2024-11-01") == first_day
+    assert len(list(days.glob("day=2024-11-02/*/*.parquet"))) == 2
+    assert_rows(totals.select("row_count", "files_before", "files_after"), [(1, 1, 1), (3, 2, 1)])
+
+
 def test_published_messages_decode_to_their_lines(spark, lake, hostile):
     lines = read_lines(spark, hostile)
     stamp = {"kafka_ingested_at": RUN_AT.isoformat()}
@@ -206,24 +267,72 @@ def test_published_messages_decode_to_their_lines(spark, lake, hostile):
     assert_rows(decode(log).select(*ORDER_FIELDS), lines.select(*ORDER_FIELDS))
 
 
+def test_publishing_is_repeatable_and_takes_a_line_of_any_size(spark, lake, tmp_path):
+    lines = [line(3, order_id="a"), line(8, order_id="b", product_description="x" * 17 * 2**20)]
+    source_dir = write_sources(tmp_path, order_lines=lines, send_failures=[{"line_no": 8, "error_text": "timed out"}])
+    publish.stream_publish(spark, source_dir, lake.root)
+    write_table(tmp_path, "order_lines", [line(5, order_id="c")], "added")
+    for run_at in (RUN_AT, RUN_AT, RUN_AT + timedelta(1)):
+        assert_rows(publish.stream_publish(spark, source_dir, lake.root, run_at).select("line_no"), [(3,), (5,), (8,)])
+    replay = publish.send_failure_replay(spark, source_dir, lake.root)
+    assert_rows(replay.select("outcome", "order_id"), [("republished", "b")])
+
+    log = decode(FolderTopic(lake.path(publish.TOPIC_FOLDER)).scan(spark), ["order_id"])
+    positions = [(3, "a"), (8, "b"), (9, "c"), (10, "a"), (12, "c"), (15, "b"), (16, "b")]
+    assert_rows(log.select("topic_partition", "topic_offset", "order_id"), [(0, *each) for each in positions])
+
+
 def test_a_refused_line_becomes_a_dead_letter_and_is_replayed_once(spark, lake, tmp_path):
+    class SmallBroker(FolderTopic):
+        refusal = KafkaTopic("broker.example:9092", "orders", {"kafka.max.request.size": "3000"}).refusal
+
     lines = [line(1, order_id="a"), line(2, order_id="b", product_description="x" * 5000)]
     source_dir = write_sources(tmp_path, order_lines=lines)
-    strict, generous = FolderTopic(lake.path("topic"), max_message_bytes=2000), FolderTopic(lake.path("topic"))
-    report = publish.publish(lake, strict, publish.to_messages(read_lines(spark, source_dir), RUN_AT))
-    assert report == publish.SendReport(sent=1, failed=1)
+    strict, generous = SmallBroker(lake.path("topic")), FolderTopic(lake.path("topic"))
+    assert_rows(publish.publish_orders(spark, source_dir, strict, lake.root), [(1, 1)])
 
     [failure] = lake.append_table(publish.SEND_FAILURES).read().collect()
-    assert failure.line_no == 2 and "exceeds the limit of 2000" in failure.error_text
-    outcomes = [
-        publish.send_failure_replay(spark, source_dir, lake.root, topic=topic).first().outcome
-        for topic in (strict, generous, generous)
-    ]
-    assert outcomes == ["refused", "republished", "republished"]
+    assert failure.line_no == 2 and "exceeds the limit of 3000" in failure.error_text
+    replays = (publish.send_failure_replay(spark, source_dir, lake.root, topic=to) for to in (strict, *[generous] * 2))
+    outcomes = [replay.select("outcome", "failure_count").first() for replay in replays]
+    assert outcomes == [("refused", 1), ("republished", 1), ("republished", 1)]
     log = decode(generous.scan(spark), ["order_id"]).orderBy("topic_offset")
     assert [row.order_id for row in log.collect()] == ["a", "b"]
 
 
+def test_every_record_of_the_order_files_reaches_one_topic_once(spark, lake, tmp_path):
+    # The second record is deliberately malformed.
+    (tmp_path / "north.csv").write_text("Order Id,Order City\n1,México\n2\n3,\n", "latin-1")
+    orders, dead_letters = FolderTopic(lake.path("orders")), FolderTopic(lake.path("dead letters"))
+    for _ in range(2):
+        assert_rows(publish.publish_order_files(spark, f"{tmp_path}/north.csv", orders, dead_letters), [(2, 1)])
+    assert_rows(decode(orders.scan(spark)).select("order_id", "order_city"), [("1", "México"), ("3", None)])
+    [letter] = (json.loads(row.payload) for row in dead_letters.scan(spark).collect())
+    assert letter.pop("error") and letter == {"file_name": "north.csv", "index": 1}
+
+    unreachable, refused = KafkaTopic("", "orders"), FolderTopic(lake.path("refused"))
+    assert_rows(publish.publish_order_files(spark, f"{tmp_path}/north.csv", unreachable, refused), [(0, 3)])
+    assert refused.scan(spark).where("payload LIKE '%The send failed%'").count() == 2
+
+
+def test_the_streaming_path_counts_each_run_once_across_stops_and_repeats(spark, lake, tmp_path, monkeypatch):
+    filed = {40: "2024-01-01", 30: "2024-01-01", 20: "2024-01-02", 10: "2024-01-02", 5: "2024-01-03"}
+    source_dir = write_sources(tmp_path, order_lines=[line(n, day, order_id=str(n % 30)) for n, day in filed.items()])
+
+    def run(day):
+        return refresh_stream(spark, source_dir, FolderTopic(lake.path("topic")), lake.root, datetime(2024, 1, day))
+
+    run(1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_marker", stop_before_marker("_loads"))
+        run(2)
+    assert_rows(run(2).drop("run_at"), [(2, 0, 0, 2), (2, 0, 1, 1)])
+    finished = file_states(tmp_path)
+    assert run(1).count() == run(2).count() == 2 and file_states(tmp_path) == finished
+    loaded = Warehouse(lake).read(maintenance.RAW_STREAM_TABLE)
+    assert_rows(loaded.select("topic_offset", "order_id"), [("0", "0"), ("1", "10"), ("3", "20")])
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     record = (3, 41, datetime(2024, 11, 3, 6, 30, 0, 7, tzinfo=UTC), '{"é": 1}'.encode())
     messages = from_kafka_records(
