@@ -19,6 +19,8 @@ from quayside.schemas import TIME, WHOLE
 from quayside.sources.tables import ORDERS, deliveries, read_lines
 from quayside.storage.increments import KeyedTable, run_number
 from quayside.storage.lake import Lake
+from quayside.storage.scratch import materialized
+from quayside.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,11 @@ class History:
 
     def table(self, lake: Lake) -> KeyedTable:
         """Where the versions are stored."""
-        return lake.keyed_table(f"history/{self.name}", [self.spec.key, "valid_from"])
+        return lake.keyed_table(f"history/{self.name}", [self.spec.key, "valid_from"], clustered=False)
+
+    def register(self, warehouse: Warehouse) -> None:
+        """Give the versions, as they now stand, their name in the warehouse's database."""
+        warehouse.register_view(self.name, self.table(warehouse.lake).as_sql())
 
     def update(self, lake: Lake, orders: DataFrame, run_at: datetime) -> None:
         """Merge one run's orders, writing only the versions it opens and closes. A repeat does nothing."""
@@ -54,9 +60,18 @@ class History:
     def backfill(self, lake: Lake, lines: DataFrame) -> DataFrame:
         """Store :meth:`replay_days` as the history's start, and return its versions numbered per key.
 
-        Later runs continue from it. It is refused once a run has started the history.
+        Later runs continue from it, and so does a later backfill over more days. That is refused if the history
+        has a version which the lines don't lead to, since a stored version is never taken back.
         """
-        return number_versions(self.table(lake).append(0, self.replay_days(lines)), self.spec)
+        table = self.table(lake)
+        if not table.has_increments():
+            return number_versions(table.append(0, self.replay_days(lines)), self.spec)
+        with materialized(self.replay_days(lines)) as versions:
+            if stray := table.read().join(versions, table.keys, "left_anti").select(table.keys).first():
+                raise ValueError(f"These lines don't lead to the stored version {stray}; backfill into a new lake")
+            if not (changes := versions.subtract(table.read())).isEmpty():
+                table.append_next(changes)
+        return number_versions(table.read(), self.spec)
 
 
 CUSTOMER_HISTORY = History("customer_history", CUSTOMER_COLUMNS, ("city", "state", "country", "customer_segment"))

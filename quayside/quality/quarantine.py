@@ -14,17 +14,18 @@ from quayside.quality.suites import ORDER_RULES, SUITES
 from quayside.session import in_parallel, run_together
 from quayside.sources.tables import Feed, read_feeds, read_lines
 from quayside.storage.lake import Lake
+from quayside.storage.scratch import cached
 
 
 def quarantine_rows(lake: Lake, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Store the rows that keep every rule in ``clean/`` and return the others, stored in ``quarantine/``."""
-    marked = mark_breaches(rows, rules)
     is_clean = F.col("broken_rules").isNull()
-    _, quarantined = run_together(
-        lake.spark,
-        lambda: lake.replace(f"clean/{table}", marked.where(is_clean).drop("broken_rules")),
-        lambda: lake.replace(f"quarantine/{table}", marked.where(~is_clean)),
-    )
+    with cached(mark_breaches(rows, rules)) as marked:
+        _, quarantined = run_together(
+            lake.spark,
+            lambda: lake.replace(f"clean/{table}", marked.where(is_clean).drop("broken_rules")),
+            lambda: lake.replace(f"quarantine/{table}", marked.where(~is_clean)),
+        )
     return quarantined
 
 
@@ -55,18 +56,25 @@ def check_files(lines: DataFrame) -> DataFrame:
 def gated_file_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load into bronze only the daily order files that pass validation, and hold the others back whole.
 
-    A file is one partition of its table, so loading it again replaces it.
+    A file is one partition of its table, so loading it again replaces it. If its verdict has changed, its
+    partition in the other table is emptied afterwards.
     """
     lake, lines = Lake(spark, target_dir), read_lines(spark, source_dir)
     checks = lake.replace("reports/order_file_checks", check_files(lines))
+    partition = ["file_month", "file_date"]
 
     def store(table: str, passed: bool) -> DataFrame:
         chosen = lookup_join(lines, checks.where(F.col("passed") == passed), ["file_date"], "left_semi")
-        by_month = chosen.withColumn("file_month", month_start("file_date"))
-        return lake.replace_partitions(table, by_month, ["file_month", "file_date"])
+        return lake.replace_partitions(table, chosen.withColumn("file_month", month_start("file_date")), partition)
+
+    def withdraw(table: str, stored: DataFrame, passed: bool) -> DataFrame:
+        others = checks.where(F.col("passed") != passed)
+        outdated = stored.select(partition).distinct().join(others, "file_date", "left_semi").collect()
+        in_parallel(spark, lambda day: lake.empty_partition(table, stored, {c: day[c] for c in partition}), outdated)
+        return lake.read(table) if outdated else stored
 
-    bronze, _ = run_together(
-        spark, lambda: store("bronze/order_files", True), lambda: store("quarantine/order_files", False)
-    )
+    verdicts = {"bronze/order_files": True, "quarantine/order_files": False}
+    stored = in_parallel(spark, lambda table: store(table, verdicts[table]), verdicts)
+    bronze, _ = in_parallel(spark, lambda table: withdraw(table, stored[table], verdicts[table]), verdicts).values()
     loaded = bronze.groupBy("file_date").agg(F.count("*").alias("rows_loaded"))
     return checks.join(loaded, "file_date", "left").fillna({"rows_loaded": 0})

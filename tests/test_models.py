@@ -88,6 +88,18 @@ def test_daily_runs_continue_a_backfill(spark, lake, moving_customer, tmp_path):
     assert [version.valid_to for version in versions] == [version.valid_from for version in versions[1:]] + [None]
 
 
+def test_a_later_backfill_adds_the_new_days_or_is_refused(spark, lake, moving_customer, tmp_path):
+    customer_history_backfill(spark, moving_customer, lake.root)
+    move = line(9, "2024-01-09", order_id="9", order_customer_id="c", customer_city="Cole")
+    write_table(tmp_path, "order_lines", [move], "next")
+    extended = customer_history_backfill(spark, moving_customer, lake.root)
+    newest = extended.where("version_no > 3").select("city", "valid_from", "valid_to")
+    assert_rows(newest, [("Aston", run_on(7), run_on(9)), ("Cole", run_on(9), None)])
+    assert_rows(extended, customer_history_backfill(spark, moving_customer))
+    with pytest.raises(ValueError, match="stored version"):
+        customer_history_backfill(spark, write_sources(tmp_path / "other", order_lines=[move]), lake.root)
+
+
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [

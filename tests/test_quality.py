@@ -57,3 +57,9 @@ def test_files_load_whole_and_only_once(spark, lake, tmp_path):
     sent_again = [good(2, "2024-01-02"), good(3, "2024-01-03"), good(4, "2024-01-03")]
     gated_file_load(spark, write_sources(tmp_path / "second", order_lines=sent_again), lake.root)
     assert_rows(lake.read("bronze/order_files").select("line_no"), [(1,), (2,), (3,), (4,)])
+    assert lake.read("quarantine/order_files").isEmpty()
+
+    spoiled = write_sources(tmp_path / "third", order_lines=[good(2, "2024-01-02"), line(5, "2024-01-02")])
+    assert_rows(gated_file_load(spark, spoiled, lake.root).select("passed", "rows_loaded"), [(False, 0)])
+    assert_rows(lake.read("bronze/order_files").select("line_no"), [(1,), (3,), (4,)])
+    assert_rows(lake.read("quarantine/order_files").select("line_no"), [(2,), (5,)])
