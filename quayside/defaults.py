@@ -10,6 +10,9 @@ RUN_AT = datetime(2025, 1, 15, 6)
 # Successive runs of the incremental jobs. Each takes the order files that landed since the one before.
 RUNS = (datetime(2023, 7, 1, 6), datetime(2024, 1, 1, 6), datetime(2024, 7, 1, 6), RUN_AT)
 
+# The run after which an archive warehouse is no longer refreshed.
+ARCHIVE_RUN = RUNS[1]
+
 # Models learn from the orders before this day and score the rest.
 TRAINING_CUTOFF = date(2024, 7, 1)
 

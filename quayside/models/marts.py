@@ -21,9 +21,11 @@ from quayside.models.silver import (
     source_rates,
 )
 from quayside.operators.joins import hot_keys, lookup_join, salted_join
+from quayside.schemas import NUMBER, TEXT, TIME
 from quayside.session import in_parallel, run_together
 from quayside.sources.tables import ORDERS, RETURNS, STORES, read_lines, read_source
 from quayside.storage.lake import Lake
+from quayside.storage.scratch import materialized
 
 # The default extent of the date dimension.
 CALENDAR_START = date(2015, 1, 1)
@@ -137,11 +139,11 @@ def read_marts(lake: Lake) -> dict[str, DataFrame]:
 def build_star_schema(lake: Lake, source_dir: str, run_at: datetime) -> dict[str, DataFrame]:
     """Go from the source tables through silver to the marts. Returns the staging views and the marts."""
     silver = build_silver(lake, source_dir, run_at)
-    views = staging.publish_views({feed: table.rows for feed, table in silver.items()})
+    views = staging.stage_all({feed: table.rows for feed, table in silver.items()})
     return {**views, **publish_marts(lake, views, run_at)}
 
 
-# The jobs below rebuild one mart. They don't store silver on the way, so each reads only its own columns.
+# The jobs below rebuild one mart. They don't store silver on the way, so each reads only its own columns, once.
 
 
 def _valued_orders(spark: SparkSession, source_dir: str, run_at: datetime) -> DataFrame:
@@ -153,9 +155,10 @@ def dim_customers(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Store the customer dimension, with order count, lifetime value and first and last order."""
-    orders = _valued_orders(spark, source_dir, run_at)
-    dimension = customer_dimension(staging.stage_customers(orders), staging.stage_orders(orders))
-    return Lake(spark, target_dir).replace("marts/dim_customers", dimension)
+    columns = staging.CUSTOMER_COLUMNS | {"order_id": TEXT, "order_value_usd": NUMBER, "order_date": TIME}
+    with materialized(staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)) as orders:
+        dimension = customer_dimension(staging.stage_customers(orders), orders)
+        return Lake(spark, target_dir).replace("marts/dim_customers", dimension)
 
 
 @job
@@ -189,11 +192,11 @@ def fct_orders(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Store the order facts, with currency values, customer segment and lifetime value."""
-    valued = _valued_orders(spark, source_dir, run_at)
-    orders = staging.stage_orders(valued)
-    customers = customer_dimension(staging.stage_customers(valued), orders)
-    facts = order_facts(orders, customers, hot_keys(read_lines(spark, source_dir), "order_customer_id"))
-    return Lake(spark, target_dir).replace("marts/fct_orders", facts)
+    columns = staging.ORDER_COLUMNS | staging.CUSTOMER_COLUMNS
+    with materialized(staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)) as orders:
+        customers = customer_dimension(staging.stage_customers(orders), orders)
+        facts = order_facts(staging.stage_orders(orders), customers, hot_keys(orders, "customer_id"))
+        return Lake(spark, target_dir).replace("marts/fct_orders", facts)
 
 
 @job

@@ -181,9 +181,9 @@ def publish_view(name: str, table: DataFrame) -> DataFrame:
     return view
 
 
-def publish_views(tables: Mapping[Feed, DataFrame]) -> dict[str, DataFrame]:
-    """Publish all eight staging views and return them by name."""
-    return {name: publish_view(name, tables[feed]) for name, (feed, _) in VIEWS.items()}
+def stage_all(tables: Mapping[Feed, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of all eight staging views by name."""
+    return {name: stage(tables[feed]) for name, (feed, stage) in VIEWS.items()}
 
 
 def _over_silver(name: str, lake: Lake, source_dir: str, run_at: datetime) -> DataFrame:

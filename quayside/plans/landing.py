@@ -26,12 +26,16 @@ RATES_SOURCE = "exchange_rates"
 
 @dataclass(frozen=True)
 class Landing:
-    """What became of one source: it was ``landed``, ``skipped`` or ``failed``."""
+    """What became of one source: it was ``landed``, ``skipped`` or ``failed``.
+
+    ``unanswered`` marks the one failure that is no read or write error: the rate service had no document.
+    """
 
     source: str
     status: str
     row_count: int = 0
     error: str | None = None
+    unanswered: bool = False
 
 
 class LandingError(Exception):
@@ -43,7 +47,7 @@ class LandingError(Exception):
 
 
 def _land_feed(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
-    rows = origins.read(lake.spark, feed, day)
+    rows = origins.read(lake, feed, day)
     if rows is None:
         log.warning("The %s source is missing; its old landing files are kept", feed.name)
         return Landing(feed.name, "skipped")
@@ -54,7 +58,7 @@ def _land_feed(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
 def _land_rates(lake: Lake, origins: Origins, day: date) -> Landing:
     on_day = F.col("run_date") == day
     if not rates.land_documents(lake, origins.rate_documents(lake.spark, day).where(on_day)):
-        raise LookupError(f"the rate service gave no valid document on {day}")
+        return Landing(RATES_SOURCE, "failed", 0, f"the rate service gave no valid document on {day}", unanswered=True)
     landed = rates.rate_rows(rates.read_landed_documents(lake).where(on_day))
     return Landing(RATES_SOURCE, "landed", landed.count())
 
@@ -96,10 +100,18 @@ def land_sources(
     source_dir: str,
     target_dir: str | None = None,
     run_at: datetime = RUN_AT,
-    strict: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
-    """Land the four feeds and the day's exchange rates. If strict, failed sources raise at the end."""
+    """Land the four feeds and the day's exchange rates. Failed sources end the run with one error."""
     outcomes = land_all(Lake(spark, target_dir), Origins(source_dir), run_at.date(), verify=True)
     if strict:
         require_landed(outcomes)
     return small_table(spark, map(asdict, outcomes), "source string, status string, row_count bigint, error string")
+
+
+@job
+def landing_report(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Land all five sources, and report failed ones in the result instead of raising."""
+    return land_sources(spark, source_dir, target_dir, run_at, strict=False)

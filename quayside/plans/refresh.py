@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial, reduce
@@ -13,23 +14,26 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.jobs import job
 from quayside.models.bronze import load_bronze, read_bronze
+from quayside.models.catalog_views import register_staging_view
 from quayside.models.history import CUSTOMER_HISTORY, HISTORIES
 from quayside.models.marts import publish_marts, read_marts
 from quayside.models.silver import read_silver, store_silver
-from quayside.models.staging import publish_views
-from quayside.plans.landing import RATES_SOURCE, land_all, require_landed
+from quayside.models.staging import VIEWS, stage_all
+from quayside.operators.columns import sanitize_columns
+from quayside.plans.landing import land_all, require_landed
 from quayside.plans.warehouse_load import load_raw
 from quayside.quality.model_tests import check_models
 from quayside.quality.suites import enforce, rule_report, suite_results
-from quayside.session import run_together
+from quayside.session import in_parallel, run_together
 from quayside.sources.database import Database
-from quayside.sources.landing import read_landed
+from quayside.sources.landing import in_source_shape, read_landed, read_landing_files
 from quayside.sources.origins import Origins
 from quayside.sources.rates import rates_on, read_landed_documents
 from quayside.sources.tables import FEEDS, ORDERS, Feed
 from quayside.storage import files
 from quayside.storage.increments import run_number
 from quayside.storage.lake import Lake
+from quayside.storage.scratch import materialized
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -78,6 +82,8 @@ class Refresh:
         self.strict = strict
         self.warehouse = Warehouse(lake, catalog_database)
         self._journal = lake.path(f"runs/{run_number(run_at)}")
+        self._scratch = ExitStack()
+        self._parsed: dict[Feed, DataFrame] = {}
         self._views: dict[str, DataFrame] = {}
 
     def stages(self) -> dict[str, Steps]:
@@ -89,10 +95,10 @@ class Refresh:
         return {
             "land": {"sources": self._land},
             "validate": {"suites": self._validate},
-            "bronze": per_feed(partial(load_bronze, self.lake)),
+            "bronze": per_feed(lambda feed: load_bronze(self.lake, feed, self._landed(feed))),
             "silver": per_feed(self._refine),
             "raw": per_feed(partial(load_raw, self.warehouse)),
-            "staging": {"views": self.views},
+            "staging": {name: partial(register_staging_view, self.warehouse, name) for name in VIEWS},
             "history": {"histories": self._update_histories},
             "marts": {"marts": self._publish_marts},
             "test": {"models": self._check_models},
@@ -113,17 +119,18 @@ class Refresh:
         earlier = self.progress()
         progress = Progress(earlier.attempt + 1, earlier.finished if resume else {})
         self._record(progress)
-        self._views = {}
-        for stage, steps in stages.items():
-            if stage in progress.finished:
-                continue
-            due = [action for step, action in steps.items() if f"{stage}/{step}" in plan]
-            run_together(self.spark, *due)
-            if len(due) < len(steps):
-                break
-            progress.finished[stage] = progress.attempt
-            self._record(progress)
-            log.info("Finished stage %s", stage)
+        self._parsed, self._views = {}, {}
+        with self._scratch:
+            for stage, steps in stages.items():
+                if stage in progress.finished:
+                    continue
+                due = [action for step, action in steps.items() if f"{stage}/{step}" in plan]
+                run_together(self.spark, *due)
+                if len(due) < len(steps):
+                    break
+                progress.finished[stage] = progress.attempt
+                self._record(progress)
+                log.info("Finished stage %s", stage)
         return progress
 
     def progress(self) -> Progress:
@@ -133,10 +140,17 @@ class Refresh:
             return Progress()
         return Progress(**json.loads(files.read_marker(self.spark, f"{self._journal}/{entries[-1]}")))
 
-    def views(self) -> dict[str, DataFrame]:
-        """The staging views over the raw tables. They live in the session, so each attempt publishes them."""
+    def _landed(self, feed: Feed) -> DataFrame:
+        """A feed's landing files, parsed once into a scratch table that validation and bronze both read."""
+        if feed not in self._parsed:
+            records = sanitize_columns(read_landing_files(self.lake, feed))
+            self._parsed[feed] = self._scratch.enter_context(materialized(records))
+        return self._parsed[feed]
+
+    def _typed_views(self) -> dict[str, DataFrame]:
+        """The rows of the staging views, taken from silver so that no model has to parse the raw text again."""
         if not self._views:
-            self._views = publish_views({feed: self.warehouse.read(feed.raw_table) for feed in FEEDS})
+            self._views = stage_all({feed: read_silver(self.lake, feed) for feed in FEEDS})
         return self._views
 
     def _record(self, progress: Progress) -> None:
@@ -145,11 +159,11 @@ class Refresh:
 
     def _land(self) -> None:
         outcomes = land_all(self.lake, self.origins, self.run_at.date())
-        # A day without rates doesn't stop the run, since silver has fallback rates.
-        require_landed([outcome for outcome in outcomes if outcome.source != RATES_SOURCE])
+        # Silver has fallback rates for a day without a document. They must not hide a source that can't be read.
+        require_landed([outcome for outcome in outcomes if not outcome.unanswered])
 
     def _validate(self) -> None:
-        report = rule_report({feed: read_landed(self.lake, feed) for feed in FEEDS})
+        report = rule_report(in_parallel(self.spark, lambda feed: in_source_shape(feed, self._landed(feed)), FEEDS))
         results = suite_results(self.lake.replace(VALIDATION_REPORT, report))
         if self.strict:
             enforce(results)
@@ -159,15 +173,17 @@ class Refresh:
         store_silver(self.lake, feed, read_bronze(self.lake, feed), self.run_at, rates)
 
     def _update_histories(self) -> None:
-        orders = self.warehouse.read(ORDERS.raw_table)
+        orders = read_silver(self.lake, ORDERS)
         run_together(self.spark, *(partial(each.update, self.lake, orders, self.run_at) for each in HISTORIES))
+        for history in HISTORIES:
+            history.register(self.warehouse)
 
     def _publish_marts(self) -> None:
-        for name in publish_marts(self.lake, self.views(), self.run_at):
+        for name in publish_marts(self.lake, self._typed_views(), self.run_at):
             self.warehouse.register(name, f"marts/{name}")
 
     def _check_models(self) -> None:
-        self.lake.replace(MODEL_TEST_REPORT, check_models({**self.views(), **read_marts(self.lake)}))
+        self.lake.replace(MODEL_TEST_REPORT, check_models({**self._typed_views(), **read_marts(self.lake)}))
 
 
 def published_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -199,7 +215,7 @@ def stage_report(run: Refresh) -> DataFrame:
         "bronze": (read_bronze(lake, ORDERS), stored),
         "silver": (read_silver(lake, ORDERS), stored),
         "raw": (run.warehouse.read(ORDERS.raw_table), stored),
-        "staging": (run.views()["stg_orders"], stored),
+        "staging": (run.warehouse.read("stg_orders"), stored),
         "history": (CUSTOMER_HISTORY.table(lake).read(), stored),
         "marts": (lake.read("marts/fct_orders"), stored),
         "test": (lake.read(MODEL_TEST_REPORT).where(F.col("model") == "fct_orders"), checked),

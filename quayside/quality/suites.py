@@ -90,8 +90,8 @@ def quality_rule_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def quality_gate(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
-    """Say which suites the sources pass and whether a run may load them. If strict, a closed gate raises."""
+def quality_gate(spark: SparkSession, source_dir: str, strict: bool = True) -> DataFrame:
+    """Run the four suites on the sources, and end with one error that names the failed ones."""
     results = suite_results(quality_rule_report(spark, source_dir))
     if strict:
         enforce(results)
@@ -99,3 +99,9 @@ def quality_gate(spark: SparkSession, source_dir: str, strict: bool = False) ->
     return small_table(
         spark, map(asdict, results), "suite string, rule_count bigint, failed_rules bigint, success boolean"
     ).withColumn("run_allowed", F.lit(run_allowed))
+
+
+@job
+def gate_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Say which suites the sources pass and whether a run may load them, also if the gate is closed."""
+    return quality_gate(spark, source_dir, strict=False)

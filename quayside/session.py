@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.maxFields": "20",
     # A refresh compiles several hundred expressions, and successive runs and deliveries reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression takes several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -41,6 +41,11 @@ def test_a_result_can_be_saved(spark, run, hostile, tmp_path):
 
 
 def test_a_closed_gate_ends_with_an_error_status(run, hostile, capsys):
-    assert run("quality_gate", "--source-dir", hostile) == 0
-    assert run("quality_gate", "--source-dir", hostile, "--strict") == 1
+    assert run("quality_gate", "--source-dir", hostile, "--no-strict") == 0
+    assert run("quality_gate", "--source-dir", hostile) == 1
     assert "complaints, orders, returns, store_regions" in capsys.readouterr().err
+
+
+def test_a_failed_source_ends_with_an_error_status(run, empty, capsys):
+    assert run("land_sources", "--source-dir", empty) == 1
+    assert "exchange_rates" in capsys.readouterr().err

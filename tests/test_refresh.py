@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from quayside.analytics import complaints, returns, sales, shipping
 from quayside.defaults import RUN_AT
-from quayside.models import marts
-from quayside.plans.adhoc import query
+from quayside.models import marts, staging
+from quayside.plans import refresh as daily_run
+from quayside.plans.catalog import LAYERS, catalog_publish, query
 from quayside.plans.dashboards import dashboard_extracts, refresh_dashboards
+from quayside.plans.landing import LandingError
 from quayside.plans.refresh import MODEL_TEST_REPORT, VALIDATION_REPORT, Refresh, refresh
+from quayside.plans.warehouse_load import row_count_audit
 from quayside.quality.model_tests import model_tests
 from quayside.quality.suites import GateClosedError
+from quayside.sources.landing import read_landing_files
 from quayside.sources.origins import Origins
 from quayside.specification import specification_of
 from quayside.storage.increments import MissingTableError
+from quayside.storage.warehouse import Warehouse
 from tests.comparison import assert_matches, assert_rows
 from tests.faults import file_states
 from tests.made_up import line, write_sources
@@ -46,7 +51,7 @@ def test_the_next_day_replaces_the_marts_and_extends_the_history(spark, lake, tm
 
     run(tuesday, run_at=RUN_AT + timedelta(1))
     assert_rows(spark.sql("SELECT city FROM shop.dim_customers"), [("Brill",)])
-    assert_rows(spark.sql("SELECT order_value_gbp FROM stg_orders"), [(7.9,)])
+    assert_rows(spark.sql("SELECT order_value_gbp FROM shop.stg_orders"), [(7.9,)])
     versions = "SELECT city, valid_to FROM customer_history JOIN fct_orders USING (customer_id)"
     assert_rows(query(spark, lake.root, versions), [("Aston", RUN_AT + timedelta(1)), ("Brill", None)])
 
@@ -71,6 +76,59 @@ def test_a_resumed_run_redoes_nothing_finished_and_ends_with_the_right_tables(sp
     for name in set(marts.MARTS) - {"dim_dates"}:
         assert_matches(lake.read(f"marts/{name}"), specification_of(getattr(marts, name)), hostile)
     assert_matches(lake.read(MODEL_TEST_REPORT), specification_of(model_tests), hostile)
+    reader = spark.newSession()
+    for name in staging.VIEWS:
+        assert_matches(reader.table(Warehouse(lake).name_of(name)), specification_of(getattr(staging, name)), hostile)
+
+
+def test_an_unreadable_rate_source_stops_the_run_before_bronze(spark, lake, tmp_path):
+    source_dir = write_sources(tmp_path / "source", order_lines=[clean_order("Aston")])
+    # A deliberately damaged file.
+    (tmp_path / "source/rate_documents.parquet/part.parquet").write_text("not parquet")
+    with pytest.raises(LandingError, match="exchange_rates"):
+        refresh(spark, source_dir, lake.root, RUN_AT, strict=False)
+    assert not file_states(folder(lake, "bronze"))
+
+
+def test_the_landing_files_are_parsed_once(lake, empty, monkeypatch):
+    parsed = []
+
+    def noted_read(lake, feed):
+        parsed.append(feed.name)
+        return read_landing_files(lake, feed)
+
+    monkeypatch.setattr(daily_run, "read_landing_files", noted_read)
+    Refresh(lake, Origins(empty), RUN_AT).run(stop_after="bronze/store_regions")
+    assert sorted(parsed) == ["complaints", "orders", "returns", "store_regions"]
+
+
+def test_two_warehouses_keep_their_own_objects_current(spark, tmp_path):
+    def order(number, filed, city, price):
+        product = {"product_card_id": "p", "product_price": price}
+        return line(number, filed, order_id=str(number), order_customer_id="c", customer_city=city, **product)
+
+    lines = [order(1, "2024-01-01", "Aston", 5.0), order(2, "2024-01-02", "Brill", 5.0)]
+    lines.append(order(3, "2025-01-16", "After the last run", 9.0))
+    archive = dict.fromkeys((name for names in LAYERS.values() for name in names), 0) | {"dim_dates": 3650}
+    archive |= dict.fromkeys(["stg_products", "dim_products", "product_history"], 1)
+    growing = ["raw_orders", "stg_orders", "stg_shipping", "stg_customers", "customer_history", "dim_customers"]
+    live = archive | dict.fromkeys([*growing, "fct_shipping_performance"], 2) | {"fct_orders": 4}
+    archive |= dict.fromkeys([*growing, "fct_shipping_performance", "fct_orders"], 1)
+
+    objects = catalog_publish(spark, write_sources(tmp_path, order_lines=lines))
+    expected = [("archive", *count) for count in archive.items()] + [("live", *count) for count in live.items()]
+    assert len(expected) == 42
+    assert_rows(objects.select("warehouse", "object_name", "row_count"), expected)
+    closed = objects.dropna().select("warehouse", "layer", "closed_versions")
+    assert_rows(closed, [("archive", "snapshots", 0)] * 2 + [("live", "snapshots", 0), ("live", "snapshots", 1)])
+
+
+def test_row_counts_are_kept_once_per_run_time(spark, lake, tmp_path):
+    source_dir, later = write_sources(tmp_path, order_lines=[line(1), line(2)]), RUN_AT + timedelta(1)
+    for run_at in (RUN_AT, later, later):
+        row_count_audit(spark, source_dir, lake.root, run_at)
+    orders = lake.read("metrics/row_counts").where("table_name = 'orders'")
+    assert_rows(orders.select("run_at", "rows_read", "rows_loaded"), [(RUN_AT, 2, 1), (later, 2, 1)])
 
 
 def test_a_first_run_without_its_sources_publishes_nothing(spark, lake, tmp_path):

@@ -5,11 +5,17 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quayside.analytics.complaints import attribute_to_orders
+from quayside.analytics.customers import with_customer_versions
 from quayside.analytics.inputs import all_orders
 from quayside.defaults import RUNS
 from quayside.jobs import all_jobs
+from quayside.ml import recommendations
+from quayside.models import marts
+from quayside.operators import joins
 from quayside.operators.joins import lookup_join, salted_join
 from quayside.operators.running import running_total
 from quayside.sources.tables import deliveries, read_lines
@@ -29,7 +35,7 @@ def plan_of(rows):
 
 def largest_task_share(rows):
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), *map(F.max, rows.columns)).collect()
-    return max(size[1] for size in sizes) / ROWS
+    return max(size[1] for size in sizes) / sum(size[1] for size in sizes)
 
 
 @pytest.fixture
@@ -64,6 +70,46 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(skewed, settings):
     assert largest_task_share(salted_join(skewed, skewed.groupBy("key").count(), "key", [0], ["id"])) < 0.2
 
 
+def test_no_task_of_a_customer_or_shelf_join_holds_a_hot_key(skewed, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    shares = []
+
+    def measured_join(rows, lookup, on, *options, **named):
+        joined = lookup_join(rows, lookup, on, *options, **named)
+        if {"customer_id", "page"} & set(on):
+            shares.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(joins, "lookup_join", measured_join)
+    monkeypatch.setattr(recommendations, "lookup_join", measured_join)
+    times = ("order_date", "order_day", "complaint_day", "valid_from")
+    others = ("order_id", "complaint_id", "line_no", "shipping_delay_days", "customer_segment", "city", "country")
+    rows = skewed.where("id < 9000").select(
+        F.col("key").cast("string").alias("customer_id"),
+        *(F.lit(RUNS[0].date()).alias(name) for name in times),
+        *(F.col("id").alias(name) for name in others),
+    )
+    history = rows.dropDuplicates(["customer_id"]).withColumn("valid_to", F.lit(RUNS[1].date()))
+    with_customer_versions(rows, history, ["0"])
+    attribute_to_orders(rows.select("complaint_id", "customer_id", "complaint_day"), rows)
+    recommendations.recommend(rows.selectExpr("customer_id", "order_id % 50 AS product_id", "'a' AS category_name"))
+    assert len(shares) == 4 and max(shares) < 0.2
+
+
+@pytest.mark.parametrize("mart", [marts.dim_customers, marts.fct_orders])
+def test_a_customer_mart_scans_and_deduplicates_the_lines_once(spark, hostile, monkeypatch, mart):
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        written.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    mart(spark, hostile)
+    plans = "".join(written)
+    assert plans.count("order_lines.parquet") == plans.count("row_number(), 1, Partial") == 1
+
+
 def test_a_running_total_spreads_a_hot_key(skewed):
     assert largest_task_share(running_total(skewed, ["key"], ["id"], F.lit(1), "total")) < 0.2
 
