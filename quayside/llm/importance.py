@@ -7,7 +7,7 @@ keeping the top k draws k documents without replacement, in proportion to their
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,11 +112,11 @@ def gumbel_noise(seed: int) -> Column:
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The exact ``k``-th largest value, by a range sort; infinity if ``k`` is 0."""
+    """The exact ``k``-th largest value, by a range sort. It is above all values for 0, and below all past the end."""
     if not k:
         return math.inf
-    ranked = number_rows(rows.select(column).dropna(), [], [F.desc(column)], "rank")
-    return ranked.where(F.col("rank") == k).collect()[0][column]
+    ranked = number_rows(rows.select(column), [], [F.desc(column)], "rank")
+    return max((row[column] for row in ranked.where(F.col("rank") == k).collect()), default=-math.inf)
 
 
 @dataclass(frozen=True)
@@ -131,8 +131,8 @@ class Sample:
     contains: Column
 
 
-def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0) -> Sample:
-    """Draw ``share`` of the documents that have a token, rounded up, by Gumbel top-k.
+def resample(docs: DataFrame, log_ratios: np.ndarray, k: int | Callable[[DataFrame], int], seed: int = 0) -> Sample:
+    """Draw ``k`` documents by Gumbel top-k. ``k`` may be a function of the table of ``doc_id`` and ``log_weight``.
 
     Null, empty and blank texts are never drawn. Repeated rows get one key and share its verdict, so they may
     take the sample beyond k.
@@ -140,7 +140,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     weight, noise = log_weight(F.col("text"), log_ratios), gumbel_noise(seed)
     weighted = docs.select("doc_id", weight.alias("log_weight"), noise.alias("noise"))
     keys = store(weighted.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("gumbel_key")))
-    lowest = kth_largest(keys, "gumbel_key", math.ceil(share * keys.dropna(subset="gumbel_key").count()))
+    eligible = keys.dropna(subset="log_weight")
+    lowest = kth_largest(eligible, "gumbel_key", k(eligible) if callable(k) else k)
 
     def drawn(key: Column) -> Column:
         return F.coalesce(key >= lowest, F.lit(False))
@@ -156,16 +157,30 @@ def _label_sample(labels: DataFrame, limit: int) -> DataFrame:
     return store(likely.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).orderBy(draw).limit(limit))
 
 
+def _estimate_good(weights: DataFrame, verdicts: DataFrame) -> int:
+    """How many documents are good: those above the weight that as many labelled ones exceed as are labelled good.
+
+    Unlike the good share of the labels, this does not vary with which documents happen to have been labelled.
+    """
+    labelled = weights.join(verdicts, "doc_id").groupBy("doc_id", "good").agg(F.max("log_weight").alias("weight"))
+    known = labelled.toArrow().sort_by("weight")
+    poor = known["good"].to_pylist().count(False)
+    if not poor:
+        return weights.count()
+    below, above = [*known["weight"].to_pylist(), math.inf][poor - 1 : poor + 1]
+    return weights.where(F.col("log_weight") >= (below + above) / 2).count()
+
+
 def select_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, seed: int = 0) -> Sample:
-    """Resample the documents towards those labelled good, keeping as large a share as the labels call good.
+    """Resample the documents towards those labelled good, drawing as many as the labels suggest are good.
 
-    The target model and the share come from at most ``max_labels`` labelled documents, which bounds the broadcast
-    of their ids. The raw model, the weights and the draw cover every document. If none of the documents has a
-    label, all that have a token are kept.
+    The target model and that estimate rest on at most ``max_labels`` labelled documents, which bounds what is
+    broadcast and collected. The raw model, the weights and the draw cover every document. If none of the documents
+    is labelled poor, all that have a token are kept.
     """
-    labelled = docs.select("doc_id", "text").join(F.broadcast(_label_sample(labels, max_labels)), "doc_id", "left")
-    [share] = labelled.agg(F.coalesce(F.avg(F.col("good").cast("int")), F.lit(1.0))).first()
-    return resample(docs, fit_log_ratios(labelled, F.col("good")), share, seed)
+    verdicts = F.broadcast(_label_sample(labels, max_labels))
+    log_ratios = fit_log_ratios(docs.select("doc_id", "text").join(verdicts, "doc_id", "left"), F.col("good"))
+    return resample(docs, log_ratios, lambda weights: _estimate_good(weights, verdicts), seed)
 
 
 def quality_resampling(spark: SparkSession, source_dir: str) -> DataFrame:

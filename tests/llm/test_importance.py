@@ -9,10 +9,18 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import text_blocks
 from quayside.llm.documents import read_documents, read_labels
-from quayside.llm.importance import gumbel_noise, hashed_ngrams, kth_largest, quality_resampling, select_quality
+from quayside.llm.importance import (
+    BUCKETS,
+    gumbel_noise,
+    hashed_ngrams,
+    kth_largest,
+    quality_resampling,
+    resample,
+    select_quality,
+)
 from tests.comparison import assert_rows
 from tests.llm.brute_force import words
-from tests.llm.made_up import ODD_TEXTS, frame, numbered
+from tests.llm.made_up import ODD_TEXTS, Author, frame, numbered
 
 
 def ngrams_of(texts):
@@ -64,11 +72,14 @@ def test_the_condition_and_the_report_agree_under_any_partitioning(spark, hostil
     assert_rows(select_quality(docs.repartition(3), labels).report, sample.report)
 
 
-def test_k_is_the_labelled_share_and_everything_without_labels(spark):
-    docs = frame(spark, numbered([f"text {number}" for number in range(10)] + [None, " "]))
-    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (3, 0), (99, 1)], "doc_id long, quality int")
-    assert select_quality(docs, labels).report.where("kept").count() == 3
-    assert select_quality(docs, labels.limit(0)).report.where("kept").count() == 10
+def test_k_follows_the_corpus_and_not_the_mix_of_the_labels(spark):
+    author = Author(seed=1)
+    junk = [" ### ".join(author.words(80)) for _ in range(4)]
+    docs = frame(spark, numbered([*junk, *(author.prose(40) for _ in range(16)), None, " "]))
+    labels = spark.createDataFrame([(n, int(n > 3)) for n in range(1, 7)] + [(99, 0)], "doc_id long, quality int")
+    assert_rows(select_quality(docs, labels).report.where("kept").select("doc_id"), [(n,) for n in range(4, 20)])
+    assert select_quality(docs, labels.limit(0)).report.where("kept").count() == 20
+    assert [resample(docs, np.zeros(BUCKETS), k).report.where("kept").count() for k in (0, 3, 99)] == [0, 3, 20]
 
 
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):
