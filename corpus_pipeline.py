@@ -5,6 +5,8 @@ last return the columns that they were given. See ``quayside.llm.documents`` for
 repeated rows and extra columns, and each operator for the rest.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.documents import read_documents, read_labels, store
@@ -13,6 +15,7 @@ from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.mixing import mix_sources
 from quayside.llm.pieces import encode_documents, piece_digests
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.session import build_session
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(build_session("quayside corpus pipeline"), options.source_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
