@@ -9,7 +9,7 @@ from quayside.analytics.inputs import all_lines, all_orders
 from quayside.functions.dates import month_start
 from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.jobs import job
-from quayside.operators.partitioning import for_summaries
+from quayside.operators.partitioning import by_task_group
 from quayside.storage.lake import Lake
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -20,11 +20,12 @@ QUANTILE_ACCURACY = 2000
 
 def customer_sketches(lines: DataFrame) -> DataFrame:
     """Per market and month, the number of lines and a sketch of the customers on them."""
+    known = lines.dropna(subset=["customer_id", "market"])
     return (
-        for_summaries(lines)
-        .where(F.col("customer_id").isNotNull() & F.col("market").isNotNull())
-        .groupBy("market", month_start("order_day").alias("month_start"))
+        by_task_group(known, "market", month_start("order_day").alias("month_start"))
         .agg(F.count("*").alias("line_count"), distinct_sketch("customer_id").alias("customers"))
+        .groupBy("market", "month_start")
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("customers").alias("customers"))
         .dropna()
     )
 

@@ -1,10 +1,12 @@
-"""Exact percentiles of values that repeat a lot, such as a number of days."""
+"""Summaries of values that repeat a lot: their exact percentiles, and the most frequent ones."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.partitioning import by_task_group
+
 
 def reaches_percentile(keys: Sequence[str], value: str, frequency: str, percent: int) -> Column:
     """Over one row per key and value: do at least ``percent`` % of the key's observations not exceed it?
@@ -15,3 +17,16 @@ def reaches_percentile(keys: Sequence[str], value: str, frequency: str, percent:
     group = Window.partitionBy(*keys)
     observations = F.when(F.col(value).isNotNull(), F.col(frequency))
     return F.sum(observations).over(group.orderBy(value)) * 100 >= F.sum(observations).over(group) * percent
+
+
+def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> dict[str, list]:
+    """Per column at most ``k`` values, among which is every one that more than ``1.5 / k`` of the rows have."""
+    tracked = 8 * k
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+    merged = (F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {k}).item") for name in columns)
+    # A constant key, because Spark can't combine no sketches at all.
+    found = by_task_group(rows).agg(*sketches).groupBy(F.lit(True)).agg(*merged).collect()
+    return {
+        name: [value for row in found for value in row[place] if value is not None]
+        for place, name in enumerate(columns, 1)
+    }

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.partitioning import for_summaries
+from quayside.operators.histograms import frequent_values
 
 
 def lookup_join(
@@ -36,9 +36,8 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most 50 values of ``key``, among which are all that more than 2 % of the rows have."""
-    [candidates] = for_summaries(rows).freqItems([key], support=0.02).first()
-    return [value for value in candidates if value is not None]
+    """At most 50 values of ``key``, among which are all that more than 3 % of the rows have."""
+    return frequent_values(rows, [key], 50)[key]
 
 
 def with_salt(

@@ -1,8 +1,9 @@
 """Fitting the number of tasks to the work, for inputs in very few or very many pieces."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-MAX_SUMMARIES = 10_000
+TASKS_PER_MERGE = 1000
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
@@ -14,9 +15,10 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *unique_key)
 
 
-def for_summaries(rows: DataFrame) -> DataFrame:
-    """Let each task of a huge scan read several splits, without a shuffle, ahead of building sketches.
+def by_task_group(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group by ``keys`` within every thousand tasks, as the first of two levels of merging sketches.
 
-    Every task yields a sketch and one task merges them all, so their number must not grow with the table.
+    Every task yields a sketch per key, and a huge scan has too many tasks for one to merge them all.
     """
-    return rows.coalesce(MAX_SUMMARIES)
+    task_group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    return rows.withColumn("_task_group", task_group).groupBy(*keys, "_task_group")

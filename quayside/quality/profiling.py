@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.functions.text import is_blank
 from quayside.jobs import job
-from quayside.operators.partitioning import for_summaries
+from quayside.operators.histograms import frequent_values
+from quayside.operators.partitioning import by_task_group
 from quayside.sources.tables import read_lines
 
 
@@ -23,25 +24,28 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             (F.count("*") - F.count(name)).alias("null_count"),
             (F.count_if(is_blank(name)) if is_text else nothing).cast("long").alias("blank_count"),
             (F.max(F.length(name)) if is_text else nothing).cast("long").alias("max_length"),
-            distinct_estimate(distinct_sketch(name)).alias("distinct_estimate"),
+            distinct_sketch(name).alias("sketch"),
         )
 
     profiles = F.array(*(profile(name, kind == "string") for name, kind in rows.dtypes))
-    return for_summaries(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    parts = by_task_group(rows).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    of_no_rows = rows.limit(0).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return parts.union(of_no_rows).groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "blank_count")),
+        F.max("max_length").alias("max_length"),
+        distinct_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], min_percent: int = 1) -> DataFrame:
     """The values of text columns that at least ``min_percent`` % of all rows have.
 
-    A first pass keeps a few hundred counters per column and can't miss such a value. The second counts
+    A first pass keeps a few thousand counters per column and can't miss such a value. The second counts
     only its candidates, so the long tail of rare values is never shuffled.
     """
-    candidates = for_summaries(rows).freqItems(list(columns), support=min_percent / 200).first()
+    candidates = frequent_values(rows, columns, 200 // min_percent + 2)
     total = rows.count()
-    watched = [
-        F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)
-        for name, values in zip(columns, candidates, strict=True)
-    ]
+    watched = [F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in candidates.items()]
     return (
         rows.select(*watched)
         .unpivot([], list(columns), "column_name", "key_value")
