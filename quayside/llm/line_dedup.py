@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.llm.documents import KEY, document_key, read_documents, store, stored, unpack_edited, whole_row
 from quayside.llm.expressions import has_word, let
 from quayside.llm.rarity import count_levels, with_tokens
-from quayside.llm.set_similarity import PROFILE, SimilarityJoin
+from quayside.llm.set_similarity import PROFILE, SimilarityJoin, with_wide_bitmap
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import lookup_join
 
@@ -47,7 +47,8 @@ def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
         with stored(join.profiles(with_tokens(lines, "line", count_levels(texts, "text")))) as profiles:
             sets = lifetime.enter_context(stored(keep_first(profiles, PROFILE, ["position"])))
             copies = store(lookup_join(profiles.select("position"), sets.select("position"), ["position"], "left_anti"))
-        suspects = store(_with_lines(sets.join(store(join.screen(sets)), "set_id", "left_semi"), texts))
+        screened = sets.join(store(join.screen(sets)), "set_id", "left_semi")
+        suspects = store(with_wide_bitmap(_with_lines(screened, texts)))
 
     removed = copies.union(join.later_matches(suspects)).select("position.*")
     return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))

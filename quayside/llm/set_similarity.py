@@ -8,6 +8,7 @@ and the *positions* of that word leave room for enough further ones. A *bitmap*
 The join only asks whether a line has an earlier match, so it never lists the pairs of a group of near copies.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
-from quayside.llm.expressions import quotient, words
+from quayside.llm.expressions import let, quotient, words
 from quayside.llm.rarity import is_common
 from quayside.operators.joins import lookup_join
 
@@ -25,15 +26,30 @@ PROFILE = ("set_id", "size", "bitmap", "odd_bitmap")
 # Sets of this size would crowd 64 bits. They get a second bitmap, of their odd tokens alone.
 _LONG_SET = 80
 
+_LANES = 3
+_WIDE_BITMAP_WORDS = 8
 
-def _bitmap(weight: Column | None = None) -> Column:
-    """Flip one of 64 bits for each of the ``tokens``, or for each that has the bit ``weight``."""
+
+def _bitmap(tokens: Column | str, weight: Callable[[Column], Column] = lambda _: F.lit(1)) -> Column:
+    """Flip one of 64 bits for each token whose ``weight`` is 1 rather than 0."""
 
     def flip(bits: Column, token: Column) -> Column:
-        one = F.lit(1).cast("long") if weight is None else token.bitwiseAND(weight)
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(token)))
+        return bits.bitwiseXOR(F.call_function("shiftleft", weight(token).cast("long"), F.hash(token)))
+
+    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+
+
+def with_wide_bitmap(lines: DataFrame) -> DataFrame:
+    """Add a bitmap of 512 bits. It tells apart lines that share a long passage and just miss the threshold."""
+
+    def wide(hashes: Column) -> Column:
+        def part(number: int) -> Column:
+            return _bitmap(hashes, lambda hashed: hashed.bitwiseAND(_WIDE_BITMAP_WORDS - 1) == number)
+
+        return F.array(*map(part, range(_WIDE_BITMAP_WORDS)))
 
-    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
+    return lines.withColumn("wide", let(hashes, wide))
 
 
 def _prefix_length(size: Column, needed: Fraction) -> Column:
@@ -47,6 +63,12 @@ def _extra(size: Column) -> Column:
     return F.least(quotient(size, 64), F.lit(3)).cast("int")
 
 
+def _differing_bits() -> Column:
+    """How many tokens, at least, only one of the sets ``own`` and ``other`` has."""
+    every, odd = (F.coalesce(F.expr(f"own.{name} ^ other.{name}"), F.lit(0)) for name in ("bitmap", "odd_bitmap"))
+    return F.bit_count(every.bitwiseXOR(odd)) + F.bit_count(odd)
+
+
 @dataclass(frozen=True)
 class SimilarityJoin:
     """The steps of the join for one Jaccard ``threshold``. All comparisons are in whole numbers."""
@@ -56,7 +78,8 @@ class SimilarityJoin:
     def profiles(self, lines: DataFrame) -> DataFrame:
         """From a line's ``position``, ``size`` and ordered ``tokens``: the position, ``PROFILE`` and ``prefix``."""
         size = F.col("size")
-        profile = F.xxhash64("tokens"), size, _bitmap(), F.when(size >= _LONG_SET, _bitmap(F.lit(1)))
+        odd_bitmap = F.when(size >= _LONG_SET, _bitmap("tokens", lambda token: token.bitwiseAND(1)))
+        profile = F.xxhash64("tokens"), size, _bitmap("tokens"), odd_bitmap
         prefix = F.slice("tokens", 1, _prefix_length(size, self.threshold) + _extra(size))
         return lines.select("position", *profile, prefix).toDF("position", *PROFILE, "prefix")
 
@@ -67,14 +90,14 @@ class SimilarityJoin:
         of a common word gets a key of its own and passes unchecked, so that no key is hot.
         """
         own_key = F.bitwise_not(F.shiftrightunsigned("set_id", 1))
-        postings = self._postings(sets, F.lit(0)).drop("doc_rank", "rank")
+        postings = self._postings(sets, F.lit(0)).drop("doc_rank", "rank", "trail")
         postings = postings.withColumn("token", F.when(is_common(F.col("token")), own_key).otherwise(F.col("token")))
         partners = self._passes_filters() | (F.col("own.token") < 0)
         condition = (F.col("own.token") == F.col("other.token")) & partners
         return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select("set_id").distinct()
 
     def later_matches(self, sets: DataFrame) -> DataFrame:
-        """The ``position`` of each set, given with its ``line``, that is similar to one at an earlier position."""
+        """The ``position`` of each set, given with its ``line`` and wide bitmap, that is similar to an earlier one."""
         led = self._verified(self._pairs_with_leaders(sets), sets)
         others = self._verified(self._all_pairs(sets.join(led, "set_id", "left_anti"), sets), sets)
         return led.union(others).select("position")
@@ -83,17 +106,20 @@ class SimilarityJoin:
         """The shorter set of a pair must share more of its tokens, so for it the head of the prefix is enough."""
         return _prefix_length(F.col("size"), 2 * self.threshold / (1 + self.threshold)) + _extra(F.col("size"))
 
-    def _postings(self, sets: DataFrame, extra: Column) -> DataFrame:
+    def _postings(self, sets: DataFrame, extra: Column, *carried: str) -> DataFrame:
         """One row per token of a prefix that is ``extra`` tokens longer than it has to be.
 
         ``reach`` is the largest partner for which the tokens from here on, and ``extra`` before, could be enough.
+        ``trail`` is a hash of the ``extra + 1`` tokens before, if there are as many.
         """
         shared, united = self.threshold.as_integer_ratio()
-        size = F.col("size")
+        size, rank = F.col("size"), F.col("rank")
         prefix = F.slice("prefix", 1, _prefix_length(size, self.threshold) + extra)
-        postings = sets.select("position.doc_rank", *PROFILE, F.posexplode(prefix).alias("rank", "token"))
-        room = F.least(size, size - F.col("rank") + extra).cast("long")
-        return postings.withColumn("reach", quotient(room * (shared + united), shared) - size)
+        room = F.least(size, size - rank + extra).cast("long")
+        reach = (quotient(room * (shared + united), shared) - size).alias("reach")
+        trail = F.when(rank > extra, F.xxhash64(F.slice("prefix", rank - extra, extra + 1))).alias("trail")
+        postings = sets.select("*", F.posexplode(prefix).alias("rank", "token"))
+        return postings.select("position.doc_rank", *PROFILE, "rank", "token", reach, trail, *carried)
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Do two sets whose sizes add up to ``sizes`` reach the threshold with this overlap?"""
@@ -103,33 +129,39 @@ class SimilarityJoin:
     def _passes_filters(self) -> Column:
         """The filters on postings ``own`` and ``other`` of one token. Their reach covers length and position."""
         sizes = F.col("own.size") + F.col("other.size")
-        every, odd = (F.coalesce(F.expr(f"own.{name} ^ other.{name}"), F.lit(0)) for name in ("bitmap", "odd_bitmap"))
-        differing = F.bit_count(every.bitwiseXOR(odd)) + F.bit_count(odd)
         in_reach = F.expr("other.size <= own.reach AND own.size <= other.reach AND own.set_id != other.set_id")
-        return in_reach & self._suffices(F.shiftright(sizes - differing, 1), sizes)
+        return in_reach & self._suffices(F.shiftright(sizes - _differing_bits(), 1), sizes)
 
     def _pairs_with_leaders(self, sets: DataFrame) -> DataFrame:
-        """At most one candidate per set, from the earliest postings of its tokens. This settles most near copies."""
-        postings = self._postings(sets, F.lit(0)).drop("rank")
+        """At most one candidate per set: the most promising of a few early ones. This settles most near copies.
+
+        A token's postings are dealt into lanes, each led by its earliest, so a set's tokens offer different leaders.
+        """
+        lane = F.pmod(F.xxhash64("set_id", "token"), F.lit(_LANES))
+        postings = self._postings(sets, F.lit(0)).drop("rank", "trail").withColumn("token", F.xxhash64("token", lane))
         fields = (F.min_by(name, "doc_rank").alias(name) for name in postings.drop("token").columns)
         leaders = store(postings.groupBy("token").agg(*fields, F.count("*").alias("postings")).where("postings > 1"))
         met = self._meet(postings, leaders).groupBy("own.set_id")
-        return met.agg(F.min_by("other.set_id", "other.doc_rank").alias("earlier_id"))
+        return met.agg(F.min_by("other.set_id", _differing_bits()).alias("earlier_id"))
 
     def _all_pairs(self, probes: DataFrame, sets: DataFrame) -> DataFrame:
         """Every candidate of the ``probes`` among all earlier sets.
 
-        A token is inverted where the probe is the shorter set of the pair, so tails of prefixes never meet.
+        A token is inverted where the probe is the shorter set of the pair, so tails of prefixes never meet. A pair
+        with equal trails has been counted often enough already.
         """
 
         def keyed(side: DataFrame, as_longer: Column) -> DataFrame:
             keys = F.when(F.col("rank") < self._head_length(), F.array(as_longer, F.bitwise_not(as_longer)))
-            postings = self._postings(side, _extra(F.col("size")))
+            postings = self._postings(side, _extra(F.col("size")), "wide")
             return postings.withColumn("token", F.explode(keys.otherwise(F.array(as_longer))))
 
         extra = _extra(F.least("own.size", "other.size"))
         met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")))
-        met = met.where((F.col("own.size") < F.col("other.size")) == (F.col("own.token") < 0))
+        met = met.where("(own.size < other.size) = (own.token < 0) AND (own.trail = other.trail) IS NOT TRUE")
+        sizes = F.col("own.size") + F.col("other.size")
+        differing = sum(F.expr(f"bit_count(own.wide[{at}] ^ other.wide[{at}])") for at in range(_WIDE_BITMAP_WORDS))
+        met = met.where(self._suffices(F.shiftright(sizes - differing, 1), sizes))
         shared = met.groupBy("own.set_id", F.col("other.set_id").alias("earlier_id"))
         return shared.agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
 
