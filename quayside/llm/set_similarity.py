@@ -26,7 +26,7 @@ PROFILE = ("set_id", "size", "bitmap", "odd_bitmap")
 # Sets of this size would crowd 64 bits. They get a second bitmap, of their odd tokens alone.
 _LONG_SET = 80
 
-_LANES = 3
+_LANES = 16
 _WIDE_BITMAP_WORDS = 8
 
 
@@ -135,20 +135,19 @@ class SimilarityJoin:
     def _pairs_with_leaders(self, sets: DataFrame) -> DataFrame:
         """At most one candidate per set: the most promising of a few early ones. This settles most near copies.
 
-        A token's postings are dealt into lanes, each led by its earliest, so a set's tokens offer different leaders.
+        A token's postings are dealt into lanes, and the earliest of each lane with several is offered to all.
         """
-        lane = F.pmod(F.xxhash64("set_id", "token"), F.lit(_LANES))
-        postings = self._postings(sets, F.lit(0)).drop("rank", "trail").withColumn("token", F.xxhash64("token", lane))
+        postings = self._postings(sets, F.lit(0)).drop("rank")
         fields = (F.min_by(name, "doc_rank").alias(name) for name in postings.drop("token").columns)
-        leaders = store(postings.groupBy("token").agg(*fields, F.count("*").alias("postings")).where("postings > 1"))
+        lanes = postings.groupBy("token", F.pmod("set_id", F.lit(_LANES)).alias("lane"))
+        leaders = store(lanes.agg(*fields, F.count("*").alias("postings")).where("postings > 1"))
         met = self._meet(postings, leaders).groupBy("own.set_id")
         return met.agg(F.min_by("other.set_id", _differing_bits()).alias("earlier_id"))
 
     def _all_pairs(self, probes: DataFrame, sets: DataFrame) -> DataFrame:
         """Every candidate of the ``probes`` among all earlier sets.
 
-        A token is inverted where the probe is the shorter set of the pair, so tails of prefixes never meet. A pair
-        with equal trails has been counted often enough already.
+        A token is inverted where the probe is the shorter set of the pair, so tails of prefixes never meet.
         """
 
         def keyed(side: DataFrame, as_longer: Column) -> DataFrame:
@@ -158,7 +157,7 @@ class SimilarityJoin:
 
         extra = _extra(F.least("own.size", "other.size"))
         met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")))
-        met = met.where("(own.size < other.size) = (own.token < 0) AND (own.trail = other.trail) IS NOT TRUE")
+        met = met.where("(own.size < other.size) = (own.token < 0)")
         sizes = F.col("own.size") + F.col("other.size")
         differing = sum(F.expr(f"bit_count(own.wide[{at}] ^ other.wide[{at}])") for at in range(_WIDE_BITMAP_WORDS))
         met = met.where(self._suffices(F.shiftright(sizes - differing, 1), sizes))
@@ -166,8 +165,10 @@ class SimilarityJoin:
         return shared.agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
 
     def _meet(self, own: DataFrame, other: DataFrame) -> DataFrame:
+        """Join postings to earlier ones that pass the filters. A pair with equal trails has met often enough."""
         in_order = F.expr("own.token = other.token AND own.doc_rank >= other.doc_rank")
-        return own.alias("own").join(other.alias("other"), in_order & self._passes_filters())
+        is_news = F.expr("(own.trail = other.trail) IS NOT TRUE")
+        return own.alias("own").join(other.alias("other"), in_order & is_news & self._passes_filters())
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The id and position of the sets whose words do reach the threshold with an earlier candidate's."""
