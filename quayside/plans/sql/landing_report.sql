@@ -10,6 +10,6 @@ SELECT
     'exchange_rates',
     if(count(*) > 0, 'landed', 'failed'),
     (SELECT count(*) FROM fx_daily_landing WHERE run_date = DATE '2025-01-15'),
-    if(count(*) > 0, NULL, 'LookupError: the rate service gave no valid document on 2025-01-15')
+    if(count(*) > 0, NULL, 'the rate service gave no valid document on 2025-01-15')
 FROM day_documents
 WHERE run_date = DATE '2025-01-15'
