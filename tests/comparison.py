@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from quayside.schemas import SOURCE_SCHEMAS
 from quayside.specification import standalone
 
 SPARK_TYPE_OF = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -16,9 +15,9 @@ SPARK_TYPE_OF = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 def run_sql(sql: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a standalone statement."""
     with duckdb.connect() as database:
-        for table in SOURCE_SCHEMAS:
-            path = Path(source_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         types = (SPARK_TYPE_OF.get(str(kind), str(kind).lower()) for kind in result.types)
         return list(zip(result.columns, types, strict=True)), result.fetchall()
