@@ -22,12 +22,16 @@ def replace_each(text: Column, characters: str, replacement: str = "") -> Column
     return text
 
 
+def with_plain_spaces(text: Column) -> Column:
+    """The text with a space for every character of white space but the line feed."""
+    unusual = WHITE_SPACE.replace(" ", "").replace("\n", "")
+    has_unusual = reduce(operator.or_, (F.contains(text.cast("binary"), F.lit(each.encode())) for each in unusual))
+    return F.when(has_unusual, replace_each(text, unusual, " ")).otherwise(text)
+
+
 def split_at_white_space(text: Column) -> Column:
     """The words of a text, in order, and an empty string wherever white space meets white space or an end."""
-    unusual = WHITE_SPACE.replace(" ", "").replace("\n", "")
-    has_unusual = reduce(operator.or_, (text.contains(character) for character in unusual))
-    spaced = F.when(has_unusual, replace_each(text, unusual, " ")).otherwise(text)
-    return F.split(replace_each(spaced, "\n", " "), " ")
+    return F.split(replace_each(with_plain_spaces(text), "\n", " "), " ")
 
 
 def words(text: Column) -> Column:

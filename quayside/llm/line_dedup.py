@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import KEY, document_key, read_documents, store, stored, unpack_edited, whole_row
-from quayside.llm.expressions import has_word, let
+from quayside.llm.expressions import let, with_plain_spaces
 from quayside.llm.rarity import count_levels, with_tokens
-from quayside.llm.set_similarity import PROFILE, SimilarityJoin, with_wide_bitmap
+from quayside.llm.set_similarity import PROFILE, SimilarityJoin
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import lookup_join
 
@@ -40,15 +40,16 @@ def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     join, texts = SimilarityJoin(Fraction(threshold).limit_denominator(10_000)), docs.select(*document_key(), "text")
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(has_word(F.col("line"))).select(F.struct(*KEY, "line_no").alias("position"), "line")
+    spaced = with_plain_spaces(F.col("text"))
+    lines = texts.select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    lines = lines.where(F.ltrim("line") != "").select(F.struct(*KEY, "line_no").alias("position"), "line")
 
     with ExitStack() as lifetime:
-        with stored(join.profiles(with_tokens(lines, "line", count_levels(texts, "text")))) as profiles:
+        with stored(join.profiles(with_tokens(lines, "line", count_levels(lines, "line")))) as profiles:
             sets = lifetime.enter_context(stored(keep_first(profiles, PROFILE, ["position"])))
             copies = store(lookup_join(profiles.select("position"), sets.select("position"), ["position"], "left_anti"))
         screened = sets.join(store(join.screen(sets)), "set_id", "left_semi")
-        suspects = store(with_wide_bitmap(_with_lines(screened, texts)))
+        suspects = store(_with_lines(screened, texts))
 
     removed = copies.union(join.later_matches(suspects)).select("position.*")
     return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))

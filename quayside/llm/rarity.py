@@ -1,17 +1,16 @@
 """One order of all words, rarest first, that needs no join to the vocabulary.
 
 Every use of every word is counted in one of a fixed number of hashed counters. The counters' logarithms, called
-levels, take a byte each and are one value that every task gets. Words that share a counter look commoner than
-they are, which can cost a similarity join time but never a match.
-"""
+levels, are one array of 8 MB that every task gets, whatever the size of the corpus. Words that share a counter
+look commoner than they are, which can cost a similarity join time but never a match.
 
-import zlib
+The functions here read lines whose only white space is the plain space.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
-from quayside.llm.expressions import quotient, split_at_white_space
 
 COUNTER_BITS = 20
 
@@ -20,45 +19,53 @@ COMMON_USES, COMMON_SHARE = 1000, 5e-5
 
 _LEVELS_PER_DOUBLING, _COMMON_LEVEL, _HASH_BITS = 4, 255, 55
 
-# The cheapest built-in that reads a byte as a number is crc32. A level is kept as the byte whose CRC starts with it.
-_BYTE_OF_LEVEL = bytes(sorted(range(256), key=lambda byte: zlib.crc32(bytes([byte]))))
+# Neighbouring counters are summed as the columns of one row, a block, so that a task shuffles far fewer rows.
+_BLOCK_BITS = 3
 
 
-def _counter(hashed: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(hashed), 32 - COUNTER_BITS)
+def _counter(word: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - COUNTER_BITS)
 
 
-def count_levels(texts: DataFrame, column: str) -> DataFrame:
-    """One row with one value: the levels of all words in a column."""
-    uses = texts.select(F.explode(split_at_white_space(F.col(column))).alias("word"))
-    counters = store(uses.groupBy(_counter(F.xxhash64("word")).alias("counter")).count())
-    common = max(COMMON_USES, COMMON_SHARE * (counters.agg(F.sum("count")).first()[0] or 0))
+def _count_blocks(lines: DataFrame, column: str) -> DataFrame:
+    """The ``uses`` of the counters of each ``block`` that has any."""
+    width, counter = 1 << _BLOCK_BITS, F.col("counter")
+    words = lines.select(F.explode(F.split(column, " ")).alias("word"))
+    counters = words.select(_counter(F.col("word")).alias("counter"))
+    uses = F.array(*(F.count(F.when(counter.bitwiseAND(width - 1) == place, 1)) for place in range(width)))
+    blocks = counters.groupBy(F.shiftright(counter, _BLOCK_BITS).alias("block"))
+    return store(blocks.agg(uses.alias("uses")))
 
-    level = F.when(F.col("count") > common, _COMMON_LEVEL).otherwise(F.log2("count") * _LEVELS_PER_DOUBLING)
-    byte = F.conv(F.hex(F.substring(F.lit(_BYTE_OF_LEVEL), level.cast("int") + 1, 1)), 16, 10).cast("long")
-    # Positions in a substring count from 1, and 0 reads as 1.
-    place = F.pmod(F.col("counter") - 1, F.lit(1 << COUNTER_BITS))
-    packed = counters.select(quotient(place, 8), F.call_function("shiftleft", byte, 56 - place % 8 * 8))
-    zeros = texts.sparkSession.range(0, (1 << COUNTER_BITS) // 8, numPartitions=1).withColumn("bytes", F.lit(0))
-    eights = zeros.union(packed).groupBy("id").agg(F.lpad(F.hex(F.bit_or("bytes")), 16, "0").alias("hex"))
-    in_order = F.sort_array(F.collect_list(F.struct("id", "hex")))["hex"]
-    return store(eights.agg(F.unhex(F.array_join(in_order, "")).alias("levels")))
 
+def count_levels(lines: DataFrame, column: str) -> DataFrame:
+    """One row with one value: the levels of all words in a column, each shifted to its place in a token."""
+    blocks = _count_blocks(lines, column)
+    all_uses = blocks.select(F.explode("uses").alias("uses")).agg(F.sum("uses")).first()[0] or 0
+    common = max(COMMON_USES, COMMON_SHARE * all_uses)
 
-def with_tokens(rows: DataFrame, column: str, levels: DataFrame) -> DataFrame:
-    """Add the ``size`` of a column's set of words, and its ``tokens``: each word's level above its hash, sorted."""
+    def level(uses: Column) -> Column:
+        steps = F.when(uses > common, _COMMON_LEVEL).otherwise(F.log2(uses + 1) * _LEVELS_PER_DOUBLING)
+        return F.shiftleft(steps.cast("long"), _HASH_BITS)
+
+    every = lines.sparkSession.range(1 << (COUNTER_BITS - _BLOCK_BITS)).toDF("block").join(blocks, "block", "left")
+    uses = F.coalesce("uses", F.array_repeat(F.lit(0).cast("long"), 1 << _BLOCK_BITS))
+    in_order = F.sort_array(F.collect_list(F.struct("block", F.transform(uses, level).alias("levels"))))
+    return store(every.agg(F.flatten(in_order["levels"]).alias("levels")))
 
-    def token(hashed: Column) -> Column:
-        level = F.shiftleft(F.crc32(F.substring("levels", _counter(hashed), 1)), _HASH_BITS - 24)
-        return level.bitwiseXOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
-
-    hashes = F.array_distinct(F.transform(split_at_white_space(F.col(column)), lambda word: F.xxhash64(word)))
-    hashed = rows.withColumn("hashes", F.explode(F.array(F.array_remove(hashes, F.xxhash64(F.lit(""))))))
-    # A lambda may not name a subquery, but Spark puts a column that is used once in its place. The generator
-    # above keeps the hashes out of that.
-    leveled = hashed.withColumn("levels", F.coalesce(levels.scalar(), F.lit(b"")))
-    tokens = F.sort_array(F.transform("hashes", token))
-    return leveled.select(*rows.columns, F.size("hashes").alias("size"), tokens.alias("tokens"))
+
+def _token(word: Column, levels: Column) -> Column:
+    # No level is null, but only an array that is declared free of nulls is sorted as plain numbers.
+    level = F.coalesce(levels[_counter(word)], F.lit(0))
+    return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+
+
+def with_tokens(lines: DataFrame, column: str, levels: DataFrame) -> DataFrame:
+    """Add the ``size`` of a column's set of words, and its ``tokens``: each word's level above its hash, sorted."""
+    # A lambda may not name a subquery, but Spark puts a column that is used once in its place.
+    leveled = lines.withColumn("levels", levels.scalar())
+    uses = F.transform(F.split(column, " "), lambda word: _token(word, F.col("levels")))
+    tokens = F.sort_array(F.array_except(uses, F.array(_token(F.lit(""), levels.scalar()))))
+    return leveled.select(*lines.columns, tokens.alias("tokens")).withColumn("size", F.size("tokens"))
 
 
 def is_common(token: Column) -> Column:

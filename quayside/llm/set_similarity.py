@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
-from quayside.llm.expressions import let, quotient, words
+from quayside.llm.expressions import bit, quotient, words
 from quayside.llm.rarity import is_common
 from quayside.operators.joins import lookup_join
 
@@ -39,17 +39,14 @@ def _bitmap(tokens: Column | str, weight: Callable[[Column], Column] = lambda _:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def with_wide_bitmap(lines: DataFrame) -> DataFrame:
-    """Add a bitmap of 512 bits. It tells apart lines that share a long passage and just miss the threshold."""
-
-    def wide(hashes: Column) -> Column:
-        def part(number: int) -> Column:
-            return _bitmap(hashes, lambda hashed: hashed.bitwiseAND(_WIDE_BITMAP_WORDS - 1) == number)
-
-        return F.array(*map(part, range(_WIDE_BITMAP_WORDS)))
-
+def _with_wide_bitmap(sets: DataFrame) -> DataFrame:
+    """Put a bitmap of 512 bits in place of each line. It tells apart lines that just miss the threshold."""
     hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    return lines.withColumn("wide", let(hashes, wide))
+    # The outer form keeps Spark from computing the hashes again in a filter on their number.
+    uses = sets.withColumn("hashes", hashes).select("set_id", F.explode_outer("hashes").alias("hashed"))
+    part, flipped = F.col("hashed").bitwiseAND(_WIDE_BITMAP_WORDS - 1), bit(F.hash("hashed"))
+    parts = (F.bit_xor(F.when(part == number, flipped).otherwise(0)) for number in range(_WIDE_BITMAP_WORDS))
+    return sets.drop("line").join(uses.groupBy("set_id").agg(F.array(*parts).alias("wide")), "set_id")
 
 
 def _prefix_length(size: Column, needed: Fraction) -> Column:
@@ -97,9 +94,10 @@ class SimilarityJoin:
         return postings.alias("own").join(postings.alias("other"), condition, "left_semi").select("set_id").distinct()
 
     def later_matches(self, sets: DataFrame) -> DataFrame:
-        """The ``position`` of each set, given with its ``line`` and wide bitmap, that is similar to an earlier one."""
+        """The ``position`` of each set, given with its ``line``, that is similar to an earlier one."""
         led = self._verified(self._pairs_with_leaders(sets), sets)
-        others = self._verified(self._all_pairs(sets.join(led, "set_id", "left_anti"), sets), sets)
+        mapped = store(_with_wide_bitmap(sets))
+        others = self._verified(self._all_pairs(mapped.join(led, "set_id", "left_anti"), mapped), sets)
         return led.union(others).select("position")
 
     def _head_length(self) -> Column:
@@ -156,19 +154,22 @@ class SimilarityJoin:
             return postings.withColumn("token", F.explode(keys.otherwise(F.array(as_longer))))
 
         extra = _extra(F.least("own.size", "other.size"))
-        met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")))
-        met = met.where("(own.size < other.size) = (own.token < 0)")
         sizes = F.col("own.size") + F.col("other.size")
         differing = sum(F.expr(f"bit_count(own.wide[{at}] ^ other.wide[{at}])") for at in range(_WIDE_BITMAP_WORDS))
-        met = met.where(self._suffices(F.shiftright(sizes - differing, 1), sizes))
+        in_role = F.expr("(own.size < other.size) = (own.token < 0)")
+        close = in_role & self._suffices(F.shiftright(sizes - differing, 1), sizes)
+        met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")), close)
         shared = met.groupBy("own.set_id", F.col("other.set_id").alias("earlier_id"))
         return shared.agg((F.count("*") > F.max(extra)).alias("enough")).where("enough").drop("enough")
 
-    def _meet(self, own: DataFrame, other: DataFrame) -> DataFrame:
-        """Join postings to earlier ones that pass the filters. A pair with equal trails has met often enough."""
+    def _meet(self, own: DataFrame, other: DataFrame, *costly: Column) -> DataFrame:
+        """Join postings to earlier ones that pass the filters, of which the ``costly`` ones are tried last.
+
+        A pair with equal trails has met often enough.
+        """
         in_order = F.expr("own.token = other.token AND own.doc_rank >= other.doc_rank")
         is_news = F.expr("(own.trail = other.trail) IS NOT TRUE")
-        return own.alias("own").join(other.alias("other"), in_order & is_news & self._passes_filters())
+        return own.alias("own").join(other.alias("other"), [in_order, is_news, self._passes_filters(), *costly])
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The id and position of the sets whose words do reach the threshold with an earlier candidate's."""
