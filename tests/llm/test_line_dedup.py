@@ -57,6 +57,18 @@ def test_the_threshold_is_inclusive_and_a_removed_line_still_counts(spark):
     )
 
 
+def test_all_white_space_parts_words_and_stays_in_the_lines_that_stay(spark):
+    docs = [
+        Doc(1, "a\tb  c\fd\r\n \t\r\n"),
+        Doc(2, " d c\vb a e \n \t\r\nx\ty"),
+        Doc(3, "y  x\r\n a b c "),
+    ]
+    assert_rows(
+        drop_repeated_lines(frame(spark, docs)).select("doc_id", "text"),
+        [(1, "a\tb  c\fd\r\n \t\r\n"), (2, " \t\r\nx\ty"), (3, " a b c ")],
+    )
+
+
 def test_an_impossible_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         drop_repeated_lines(frame(spark, []), 0)
