@@ -1,5 +1,6 @@
 """Bronze: the landing files as tables, with clean column names and every row."""
 
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,21 @@ from quayside.operators.partitioning import spread
 from quayside.session import in_parallel
 from quayside.sources.landing import land, read_landing_files
 from quayside.sources.tables import ORDERS, Feed, read_feeds
-from quayside.storage.lake import Lake
+from quayside.storage.lake import Draft, Lake
 
 
-def load_bronze(lake: Lake, feed: Feed, records: DataFrame) -> DataFrame:
-    """Replace a feed's bronze table with records that carry their files' headers, and return it as stored."""
+def draft_bronze(lake: Lake, records: DataFrame) -> AbstractContextManager[Draft]:
+    """Store records that carry their files' headers as bronze will hold them, leaving bronze as it is."""
+    return lake.draft(nans_to_null(sanitize_columns(records)))
+
+
+def load_bronze(lake: Lake, feed: Feed, records: DataFrame | Draft) -> DataFrame:
+    """Replace a feed's bronze table with records that carry their files' headers, and return it as stored.
+
+    Records that :func:`draft_bronze` has stored are not written again.
+    """
+    if isinstance(records, Draft):
+        return lake.publish(f"bronze/{feed.table}", records)
     return lake.replace(f"bronze/{feed.table}", nans_to_null(sanitize_columns(records)))
 
 

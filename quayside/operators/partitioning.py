@@ -1,9 +1,34 @@
 """Fitting the number of tasks to the work, for inputs in very few or very many pieces."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import setting
+
 TASKS_PER_MERGE = 1000
+WIDE_SPLIT_BYTES = 16 * 2**20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_LARGEST_COMPILED_METHOD = 8000
+
+
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Fit the jobs that run inside the block to whole order lines or messages.
+
+    In a sort such rows take about fifteen times their size in Parquet, so scans get small splits. A task then holds
+    one split or one row group, however large the table is. Steps are not fused into a method that is too large for
+    the JVM to compile.
+    """
+    own_split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    with (
+        setting(spark, _SPLIT_SETTING, str(min(own_split, WIDE_SPLIT_BYTES))),
+        setting(spark, "spark.sql.codegen.hugeMethodLimit", str(_LARGEST_COMPILED_METHOD)),
+    ):
+        yield
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
 from quayside.jobs import job
-from quayside.models.bronze import load_bronze, read_bronze
+from quayside.models.bronze import draft_bronze, load_bronze, read_bronze
 from quayside.models.catalog_views import register_staging_view
 from quayside.models.history import CUSTOMER_HISTORY, HISTORIES
 from quayside.models.marts import publish_marts, read_marts
 from quayside.models.silver import read_silver, store_silver
 from quayside.models.staging import VIEWS, stage_all
-from quayside.operators.columns import sanitize_columns
+from quayside.operators.partitioning import wide_rows
 from quayside.plans.landing import land_all, require_landed
 from quayside.plans.warehouse_load import load_raw
 from quayside.quality.model_tests import check_models
@@ -32,8 +32,7 @@ from quayside.sources.rates import rates_on, read_landed_documents
 from quayside.sources.tables import FEEDS, ORDERS, Feed
 from quayside.storage import files
 from quayside.storage.increments import run_number
-from quayside.storage.lake import Lake
-from quayside.storage.scratch import materialized
+from quayside.storage.lake import Draft, Lake
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,7 +82,7 @@ class Refresh:
         self.warehouse = Warehouse(lake, catalog_database)
         self._journal = lake.path(f"runs/{run_number(run_at)}")
         self._scratch = ExitStack()
-        self._parsed: dict[Feed, DataFrame] = {}
+        self._parsed: dict[Feed, Draft] = {}
         self._views: dict[str, DataFrame] = {}
 
     def stages(self) -> dict[str, Steps]:
@@ -120,7 +119,7 @@ class Refresh:
         progress = Progress(earlier.attempt + 1, earlier.finished if resume else {})
         self._record(progress)
         self._parsed, self._views = {}, {}
-        with self._scratch:
+        with wide_rows(self.spark), self._scratch:
             for stage, steps in stages.items():
                 if stage in progress.finished:
                     continue
@@ -140,11 +139,11 @@ class Refresh:
             return Progress()
         return Progress(**json.loads(files.read_marker(self.spark, f"{self._journal}/{entries[-1]}")))
 
-    def _landed(self, feed: Feed) -> DataFrame:
-        """A feed's landing files, parsed once into a scratch table that validation and bronze both read."""
+    def _landed(self, feed: Feed) -> Draft:
+        """A feed's landing files, parsed once into a draft that is validated and then becomes the bronze table."""
         if feed not in self._parsed:
-            records = sanitize_columns(read_landing_files(self.lake, feed))
-            self._parsed[feed] = self._scratch.enter_context(materialized(records))
+            records = read_landing_files(self.lake, feed)
+            self._parsed[feed] = self._scratch.enter_context(draft_bronze(self.lake, records))
         return self._parsed[feed]
 
     def _typed_views(self) -> dict[str, DataFrame]:
@@ -163,7 +162,8 @@ class Refresh:
         require_landed([outcome for outcome in outcomes if not outcome.unanswered])
 
     def _validate(self) -> None:
-        report = rule_report(in_parallel(self.spark, lambda feed: in_source_shape(feed, self._landed(feed)), FEEDS))
+        drafts = in_parallel(self.spark, self._landed, FEEDS)
+        report = rule_report({feed: in_source_shape(feed, draft.rows) for feed, draft in drafts.items()})
         results = suite_results(self.lake.replace(VALIDATION_REPORT, report))
         if self.strict:
             enforce(results)

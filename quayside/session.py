@@ -1,7 +1,9 @@
-"""Starting a Spark session, and running independent Spark jobs side by side in it."""
+"""Starting a Spark session, changing its settings for a while, and running jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each changed setting of a session, the number of blocks that rely on it and its value before the first.
+_HELD: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_HELD_LOCK = Lock()
+
 
 def build_session(
     name: str = "quayside", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +39,30 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block.
+
+    Blocks may overlap, also across threads: the first sets the value, and the last to end restores the earlier one.
+    """
+    with _HELD_LOCK:
+        blocks, earlier = _HELD.get((spark, name)) or (0, spark.conf.get(name, None))
+        if not blocks:
+            spark.conf.set(name, value)
+        _HELD[spark, name] = blocks + 1, earlier
+    try:
+        yield
+    finally:
+        with _HELD_LOCK:
+            blocks, earlier = _HELD.pop((spark, name))
+            if blocks > 1:
+                _HELD[spark, name] = blocks - 1, earlier
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit ``action`` for a handful of items at once, so small tables don't queue behind a large one.
 

@@ -119,3 +119,10 @@ class TemporaryFolder:
         """Give the folder a name that is not in use, under which it outlives the application."""
         _publish(self._system, self._location, _hadoop_path(self._spark, path))
         self._system.cancelDeleteOnExit(self._location)
+
+    def move_data_files(self, subfolder: str, target: str) -> None:
+        """Move the files that Spark wrote to a subfolder into ``target``, where they outlive the application."""
+        for name in list_names(self._spark, f"{self.path}/{subfolder}"):
+            if not name.startswith("_"):
+                written = _hadoop_path(self._spark, f"{self.path}/{subfolder}/{name}")
+                _publish(self._system, written, _hadoop_path(self._spark, f"{target}/{name}"))

@@ -1,6 +1,8 @@
 """The folder that holds everything the jobs write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,13 @@ def count_written(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
     return observation.get["rows"]
 
 
+class Draft(NamedTuple):
+    """Rows that are stored in a lake, but belong to no table yet."""
+
+    rows: DataFrame
+    folder: files.TemporaryFolder
+
+
 class Lake:
     """Tables addressed by name, such as ``silver/orders``, under one root.
 
@@ -58,6 +67,23 @@ class Lake:
         self.write(name, rows)
         return self.read(name)
 
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+        """Store ``rows`` for the length of a block, so that they can be checked before they are published."""
+        folder = files.TemporaryFolder(self.spark, self.path("drafts"))
+        try:
+            rows.write.save(f"{folder.path}/rows", self.table_format)
+            yield Draft(self.spark.read.load(f"{folder.path}/rows", self.table_format, rows.schema), folder)
+        finally:
+            folder.remove()
+
+    def publish(self, name: str, draft: Draft) -> DataFrame:
+        """Replace a table by a draft without writing the rows again, and return it as stored. The draft is used up."""
+        self.write(name, draft.rows.limit(0))
+        draft.folder.move_data_files("rows", self.path(name))
+        self.spark.catalog.refreshByPath(self.path(name))
+        return self.read(name)
+
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Replace only the partitions that ``rows`` has, and return the whole table as stored.
 
