@@ -41,22 +41,22 @@ class OrderIngest(OrderedConsumer):
 
     def process(self, messages: DataFrame, delivery: int) -> None:
         # Only the order id is decoded for every message; the other fields only for those that are kept.
-        with cached(decode(messages, ["order_id"])) as decoded:
-            batched = decoded.where("decodable").select("*", batch_no())
-            kept, seen = keep_first(batched, _ORDER_IN_BATCH, ["topic_offset"]), batched.select(*_ORDER_IN_BATCH)
-            if delivery:
-                carried = self._open_batches.read_increments(delivery - 1, delivery).select(*_ORDER_IN_BATCH)
-                kept = lookup_join(kept, carried, _ORDER_IN_BATCH, "left_anti", match_nulls=True)
-                seen = seen.union(carried)
-            rows = decode(with_extra_fields(kept.select(*ENVELOPE, "batch_no", "payload"))).withColumns(
-                {"sent_day": F.to_date("sent_at"), "stream_processed_at": time_literal(utc_now())}
-            )
-            run_together(
-                self.spark,
-                lambda: self.orders.append(delivery, rows.drop("decodable", "payload")),
-                lambda: self.dead_letters.append(delivery, dead_letters(decoded)),
-                lambda: self._open_batches.append(delivery, self._in_newest_batches(seen)),
-            )
+        # The dead letters take a pass of their own, because a cache would hold every payload uncompressed.
+        decoded = decode(messages, ["order_id"])
+        kept = keep_first(decoded.where("decodable").select("*", batch_no()), _ORDER_IN_BATCH, ["topic_offset"])
+        if delivery:
+            carried = self._open_batches.read_increments(delivery - 1, delivery).select(*_ORDER_IN_BATCH)
+            kept = lookup_join(kept, carried, _ORDER_IN_BATCH, "left_anti", match_nulls=True)
+        rows = decode(with_extra_fields(kept.select(*ENVELOPE, "batch_no", "payload"))).withColumns(
+            {"sent_day": F.to_date("sent_at"), "stream_processed_at": time_literal(utc_now())}
+        )
+        stored, _ = run_together(
+            self.spark,
+            lambda: self.orders.append(delivery, rows.drop("decodable", "payload")),
+            lambda: self.dead_letters.append(delivery, dead_letters(decoded)),
+        )
+        seen = stored.select(*_ORDER_IN_BATCH)
+        self._open_batches.append(delivery, self._in_newest_batches(seen.union(carried) if delivery else seen))
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayside.defaults import RUN_AT
 from quayside.operators.partitioning import wide_rows
@@ -10,7 +11,9 @@ from quayside.plans import refresh
 from quayside.sources.origins import Origins
 from quayside.sources.tables import ORDERS
 from quayside.storage.lake import Lake
-from tests.made_up import line, write_sources, write_table
+from quayside.streaming import maintenance
+from tests.made_up import line, message, write_sources, write_table
+from tests.test_scaling import plan_of
 
 FILES = 24
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -23,11 +26,29 @@ def many_files(spark, tmp_path):
     write_sources(folder)
     for number in range(FILES):
         write_table(folder, "order_lines", [line(number, order_id=str(number // 2), sales=1.0)], f"part-{number}")
+        write_table(folder, "order_messages", [message(number, order_id=str(number // 2))], f"part-{number}")
     spark.conf.set("spark.sql.files.minPartitionNum", "1")
     yield str(folder)
     spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+@pytest.fixture
+def at_each_write(monkeypatch):
+    """A function that has a measure taken of the rows of every write, and returns the growing list of results."""
+
+    def watch(measure):
+        results, start_writing = [], DataFrameWriter.__init__
+
+        def noted_write(writer, rows):
+            results.append(measure(rows))
+            start_writing(writer, rows)
+
+        monkeypatch.setattr(DataFrameWriter, "__init__", noted_write)
+        return results
+
+    return watch
+
+
 def file_names(rows):
     return {Path(path).name for path in rows.inputFiles()}
 
@@ -63,3 +84,9 @@ def test_a_session_keeps_its_own_smaller_splits(spark, settings):
     with wide_rows(spark):
         assert spark.conf.get(SPLIT_SIZE) == str(2**20)
     assert spark.conf.get(SPLIT_SIZE) == "1m"
+
+
+def test_the_order_consumer_caches_no_payloads(spark, many_files, at_each_write):
+    plans = at_each_write(plan_of)
+    assert maintenance.stream_table_compaction(spark, many_files).first().row_count == FILES // 2
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
