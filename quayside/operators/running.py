@@ -48,9 +48,23 @@ def running_total(
     return blocked.select(*rows.columns, total.alias(name))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``: the row's position within its key, from 1."""
-    return running_total(rows, keys, order_by, F.lit(1), name)
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str, block: Column | None = None
+) -> DataFrame:
+    """Add ``name``: the row's position within its key, from 1.
+
+    For wide rows, give a ``block``: a value that never falls along the order and that a bounded number of rows share.
+    Only the blocks' sizes are then stored, and the rows are shuffled once and stay beside their neighbours. They are
+    read twice, so they should come from a table.
+    """
+    if block is None:
+        return running_total(rows, keys, order_by, F.lit(1), name)
+    blocked = rows.withColumn("_run", F.struct(*keys, block.alias("_number")))
+    sizes = materialize(blocked.groupBy(*keys, "_run").agg(F.count("*").alias("_size")))
+    ends = running_total(sizes, keys, ["_run"], F.col("_size"), "_end")
+    starts = materialize(ends.select("_run", (F.col("_end") - F.col("_size")).alias("_start")))
+    position = F.col("_start") + F.row_number().over(Window.partitionBy("_run").orderBy(*order_by))
+    return blocked.join(starts, "_run").select(*rows.columns, position.alias(name))
 
 
 def preceding_max(

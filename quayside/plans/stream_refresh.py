@@ -12,13 +12,12 @@ from quayside.functions.dates import time_literal
 from quayside.jobs import job
 from quayside.operators.columns import audit_stamp, with_types
 from quayside.operators.literals import small_table
-from quayside.operators.partitioning import spread
+from quayside.operators.partitioning import wide_rows
 from quayside.operators.running import number_rows
 from quayside.schemas import NUMBER, TIME, WHOLE
 from quayside.sources.tables import read_lines
 from quayside.storage.increments import run_number
 from quayside.storage.lake import Lake
-from quayside.storage.scratch import materialize
 from quayside.storage.warehouse import Warehouse
 from quayside.streaming.ingest import OrderIngest
 from quayside.streaming.maintenance import RAW_STREAM_TABLE, load_new_deliveries
@@ -27,12 +26,16 @@ from quayside.streaming.publish import TOPIC_FOLDER, publish_lines, to_messages
 from quayside.streaming.topics import FolderTopic, Topic
 
 RUN_COUNTS = "metrics/stream_runs"
+_BLOCK_BITS = 12
 
 
 def _in_sequence(lines: DataFrame, run_at: datetime) -> DataFrame:
-    """The lines' messages with places that have no gaps, so that a batch is a hundred messages, as on a broker."""
-    places = materialize(number_rows(lines.select("line_no"), [], ["line_no"], "number"))
-    return to_messages(spread(lines, "line_no").join(places, "line_no"), run_at, place=F.col("number") - 1)
+    """The lines' messages with places that have no gaps, so that a batch is a hundred messages, as on a broker.
+
+    Neighbouring lines stay together. They compress well, and the consumer can drop repeats before its shuffle.
+    """
+    numbered = number_rows(lines, [], ["line_no"], "number", block=F.shiftright("line_no", _BLOCK_BITS))
+    return to_messages(numbered, run_at, place=F.col("number") - 1)
 
 
 @job
@@ -49,11 +52,11 @@ def refresh_stream(spark: SparkSession, source_dir: str, topic: Topic, target_di
     lines = read_lines(spark, source_dir).where(F.col("file_date") <= run_at.date())
     if runs.has_increments():
         lines = lines.where(F.col("file_date") > runs.read().agg(F.max(F.to_date("run_at"))).first()[0])
-    report = publish_lines(lake, topic, _in_sequence(lines, run_at), run_at)
-
-    consumer = OrderIngest(lake, topic)
-    kept = consumer.catch_up().where(F.col(INGESTED_AT) == time_literal(run_at)).count()
-    loaded = load_new_deliveries(consumer.orders, Warehouse(lake))
+    with wide_rows(spark):
+        report = publish_lines(lake, topic, _in_sequence(lines, run_at), run_at)
+        consumer = OrderIngest(lake, topic)
+        kept = consumer.catch_up().where(F.col(INGESTED_AT) == time_literal(run_at)).count()
+        loaded = load_new_deliveries(consumer.orders, Warehouse(lake))
 
     counts = {**asdict(report), "dropped": report.sent - kept, "loaded": loaded}
     record = small_table(spark, [counts], "sent bigint, failed bigint, dropped bigint, loaded bigint")

@@ -21,6 +21,9 @@ _LOG = SOURCE_SCHEMAS["order_messages"]
 BYTES_PER_CORE_AND_TRIGGER = 32 * 2**20
 MESSAGES_PER_CORE_AND_TRIGGER = 200_000
 
+# Every payload repeats its keys, which zstd packs well. A reader can't split a row group, so those stay small.
+_LOG_FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(8 * 2**20)}
+
 # Kafka's default for max.request.size, and room for the framing and headers around a payload.
 _KAFKA_REQUEST_BYTES, _KAFKA_FRAMING_BYTES = 2**20, 1024
 
@@ -90,7 +93,8 @@ class FolderTopic(Topic):
         position = {"topic_partition": F.lit(0).cast("long"), "topic_offset": F.col("place").cast("long") + shift}
         written, draft = Observation(), files.TemporaryFolder(spark, f"{self.path}/_drafts")
         end = F.coalesce(F.max("topic_offset") + 1, F.lit(next_offset)).alias("end")
-        messages.withColumns(position).drop("place").observe(written, end).write.parquet(draft.path, mode="append")
+        placed = messages.withColumns(position).drop("place").observe(written, end)
+        placed.write.options(**_LOG_FILE_OPTIONS).parquet(draft.path, mode="append")
         draft.keep_as(f"{self.path}/{written.get['end']}_{run}")
 
     def _sends(self, spark: SparkSession) -> list[tuple[int, str]]:

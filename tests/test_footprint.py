@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from quayside.defaults import RUN_AT
 from quayside.operators.partitioning import wide_rows
 from quayside.plans import refresh
+from quayside.plans.stream_refresh import stream_refresh
 from quayside.sources.origins import Origins
 from quayside.sources.tables import ORDERS
 from quayside.storage.lake import Lake
@@ -90,3 +92,10 @@ def test_the_order_consumer_caches_no_payloads(spark, many_files, at_each_write)
     plans = at_each_write(plan_of)
     assert maintenance.stream_table_compaction(spark, many_files).first().row_count == FILES // 2
     assert plans and not any("InMemoryRelation" in plan for plan in plans)
+
+
+def test_neighbouring_lines_are_published_side_by_side(spark, tmp_path, many_files, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stream_refresh(spark, many_files, str(tmp_path / "lake"), [RUN_AT])
+    logs = [pq.read_table(path)["line_no"].to_pylist() for path in (tmp_path / "lake/topics").rglob("*.parquet")]
+    assert [log for log in logs if log] == [list(range(FILES))]

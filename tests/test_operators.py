@@ -17,7 +17,7 @@ from quayside.operators.dedup import keep_first, keep_last
 from quayside.operators.itemsets import frequent_itemsets
 from quayside.operators.joins import hot_keys, interval_join, lookup_join, salted_join
 from quayside.operators.json_objects import with_json_object
-from quayside.operators.running import preceding_max, running_total
+from quayside.operators.running import number_rows, preceding_max, running_total
 from quayside.schemas import TEXT, struct_of
 from tests.comparison import assert_rows
 
@@ -170,3 +170,10 @@ def test_json_objects_are_recognized_as_a_strict_parser_would(spark, dice):
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     parsed = with_json_object(rows, "text", struct_of(a=TEXT, b=TEXT), "body", allow_nan=True)
     assert_rows(parsed.select("text", F.col("body").isNotNull()), [(text, is_object(text)) for text in texts])
+
+
+def test_numbering_by_blocks_leaves_no_gaps_however_sparse_the_order_is(spark, dice):
+    places = sorted({*range(-40, 40), *(dice.randrange(-(2**63), 2**63) for _ in range(50)), -(2**63), 2**63 - 1})
+    expected = [(key, place, number) for key in ("a", None) for number, place in enumerate(places, 1)]
+    rows = spark.createDataFrame([row[:2] for row in dice.sample(expected, len(expected))], "key string, place long")
+    assert_rows(number_rows(rows, ["key"], ["place"], "number", block=F.shiftright("place", 4)), expected)
