@@ -5,13 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
 from quayside.operators.partitioning import wide_rows
 from quayside.plans import refresh
 from quayside.plans.stream_refresh import stream_refresh
+from quayside.sources import landing
 from quayside.sources.origins import Origins
-from quayside.sources.tables import ORDERS
+from quayside.sources.tables import ORDERS, STORES
 from quayside.storage.lake import Lake
 from quayside.streaming import maintenance
 from tests.made_up import line, message, write_sources, write_table
@@ -99,3 +101,12 @@ def test_neighbouring_lines_are_published_side_by_side(spark, tmp_path, many_fil
     stream_refresh(spark, many_files, str(tmp_path / "lake"), [RUN_AT])
     logs = [pq.read_table(path)["line_no"].to_pylist() for path in (tmp_path / "lake/topics").rglob("*.parquet")]
     assert [log for log in logs if log] == [list(range(FILES))]
+
+
+def test_a_task_lands_its_first_file_before_it_has_read_its_last_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "RECORDS_PER_FILE", 10_000)
+    lake, read_at = Lake(spark, str(tmp_path)), F.expr("reflect('java.lang.System', 'currentTimeMillis')")
+    rows = spark.range(0, 200_000, numPartitions=1).withColumns(dict.fromkeys(STORES.schema.names, F.lit("x")))
+    landing.land(lake, STORES, rows.withColumn("sheet_row", read_at.cast("long")))
+    [last_read] = landing.read_landed(lake, STORES).agg(F.max("sheet_row")).first()
+    assert min(path.stat().st_mtime for path in tmp_path.rglob("*.csv")) < last_read / 1000
