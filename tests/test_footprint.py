@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.operators.partitioning import wide_rows
 from quayside.plans import refresh
+from quayside.plans.landing import landing_report
 from quayside.plans.stream_refresh import stream_refresh
 from quayside.sources import landing
 from quayside.sources.origins import Origins
@@ -110,3 +111,11 @@ def test_a_task_lands_its_first_file_before_it_has_read_its_last_row(spark, tmp_
     landing.land(lake, STORES, rows.withColumn("sheet_row", read_at.cast("long")))
     [last_read] = landing.read_landed(lake, STORES).agg(F.max("sheet_row")).first()
     assert min(path.stat().st_mtime for path in tmp_path.rglob("*.csv")) < last_read / 1000
+
+
+def test_feeds_that_land_side_by_side_all_skip_the_sort(spark, many_files, at_each_write):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    allowed = at_each_write(lambda rows: spark.conf.get(writers) if "extract" in rows.columns else None)
+    assert landing_report(spark, many_files).where("source = 'orders'").first().row_count == FILES
+    assert list(filter(None, allowed)) == ["2"] * 4
+    assert spark.conf.get(writers) == "0"
