@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.partitioning import spread
+from quayside.operators.partitioning import spread, wide_rows
 from quayside.session import run_together
 from quayside.storage import files
 from quayside.storage.increments import AppendTable, KeyedTable
@@ -63,9 +63,14 @@ class Consumer(ABC):
             .start()
         )
 
+    def run(self, every: str | None = None) -> None:
+        """:meth:`start` and wait for the end. Meanwhile a large delivery gets more tasks instead of larger ones."""
+        with wide_rows(self.spark):
+            self.start(every).awaitTermination()
+
     def catch_up(self) -> DataFrame:
         """Consume what has arrived since the last run, and return the result."""
-        self.start().awaitTermination()
+        self.run()
         return self.result()
 
     def append_table(self, table: str) -> AppendTable:

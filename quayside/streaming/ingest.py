@@ -113,7 +113,7 @@ def stream_order_ingest(
 def consume_orders(spark: SparkSession, topic: Topic, target_dir: str, every: str = "1 minute") -> DataFrame:
     """Keep appending a topic's messages to the stream table, until the application is stopped."""
     consumer = OrderIngest(Lake(spark, target_dir), topic)
-    consumer.start(every).awaitTermination()
+    consumer.run(every)
     return consumer.result()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.jobs import job
 from quayside.operators.columns import with_types
 from quayside.operators.literals import small_table
+from quayside.operators.partitioning import wide_rows
 from quayside.schemas import NUMBER, WHOLE
 from quayside.storage import files
 from quayside.storage.increments import INCREMENT, AppendTable
@@ -26,7 +27,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 def _caught_up(lake: Lake, topic: Topic) -> OrderIngest:
     ingest = OrderIngest(lake, topic)
-    ingest.start().awaitTermination()
+    ingest.run()
     return ingest
 
 
@@ -43,7 +44,9 @@ def load_new_deliveries(table: AppendTable, warehouse: Warehouse) -> int:
         log.info("The stream table's folder has %d files", files.count_files(table.spark, table.path))
     if last <= loaded_through:
         return 0
-    loaded = warehouse.load_partitions(RAW_STREAM_TABLE, table.read_increments(loaded_through + 1, last + 1), INCREMENT)
+    new = table.read_increments(loaded_through + 1, last + 1)
+    with wide_rows(table.spark):
+        loaded = warehouse.load_partitions(RAW_STREAM_TABLE, new, INCREMENT)
     files.write_marker(table.spark, progress, str(last), replace=True)
     return loaded
 

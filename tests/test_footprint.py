@@ -16,7 +16,7 @@ from quayside.sources import landing
 from quayside.sources.origins import Origins
 from quayside.sources.tables import ORDERS, STORES
 from quayside.storage.lake import Lake
-from quayside.streaming import maintenance
+from quayside.streaming import consumer, maintenance
 from tests.made_up import line, message, write_sources, write_table
 from tests.test_scaling import plan_of
 
@@ -119,3 +119,15 @@ def test_feeds_that_land_side_by_side_all_skip_the_sort(spark, many_files, at_ea
     assert landing_report(spark, many_files).where("source = 'orders'").first().row_count == FILES
     assert list(filter(None, allowed)) == ["2"] * 4
     assert spark.conf.get(writers) == "0"
+
+
+def test_a_large_delivery_gets_more_tasks(spark, many_files, monkeypatch):
+    splits = []
+
+    def noted_spread(messages, *key):
+        splits.append(messages.rdd.getNumPartitions())
+        return messages
+
+    monkeypatch.setattr(consumer, "spread", noted_spread)
+    assert maintenance.stream_warehouse_load(spark, many_files).count() == FILES // 2
+    assert splits and min(splits) >= FILES // 4
