@@ -46,12 +46,12 @@ class LandingError(Exception):
         self.sources = [each.source for each in failures]
 
 
-def _land_feed(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
+def _land_feed(lake: Lake, origins: Origins, day: date, feed: Feed, compress: bool) -> Landing:
     rows = origins.read(lake, feed, day)
     if rows is None:
         log.warning("The %s source is missing; its old landing files are kept", feed.name)
         return Landing(feed.name, "skipped")
-    written = land(lake, feed, rows)
+    written = land(lake, feed, rows, compress)
     return Landing(feed.name, "landed" if written else "skipped", written)
 
 
@@ -63,18 +63,18 @@ def _land_rates(lake: Lake, origins: Origins, day: date) -> Landing:
     return Landing(RATES_SOURCE, "landed", landed.count())
 
 
-def _land_and_verify(lake: Lake, origins: Origins, day: date, feed: Feed) -> Landing:
-    outcome = _land_feed(lake, origins, day, feed)
+def _land_and_verify(lake: Lake, origins: Origins, day: date, feed: Feed, compress: bool) -> Landing:
+    outcome = _land_feed(lake, origins, day, feed, compress)
     if outcome.row_count and (readable := read_landing_files(lake, feed).count()) != outcome.row_count:
         raise OSError(f"{outcome.row_count} records were written, but {readable} can be read back")
     return outcome
 
 
-def land_all(lake: Lake, origins: Origins, day: date, verify: bool = False) -> list[Landing]:
+def land_all(lake: Lake, origins: Origins, day: date, verify: bool = False, compress: bool = False) -> list[Landing]:
     """Try every source and report each outcome. With ``verify``, the records are counted again in the files."""
     land_feed = _land_and_verify if verify else _land_feed
     landers: dict[str, Callable[[], Landing]] = {
-        **{feed.name: partial(land_feed, lake, origins, day, feed) for feed in FEEDS},
+        **{feed.name: partial(land_feed, lake, origins, day, feed, compress) for feed in FEEDS},
         RATES_SOURCE: partial(_land_rates, lake, origins, day),
     }
 

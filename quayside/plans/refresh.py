@@ -157,7 +157,7 @@ class Refresh:
         files.write_marker(self.spark, entry, json.dumps(asdict(progress)))
 
     def _land(self) -> None:
-        outcomes = land_all(self.lake, self.origins, self.run_at.date())
+        outcomes = land_all(self.lake, self.origins, self.run_at.date(), compress=True)
         # Silver has fallback rates for a day without a document. They must not hide a source that can't be read.
         require_landed([outcome for outcome in outcomes if not outcome.unanswered])
 

@@ -131,3 +131,10 @@ def test_a_large_delivery_gets_more_tasks(spark, many_files, monkeypatch):
     monkeypatch.setattr(consumer, "spread", noted_spread)
     assert maintenance.stream_warehouse_load(spark, many_files).count() == FILES // 2
     assert splits and min(splits) >= FILES // 4
+
+
+def test_a_stopped_refresh_resumes_from_compressed_landing_files(lake, many_files):
+    refresh.Refresh(lake, Origins(many_files), RUN_AT, strict=False).run(stop_after="validate/suites")
+    assert {Path(name).suffix for name in file_names(landing.read_landed(lake, ORDERS))} == {".gz"}
+    refresh.Refresh(lake, Origins(many_files), RUN_AT, strict=False).run(resume=True, stop_after="bronze/orders")
+    assert lake.read("bronze/orders").count() == FILES

@@ -244,3 +244,12 @@ def test_a_refresh_from_the_source_systems_equals_one_from_tables(spark, lake, d
     raw_orders = spark.read.jdbc(database.url, "RAW_ORDERS")
     assert loaded["RAW_ORDERS"] == raw_orders.count() == lake.read("silver/orders").count()
     assert {kind for _, kind in raw_orders.dtypes} == {"string"}
+
+
+def test_compressed_landing_files_change_no_value(spark, lake, tmp_path):
+    lines = [line(number, order_city=text) for number, text in enumerate([None, *CSV_HAZARDS])]
+    rows = read_source(spark, write_sources(tmp_path / "source", order_lines=lines), ORDERS.source)
+    assert land(lake, ORDERS, rows.withColumn("Gift note", F.col("order_city")), compress=True) == len(lines)
+    landed = read_landing_files(lake, ORDERS)
+    assert landed.columns[-1] == "Gift note" and all(path.endswith(".csv.gz") for path in landed.inputFiles())
+    assert_rows(read_landed(lake, ORDERS), rows)
