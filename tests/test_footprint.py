@@ -14,7 +14,7 @@ from quayside.plans.landing import landing_report
 from quayside.plans.stream_refresh import stream_refresh
 from quayside.sources import landing
 from quayside.sources.origins import Origins
-from quayside.sources.tables import ORDERS, STORES
+from quayside.sources.tables import ORDERS, STORES, read_lines
 from quayside.storage.lake import Lake
 from quayside.streaming import consumer, maintenance
 from tests.made_up import line, message, write_sources, write_table
@@ -54,6 +54,20 @@ def at_each_write(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def splits_of_sorted_lines(spark, many_files, at_each_write):
+    """A function that lists, for each write that deduplicated whole lines, the splits that a scan of them had."""
+
+    def splits(rows):
+        plan = plan_of(rows)
+        if "Arguments: [order_id#" in plan and "row_number(), 1, Partial" in plan:
+            return read_lines(spark, many_files).rdd.getNumPartitions()
+        return None
+
+    found = at_each_write(splits)
+    return lambda: list(filter(None, found))
+
+
 def file_names(rows):
     return {Path(path).name for path in rows.inputFiles()}
 
@@ -138,3 +152,8 @@ def test_a_stopped_refresh_resumes_from_compressed_landing_files(lake, many_file
     assert {Path(name).suffix for name in file_names(landing.read_landed(lake, ORDERS))} == {".gz"}
     refresh.Refresh(lake, Origins(many_files), RUN_AT, strict=False).run(resume=True, stop_after="bronze/orders")
     assert lake.read("bronze/orders").count() == FILES
+
+
+def test_a_refresh_sorts_the_lines_in_splits_too_small_to_spill(lake, many_files, splits_of_sorted_lines):
+    refresh.Refresh(lake, Origins(many_files), RUN_AT, strict=False).run(stop_after="silver/orders")
+    assert min(splits_of_sorted_lines()) >= FILES // 4
