@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quayside.functions.measures import sum_or_zero
 from quayside.jobs import job
 from quayside.operators.columns import nans_to_null, sanitize_columns
-from quayside.operators.partitioning import spread
-from quayside.session import in_parallel
+from quayside.operators.partitioning import WIDE_SPLIT_BYTES, spread
+from quayside.session import in_parallel, setting
 from quayside.sources.landing import land, read_landing_files
 from quayside.sources.tables import ORDERS, Feed, read_feeds
 from quayside.storage.lake import Draft, Lake
@@ -28,7 +28,9 @@ def load_bronze(lake: Lake, feed: Feed, records: DataFrame | Draft) -> DataFrame
     """
     if isinstance(records, Draft):
         return lake.publish(f"bronze/{feed.table}", records)
-    return lake.replace(f"bronze/{feed.table}", nans_to_null(sanitize_columns(records)))
+    # Silver sorts bronze split by split, and no split is smaller than a row group.
+    with setting(lake.spark, "parquet.block.size", str(WIDE_SPLIT_BYTES // 2)):
+        return lake.replace(f"bronze/{feed.table}", nans_to_null(sanitize_columns(records)))
 
 
 def read_bronze(lake: Lake, feed: Feed) -> DataFrame:

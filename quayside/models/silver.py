@@ -18,6 +18,7 @@ from quayside.functions.parsing import parse_flag, parse_timestamp
 from quayside.jobs import job
 from quayside.operators.columns import audit_stamp, with_types
 from quayside.operators.dedup import keep_first
+from quayside.operators.partitioning import wide_rows
 from quayside.schemas import TIME
 from quayside.session import in_parallel, run_together
 from quayside.sources.rates import rates_on, read_documents
@@ -92,11 +93,12 @@ def store_silver(
     name, refined = f"silver/{feed.table}", refine(feed, source, run_at, rates)
     # Input rows are counted by a job of their own: a metric taken before the shuffle would count a
     # stage twice if a lost executor made Spark run it again.
-    written, (read, keyed) = run_together(
-        lake.spark,
-        lambda: count_written(refined, lambda out: lake.write(name, out)),
-        source.agg(F.count("*"), F.count(feed.key)).first,
-    )
+    with wide_rows(lake.spark):
+        written, (read, keyed) = run_together(
+            lake.spark,
+            lambda: count_written(refined, lambda out: lake.write(name, out)),
+            source.agg(F.count("*"), F.count(feed.key)).first,
+        )
     log.info("Deduplicated %s from %d to %d rows", feed.table, read, written)
     return SilverTable(lake.read(name), read, read - keyed, written)
 

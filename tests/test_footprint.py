@@ -8,9 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
-from quayside.operators.partitioning import wide_rows
+from quayside.models.bronze import load_bronze
+from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
 from quayside.plans.landing import landing_report
+from quayside.plans.order_file_load import load_order_files
 from quayside.plans.stream_refresh import stream_refresh
 from quayside.sources import landing
 from quayside.sources.origins import Origins
@@ -157,3 +159,16 @@ def test_a_stopped_refresh_resumes_from_compressed_landing_files(lake, many_file
 def test_a_refresh_sorts_the_lines_in_splits_too_small_to_spill(lake, many_files, splits_of_sorted_lines):
     refresh.Refresh(lake, Origins(many_files), RUN_AT, strict=False).run(stop_after="silver/orders")
     assert min(splits_of_sorted_lines()) >= FILES // 4
+
+
+def test_order_files_are_deduplicated_in_small_splits(spark, tmp_path, many_files, splits_of_sorted_lines):
+    (tmp_path / "orders.csv").write_text("Order Id,Sales\n1,2.5\n1,3.5\n")
+    assert [row.sales for row in load_order_files(spark, many_files, str(tmp_path / "orders.csv")).collect()] == ["2.5"]
+    assert min(splits_of_sorted_lines()) >= FILES // 4
+
+
+def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
+    records = spark.range(0, 400_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("Order Id"))
+    load_bronze(Lake(spark, str(tmp_path)), ORDERS, records)
+    [path] = (tmp_path / "bronze/orders").glob("*.parquet")
+    assert path.stat().st_size / pq.read_metadata(path).num_row_groups < WIDE_SPLIT_BYTES < path.stat().st_size
