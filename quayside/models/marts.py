@@ -21,6 +21,7 @@ from quayside.models.silver import (
     source_rates,
 )
 from quayside.operators.joins import hot_keys, lookup_join, salted_join
+from quayside.operators.partitioning import wide_rows
 from quayside.schemas import NUMBER, TEXT, TIME
 from quayside.session import in_parallel, run_together
 from quayside.sources.tables import ORDERS, RETURNS, STORES, read_lines, read_source
@@ -156,7 +157,8 @@ def dim_customers(
 ) -> DataFrame:
     """Store the customer dimension, with order count, lifetime value and first and last order."""
     columns = staging.CUSTOMER_COLUMNS | {"order_id": TEXT, "order_value_usd": NUMBER, "order_date": TIME}
-    with materialized(staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)) as orders:
+    valued = staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)
+    with wide_rows(spark), materialized(valued) as orders:
         dimension = customer_dimension(staging.stage_customers(orders), orders)
         return Lake(spark, target_dir).replace("marts/dim_customers", dimension)
 
@@ -193,7 +195,8 @@ def fct_orders(
 ) -> DataFrame:
     """Store the order facts, with currency values, customer segment and lifetime value."""
     columns = staging.ORDER_COLUMNS | staging.CUSTOMER_COLUMNS
-    with materialized(staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)) as orders:
+    valued = staging.business_columns(_valued_orders(spark, source_dir, run_at), **columns)
+    with wide_rows(spark), materialized(valued) as orders:
         customers = customer_dimension(staging.stage_customers(orders), orders)
         facts = order_facts(staging.stage_orders(orders), customers, hot_keys(orders, "customer_id"))
         return Lake(spark, target_dir).replace("marts/fct_orders", facts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
+from quayside.models import marts, silver
 from quayside.models.bronze import load_bronze
 from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
@@ -172,3 +173,16 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
     load_bronze(Lake(spark, str(tmp_path)), ORDERS, records)
     [path] = (tmp_path / "bronze/orders").glob("*.parquet")
     assert path.stat().st_size / pq.read_metadata(path).num_row_groups < WIDE_SPLIT_BYTES < path.stat().st_size
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        silver.silver_orders,
+        marts.dim_customers,
+        marts.fct_orders,
+    ],
+)
+def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
+    job(spark, many_files)
+    assert min(splits_of_sorted_lines()) >= FILES // 4
