@@ -12,6 +12,7 @@ from quayside.models import marts, silver
 from quayside.models.bronze import load_bronze
 from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
+from quayside.plans.incremental import silver_orders_incremental
 from quayside.plans.landing import landing_report
 from quayside.plans.order_file_load import load_order_files
 from quayside.plans.stream_refresh import stream_refresh
@@ -181,6 +182,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         silver.silver_orders,
         marts.dim_customers,
         marts.fct_orders,
+        silver_orders_incremental,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
