@@ -12,6 +12,7 @@ from quayside.models import marts, silver
 from quayside.models.bronze import load_bronze
 from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
+from quayside.plans.dashboards import dashboard_extracts
 from quayside.plans.incremental import silver_orders_incremental
 from quayside.plans.landing import landing_report
 from quayside.plans.order_file_load import load_order_files
@@ -183,6 +184,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         marts.dim_customers,
         marts.fct_orders,
         silver_orders_incremental,
+        dashboard_extracts,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
