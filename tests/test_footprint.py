@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
-from quayside.models import marts, silver
+from quayside.models import marts, silver, staging
 from quayside.models.bronze import load_bronze
 from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
@@ -187,6 +187,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         silver_orders_incremental,
         dashboard_extracts,
         warehouse_raw_reload,
+        staging.stg_customers,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
