@@ -190,6 +190,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         staging.stg_customers,
         staging.stg_exchange_rates,
         staging.stg_orders,
+        staging.stg_products,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
