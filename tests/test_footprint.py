@@ -191,6 +191,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         staging.stg_exchange_rates,
         staging.stg_orders,
         staging.stg_products,
+        staging.stg_shipping,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
