@@ -18,6 +18,7 @@ from quayside.plans.landing import landing_report
 from quayside.plans.order_file_load import load_order_files
 from quayside.plans.stream_refresh import stream_refresh
 from quayside.plans.warehouse_load import row_count_audit, warehouse_raw_reload
+from quayside.quality.model_tests import model_tests
 from quayside.sources import landing
 from quayside.sources.origins import Origins
 from quayside.sources.tables import ORDERS, STORES, read_lines
@@ -193,6 +194,7 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
         staging.stg_products,
         staging.stg_shipping,
         row_count_audit,
+        model_tests,
     ],
 )
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
