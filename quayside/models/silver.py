@@ -9,18 +9,19 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.defaults import RUN_AT
 from quayside.functions.dates import date_parts, days_from_run, is_weekend
+from quayside.functions.measures import sum_or_zero
 from quayside.functions.parsing import parse_flag, parse_timestamp
 from quayside.jobs import job
 from quayside.operators.columns import audit_stamp, with_types
 from quayside.operators.dedup import keep_first
-from quayside.operators.partitioning import wide_rows
+from quayside.operators.partitioning import fit_for_sorting, wide_rows
 from quayside.schemas import TIME
-from quayside.session import in_parallel, run_together
+from quayside.session import in_parallel
 from quayside.sources.rates import rates_on, read_documents
 from quayside.sources.tables import COMPLAINTS, FEEDS, ORDERS, RETURNS, STORES, Feed, read_source
 from quayside.storage.lake import Lake, count_written
@@ -86,19 +87,24 @@ class SilverTable:
     rows_written: int
 
 
+def _count_input(feed: Feed, source: DataFrame) -> Row:
+    """The number of rows, of rows with a key, and of rows in the largest task. Only the key is read."""
+    keys = source.select(feed.key, F.spark_partition_id().alias("task"))
+    tasks = keys.groupBy("task").agg(F.count("*").alias("read"), F.count(feed.key).alias("keyed"))
+    return tasks.agg(sum_or_zero("read"), sum_or_zero("keyed"), F.coalesce(F.max("read"), F.lit(0))).first()
+
+
 def store_silver(
     lake: Lake, feed: Feed, source: DataFrame, run_at: datetime, rates: Mapping[str, float]
 ) -> SilverTable:
     """Replace a feed's silver table, reporting the row counts before and after deduplication."""
-    name, refined = f"silver/{feed.table}", refine(feed, source, run_at, rates)
+    name = f"silver/{feed.table}"
     # Input rows are counted by a job of their own: a metric taken before the shuffle would count a
     # stage twice if a lost executor made Spark run it again.
     with wide_rows(lake.spark):
-        written, (read, keyed) = run_together(
-            lake.spark,
-            lambda: count_written(refined, lambda out: lake.write(name, out)),
-            source.agg(F.count("*"), F.count(feed.key)).first,
-        )
+        read, keyed, most_in_a_task = _count_input(feed, source)
+        records = fit_for_sorting(source, read, most_in_a_task, feed.key, feed.position)
+        written = count_written(refine(feed, records, run_at, rates), lambda out: lake.write(name, out))
     log.info("Deduplicated %s from %d to %d rows", feed.table, read, written)
     return SilverTable(lake.read(name), read, read - keyed, written)
 

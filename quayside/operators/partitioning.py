@@ -1,5 +1,6 @@
 """Fitting the number of tasks to the work, for inputs in very few or very many pieces."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,9 @@ from quayside.session import setting
 TASKS_PER_MERGE = 1000
 WIDE_SPLIT_BYTES = 16 * 2**20
 
+# This many whole order lines take about 400 MB in a sort.
+MAX_ROWS_PER_SORT = 500_000
+
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _LARGEST_COMPILED_METHOD = 8000
 
@@ -40,6 +44,17 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *unique_key)
 
 
+def fit_for_sorting(rows: DataFrame, total: int, most_in_a_task: int, *order: str) -> DataFrame:
+    """Cut ``total`` rows into small ranges of ``order`` if a task holds too many of them to sort.
+
+    No split is smaller than a row group, whose size is up to whoever wrote the file. Rows that already come in
+    small pieces are returned as they are, without a shuffle. Ranges are estimated, so they aim well below the limit.
+    """
+    if most_in_a_task <= MAX_ROWS_PER_SORT:
+        return rows
+    return rows.repartitionByRange(math.ceil(3 * total / MAX_ROWS_PER_SORT), *order)
+
+
 def by_task_group(rows: DataFrame, *keys: Column | str) -> GroupedData:
     """Group by ``keys`` within every thousand tasks, as the first of two levels of merging sketches.
 

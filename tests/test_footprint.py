@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.defaults import RUN_AT
 from quayside.models import marts, silver, staging
 from quayside.models.bronze import load_bronze
+from quayside.operators import partitioning
 from quayside.operators.partitioning import WIDE_SPLIT_BYTES, wide_rows
 from quayside.plans import refresh
 from quayside.plans.dashboards import dashboard_extracts
@@ -200,3 +201,25 @@ def test_a_large_bronze_file_can_be_read_in_small_splits(spark, tmp_path):
 def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, splits_of_sorted_lines, job):
     job(spark, many_files)
     assert min(splits_of_sorted_lines()) >= FILES // 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard_extracts,
+    ],
+)
+def test_no_task_sorts_a_large_row_group_or_all_lines_without_an_order(spark, tmp_path, lake, monkeypatch, job):
+    lines = [line(number, order_id=str(number % 100) if number < 300 else None, sales=1.0) for number in range(600)]
+    sorted_at_once, first_records = [], silver.first_records
+
+    def noted_first_records(feed, rows):
+        if feed == ORDERS:
+            sorted_at_once.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return first_records(feed, rows)
+
+    monkeypatch.setattr(partitioning, "MAX_ROWS_PER_SORT", 200, raising=False)
+    monkeypatch.setattr(silver, "first_records", noted_first_records)
+    job(spark, write_sources(tmp_path / "source", order_lines=[*reversed(lines), *lines[:5]]), lake.root)
+    assert sorted(row.line_no for row in silver.read_silver(lake, ORDERS).collect()) == [*range(100), 300]
+    assert sum(sorted_at_once) == 605 and max(sorted_at_once) <= 200
