@@ -214,6 +214,7 @@ def test_no_task_sorts_more_than_a_small_split_of_the_lines(spark, many_files, s
         staging.stg_products,
         staging.stg_shipping,
         row_count_audit,
+        model_tests,
     ],
 )
 def test_no_task_sorts_a_large_row_group_or_all_lines_without_an_order(spark, tmp_path, lake, monkeypatch, job):
