@@ -11,19 +11,43 @@ that from their prefixes alone, and only the others have their text fetched for
 from contextlib import ExitStack
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import KEY, document_key, read_documents, store, stored, unpack_edited, whole_row
-from quayside.llm.expressions import let, with_plain_spaces
-from quayside.llm.rarity import count_levels, with_tokens
+from quayside.llm.expressions import bit, let, with_plain_spaces
+from quayside.llm.rarity import count_levels, with_tokens, word_hashes
 from quayside.llm.set_similarity import PROFILE, SimilarityJoin
 from quayside.operators.dedup import keep_first
-from quayside.operators.joins import lookup_join
+from quayside.session import setting
+from quayside.storage.scratch import cached
 
 THRESHOLD = 0.8
 
 
+def _position() -> Column:
+    return F.struct(*KEY, "line_no").alias("position")
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The ``position`` of each line that has a word, and the ``hashes`` of its words."""
+    spaced = with_plain_spaces(F.col("text"))
+    lines = texts.select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
+    return lines.where(F.ltrim("line") != "").select(_position(), word_hashes(F.col("line")).alias("hashes"))
+
+
+def _positions_left(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``position`` of each of the lines that is not ``chosen``. A document's lines travel as bits, 64 to a row."""
+    marked = lines.select("position.*", F.lit(False).alias("chosen")).union(chosen.select("position.*", F.lit(True)))
+    mark = bit(F.col("line_no"))
+    unchosen = F.bit_or(mark).bitwiseXOR(F.bit_or(F.when(F.col("chosen"), mark).otherwise(0)))
+    blocks = marked.groupBy(*KEY, F.col("line_no").bitwiseAND(-64).alias("first"))
+    blocks = blocks.agg(F.max("line_no").alias("last"), unchosen.alias("marks")).where("marks != 0")
+    numbers = blocks.withColumn("line_no", F.explode(F.sequence("first", "last")))
+    return numbers.where(F.col("marks").bitwiseAND(mark) != 0).select(_position())
+
+
 def _with_lines(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``line`` that stands at each set's position."""
     wanted = sets.groupBy(*(f"position.{name}" for name in KEY)).agg(F.collect_list(F.struct("*")).alias("sets"))
@@ -40,19 +64,21 @@ def find_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     join, texts = SimilarityJoin(Fraction(threshold).limit_denominator(10_000)), docs.select(*document_key(), "text")
-    spaced = with_plain_spaces(F.col("text"))
-    lines = texts.select(*KEY, F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    lines = lines.where(F.ltrim("line") != "").select(F.struct(*KEY, "line_no").alias("position"), "line")
-
-    with ExitStack() as lifetime:
-        with stored(join.profiles(with_tokens(lines, "line", count_levels(lines, "line")))) as profiles:
-            sets = lifetime.enter_context(stored(keep_first(profiles, PROFILE, ["position"])))
-            copies = store(lookup_join(profiles.select("position"), sets.select("position"), ["position"], "left_anti"))
-        screened = sets.join(store(join.screen(sets)), "set_id", "left_semi")
-        suspects = store(_with_lines(screened, texts))
 
-    removed = copies.union(join.later_matches(suspects)).select("position.*")
-    return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+    # The scratch tables are mostly hashes, for which Parquet would build dictionaries only to give them up.
+    with setting(docs.sparkSession, "parquet.enable.dictionary", "false"):
+        with ExitStack() as until_screened, ExitStack() as until_collapsed:
+            with cached(_hashed_lines(texts), StorageLevel.DISK_ONLY) as lines:
+                ordered = with_tokens(lines, "hashes", count_levels(lines, "hashes"))
+                profiles = until_collapsed.enter_context(stored(join.profiles(ordered)))
+            sets = until_screened.enter_context(stored(keep_first(profiles, PROFILE, ["position"])))
+            copies = store(_positions_left(profiles, sets))
+            until_collapsed.close()
+            screened = sets.join(store(join.screen(sets)), "set_id", "left_semi")
+            suspects = store(_with_lines(screened, texts))
+
+        removed = copies.union(join.later_matches(suspects)).select("position.*")
+        return store(removed.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
 
 def _without_removed_lines(text: Column) -> Column:

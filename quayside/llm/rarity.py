@@ -1,51 +1,61 @@
 """One order of all words, rarest first, that needs no join to the vocabulary.
 
-Every use of every word is counted in one of a fixed number of hashed counters. The counters' logarithms, called
-levels, are one array of 8 MB that every task gets, whatever the size of the corpus. Words that share a counter
+Each line that uses a word is counted in one of a fixed number of hashed counters. The counters' logarithms, called
+levels, are one array of 1 MB that every task gets, whatever the size of the corpus. Words that share a counter
 look commoner than they are, which can cost a similarity join time but never a match.
 
-The functions here read lines whose only white space is the plain space.
+Counting and ordering both start from ``word_hashes``, so that a text is split and hashed only once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.documents import store
+from quayside.session import setting
 
 COUNTER_BITS = 20
 
 # A word is common if it has this many uses and this share of all uses.
 COMMON_USES, COMMON_SHARE = 1000, 5e-5
 
-_LEVELS_PER_DOUBLING, _COMMON_LEVEL, _HASH_BITS = 4, 255, 55
+_LEVELS_PER_DOUBLING, _COMMON_LEVEL, _HASH_BITS = 4, 127, 56
 
 # Neighbouring counters are summed as the columns of one row, a block, so that a task shuffles far fewer rows.
 _BLOCK_BITS = 3
 
+_FAST_GROUP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
-def _counter(word: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - COUNTER_BITS)
+
+def word_hashes(line: Column) -> Column:
+    """The hashes of the distinct words of a line whose only white space is the plain space."""
+    uses = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(uses, F.array(F.xxhash64(F.lit(""))))
+
+
+def _counter(hashed: Column) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - COUNTER_BITS)
 
 
 def _count_blocks(lines: DataFrame, column: str) -> DataFrame:
     """The ``uses`` of the counters of each ``block`` that has any."""
     width, counter = 1 << _BLOCK_BITS, F.col("counter")
-    words = lines.select(F.explode(F.split(column, " ")).alias("word"))
-    counters = words.select(_counter(F.col("word")).alias("counter"))
+    words = lines.select(F.explode(column).alias("hashed"))
+    counters = words.select(_counter(F.col("hashed")).alias("counter"))
     uses = F.array(*(F.count(F.when(counter.bitwiseAND(width - 1) == place, 1)) for place in range(width)))
     blocks = counters.groupBy(F.shiftright(counter, _BLOCK_BITS).alias("block"))
-    return store(blocks.agg(uses.alias("uses")))
+    with setting(lines.sparkSession, _FAST_GROUP_BITS, str(COUNTER_BITS - _BLOCK_BITS)):
+        return store(blocks.agg(uses.alias("uses")))
 
 
 def count_levels(lines: DataFrame, column: str) -> DataFrame:
-    """One row with one value: the levels of all words in a column, each shifted to its place in a token."""
+    """One row with one value: the levels of all hashes in a column, as bytes so that they stay in a CPU's cache."""
     blocks = _count_blocks(lines, column)
     all_uses = blocks.select(F.explode("uses").alias("uses")).agg(F.sum("uses")).first()[0] or 0
     common = max(COMMON_USES, COMMON_SHARE * all_uses)
 
     def level(uses: Column) -> Column:
-        steps = F.when(uses > common, _COMMON_LEVEL).otherwise(F.log2(uses + 1) * _LEVELS_PER_DOUBLING)
-        return F.shiftleft(steps.cast("long"), _HASH_BITS)
+        steps = F.least(F.log2(uses + 1) * _LEVELS_PER_DOUBLING, F.lit(_COMMON_LEVEL - 1))
+        return F.when(uses > common, _COMMON_LEVEL).otherwise(steps).cast("byte")
 
     every = lines.sparkSession.range(1 << (COUNTER_BITS - _BLOCK_BITS)).toDF("block").join(blocks, "block", "left")
     uses = F.coalesce("uses", F.array_repeat(F.lit(0).cast("long"), 1 << _BLOCK_BITS))
@@ -53,18 +63,17 @@ def count_levels(lines: DataFrame, column: str) -> DataFrame:
     return store(every.agg(F.flatten(in_order["levels"]).alias("levels")))
 
 
-def _token(word: Column, levels: Column) -> Column:
+def _token(hashed: Column) -> Column:
     # No level is null, but only an array that is declared free of nulls is sorted as plain numbers.
-    level = F.coalesce(levels[_counter(word)], F.lit(0))
-    return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+    level = F.shiftleft(F.col("levels")[_counter(hashed)].cast("long"), _HASH_BITS)
+    return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS)), F.lit(0))
 
 
 def with_tokens(lines: DataFrame, column: str, levels: DataFrame) -> DataFrame:
-    """Add the ``size`` of a column's set of words, and its ``tokens``: each word's level above its hash, sorted."""
+    """Add the ``size`` of a column's set of hashes, and its ``tokens``: each word's level above its hash, sorted."""
     # A lambda may not name a subquery, but Spark puts a column that is used once in its place.
     leveled = lines.withColumn("levels", levels.scalar())
-    uses = F.transform(F.split(column, " "), lambda word: _token(word, F.col("levels")))
-    tokens = F.sort_array(F.array_except(uses, F.array(_token(F.lit(""), levels.scalar()))))
+    tokens = F.sort_array(F.transform(column, _token))
     return leveled.select(*lines.columns, tokens.alias("tokens")).withColumn("size", F.size("tokens"))
 
 

@@ -8,7 +8,6 @@ and the *positions* of that word leave room for enough further ones. A *bitmap*
 The join only asks whether a line has an earlier match, so it never lists the pairs of a group of near copies.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,13 +27,16 @@ _LONG_SET = 80
 
 _LANES = 16
 _WIDE_BITMAP_WORDS = 8
+_WIDE_BITMAP = tuple(f"wide_{number}" for number in range(_WIDE_BITMAP_WORDS))
 
 
-def _bitmap(tokens: Column | str, weight: Callable[[Column], Column] = lambda _: F.lit(1)) -> Column:
-    """Flip one of 64 bits for each token whose ``weight`` is 1 rather than 0."""
+def _bitmap(tokens: Column | str, odd_only: bool = False) -> Column:
+    """Flip one of 64 bits for each token. Spark interprets lambdas, so the bit is looked up rather than computed."""
+    flips = ("0L" if odd_only and ending % 2 == 0 else f"shiftleft(1L, {ending // 2})" for ending in range(128))
+    by_ending = F.expr(f"array({', '.join(flips)})")
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", weight(token).cast("long"), F.hash(token)))
+        return bits.bitwiseXOR(by_ending[token.bitwiseAND(127)])
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
@@ -46,7 +48,7 @@ def _with_wide_bitmap(sets: DataFrame) -> DataFrame:
     uses = sets.withColumn("hashes", hashes).select("set_id", F.explode_outer("hashes").alias("hashed"))
     part, flipped = F.col("hashed").bitwiseAND(_WIDE_BITMAP_WORDS - 1), bit(F.hash("hashed"))
     parts = (F.bit_xor(F.when(part == number, flipped).otherwise(0)) for number in range(_WIDE_BITMAP_WORDS))
-    return sets.drop("line").join(uses.groupBy("set_id").agg(F.array(*parts).alias("wide")), "set_id")
+    return sets.drop("line").join(uses.groupBy("set_id").agg(*parts).toDF("set_id", *_WIDE_BITMAP), "set_id")
 
 
 def _prefix_length(size: Column, needed: Fraction) -> Column:
@@ -75,7 +77,7 @@ class SimilarityJoin:
     def profiles(self, lines: DataFrame) -> DataFrame:
         """From a line's ``position``, ``size`` and ordered ``tokens``: the position, ``PROFILE`` and ``prefix``."""
         size = F.col("size")
-        odd_bitmap = F.when(size >= _LONG_SET, _bitmap("tokens", lambda token: token.bitwiseAND(1)))
+        odd_bitmap = F.when(size >= _LONG_SET, _bitmap("tokens", odd_only=True))
         profile = F.xxhash64("tokens"), size, _bitmap("tokens"), odd_bitmap
         prefix = F.slice("tokens", 1, _prefix_length(size, self.threshold) + _extra(size))
         return lines.select("position", *profile, prefix).toDF("position", *PROFILE, "prefix")
@@ -84,8 +86,10 @@ class SimilarityJoin:
         """The ``set_id`` of each of the distinct sets that passes the filters with some other.
 
         This is the one shuffle of all prefixes, and it carries no text. A posting stops at its first partner. One
-        of a common word gets a key of its own and passes unchecked, so that no key is hot.
+        of a common word gets a key of its own and passes unchecked, so that no key is hot. A set so small that one
+        further word would take it below the threshold is like no other, and has no postings.
         """
+        sets = sets.where(self._suffices(F.col("size"), 2 * F.col("size") + 1))
         own_key = F.bitwise_not(F.shiftrightunsigned("set_id", 1))
         postings = self._postings(sets, F.lit(0)).drop("doc_rank", "rank", "trail")
         postings = postings.withColumn("token", F.when(is_common(F.col("token")), own_key).otherwise(F.col("token")))
@@ -150,12 +154,12 @@ class SimilarityJoin:
 
         def keyed(side: DataFrame, as_longer: Column) -> DataFrame:
             keys = F.when(F.col("rank") < self._head_length(), F.array(as_longer, F.bitwise_not(as_longer)))
-            postings = self._postings(side, _extra(F.col("size")), "wide")
+            postings = self._postings(side, _extra(F.col("size")), *_WIDE_BITMAP)
             return postings.withColumn("token", F.explode(keys.otherwise(F.array(as_longer))))
 
         extra = _extra(F.least("own.size", "other.size"))
         sizes = F.col("own.size") + F.col("other.size")
-        differing = sum(F.expr(f"bit_count(own.wide[{at}] ^ other.wide[{at}])") for at in range(_WIDE_BITMAP_WORDS))
+        differing = sum(F.expr(f"bit_count(own.{part} ^ other.{part})") for part in _WIDE_BITMAP)
         in_role = F.expr("(own.size < other.size) = (own.token < 0)")
         close = in_role & self._suffices(F.shiftright(sizes - differing, 1), sizes)
         met = self._meet(keyed(probes, F.col("token")), keyed(sets, F.bitwise_not("token")), close)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.storage.files import TemporaryFolder
@@ -51,9 +52,9 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes inside the block. Lost blocks are recomputed from the lineage."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

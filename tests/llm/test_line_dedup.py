@@ -3,7 +3,8 @@ from fractions import Fraction
 import pytest
 
 from quayside.llm import rarity
-from quayside.llm.line_dedup import deduplicated_lines, drop_repeated_lines
+from quayside.llm.line_dedup import deduplicated_lines, drop_repeated_lines, find_repeated_lines
+from quayside.llm.set_similarity import SimilarityJoin
 from quayside.session import in_parallel
 from tests.comparison import assert_rows
 from tests.llm.brute_force import repeated_lines
@@ -72,3 +73,42 @@ def test_all_white_space_parts_words_and_stays_in_the_lines_that_stay(spark):
 def test_an_impossible_threshold_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         drop_repeated_lines(frame(spark, []), 0)
+
+
+def test_counting_and_ordering_share_one_pass_over_the_texts(spark, monkeypatch):
+    reads, reads_when_screened, screen = spark.sparkContext.accumulator(0), [], SimilarityJoin.screen
+
+    @F.udf("string")
+    def noted(text):
+        reads.add(1)
+        return text
+
+    def noted_screen(join, sets):
+        reads_when_screened.append(reads.value)
+        return screen(join, sets)
+
+    monkeypatch.setattr(SimilarityJoin, "screen", noted_screen)
+    docs = frame(spark, numbered(["a b c d e", "a b c d e f", "x y"]))
+    kept = drop_repeated_lines(docs.withColumn("text", noted.asNondeterministic()("text")))
+    assert reads_when_screened == [3]
+    assert sorted(row.text for row in kept.collect()) == ["", "a b c d e", "x y"]
+
+
+def test_sets_too_small_to_have_a_near_copy_are_not_fetched(spark, monkeypatch):
+    fetched, later_matches = [], SimilarityJoin.later_matches
+
+    def noted_matches(join, sets):
+        fetched.extend(row.line for row in sets.collect())
+        return later_matches(join, sets)
+
+    monkeypatch.setattr(rarity, "COMMON_USES", 0)
+    monkeypatch.setattr(SimilarityJoin, "later_matches", noted_matches)
+    kept = drop_repeated_lines(frame(spark, [Doc(1, "a\na b\na b c\na b c d\na b c d e\nb a")]))
+    assert kept.first().text == "a\na b\na b c\na b c d"
+    assert sorted(fetched) == ["a b c d", "a b c d e"]
+
+
+def test_copies_are_found_at_every_line_number_of_a_long_document(spark):
+    text = "\n".join("same" if number % 3 == 0 else f"word{number}" for number in range(200))
+    found = find_repeated_lines(frame(spark, [Doc(1, text)] * 2)).collect()
+    assert [row.removed_lines for row in found] == [list(range(3, 200, 3))]
